@@ -10,6 +10,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,17 +28,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG_BODY = r"""[^>=]*(?:=(?:\s*"[^"]*"|\s*'[^']*')?[^>=]*)*"""
+_RAW_TEXT = "|".join(
+    rf"(?i:{name})(?=[\s/>]){_TAG_BODY}(?:(?<=/)>|>.*?(?:</(?i:{name})(?=[\s/>])[^>]*>?|\Z)|\Z)"
+    for name in ("script", "style")
+)
+# Everything between two pieces of text. Only tags are captured. No branch can fail once it has
+# begun, so a hostile page cannot make the pattern backtrack.
 _MARKUP = re.compile(
     rf"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))
-      | (script|style)(?=[\s/>]){_TAG_BODY}(?:(?<=/)>|>.*?(?:</\1(?=[\s/>])[^>]*>?|\Z)|\Z)
-      | (/?[a-z][^\s/>]*)({_TAG_BODY})(>|\Z)
+        (/[a-z]+> | (?!(?i:script|style)[\s/>]) /?[a-zA-Z] (?:[a-z]*> | {_TAG_BODY}>?))
+      | {_RAW_TEXT}
+      | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*>?
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(r"(/?)([^\s/>]*)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+# Pages of one site repeat the same few tags, so each is taken apart once.
+_REMEMBERED_TAGS = 4096
+
 
 class Selector(NamedTuple):
     """The first element with this tag and attribute value (None: any), and how to join its text."""
@@ -48,17 +59,8 @@ class Selector(NamedTuple):
     separator: str = " "
 
 
-def _attributes(tag_body: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(tag_body)}
-
-
-def _is_self_closed(tag_body: str) -> bool:
-    """A final slash closes the tag unless it belongs to an unquoted value, as in `<a href=/jobs/>`."""
-    return tag_body.endswith("/") and _ATTRIBUTE.sub(" ", tag_body).endswith("/")
-
-
-def _selects(selector: Selector, tag: str, attributes: Mapping[str, str]) -> bool:
-    if selector.tag is not None and selector.tag.lower() != tag:
+def _selects(selector: Selector, name: str, attributes: Mapping[str, str]) -> bool:
+    if selector.tag is not None and selector.tag.lower() != name:
         return False
     if selector.attribute is None:
         return True
@@ -66,51 +68,62 @@ def _selects(selector: Selector, tag: str, attributes: Mapping[str, str]) -> boo
     return value is not None and selector.value in (None, value)
 
 
-def select_texts(page: str | None, selectors: Sequence[Selector]) -> list[str | None]:
-    """The text of each selector's element, or None where the page has no such element.
+class TextReader:
+    """Gives, for a page, the text of each selector's element, or None where there is no such element.
 
     An end tag closes the nearest open element of its name and everything inside it; a stray one
     closes nothing, and an element that is never closed runs to the end of the page. Comments,
     scripts and styles hold neither text nor elements.
     """
-    parts = _MARKUP.split(page or "")
-    texts = parts[::5]
-    spans: dict[int, list[int]] = {}
-    open_elements: list[tuple[str, list[int] | None]] = []
-    open_count: dict[str, int] = defaultdict(int)
-    by_tag_alone = any(selector.attribute is None for selector in selectors)
-
-    for at, (tag, body, complete) in enumerate(zip(parts[2::5], parts[3::5], parts[4::5]), start=1):
-        if not complete:
-            continue
-        tag = tag.lower()
-        if tag[0] == "/":
-            closing = tag[1:]
-            while open_count[closing]:
-                name, span = open_elements.pop()
-                open_count[name] -= 1
-                if span:
-                    span[1] = at
-                if name == closing:
-                    break
-            continue
-
-        empty = tag in _VOID or (body and _is_self_closed(body))
-        span = None
-        if len(spans) < len(selectors) and (body or by_tag_alone):
-            attributes = _attributes(body)
-            for index, selector in enumerate(selectors):
-                if index not in spans and _selects(selector, tag, attributes):
-                    span = spans[index] = span or [at, at if empty else len(texts)]
-        if not empty:
-            open_elements.append((tag, span))
-            open_count[tag] += 1
-
-    def joined(index: int) -> str:
-        pieces = (unescape(text).strip(WHITE_SPACE) for text in texts[slice(*spans[index])] if text)
-        return selectors[index].separator.join(filter(None, pieces))
-
-    return [joined(index) if index in spans else None for index in range(len(selectors))]
+
+    def __init__(self, selectors: Sequence[Selector]):
+        self._selectors = selectors
+        self._read_tag = lru_cache(_REMEMBERED_TAGS)(self._parse_tag)
+
+    def __call__(self, page: str | None) -> list[str | None]:
+        parts = _MARKUP.split(page or "")
+        runs, texts = parts[::2], [None] * len(self._selectors)
+        for index, (start, end) in self._spans(parts[1::2]).items():
+            pieces = [unescape(run).strip(WHITE_SPACE) for run in runs[start:end] if run]
+            texts[index] = self._selectors[index].separator.join(filter(None, pieces))
+        return texts
+
+    def _parse_tag(self, tag: str | None) -> tuple[str | None, str | None, list[int]]:
+        """The name that a tag opens, the name that it closes, and the selectors that it meets."""
+        if tag is None or not tag.endswith(">"):
+            return None, None, []
+        slash, name, body = _TAG.fullmatch(tag).groups()
+        name = name.lower()
+        if slash:
+            return None, name, []
+        attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(body)}
+        # A final slash closes the tag unless it belongs to an unquoted value, as in <a href=/jobs/>.
+        is_empty = name in _VOID or _ATTRIBUTE.sub(" ", body).endswith("/")
+        met = [index for index, selector in enumerate(self._selectors) if _selects(selector, name, attributes)]
+        return None if is_empty else name, None, met
+
+    def _spans(self, tags: Sequence[str | None]) -> dict[int, list]:
+        """By selector: the start and end of the text runs in its element. Run n follows tag n - 1."""
+        spans: dict[int, list] = {}
+        open_elements: list[tuple[str, list | None]] = []
+        open_count: dict[str, int] = defaultdict(int)
+        for run, (opens, closes, met) in enumerate(map(self._read_tag, tags), start=1):
+            span = None
+            if met:
+                span = [run, None if opens else run]
+                for index in met:
+                    spans.setdefault(index, span)
+            if opens:
+                open_elements.append((opens, span))
+                open_count[opens] += 1
+            elif closes and open_count[closes]:
+                name = None
+                while name != closes:
+                    name, span = open_elements.pop()
+                    open_count[name] -= 1
+                    if span:
+                        span[1] = run
+        return spans
 
 
 def element_texts(html: Column | str, selectors: Mapping[str, Selector]) -> Column:
@@ -119,7 +132,7 @@ def element_texts(html: Column | str, selectors: Mapping[str, Selector]) -> Colu
 
     @F.arrow_udf(", ".join(f"`{name}` string" for name in names))
     def html_texts(pages: pa.Array) -> pa.Array:
-        rows = [select_texts(page, wanted) for page in pages.to_pylist()]
+        rows = list(map(TextReader(wanted), pages.to_pylist()))
         fields = [pa.array([row[at] for row in rows], pa.string()) for at in range(len(names))]
         return pa.StructArray.from_arrays(fields, names)
 

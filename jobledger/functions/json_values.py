@@ -33,9 +33,8 @@ def json_number(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """A variant as text: strings unchanged, numbers in plain digits without an exponent."""
     text = F.try_variant_get(value, "$", "string")
-    fixed_point = F.try_variant_get(value, "$", "decimal(38,15)").cast("string")
-    plain = F.regexp_replace(fixed_point, r"\.?0+$", "")
-    return F.coalesce(F.when(text.contains("E") & json_number(value).isNotNull(), plain), text)
+    fixed_point = F.to_json(value).try_cast("decimal(38,15)").try_cast("string")
+    return F.coalesce(F.when(text.contains("E"), F.regexp_replace(fixed_point, r"\.?0+$", "")), text)
 
 
 def first_entry(entries: Column | str, prefix: str) -> Column:

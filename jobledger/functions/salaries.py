@@ -15,7 +15,8 @@ NO_CURRENCY = "None"
 
 def salary_bound(bound: Column) -> Column:
     """A bound held in a variant as printable text; null if it is null, '' or the number 0."""
-    return F.when(~json_number(bound).eqNullSafe(0), blank_to_null(json_text(bound)))
+    text = F.try_variant_get(bound, "$", "string")
+    return F.when((text != "") & (~text.isin("0", "0.0", "-0.0") | json_number(bound).isNull()), json_text(bound))
 
 
 def salary_label(salary: Column) -> Column:

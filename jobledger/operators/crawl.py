@@ -23,7 +23,7 @@ REACHED_MAX_PAGES = "max_pages"
 class Crawl:
     """Any number of searches and runs at once. Each property is one stage as a DataFrame.
 
-    Stages are lazy. A job that reads `search_pages` or `looked_up` more than once names them in
+    Stages are lazy. A job that reads `search_pages` or `details` more than once names them in
     `stored`, and they are then computed once.
     """
 
@@ -90,12 +90,12 @@ class Crawl:
     @cached_property
     def details(self) -> DataFrame:
         """The latest capture of every detail page, with its fields."""
-        return details.latest_details(self.captures, self.site)
+        return self._stage("details", details.latest_details(self.captures, self.site))
 
     @cached_property
     def looked_up(self) -> DataFrame:
         """The listings that have an id, each with the outcome of its detail fetch."""
-        return self._stage("looked_up", details.look_up_details(self.listings.drop("result"), self.details))
+        return details.look_up_details(self.listings, self.details)
 
     @cached_property
     def jobs(self) -> DataFrame:

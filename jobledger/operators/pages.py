@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -73,13 +74,15 @@ def attach_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return requests.join(pages, list(PAGE_KEY), "left")
 
 
-def narrowed_to_runs(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """Skip the rows of other runs than those of `searches`, if that can be done during the scan.
+def run_filter(searches: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that skips the rows of other runs than those of `searches` while a table is scanned.
 
     With too many runs to broadcast all rows stay, and the joins on `run_id` drop them later.
     """
     runs = searches.select("run_id")
-    return rows.join(F.broadcast(runs), "run_id", "left_semi") if fits_broadcast(runs) else rows
+    if not fits_broadcast(runs):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(runs), "run_id", "left_semi")
 
 
 def with_tiebreak(fetches: DataFrame, captures: DataFrame) -> DataFrame:

@@ -74,17 +74,23 @@ def raw_results(element_type: str = "variant") -> Column:
 
 
 def resolve_refs(results: Column, places: Column) -> Column:
-    """Give each result a `place`: the entity of its own page that its `location` points at."""
-    return F.transform(results, lambda result: result.withField("place", resolve_ref(places, result["location"])))
+    """Make each result independent of its page's state.
 
+    `place` is the entity that its `location` points at. The id and the salary bounds, which the site
+    sends sometimes as numbers and sometimes as strings, become text.
+    """
 
-def _as_text(result: Column) -> Column:
-    """Print the members that the site sends sometimes as numbers and sometimes as strings."""
-    return (
-        result.withField("id", json_text(result["id"]))
-        .withField("salary.min", salary_bound(result["salary"]["min"]))
-        .withField("salary.max", salary_bound(result["salary"]["max"]))
-    )
+    def resolved(result: Column) -> Column:
+        salary = result["salary"]
+        bounds = (salary_bound(salary[name]).alias(name) for name in ("min", "max"))
+        return F.struct(
+            json_text(result["id"]).alias("id"),
+            resolve_ref(places, result["location"]).alias("place"),
+            F.struct(salary["displayValue"], *bounds, salary["currency"]).alias("salary"),
+            *(result[name] for name in ("title", "advertiser", "location", "abstract", "listedAt")),
+        )
+
+    return F.transform(results, resolved)
 
 
 def page_status(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
@@ -96,6 +102,6 @@ def page_status(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
         .when(F.size("results") > 0, OK)
         .otherwise(NO_JOBS)
     )
-    results = resolve_refs(F.transform(raw_results(_RESULT), _as_text), F.col("places"))
+    results = resolve_refs(raw_results(_RESULT), F.col("places"))
     entries = search_entries(pages.withColumn("_failed", F.col("html").isNull()), site)
     return entries.withColumn("results", once(results)).withColumn("status", status).drop("_failed")

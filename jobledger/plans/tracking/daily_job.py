@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from pkgutil import resolve_name
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.concurrency import concurrently
 from jobledger.operators import details, enrichment, inference, tracker
 from jobledger.operators.crawl import Crawl, run_summary
 from jobledger.operators.enrichment import Extractor
-from jobledger.operators.pages import narrowed_to_runs
+from jobledger.operators.pages import run_filter
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import CELLS, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
@@ -70,14 +72,20 @@ class TrackerJob:
         pending = materialize(searches.distinct().join(self.summary.read(), "search_id", "left_anti"))
         if pending.isEmpty():
             return
-        captures = narrowed_to_runs(self._read("captures"), pending)
-        crawl = Crawl(pending, captures, self._site, self._defaults, stored=["search_pages", "looked_up"])
-        jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, self._extractor_for(pending)))
-        sheets = self._read("sheets")
-
-        self.snapshots.extend(jobs, pending)
-        self.tracker.append(tracker.new_rows(jobs, sheets, self._site), LISTING_ORDER, ["search_id"], self._anchor)
-        self.failures.add(_failures(crawl, jobs, sheets))
+        these_runs = run_filter(pending)
+        captures, sheets = these_runs(self._read("captures")), self._read("sheets")
+        crawl = Crawl(pending, captures, self._site, self._defaults, stored=["search_pages", "details"])
+        concurrently(self._spark, lambda: crawl.details, lambda: crawl.search_pages)
+        jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, self._extractor_for(these_runs)))
+
+        rows = tracker.new_rows(jobs, sheets, self._site)
+        planned, *_ = concurrently(
+            self._spark,
+            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, ["search_id"], self._anchor),
+            lambda: self.snapshots.extend(jobs, pending),
+            lambda: self.failures.add(_failures(crawl, jobs, sheets)),
+        )
+        self.tracker.upload(planned)
         self.summary.add(run_summary(pending, crawl.search_pages, jobs))
 
     def added_rows(self) -> DataFrame:
@@ -87,9 +95,9 @@ class TrackerJob:
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-    def _extractor_for(self, searches: DataFrame) -> Extractor:
+    def _extractor_for(self, these_runs: Callable[[DataFrame], DataFrame]) -> Extractor:
         if self._extractor == REPLIES:
-            return enrichment.from_replies(narrowed_to_runs(self._read("model_replies"), searches))
+            return enrichment.from_replies(these_runs(self._read("model_replies")))
         if self._extractor == RULES:
             return enrichment.by_rules(self._read("headings"), self._read("lexicon"))
         return self._extractor

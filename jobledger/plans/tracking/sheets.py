@@ -67,7 +67,7 @@ def append_tracker(
     saved_jobs, sheets, initial = read_inputs(spark, data_dir, "saved_jobs", "sheets", "tracker")
     store = TrackerStore(out_dir, initial)
     rows = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos")).distinct()
-    store.append(rows, RECORD_ORDER, ["sheet_id", "run_id"], tracker.has_company())
+    store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], tracker.has_company()))
 
     homeless = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
     failed = homeless.join(sheets, "sheet_id", "left_anti").withColumn("reason", F.lit(tracker.UNKNOWN_SHEET))

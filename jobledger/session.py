@@ -6,24 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split an oversized join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages compress tenfold and are costly to parse, so a small partition is still worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A row can hold a whole web page, so batches are kept short.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     # Streams remember every key they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A row can hold a whole web page, so batches are kept short.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("jobledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session, with the recommended value for each setting that nobody has set.
+
+    Without `master`, spark-submit decides where it runs.
+    """
+    builder = SparkSession.builder.appName("jobledger").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

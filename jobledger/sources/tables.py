@@ -119,3 +119,8 @@ class Table(VersionedFolder):
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as stored."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows last published at `path`."""
+    return spark.read.parquet(VersionedFolder(spark, path).latest())

@@ -34,23 +34,24 @@ class TrackerStore:
         """The rows that uploads have overwritten."""
         return self._replaced.read().distinct()
 
-    def append(
+    def plan_upload(
         self, rows: DataFrame, order: Sequence[str], upload_key: Sequence[str], anchor: Column | None = None
-    ) -> None:
-        """Upload rows (`sheet_id`, `run_id` and the cells) to their sheets, all at once or not at all.
+    ) -> DataFrame:
+        """Number new rows (`sheet_id`, `run_id` and the cells) for `upload`. Nothing changes yet.
 
-        They go, in `order`, below each sheet's last row that meets `anchor`; rows in the way are kept
-        aside first. Rows whose `upload_key` has been uploaded before are skipped, so an upload can
-        be repeated after a stop. Only the new rows are written.
+        They go, in `order`, below each sheet's last row that meets `anchor`. Rows whose `upload_key`
+        has been uploaded before are left out, so an upload can be repeated after a stop.
         """
         current = self.read()
         uploaded = current.unionByName(self._replaced.read()).select(*upload_key).distinct()
         pending = splittable_join(rows, uploaded, upload_key, "left_anti")
-        numbered = materialize(tracker.assign_row_numbers(pending, tracker.next_free_row(current, anchor), order))
-        if numbered.isEmpty():
-            return
-        self._replaced.add(current.join(numbered, list(ROW_KEY), "left_semi"))
-        self._rows.add(_stored(numbered, tracker.APPENDED), "append")
+        return materialize(tracker.assign_row_numbers(pending, tracker.next_free_row(current, anchor), order))
+
+    def upload(self, planned: DataFrame) -> None:
+        """Add planned rows all at once or not at all, after keeping aside the rows in their way."""
+        if not planned.isEmpty():
+            self._replaced.add(self.read().join(planned, list(ROW_KEY), "left_semi"))
+            self._rows.add(_stored(planned, tracker.APPENDED), "upload")
 
     def merge(self, rows: DataFrame) -> None:
         """Refresh the jobs that a sheet already has and append only the others, in one commit."""
