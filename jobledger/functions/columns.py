@@ -1,8 +1,10 @@
-"""Helpers that keep a costly expression from being evaluated more than once."""
+"""Small helpers for building expressions, and for evaluating a costly one only once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,17 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
+
+
+def is_one_of(name: str, texts: Iterable[str]) -> Column:
+    """`isin` for thousands of texts, sent to the JVM in one call instead of one each."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

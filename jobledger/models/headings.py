@@ -14,7 +14,6 @@ from jobledger.sources.inputs import read_input
 # One to six words that start with a letter and do not end like a sentence or clause.
 _HEADING_SHAPE = r"(?U)\A\p{L}\S*(?:\s+\S+){0,5}(?<![.,;])\z"
 _MIN_OUTSIDE_SHARE = 0.9
-_MIN_SKILL_SHARE = 0.5
 
 
 def _padded(text: Column | str) -> Column:
@@ -22,46 +21,50 @@ def _padded(text: Column | str) -> Column:
     return F.concat(F.lit(" "), spelling_key(text, " "), F.lit(" "))
 
 
-def propose_headings(jobs: DataFrame, headings: DataFrame, min_companies: int) -> DataFrame:
-    """Short lines that act as requirement headings, with the evidence for each.
-
-    Such a line is used by several `companies`, names no skill itself, and is followed, up to the next
-    known heading, by most mentions of the reply's skills (`skill_share`). It also stands outside the
-    known requirement sections (`outside_share`), which sets it apart from lead-ins like 'Our stack is'.
-    """
+def _placed_lines(jobs: DataFrame, headings: DataFrame) -> DataFrame:
+    """Every line with its section, its `mentions` of the reply's skills, and those below it and in the text."""
+    mentions = let(_padded("line"), lambda words: F.size(F.filter("skills", lambda skill: words.contains(skill))))
     lines = (
         jobs.withColumn("skills", once(F.transform("skills", _padded)))
         .select("job_id", "company", "skills", F.posexplode(text_lines("full_description")).alias("line_no", "line"))
-        .withColumns({"words": _padded("line"), "key": heading_key("line")})
-        .withColumn("mentions", let(F.col("words"), lambda words: F.size(F.filter("skills", words.contains))))
+        .select("job_id", "company", "line_no", heading_key("line").alias("key"), mentions.alias("mentions"))
         .join(headings, F.col("key") == F.col("heading"), "left")
     )
     in_order = Window.partitionBy("job_id").orderBy("line_no")
     rest_of_section = Window.partitionBy("job_id", "section_no").orderBy(F.desc("line_no"))
-    placed = lines.withColumns(
-        {
-            "section_no": F.count("heading").over(in_order),
-            "section_kind": F.last("kind", ignorenulls=True).over(in_order),
-            "in_text": F.sum("mentions").over(Window.partitionBy("job_id")),
-        }
-    ).withColumn("below", F.sum("mentions").over(rest_of_section))
+    placed = {
+        "section_no": F.count("heading").over(in_order),
+        "section_kind": F.last("kind", ignorenulls=True).over(in_order),
+        "in_text": F.sum("mentions").over(Window.partitionBy("job_id")),
+    }
+    return lines.withColumns(placed).withColumn("below", F.sum("mentions").over(rest_of_section))
+
 
-    candidates = placed.where(F.col("heading").isNull() & (F.col("mentions") == 0) & F.col("key").rlike(_HEADING_SHAPE))
+def propose_headings(jobs: DataFrame, headings: DataFrame, min_companies: int, min_skill_share: float) -> DataFrame:
+    """Short lines that act as requirement headings, with the evidence for each.
+
+    Such a line is used by several `companies`, is no skill itself, and is followed, up to the next
+    known heading, by most mentions of the reply's skills (`skill_share`). It also stands outside the
+    known requirement sections (`outside_share`), which sets it apart from lead-ins like 'Our stack is'.
+    """
+    candidates = _placed_lines(jobs, headings).where(F.col("heading").isNull() & F.col("key").rlike(_HEADING_SHAPE))
     evidence = candidates.groupBy(F.col("key").alias("heading")).agg(
         F.lit(REQUIREMENTS).alias("kind"),
         F.count_distinct("job_id").alias("jobs"),
         F.count_distinct(blank_to_null("company")).alias("companies"),
-        F.try_divide(F.sum("below"), F.sum("in_text")).alias("skill_share"),
+        F.try_divide(F.sum(F.when(F.col("mentions") == 0, F.col("below"))), F.sum("in_text")).alias("skill_share"),
         F.avg((~F.col("section_kind").eqNullSafe(REQUIREMENTS)).cast("int")).alias("outside_share"),
     )
     return evidence.where(
         (F.col("companies") >= min_companies)
-        & (F.col("skill_share") >= _MIN_SKILL_SHARE)
+        & (F.col("skill_share") >= min_skill_share)
         & (F.col("outside_share") >= _MIN_OUTSIDE_SHARE)
     )
 
 
-def discover_headings(spark: SparkSession, data_dir: str, *, min_companies: int = 5) -> DataFrame:
+def discover_headings(
+    spark: SparkSession, data_dir: str, *, min_companies: int = 5, min_skill_share: float = 0.75
+) -> DataFrame:
     """Propose unlisted lines that act as requirement headings, as rows for the heading list."""
     jobs = skilled_jobs(read_input(spark, data_dir, "saved_jobs"), "company", "full_description")
-    return propose_headings(jobs, read_input(spark, data_dir, "headings"), min_companies)
+    return propose_headings(jobs, read_input(spark, data_dir, "headings"), min_companies, min_skill_share)

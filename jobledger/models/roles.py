@@ -22,7 +22,8 @@ def train_role_clusters(jobs: DataFrame, clusters: int) -> PipelineModel:
     """Fit k-means to the jobs' `skills` as vectors of length 1."""
     unit_length = Normalizer(inputCol="features", outputCol="direction")
     means = KMeans(k=clusters, featuresCol="direction", predictionCol="cluster_no", maxIter=20, seed=1)
-    return Pipeline(stages=[common.hashed_features(), unit_length, means]).fit(jobs.withColumn("terms", F.col("skills")))
+    steps = Pipeline(stages=[common.hashed_features(), unit_length, means])
+    return steps.fit(jobs.withColumn("terms", F.col("skills")))
 
 
 def assign_roles(model: PipelineModel, jobs: DataFrame) -> DataFrame:

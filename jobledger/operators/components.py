@@ -31,7 +31,9 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("link").agg(F.min("node").alias("root"))
     edges = salted_join(memberships, hubs, ["link"], spread_by=["node"]).where(F.col("node") != F.col("root"))
-    nearby = edges.repartitionByRange("near", "root", "node").select("node", "root")
+    # Sorted, so that a retried task contracts its edges in exactly the same way.
+    order = ("near", "root", "node")
+    nearby = edges.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "root")
     edges = materialize(nearby.mapInPandas(_contract, nearby.schema).distinct())
     while not _all_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))

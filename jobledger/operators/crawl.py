@@ -109,11 +109,10 @@ class Crawl:
 def run_summary(searches: DataFrame, search_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per search: how far it paged, why it stopped, and what became of the listings it collected."""
     succeeded = jobs.groupBy("search_id").agg(F.count("*").alias("succeeded"))
-    counted = paging_summary(searches, search_pages).join(succeeded, "search_id", "left").fillna({"succeeded": 0})
+    paged = paging_summary(searches, search_pages)
+    counted = paged.join(succeeded, "search_id", "left").fillna({"succeeded": 0})
     failed = F.col("collected") - F.col("no_id") - F.col("succeeded")
-    return counted.select(
-        "search_id", "run_id", "pages_accepted", "stop_reason", "collected", "no_id", failed.alias("failed"), "succeeded"
-    )
+    return counted.select(*paged.columns, failed.alias("failed"), "succeeded")
 
 
 def paging_summary(searches: DataFrame, search_pages: DataFrame) -> DataFrame:

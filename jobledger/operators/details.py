@@ -10,6 +10,7 @@ from jobledger.functions.text import blank_to_null, is_filled, spelling_key
 from jobledger.functions.urls import is_job_url, job_id_of
 from jobledger.operators.listings import with_job_id
 from jobledger.operators.pages import latest_pages
+from jobledger.operators.skew import splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.schemas import DETAIL_FIELDS, LISTING_KEY, LISTING_ORDER
 
@@ -57,13 +58,9 @@ def has_no_markers(detail: Column) -> Column:
 
 
 def look_up_details(listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Each listing that has an id, with `fetched`, `error` and `detail` of its own run's detail page.
-
-    Both sides reach the join through a shuffle of their own, so adaptive execution can split a job
-    that one run lists very often.
-    """
+    """Each listing that has an id, with `fetched`, `error` and `detail` of its own run's detail page."""
     outcomes = details.select("run_id", "job_id", "fetched", "error", "detail")
-    return with_job_id(listings).join(outcomes, ["run_id", "job_id"], "left")
+    return splittable_join(with_job_id(listings), outcomes, ["run_id", "job_id"], "left")
 
 
 def join_details(looked_up: DataFrame) -> DataFrame:

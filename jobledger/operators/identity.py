@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import all_of
 from jobledger.functions.text import blank_to_null, digest, is_filled, spelling_key
 from jobledger.operators.components import linked_groups
 from jobledger.operators.records import latest_records
@@ -16,8 +15,7 @@ from jobledger.sources.scratch import materialize
 
 def _same(*fields: str) -> Column:
     """A link that jobs share if all these fields are equal but for case; null if one is blank."""
-    all_filled = reduce(lambda left, right: left & right, map(is_filled, fields))
-    return F.when(all_filled, digest(F.to_json(F.array(*map(F.lower, fields)))))
+    return F.when(all_of(map(is_filled, fields)), digest(F.to_json(F.array(*map(F.lower, fields)))))
 
 
 def repost_groups(saved_jobs: DataFrame) -> DataFrame:

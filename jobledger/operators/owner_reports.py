@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.columns import once
 from jobledger.functions.dates import label_date
 from jobledger.functions.items import list_items, one_line, owner_skills, skill_list
-from jobledger.functions.text import blank_to_null, folded, is_filled
+from jobledger.functions.text import blank_to_null, folded, is_filled, null_to_blank
 from jobledger.operators.pages import unwrap_responses
 from jobledger.operators.skew import most_frequent, salted_join, splittable_join, top_per_group
 from jobledger.operators.tracker import has_company, job_in_sheet
@@ -71,16 +71,42 @@ def tracked_jobs(tracker: DataFrame, *cells: str, pick=F.max) -> DataFrame:
     return jobs.select("sheet_id", "url", "applied", "row.*")
 
 
+def _age_days(as_of: date) -> Column:
+    """Days from a row's `posted_date` to `as_of`; null unless the cell is a real dd/MM/yyyy date."""
+    return F.datediff(F.lit(as_of.isoformat()).cast("date"), label_date("posted_date"))
+
+
 def shortlist(tracker: DataFrame, sheets: DataFrame, as_of: date, max_age_days: int, size: int) -> DataFrame:
     """Each sheet's best-fitting recent jobs that are not ticked yet; younger first among equals."""
-    age_days = F.datediff(F.lit(as_of.isoformat()).cast("date"), label_date("posted_date"))
-    jobs = tracked_jobs(tracker, "posted_date", "company", "role", "core_requirements").withColumn("age_days", age_days)
-    recent = jobs.where(~F.col("applied") & F.col("age_days").between(0, max_age_days))
+    jobs = tracked_jobs(tracker, "posted_date", "company", "role", "core_requirements")
+    aged = jobs.withColumn("age_days", _age_days(as_of))
+    recent = aged.where(~F.col("applied") & F.col("age_days").between(0, max_age_days))
     fitting = requirements_gap(recent, sheets).where(F.col("fit") > 0)
     best = top_per_group(fitting, ["sheet_id"], [F.desc("fit"), "age_days", "row_no"], size)
     return best.select("sheet_id", "place", "row_no", "url", "company", "role", "age_days", "fit")
 
 
+def refreshed_cells(tracker: DataFrame, sheets: DataFrame, as_of: date) -> DataFrame:
+    """The tracker rows whose Requirements Gap or Age cell is out of date, with both cells filled in."""
+    computed = F.array("requirements_gap", "age")
+    filled = requirements_gap(tracker.withColumn("_before", computed), sheets)
+    filled = filled.withColumn("age", null_to_blank(_age_days(as_of).cast("string")))
+    return filled.where(computed != F.col("_before")).select(tracker.columns)
+
+
+def repost_warnings(tracker: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """The unticked jobs of a sheet whose vacancy its owner has already applied to under another address.
+
+    `vacancies` gives the `group_id` of each `url`. The warning names the earliest such application.
+    """
+    jobs = materialize(splittable_join(tracked_jobs(tracker, pick=F.min), vacancies, ["url"]))
+    vacancy = ["sheet_id", "group_id"]
+    applications = jobs.where("applied").groupBy(*vacancy)
+    first = applications.agg(F.min("row_no").alias("applied_row_no"), F.min_by("url", "row_no").alias("applied_url"))
+    warned = splittable_join(jobs.where(~F.col("applied")), first, vacancy)
+    return warned.select(*ROW_KEY, "url", "group_id", "applied_row_no", "applied_url")
+
+
 def application_summary(tracker: DataFrame) -> DataFrame:
     """Per sheet: jobs tracked, ticked and sent, and the channel and CV version used for most jobs."""
     is_job = is_filled("url") | has_company()
@@ -115,7 +141,9 @@ def learning_plan(tracker: DataFrame, sheets: DataFrame, steps: int) -> DataFram
 
     All sheets take a step together, and jobs with the same gap are carried as one weighted row.
     """
-    gap = F.array_sort(F.array_except(skill_list("core_requirements"), "owned"))
+    if steps < 1:
+        raise ValueError("A plan has at least one step")
+    gap = F.sort_array(F.array_except(skill_list("core_requirements"), "owned"))
     jobs = with_owner_skills(tracked_jobs(tracker, "core_requirements"), sheets)
     gaps = materialize(jobs.groupBy("sheet_id", gap.alias("gap")).agg(F.count("*").alias("jobs")))
 
@@ -131,12 +159,10 @@ def learning_plan(tracker: DataFrame, sheets: DataFrame, steps: int) -> DataFram
 
 def _best_next_skill(gaps: DataFrame) -> DataFrame:
     unlocks = F.when(F.size("gap") == 1, F.col("jobs")).otherwise(0)
-    # Grouping by one struct keeps Spark from reusing the join's partitions, which hold whole sheets.
     options = (
         gaps.select("sheet_id", "jobs", unlocks.alias("unlocks"), F.explode("gap").alias("skill"))
-        .groupBy(F.struct("sheet_id", "skill").alias("option"))
+        .groupBy("sheet_id", "skill")
         .agg(F.sum("unlocks").alias("unlocked"), F.sum("jobs").alias("wanted_by"))
-        .select("option.*", "unlocked", "wanted_by")
     )
     merit = F.struct(-F.col("unlocked"), -F.col("wanted_by"), "skill")
     best = F.min_by(F.struct("skill", "unlocked", "wanted_by"), merit)

@@ -8,11 +8,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import once
+from jobledger.functions.columns import is_one_of, once
 from jobledger.functions.envelopes import BAD_ENVELOPE, fetch_result
 from jobledger.functions.text import digest
 from jobledger.functions.urls import search_url
-from jobledger.operators.skew import fits_broadcast
+from jobledger.operators.skew import fits_broadcast, splittable_join
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
@@ -21,6 +21,8 @@ INSTANT_KEY = (*PAGE_KEY, "captured_at")
 CAPTURE_KEY = (*INSTANT_KEY, "body_digest")
 CAPTURE_KEY_SCHEMA = "run_id string, url string, captured_at timestamp_ntz, body_digest binary"
 
+MAX_LISTED_RUNS = 5_000
+
 
 def with_defaults(searches: DataFrame, defaults: SearchDefaults = DEFAULTS) -> DataFrame:
     """Searches with every null setting replaced by its default."""
@@ -71,18 +73,22 @@ def bad_envelopes(captures: DataFrame) -> DataFrame:
 
 def attach_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Look each request's address up among its run's pages. Without a page, their columns are null."""
-    return requests.join(pages, list(PAGE_KEY), "left")
+    return splittable_join(requests, pages, PAGE_KEY, "left")
 
 
-def run_filter(searches: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that skips the rows of other runs than those of `searches` while a table is scanned.
+def run_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a large table to the runs in `wanted` without shuffling it.
 
-    With too many runs to broadcast all rows stay, and the joins on `run_id` drop them later.
+    A short list of runs is pushed into the scan, which then skips whole files and row groups. A longer
+    one is broadcast. With more runs than that all rows stay, so callers must tolerate other runs.
     """
-    runs = searches.select("run_id")
-    if not fits_broadcast(runs):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(runs), "run_id", "left_semi")
+    runs = wanted.select("run_id").distinct()
+    listed = [row.run_id for row in runs.take(MAX_LISTED_RUNS + 1)]
+    if len(listed) <= MAX_LISTED_RUNS:
+        return lambda rows: rows.where(is_one_of("run_id", listed))
+    if fits_broadcast(runs):
+        return lambda rows: rows.join(F.broadcast(runs), "run_id", "left_semi")
+    return lambda rows: rows
 
 
 def with_tiebreak(fetches: DataFrame, captures: DataFrame) -> DataFrame:
@@ -92,6 +98,6 @@ def with_tiebreak(fetches: DataFrame, captures: DataFrame) -> DataFrame:
     `INSTANT_KEY` equals ordering by body, yet only the bodies of those rare ties are read into it.
     """
     tied = materialize(fetches.groupBy(*INSTANT_KEY).count().where(F.col("count") > 1).drop("count"))
-    bodies = with_body_digest(captures.join(tied, list(INSTANT_KEY), "left_semi"))
+    bodies = with_body_digest(splittable_join(captures, tied, INSTANT_KEY, "left_semi"))
     tiebreaks = bodies.select(*CAPTURE_KEY, F.col("body").alias("tiebreak")).distinct()
     return fetches.join(tiebreaks, list(CAPTURE_KEY), "left")

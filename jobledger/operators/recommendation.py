@@ -17,6 +17,7 @@ from jobledger.operators.skill_sets import rarest_first, with_set_id
 from jobledger.sources.scratch import materialize
 
 _PAIR = ["skill_a", "skill_b"]
+_OFFER = ["sheet_id", "set_id"]
 
 
 def match_jobs_to_sheets(jobs: DataFrame, sheets: DataFrame, tracker: DataFrame, size: int = 10) -> DataFrame:
@@ -33,7 +34,7 @@ def match_jobs_to_sheets(jobs: DataFrame, sheets: DataFrame, tracker: DataFrame,
 
     # Among a set's first `size + taken` members there are enough that the sheet does not have.
     needed = F.sequence(F.lit(1).cast("bigint"), F.coalesce("taken", F.lit(0)) + size)
-    slots = best_sets.join(taken, ["sheet_id", "set_id"], "left").withColumn("member_no", F.explode(needed))
+    slots = best_sets.join(taken, _OFFER, "left").withColumn("member_no", F.explode(needed))
     members = by_set.scan(totals={"member_no": F.lit(1)}).rows
     offers = splittable_join(slots, members, ["set_id", "member_no"]).join(tracked, ["sheet_id", "url"], "left_anti")
     best = top_per_group(offers, ["sheet_id"], [F.desc("fit"), "job_id"], size)
@@ -70,21 +71,18 @@ def _best_sets(sets: DataFrame, owners: DataFrame, exhausted: DataFrame, size: i
     probes = _skill_pairs(owners, "skills").drop("after")
 
     def best_of(candidates: DataFrame) -> DataFrame:
-        open_sets = candidates.select("sheet_id", "set_id").distinct().join(exhausted, ["sheet_id", "set_id"], "left_anti")
+        available = candidates.distinct().join(exhausted, _OFFER, "left_anti")
+        compared = splittable_join(splittable_join(available, owners, ["sheet_id"]), sets, ["set_id"])
         met = F.size(F.array_intersect("ranked", "skills"))
-        scored = open_sets.join(owners, "sheet_id").join(sets, "set_id")
-        scored = scored.select("sheet_id", "set_id", met.alias("met"), (met / F.col("size")).alias("fit"))
+        scored = compared.select(*_OFFER, met.alias("met"), (met / F.col("size")).alias("fit"))
         return top_per_group(scored, ["sheet_id"], [F.desc("fit"), "set_id"], size)
 
     promising = top_per_group(index, _PAIR, [F.desc("best_fit"), "size", "set_id"], size)
-    first_look = materialize(best_of(splittable_join(probes, promising, _PAIR)))
+    first_look = materialize(best_of(splittable_join(probes, promising, _PAIR).select(_OFFER)))
 
     bars = first_look.where(F.col("place") == size).select("sheet_id", F.col("fit").alias("bar"))
     levels = index.select(*_PAIR, "best_fit").distinct()
-    contenders = (
-        probes.join(bars, "sheet_id", "left")
-        .join(levels, _PAIR)
-        .where(F.col("best_fit") > F.coalesce("bar", F.lit(0.0)))
-        .join(index, [*_PAIR, "best_fit"])
-    )
-    return best_of(contenders.select("sheet_id", "set_id").union(first_look.select("sheet_id", "set_id"))).drop("place")
+    reachable = splittable_join(probes.join(bars, "sheet_id", "left"), levels, _PAIR)
+    above_bar = reachable.where(F.col("best_fit") > F.coalesce("bar", F.lit(0.0)))
+    contenders = splittable_join(above_bar, index, [*_PAIR, "best_fit"])
+    return best_of(contenders.select(_OFFER).union(first_look.select(_OFFER))).drop("place")

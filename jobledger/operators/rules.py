@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.items import one_line
 from jobledger.functions.text import trim
-from jobledger.operators.skew import MAX_BROADCAST_ROWS, splittable_join
+from jobledger.operators.skew import fits_broadcast, splittable_join
 
 REQUIREMENTS = "requirements"
 RESPONSIBILITIES = "responsibilities"
@@ -112,16 +112,16 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, *surroundings: Column) ->
     common first word does not meet all of its phrases.
     """
     phrases = phrases.where(F.size("phrase") > 0)
-    count, lengths = phrases.agg(F.count("*"), F.collect_set(F.size("phrase"))).first()
     positions = texts.select("*", F.posexplode("words").alias("at", "_word")).select("*", *surroundings)
 
     def words_ahead(length: Column) -> Column:
         return F.slice("words", F.col("at") + 1, length)
 
-    if count <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(phrases):
         starts_here = (F.col("_word") == F.get("phrase", 0)) & (words_ahead(F.size("phrase")) == F.col("phrase"))
         return positions.join(F.broadcast(phrases), starts_here).drop("words", "_word")
 
+    lengths = phrases.agg(F.collect_set(F.size("phrase"))).first()[0]
     ngrams = positions.withColumn("_length", F.explode(F.lit(lengths)))
     ngrams = ngrams.where(F.col("at") + F.col("_length") <= F.size("words"))
     ngrams = ngrams.withColumn("phrase", words_ahead(F.col("_length"))).drop("words", "_word", "_length")

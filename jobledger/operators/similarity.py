@@ -7,17 +7,19 @@ pairs. The rare sets that have too many subsets go through a prefix-filtered sim
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import once
 from jobledger.operators.skew import salted_join, shuffle_partitions, splittable_join, top_per_group
 from jobledger.operators.skill_sets import rarest_first, with_set_id
 from jobledger.sources.scratch import materialize
 
 MAX_ENUMERATED_SKILLS = 12
 
+_FIRST_LOOK_FACTOR = 4
+_PAIR = ["set_id", "other_set"]
+
 
 def similar_jobs(
     jobs: DataFrame, size: int = 5, min_similarity: float = 0.5, max_enumerated: int = MAX_ENUMERATED_SKILLS
@@ -33,10 +35,8 @@ def similar_jobs(
         .groupBy("set_id")
         .agg(F.first("skills").alias("skills"), F.collect_list("job_id").alias("members"))
     )
-    short_pairs = _pairs_by_subset(sets, wanted, min_similarity, max_enumerated)
-    pairs = short_pairs.unionByName(_pairs_by_prefix(sets, min_similarity, max_enumerated))
-    pairs = pairs.groupBy("set_id", "other_set").agg(F.max("similarity").alias("similarity"))
-    nearest_sets = top_per_group(pairs, ["set_id"], [F.desc("similarity"), "other_set"], wanted)
+    among_short = _pairs_by_subset(sets, wanted, min_similarity, max_enumerated)
+    nearest_sets = _with_long_sets(among_short, sets, wanted, min_similarity, max_enumerated)
 
     members = sets.select(F.col("set_id").alias("other_set"), F.explode("members").alias("other_job_id"))
     neighbour = F.struct(-F.col("similarity"), "other_job_id", "similarity")
@@ -57,6 +57,11 @@ def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return shared / (size + other_size - shared)
 
 
+def _nearest(pairs: DataFrame, wanted: int) -> DataFrame:
+    once_each = pairs.groupBy(*_PAIR).agg(F.max("similarity").alias("similarity"))
+    return top_per_group(once_each, ["set_id"], [F.desc("similarity"), "other_set"], wanted)
+
+
 def _pairs_by_subset(sets: DataFrame, wanted: int, min_similarity: float, max_skills: int) -> DataFrame:
     """Pairs of short sets that include each set's `wanted` nearest, with their true similarity.
 
@@ -65,54 +70,68 @@ def _pairs_by_subset(sets: DataFrame, wanted: int, min_similarity: float, max_sk
     """
     size, mask = F.col("size"), F.col("mask")
 
-    def hashes(seed: int) -> Column:
+    def skill_hashes(seed: int) -> Column:
         return F.transform("skills", lambda skill: F.xxhash64(F.lit(seed), skill))
 
-    def subset_hash(skill_hashes: str) -> Column:
-        picked = (F.when(F.bit_get(mask, F.lit(at)) == 1, F.get(skill_hashes, at)).otherwise(0) for at in range(max_skills))
-        return reduce(lambda left, right: left.bitwiseXOR(right), picked)
+    def subset_hash(half: str) -> Column:
+        return F.expr(" ^ ".join(f"if(bit_get(mask, {at}) = 1, {half}[{at}], 0)" for at in range(max_skills)))
 
+    # A subset is known by a 128-bit hash in two halves, the XOR of the hashes of its skills.
+    halves = ["high", "low"]
     subsets = (
-        sets.select("set_id", F.size("skills").alias("size"), hashes(1).alias("high"), hashes(2).alias("low"))
+        sets.withColumns({"size": F.size("skills"), "high": skill_hashes(1), "low": skill_hashes(2)})
         .where(size <= max_skills)
         .repartition(shuffle_partitions(sets), "set_id")
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)))
         .withColumn("shared", F.bit_count(mask))
         .where(F.col("shared") / size >= min_similarity)
-        .select(subset_hash("high").alias("high"), subset_hash("low").alias("low"), "set_id", "size", "shared")
+        .select(*(subset_hash(half).alias(half) for half in halves), "set_id", "size", "shared")
     )
-    subset = ["high", "low"]
-    shortest = top_per_group(subsets, subset, ["size", "set_id"], wanted)
-    shortest = shortest.select(*subset, F.col("set_id").alias("other_set"), size.alias("other_size"))
+    shortest = top_per_group(subsets, halves, ["size", "set_id"], wanted)
+    shortest = shortest.select(*halves, F.col("set_id").alias("other_set"), size.alias("other_size"))
     similarity = _jaccard(F.col("shared"), size, F.col("other_size"))
-    pairs = splittable_join(subsets, shortest, subset).select("set_id", "other_set", similarity.alias("similarity"))
+    pairs = splittable_join(subsets, shortest, halves).select(*_PAIR, similarity.alias("similarity"))
     return pairs.where(F.col("similarity") >= min_similarity)
 
 
-def _pairs_by_prefix(sets: DataFrame, min_similarity: float, max_enumerated: int) -> DataFrame:
-    """All similar pairs in which one set is longer than `max_enumerated`, in both directions.
+def _with_long_sets(
+    among_short: DataFrame, sets: DataFrame, wanted: int, min_similarity: float, max_short: int
+) -> DataFrame:
+    """Each set's `wanted` nearest, once the pairs with a set longer than `max_short` count too.
 
-    Uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection" (2008).
+    Similar sets share one of their rarest skills, and the number of skills `left` from that one on
+    bounds their similarity (Xiao et al., "Top-k Set Similarity Joins", 2009). A first look at a few
+    holders of each skill gives every set a similarity to beat. The second look then reads all the
+    holders that could beat it, which in a large family of near copies is hardly any.
     """
-    in_reach = sets.where(F.size("skills") / (max_enumerated + 1) >= min_similarity)
-    prefixes = (
-        rarest_first(in_reach, in_reach)
-        .select("*", F.posexplode("ranked").alias("at", "skill"))
-        .withColumn("left", F.col("size") - F.col("at"))
-        .where(F.col("left") / F.col("size") >= min_similarity)
-        .select("skill", F.struct("set_id", "size", "left", "ranked").alias("other"))
+    size, left, other_size, other_left = map(F.col, ("size", "left", "other_size", "other_left"))
+    in_reach = sets.where(F.size("skills") / (max_short + 1) >= min_similarity)
+    ranked = materialize(rarest_first(in_reach, in_reach))
+    probes = (
+        ranked.select("*", F.posexplode("ranked").alias("at", "skill"))
+        .select("skill", "set_id", "size", (size - F.col("at")).alias("left"))
+        .where(left / size >= min_similarity)
     )
-    long, other = F.col("long"), F.col("other")
-    long_prefixes = prefixes.where(other["size"] > max_enumerated).withColumnRenamed("other", "long")
-    at_best = _jaccard(F.least(long["left"], other["left"]), long["size"], other["size"])
-    similarity = _jaccard(F.size(F.array_intersect(long["ranked"], other["ranked"])), long["size"], other["size"])
-    directions = [
-        F.struct(one["set_id"].alias("set_id"), two["set_id"].alias("other_set"))
-        for one, two in ((long, other), (other, long))
-    ]
-    return (
-        prefixes.join(long_prefixes, "skill")
-        .where((at_best >= min_similarity) & (similarity >= min_similarity))
-        .select(F.inline(F.array(*directions)), similarity.alias("similarity"))
+    holders = probes.toDF("skill", "other_set", "other_size", "other_left")
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        others = ranked.toDF("other_set", "other_size", "other_ranked")
+        pairs = splittable_join(candidates.select(_PAIR).distinct(), ranked, ["set_id"])
+        similarity = _jaccard(F.size(F.array_intersect("ranked", "other_ranked")), size, other_size)
+        scored = splittable_join(pairs, others, ["other_set"]).select(*_PAIR, once(similarity).alias("similarity"))
+        return scored.where(F.col("similarity") >= min_similarity)
+
+    some_holders = top_per_group(holders, ["skill"], ["other_set"], _FIRST_LOOK_FACTOR * wanted)
+    first_look = verified(splittable_join(probes.where(size > max_short), some_holders, ["skill"]))
+    so_far = materialize(_nearest(among_short.union(first_look), wanted))
+
+    bars = so_far.where(F.col("place") == wanted).select("set_id", F.col("similarity").alias("bar"))
+    levels = holders.drop("other_set").distinct()
+    at_best = _jaccard(F.least(left, other_left), size, other_size)
+    above_bar = splittable_join(probes.join(bars, "set_id", "left"), levels, ["skill"]).where(
+        (F.greatest(size, other_size) > max_short)
+        & (at_best >= min_similarity)
+        & (at_best > F.coalesce("bar", F.lit(0.0)))
     )
+    second_look = verified(splittable_join(above_bar, holders, levels.columns))
+    return _nearest(so_far.drop("place").union(second_look), wanted)

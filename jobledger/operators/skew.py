@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import all_of
+
 HOT_KEY_ROWS = 50_000
 MAX_SALTED_KEYS = 1_000
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,8 +38,7 @@ def salted_join(
     `spread_by` columns and their lookup rows are repeated per salt. Only the heaviest thousand are
     salted; any other key holds under a thousandth of the rows and is joined as usual.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated lookup rows")
+    how = _one_sided(how)
     key = F.xxhash64(*(F.col(name).cast("string") for name in on))
     heavy = rows.groupBy(key.alias("key")).count().where(F.col("count") > hot_key_rows)
     hot_keys = [found["key"] for found in heavy.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
@@ -51,17 +52,26 @@ def salted_join(
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution can split hot keys, for `rows` too costly to count first.
+    """Join so that adaptive execution splits hot keys, for `rows` that are too costly to count first.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A lookup side
-    that was just aggregated by the join key does not, so it is rebalanced.
+    Spark splits an oversized partition only if both sides come straight from a shuffle and the next
+    step does not rely on their partitioning. Joining on a derived key ensures both: an aggregate by
+    the same columns, before or after, gets a shuffle of its own and so combines rows ahead of it.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    key = F.when(all_of(F.isnotnull(name) for name in on), F.struct(*on))
+    keyed_lookup = lookup.withColumn("_key", key).drop(*on)
+    return rows.withColumn("_key", key).join(keyed_lookup, "_key", _one_sided(how)).drop("_key")
+
+
+def _one_sided(how: str) -> str:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"Lookup rows are repeated when a key is split, so a {how} join is not possible")
+    return how
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of short keys is small enough to send to every executor."""
-    return keys.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def top_per_group(

@@ -47,7 +47,8 @@ def top_skills(saved_jobs: DataFrame, size: int) -> DataFrame:
     jobs = skilled_jobs(saved_jobs, "classification").withColumn("classification", or_unknown("classification"))
     counts, totals = _demand(jobs, "classification")
     leaders = top_per_group(counts, ["classification"], [F.desc("jobs"), "skill"], size).join(totals, "classification")
-    return leaders.select("classification", "place", "skill", "jobs", (F.col("jobs") / F.col("all_jobs")).alias("share"))
+    share = F.col("jobs") / F.col("all_jobs")
+    return leaders.select("classification", "place", "skill", "jobs", share.alias("share"))
 
 
 def _baskets(saved_jobs: DataFrame) -> tuple[DataFrame, int]:
@@ -113,7 +114,7 @@ def skill_bundles(saved_jobs: DataFrame, max_skills: int, min_jobs: int, min_sup
     for _ in range(2, max_skills + 1):
         candidates = _extended(partial)
         levels.append(materialize(_frequent(candidates, needed)))
-        partial = candidates.join(levels[-1], "bundle", "left_semi")
+        partial = splittable_join(candidates, levels[-1], ["bundle"], "left_semi")
     return reduce(DataFrame.unionByName, levels).select(
         one_line("bundle").alias("bundle"),
         F.size("bundle").alias("skill_count"),

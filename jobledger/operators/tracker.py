@@ -16,7 +16,6 @@ from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.schemas import CELLS, HEADERS, LISTING_ORDER, TEXT_CELLS, cell_name
 
 KEPT, APPENDED, INSERTED, UPDATED, UNCHANGED = "kept", "appended", "inserted", "updated", "unchanged"
-UNKNOWN_SHEET = "unknown_sheet"
 
 # The cells that come from the site. The others identify the row or belong to its owner.
 SCRAPED_CELLS = ("posted_date", "company", "role", "city", "salary", "core_requirements")
@@ -44,12 +43,21 @@ def tracker_rows(
     return jobs.select(*keep, *(mapping.get(header, F.lit("")).alias(cell_name(header)) for header in headers))
 
 
+def in_known_sheets(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The rows whose sheet exists."""
+    return splittable_join(rows, sheets, ["sheet_id"], "left_semi")
+
+
+def failed_uploads(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The uploads whose sheet does not exist, with that as their `reason`."""
+    return splittable_join(uploads, sheets, ["sheet_id"], "left_anti").withColumn("reason", F.lit("unknown_sheet"))
+
+
 def new_rows(
     jobs: DataFrame, sheets: DataFrame, site: SiteProfile = SITE, order: Sequence[str] = LISTING_ORDER
 ) -> DataFrame:
     """The jobs of known sheets in the standard layout, with `sheet_id`, `run_id` and their `order`."""
-    rows = tracker_rows(jobs, standard_mapping(site), ["sheet_id", "run_id", *order])
-    return rows.join(sheets, "sheet_id", "left_semi")
+    return in_known_sheets(tracker_rows(jobs, standard_mapping(site), ["sheet_id", "run_id", *order]), sheets)
 
 
 def cell_text(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import enrichment
 from jobledger.operators.crawl import Crawl
+from jobledger.operators.pages import run_filter
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import LISTING_KEY, RECORD_FIELDS
@@ -67,8 +68,9 @@ def upsert_job_catalog(
 ) -> DataFrame:
     """Keep one current row per job, merging newly scraped jobs into the `job_catalog` of earlier runs."""
     catalog = JobCatalog(output_folder(spark, out_dir), read_input(spark, data_dir, "saved_jobs"))
-    crawl = Crawl.read(spark, data_dir, site, defaults)
-    catalog.merge(crawl.jobs, crawl.searches)
+    pending = catalog.unmerged(read_input(spark, data_dir, "searches"))
+    captures = read_input(spark, data_dir, "captures").transform(run_filter(pending))
+    catalog.merge(Crawl(pending, captures, site, defaults).jobs, pending)
     return catalog.read()
 
 

@@ -40,4 +40,5 @@ def skill_bundles(
 
 def similar_jobs(spark: SparkSession, data_dir: str, *, size: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """For every job, find the other jobs that ask for most nearly the same skills."""
-    return similarity.similar_jobs(records.skilled_jobs(read_input(spark, data_dir, "saved_jobs")), size, min_similarity)
+    jobs = records.skilled_jobs(read_input(spark, data_dir, "saved_jobs"))
+    return similarity.similar_jobs(jobs, size, min_similarity)

@@ -43,7 +43,8 @@ def query_yield(
     spark: SparkSession, data_dir: str, *, site: SiteProfile = SITE, defaults: SearchDefaults = DEFAULTS
 ) -> DataFrame:
     """Tell owners which saved searches bring jobs that no other search and no earlier run brought."""
-    return crawl_reports.query_yield(Crawl.read(spark, data_dir, site, defaults), read_input(spark, data_dir, "tracker"))
+    crawl = Crawl.read(spark, data_dir, site, defaults)
+    return crawl_reports.query_yield(crawl, read_input(spark, data_dir, "tracker"))
 
 
 def marker_coverage(spark: SparkSession, data_dir: str, *, site: SiteProfile = SITE) -> DataFrame:

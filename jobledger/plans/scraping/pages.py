@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 from jobledger.operators import listings, pages, state
 from jobledger.operators.crawl import Crawl
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
-from jobledger.sources.inputs import files_fingerprint, read_input
+from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize, output_folder
-from jobledger.sources.tables import Table, publish
+from jobledger.sources.tables import publish
+from jobledger.stores.pages import PageStore
 
 _REQUEST = ("search_id", "page", *PAGE_KEY)
-_PAGE = "run_id string, url string, captured_at timestamp_ntz, attempts bigint, html string, error string"
 
 
-def ingest_captures(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def ingest_captures(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, bucket_digits: int = 1
+) -> DataFrame:
     """Unwrap the fetch proxy's raw answers into one page per run and address, the latest.
 
-    Writes `captured_pages`, sorted by run so that a filter on `run_id` skips the other runs' row
-    groups, and `bad_envelopes` with their raw bodies. Nothing is written if the input files are
-    those of the last load.
+    Keeps `captured_pages`, which `PageStore.read_run` reads by run, and `bad_envelopes` with their raw
+    bodies. Files that have been loaded before change nothing.
     """
-    out_dir = output_folder(spark, out_dir)
-    captures = read_input(spark, data_dir, "captures")
-    table, files = Table(spark, f"{out_dir}/captured_pages", _PAGE), files_fingerprint(captures)
-    if table.labels()[-1:] != [files]:
-        publish(pages.bad_envelopes(captures).distinct(), f"{out_dir}/bad_envelopes")
-        loaded = pages.latest_pages(captures).join(pages.count_attempts(captures), list(PAGE_KEY))
-        table.replace(loaded.sortWithinPartitions(*PAGE_KEY), files)
-    return table.read()
+    store = PageStore(spark, output_folder(spark, out_dir), bucket_digits)
+    store.load(read_input(spark, data_dir, "captures"))
+    return store.read()
 
 
 def unwrap_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +73,9 @@ def embedded_state(spark: SparkSession, data_dir: str, *, site: SiteProfile = SI
 def entry_by_prefix(spark: SparkSession, data_dir: str, *, site: SiteProfile = SITE) -> DataFrame:
     """Show the search entry of each page that has one: its key and its value as JSON."""
     entries = _fetched_states(spark, data_dir, site).where(F.col("entry").isNotNull())
-    return entries.select(*PAGE_KEY, F.col("entry.key").alias("search_key"), F.to_json("entry.value").alias("entry_json"))
+    return entries.select(
+        *PAGE_KEY, F.col("entry.key").alias("search_key"), F.to_json("entry.value").alias("entry_json")
+    )
 
 
 def page_status(

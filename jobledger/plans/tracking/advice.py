@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobledger.operators import owner_reports, recommendation
-from jobledger.operators.records import skilled_jobs
+from jobledger.operators import identity, owner_reports, recommendation
+from jobledger.operators.records import latest_records, skilled_jobs
 from jobledger.sources.inputs import read_input, read_inputs
-from jobledger.sources.schemas import ROW_KEY
+from jobledger.sources.schemas import CELLS, ROW_KEY
+from jobledger.sources.scratch import output_folder
+from jobledger.stores.tracker import TrackerStore
+
+# Ages are counted up to a given day, never up to the clock, so that a rerun gives the same result.
+REPORT_DAY = date(2026, 3, 2)
 
 
 def tracker_ad_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +24,33 @@ def tracker_ad_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requirements_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the Requirements Gap cell: what each tracked job asks for that the sheet's owner lacks."""
+    """Work out the Requirements Gap: what each tracked job asks for that the sheet's owner lacks."""
     compared = owner_reports.requirements_gap(*read_inputs(spark, data_dir, "tracker", "sheets"))
     return compared.select(*ROW_KEY, "asked", "met", "fit", "requirements_gap")
 
 
+def fill_tracker_cells(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = REPORT_DAY
+) -> DataFrame:
+    """Fill the Requirements Gap and Age cells, which uploads leave blank, in the stored tracker.
+
+    Age is in days up to `as_of`. Only changed rows are written, and the whole tracker is returned.
+    """
+    initial, sheets = read_inputs(spark, data_dir, "tracker", "sheets")
+    store = TrackerStore(output_folder(spark, out_dir), initial)
+    store.update(owner_reports.refreshed_cells(store.read(), sheets, as_of))
+    return store.read().select(*ROW_KEY, "run_id", *CELLS)
+
+
+def repost_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn owners of tracked jobs that are reposts of a vacancy they have already applied to."""
+    tracker, saved_jobs = read_inputs(spark, data_dir, "tracker", "saved_jobs")
+    jobs = identity.repost_groups(saved_jobs).join(latest_records(saved_jobs, "url"), "job_id")
+    return owner_reports.repost_warnings(tracker, jobs.groupBy("url").agg(F.min("group_id").alias("group_id")))
+
+
 def tracker_shortlist(
-    spark: SparkSession, data_dir: str, *, as_of: date = date(2026, 3, 2), max_age_days: int = 30, size: int = 10
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, max_age_days: int = 30, size: int = 10
 ) -> DataFrame:
     """Give every owner the best-fitting jobs that were recent on the day `as_of` and are not ticked."""
     return owner_reports.shortlist(*read_inputs(spark, data_dir, "tracker", "sheets"), as_of, max_age_days, size)

@@ -109,15 +109,16 @@ def _was_added() -> Column:
 
 def _failures(crawl: Crawl, jobs: DataFrame, sheets: DataFrame) -> DataFrame:
     """Everything that went wrong, by `stage`. The `subject` is an address, a job id or a sheet id."""
-    unknown_sheets = crawl.searches.join(sheets, "sheet_id", "left_anti").withColumn("reason", F.lit(tracker.UNKNOWN_SHEET))
-    stages = {
-        "search_page": crawl.stops.select("search_id", "page", "run_id", "url", F.col("status").alias("reason")),
-        "detail": details.failed_details(crawl.looked_up).drop("job_id", "title"),
-        "model_call": enrichment.failed_model_calls(jobs),
-        "upload": unknown_sheets.select("search_id", "run_id", F.col("sheet_id").cast("string"), "reason"),
-    }
-    subjects = dict.fromkeys(("url", "link", "job_id", "sheet_id"), "subject")
-    labelled = (rows.withColumnsRenamed(subjects).withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
+    stages = [
+        ("search_page", crawl.stops.withColumnRenamed("status", "reason"), "url"),
+        ("detail", details.failed_details(crawl.looked_up), "link"),
+        ("model_call", enrichment.failed_model_calls(jobs), "job_id"),
+        ("upload", tracker.failed_uploads(crawl.searches, sheets), "sheet_id"),
+    ]
+    labelled = (
+        rows.withColumns({"stage": F.lit(stage), "subject": F.col(subject).cast("string")})
+        for stage, rows, subject in stages
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 

@@ -50,7 +50,7 @@ def assign_row_numbers(
 ) -> DataFrame:
     """Preview an upload: the sheet row that each scraped job would get. Nothing is changed."""
     sheets, rows = read_inputs(spark, data_dir, "sheets", "tracker")
-    jobs = Crawl.read(spark, data_dir, site, defaults).jobs.join(sheets, "sheet_id", "left_semi")
+    jobs = tracker.in_known_sheets(Crawl.read(spark, data_dir, site, defaults).jobs, sheets)
     next_rows = tracker.next_free_row(rows, tracker.has_company())
     numbered = tracker.assign_row_numbers(jobs.select(*LISTING_ORDER, "sheet_id"), next_rows, LISTING_ORDER)
     return numbered.select(*LISTING_KEY, *ROW_KEY)
@@ -69,9 +69,8 @@ def append_tracker(
     rows = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos")).distinct()
     store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], tracker.has_company()))
 
-    homeless = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
-    failed = homeless.join(sheets, "sheet_id", "left_anti").withColumn("reason", F.lit(tracker.UNKNOWN_SHEET))
-    publish(failed, f"{out_dir}/failed_uploads")
+    runs = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
+    publish(tracker.failed_uploads(runs, sheets), f"{out_dir}/failed_uploads")
     return store.read().select(*ROW_KEY, "run_id", (F.col("action") == tracker.APPENDED).alias("appended"), *CELLS)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,10 @@ RECOMMENDED_SETTINGS = {
     # A row can hold a whole web page, so batches are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
-    # Streams remember every key they have seen, which outgrows the heap.
+}
+
+# Streams remember every key they have seen, which outgrows the heap.
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,7 +40,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("jobledger").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """State store settings for the streams started inside, unless the session has its own.
+
+    A stream copies its settings at the start, and adaptive execution never merges state partitions.
+    """
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    changed = _set_where_unset(spark, {**_STREAM_SETTINGS, **(one_store_per_core if is_local(spark) else {})})
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobledger.sources import files
 from jobledger.sources.schemas import INPUTS
@@ -21,10 +20,3 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]
-
-
-def files_fingerprint(table: DataFrame) -> str:
-    """A label that changes when a file of an input table is added, removed or rewritten."""
-    seen = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    combined = seen.distinct().agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*seen.columns)), F.lit(0))))
-    return f"files{combined.first()[0]}"

@@ -72,10 +72,18 @@ class Table(VersionedFolder):
     only what changed and repeating it is harmless. Key columns are never null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
+        self.partition_by = tuple(partition_by)
 
     def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -112,8 +120,9 @@ class Table(VersionedFolder):
         return versions[max(full, default=0) :]
 
     def _store(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
-        return self.spark.read.schema(self.schema).parquet(self.commit(typed.write.parquet, label, kind))
+        casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+        writer = rows.selectExpr(*casts).write.partitionBy(*self.partition_by)
+        return self.spark.read.schema(self.schema).parquet(self.commit(writer.parquet, label, kind))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -41,5 +41,6 @@ class JobHistory:
         touched = new.select("job_id").distinct()
         earlier, versions = (splittable_join(rows, touched, ["job_id"], "left_semi") for rows in (seen, self.read()))
         content = ["job_id", *VERSIONED_FIELDS]
-        self._versions.add(job_versions(new.unionByName(earlier), records.select(content).union(versions.select(content))))
+        contents = records.select(content).union(versions.select(content))
+        self._versions.add(job_versions(new.unionByName(earlier), contents))
         self._sightings.add(new)

@@ -78,10 +78,10 @@ class SnapshotStore:
         self._index.add(entries.withColumns({"batch": F.lit(batch), "files": F.coalesce("files", F.array())}))
 
     def _read(self, entries: DataFrame) -> DataFrame:
-        """The records of these index entries. Only the names of their batches, one per write, are collected."""
-        batches = [f"batch={row.batch}" for row in entries.select("batch").distinct().collect()]
-        current = entries.select("run_id", "batch")
-        return splittable_join(self._files(batches), current, ["run_id", "batch"], "left_semi").drop("batch")
+        """The records of these index entries. Only file names are collected, as any scan would list them."""
+        named = entries.select("batch", F.explode("files")).distinct().collect()
+        records = self._files([f"batch={batch}/{name}" for batch, name in named])
+        return splittable_join(records, entries, ["run_id", "batch"], "left_semi").drop("batch")
 
     def _files(self, paths: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{_RECORD}, batch string").option("basePath", self._records)

@@ -57,6 +57,10 @@ class TrackerStore:
         """Refresh the jobs that a sheet already has and append only the others, in one commit."""
         self._rows.add(tracker.merge_by_url(self.read(), materialize(tracker.last_per_url(rows))), "merge")
 
+    def update(self, rows: DataFrame) -> None:
+        """Store changed copies of rows that came from `read`, in one commit."""
+        self._rows.add(_stored(rows, tracker.UPDATED), "update")
+
 
 def _stored(rows: DataFrame, action: str) -> DataFrame:
     no_listing = {name: F.lit(None) for name in LISTING_KEY if name not in rows.columns}

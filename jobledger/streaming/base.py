@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobledger.functions.dates import epoch_seconds
+from jobledger.session import stream_defaults
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import INPUTS
 from jobledger.sources.scratch import output_folder
@@ -47,7 +48,9 @@ class FileStream(ABC):
         reader = self.spark.readStream.schema(INPUTS[self.source]).option("maxFilesPerTrigger", max_files)
         # A file copied in with an old modification time is as new as any other.
         arrivals = reader.option("maxFileAge", "36500d").parquet(landing_dir)
-        return [self._start_sink(name, *sink, trigger) for name, sink in self.sinks(arrivals).items()]
+        sinks = self.sinks(arrivals)
+        with stream_defaults(self.spark):
+            return [self._start_sink(name, *sink, trigger) for name, sink in sinks.items()]
 
     def catch_up(self, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
         """Process the files that have landed since the checkpoint, then stop."""

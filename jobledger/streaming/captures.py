@@ -12,6 +12,7 @@ from jobledger.operators import details, pages
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.schemas import DETAIL_FIELDS, text_columns
 from jobledger.sources.tables import Table
+from jobledger.stores.pages import EnvelopeQuarantine
 from jobledger.streaming.base import FileStream, Sink
 
 _FIRST_HTTP_ERROR = 400
@@ -66,9 +67,7 @@ class LatestDetails(FileStream):
         super().__init__(spark, out_dir)
         self.site = site
         self.details = Table(spark, f"{self.out_dir}/{self.name}", self.schema, key=["job_id"])
-        self.quarantine = Table(
-            spark, f"{self.out_dir}/streamed_bad_envelopes", f"{pages.CAPTURE_KEY_SCHEMA}, body string", pages.CAPTURE_KEY
-        )
+        self.quarantine = EnvelopeQuarantine(spark, f"{self.out_dir}/{self.name}_bad_envelopes")
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
         parsed = details.detail_fields(pages.unwrap_responses(arrivals), self.site)
@@ -76,17 +75,15 @@ class LatestDetails(FileStream):
         # The body stays in the state because it breaks ties against captures that are yet to come.
         newest = F.max(F.struct("captured_at", "run_id", "body", "detail"))
         jobs = usable.groupBy("job_id").agg(newest.alias("newest"))
+        entries = jobs.select("job_id", "newest.run_id", "newest.captured_at", "newest.detail.*")
         return {
-            self.name: (jobs.select("job_id", "newest.run_id", "newest.captured_at", "newest.detail.*"), self.details.add),
-            "streamed_bad_envelopes": (pages.with_body_digest(pages.bad_envelopes(arrivals)), self._set_aside),
+            self.name: (entries, self.details.add),
+            f"{self.name}_bad_envelopes": (arrivals, self.quarantine.take_from),
         }
 
     def result(self) -> DataFrame:
         return self.details.read()
 
-    def _set_aside(self, captures: DataFrame) -> None:
-        self.quarantine.add(captures.distinct())
-
 
 def stream_fetch_health(
     spark: SparkSession,

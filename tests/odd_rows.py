@@ -103,14 +103,16 @@ def _saved_jobs():
     descriptions = [
         "Requirements",
         "Benefits\nFree Python lessons. R&D with NoSQL!",
-        "Intro to Java\n“QUALIFICATIONS:”\n\n\xa0PL/SQL\nor C++? Master of\nmachine\nlearning. Retail banking, preferably retail",
+        "Intro to Java\n“QUALIFICATIONS:”\n\n\xa0PL/SQL\nor C++? Master of\nmachine\nlearning. "
+        "Retail banking, preferably retail",
         "Preferred Qualifications\ngaming and SQL\nAbout us\nLinux\nRequirements\nmachine. learning, teamwork, gaming",
         " ",
         "",
         None,
     ]
     replies = ["- SQL.,sql,\xa0Go\xa0.,1) R\n2.5D,Needs:,-,- - x", ",", " ", "", None, "Python, SQL, Rare Tool"]
-    salaries = ["Rp 7,5 - 9 JT", "usd 1,200.50 Per Year", "1.2.3 IDR", "0 - 5 IDR", "9-3", "1 2 3", "Rp 1.0000", "", None]
+    salaries = ["Rp 7,5 - 9 JT", "usd 1,200.50 Per Year", "9-3", "Rp 1.0000"]
+    salaries += ["1.2.3 IDR", "0 - 5 IDR", "1 2 3", "", None]
     companies = ["Acme", "ACME.", "a c m e", "!!!", "???", "", None, "Ácme"]
     mixed = [
         record(
@@ -157,8 +159,8 @@ def _snapshot_files():
 
 
 def _run_log():
-    times = ["2026-03-09 09:00:00", "2026-03-09 08:59:59", "2026-03-04 07:00:00", "2026-02-23 06:59:59", "2026-02-30 07:00:00"]
-    lines = [f"Run at {time} WIB" for time in times]
+    times = ["03-09 09:00:00", "03-09 08:59:59", "03-04 07:00:00", "02-23 06:59:59", "02-30 07:00:00"]
+    lines = [f"Run at 2026-{time} WIB" for time in times]
     return [(SHEET, line) for line in [*lines, f"\t{lines[0]}\r", "Run at 2026-03-08 02:30:00 WIB", "run at noon"]]
 
 
@@ -172,7 +174,9 @@ def write_with_odd_rows(samples, folder):
         "snapshot_files": _snapshot_files(),
         "tracker": _tracker(),
         "sheets": [
-            sheet(SHEET, headers=["URL", None, "url", "Apply", "Salary", "URL"], skills=[" SQL\xa0", None, "", "python"]),
+            sheet(
+                SHEET, headers=["URL", None, "url", "Apply", "Salary", "URL"], skills=[" SQL\xa0", None, "", "python"]
+            ),
             sheet(SHEET + 1, headers=[]),
         ],
         "run_log": _run_log(),

@@ -30,7 +30,8 @@ def at(seconds=0, **more):
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts whose missing keys are null."""
     schema = to_arrow_schema(StructType.fromDDL(INPUTS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, schema, rows):

@@ -14,7 +14,8 @@ def arguments(line):
 
 
 def test_flags_become_typed_arguments():
-    assert arguments("job_tracker --data-dir in --out-dir out --extractor rules --defaults-max-pages 2 --site-source-label X") == {
+    options = "--extractor rules --defaults-max-pages 2 --site-source-label X"
+    assert arguments(f"job_tracker --data-dir in --out-dir out {options}") == {
         "out_dir": "out",
         "extractor": "rules",
         "site": SiteProfile(source_label="X"),

@@ -14,12 +14,19 @@ def check(spark, expression, cases, input_type="string"):
 
 
 def test_a_document_is_exactly_one_json_value(spark):
-    rejected = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1},"end"', '{"a":1', "{'a':1}", '{"a":NaN}', "", None]
-    check(spark, parse_document("value", "struct<a:int>"), {' {"a": 1}\n': (1,), "{}": (None,), **dict.fromkeys(rejected)})
+    followed = ['{"a":1}' + rest for rest in (" x", "}", "]", ',{"a":2}', ',"end"')]
+    rejected = dict.fromkeys([*followed, '{"a":1', "{'a':1}", '{"a":NaN}', "", None])
+    check(spark, parse_document("value", "struct<a:int>"), {' {"a": 1}\n': (1,), "{}": (None,), **rejected})
 
 
 def test_numbers_print_in_plain_digits(spark):
-    cases = {"12": "12", "12500000.50": "12500000.5", "15000000.0": "15000000", "1e7": "10000000", "1.5E-7": "0.00000015"}
+    cases = {
+        "12": "12",
+        "12500000.50": "12500000.5",
+        "15000000.0": "15000000",
+        "1e7": "10000000",
+        "1.5E-7": "0.00000015",
+    }
     check(spark, json_text(F.parse_json("value")), {**cases, '"1E7"': "1E7", '""': "", "null": None})
 
 
@@ -42,8 +49,9 @@ def test_fetch_result(spark):
 
 
 def test_model_reply(spark):
+    answered = '{"model":"m","choices":[{"message":{"content":" a"}},{}],"usage":{"prompt_tokens":3}}'
     cases = {
-        '{"model":"m","choices":[{"message":{"content":" a"}},{}],"usage":{"prompt_tokens":3}}': ("m", " a", None, 3, 0),
+        answered: ("m", " a", None, 3, 0),
         '{"choices":[{"message":{}}],"error":{"type":"ignored"}}': ("unknown", None, None, 0, 0),
         '{"choices":[{},{"message":{"content":"late"}}]}': ("unknown", None, "no_choice", 0, 0),
         '{"error":{"type":"rate_limit"}}': ("unknown", None, "rate_limit", 0, 0),
@@ -53,7 +61,8 @@ def test_model_reply(spark):
 
 
 def test_posting_times(spark):
-    invalid = ["3 hari lalu", "2026-08", "2026-8-6", " 2026-08-16", "2026-08-16\n", "2026-02-30T00:00Z", "2026-08-16T24:00"]
+    invalid = ["3 hari lalu", "2026-08", "2026-8-6", " 2026-08-16", "2026-08-16\n"]
+    invalid += ["2026-02-30T00:00Z", "2026-08-16T24:00"]
     cases = {
         "2026-08-16T01:30:00+07:00": ("16/08/2026", datetime(2026, 8, 15, 18, 30)),
         "2026-08-15T23:50-00:30": ("15/08/2026", datetime(2026, 8, 16, 0, 20)),
@@ -73,7 +82,12 @@ def test_times_in_an_hour_that_the_session_zone_skips(spark):
 
 
 def test_snapshot_file_time(spark):
-    unusable = ["a/full_jobs.json", "all_jobs_20260230_000000.json", "all_jobs_20260101_000060.json", "all_jobs_20260101_000000.json.bak"]
+    unusable = [
+        "a/full_jobs.json",
+        "all_jobs_20260230_000000.json",
+        "all_jobs_20260101_000060.json",
+        "all_jobs_20260101_000000.json.bak",
+    ]
     cases = {"a/all_jobs_20260105_063723.json": datetime(2026, 1, 4, 23, 37, 23), **dict.fromkeys(unusable)}
     check(spark, dates.snapshot_file_time("value"), cases)
 

@@ -32,7 +32,10 @@ def test_scans_over_slices_equal_plain_windows(skewed):
     groups = OrderedGroups.of(skewed, ["key"], ["id"])
     sparse = F.col("sparse")
     scanned = groups.scan(
-        totals={"total": F.col("id")}, overall={"size": F.lit(1)}, previous={"before": sparse}, following={"after": sparse}
+        totals={"total": F.col("id")},
+        overall={"size": F.lit(1)},
+        previous={"before": sparse},
+        following={"after": sparse},
     )
     in_order = Window.partitionBy("key").orderBy("id")
     expected = {
@@ -57,7 +60,9 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(skewed, set_conf)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    assert largest_partition(splittable_join(skewed, skewed.groupBy("key").count(), ["key"]).where("id < count * 9")) < ROWS / 4
+    joined = splittable_join(skewed, skewed.groupBy("key").count(), ["key"])
+    # The filter keeps both sides' values in the shuffle; bare keys would compress to nothing.
+    assert largest_partition(joined.where("id < count * 9")) < ROWS / 4
 
 
 def test_a_ranking_is_cut_before_the_shuffle(skewed, capsys):

@@ -46,7 +46,12 @@ def test_element_text(page, expected):
 
 
 def test_selectors_are_independent_and_may_share_an_element():
-    selectors = [Selector("ARTICLE", separator="\n"), Selector("div", "id", "x"), Selector(None, "id", "x"), Selector(None, "id")]
+    selectors = [
+        Selector("ARTICLE", separator="\n"),
+        Selector("div", "id", "x"),
+        Selector(None, "id", "x"),
+        Selector(None, "id"),
+    ]
     assert TextReader(selectors)("<article id=x>a<div id=x>b</div></article>") == ["a\nb", "b", "a b", "a b"]
 
 

@@ -22,11 +22,13 @@ def random_skills(generator, most):
 def crowded_dir(spark, tmp_path_factory):
     """A third of the jobs have one skill set, and sheet 0 tracks nearly all of those."""
     generator = random.Random(3)
-    sets = [SKILLS[:2]] * 200 + [random_skills(generator, 8) for _ in range(390)] + [SKILLS[skip:] for skip in range(10)]
+    long_sets = [SKILLS[skip:] for skip in range(10)]
+    sets = [SKILLS[:2]] * 200 + [random_skills(generator, 8) for _ in range(390)] + long_sets
+    owners = [SKILLS[:2], None, *(random_skills(generator, 9) for _ in range(38))]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        saved_jobs=[record("run", at, f"{at:03d}", core_requirements=", ".join(skills)) for at, skills in enumerate(sets)],
-        sheets=[sheet(0, skills=SKILLS[:2]), sheet(1), *(sheet(at, skills=random_skills(generator, 9)) for at in range(2, 40))],
+        saved_jobs=[record("run", at, f"{at:03d}", core_requirements=", ".join(own)) for at, own in enumerate(sets)],
+        sheets=[sheet(at, skills=own) for at, own in enumerate(owners)],
         tracker=[
             *(tracker_row(at, 0, url=job_url(f"{at:03d}")) for at in range(196)),
             *(tracker_row(at, at % 40, url=job_url(generator.randrange(200, 600))) for at in range(200, 3000)),
@@ -59,9 +61,10 @@ def assert_best_partners(found, scores, size):
 
 def all_similarities(skills, threshold):
     def scored(job):
-        return ((other, len(skills[job] & theirs) / len(skills[job] | theirs)) for other, theirs in skills.items())
+        own = skills[job]
+        return ((other, len(own & theirs) / len(own | theirs)) for other, theirs in skills.items() if other != job)
 
-    return {job: {other: score for other, score in scored(job) if other != job and score >= threshold} for job in skills}
+    return {job: {other: score for other, score in scored(job) if score >= threshold} for job in skills}
 
 
 def test_similar_jobs_are_the_true_nearest(spark, tables):
@@ -73,7 +76,8 @@ def test_similar_jobs_stay_exact_when_most_sets_count_as_long(spark, crowded_dir
     skills = skills_by_job(crowded_dir)
     jobs = frame(spark, "job_id string, skills array<string>", [(job, list(own)) for job, own in skills.items()])
     nearest = similarity.similar_jobs(jobs, size=3, min_similarity=0.7, max_enumerated=3)
-    assert_best_partners(values(nearest, "job_id", "place", "other_job_id", "similarity"), all_similarities(skills, 0.7), 3)
+    found = values(nearest, "job_id", "place", "other_job_id", "similarity")
+    assert_best_partners(found, all_similarities(skills, 0.7), 3)
 
 
 def test_recommendations_are_the_true_best_fits(spark, tables):
@@ -83,7 +87,8 @@ def test_recommendations_are_the_true_best_fits(spark, tables):
     fits = {}
     for owner in read_rows(tables, "sheets"):
         owned = {skill.strip().lower() for skill in owner["skills"] or [] if skill}
-        eligible = (job for job in skills if len(skills[job] & owned) >= 2 and (owner["sheet_id"], urls[job]) not in tracked)
+        untracked = (job for job in skills if (owner["sheet_id"], urls[job]) not in tracked)
+        eligible = (job for job in untracked if len(skills[job] & owned) >= 2)
         fits[owner["sheet_id"]] = {job: len(skills[job] & owned) / len(skills[job]) for job in eligible}
 
     found = values(match_jobs_to_sheets(spark, tables), "sheet_id", "place", "job_id", "fit", "met")

@@ -27,7 +27,8 @@ def skills(tables):
 def held_out(rows, tables):
     """The test rows, after checking that they are the newest fifth of the labelled jobs."""
     saved_at = {row["job_id"]: row["saved_at"] for row in stated_rows(tables, "latest_records")}
-    labelled = sorted((row for row in rows if row.split != "unlabelled"), key=lambda row: (saved_at[row.job_id], row.job_id))
+    labelled = [row for row in rows if row.split != "unlabelled"]
+    labelled.sort(key=lambda row: (saved_at[row.job_id], row.job_id))
     test_size = len(labelled) // 5
     assert [row.split for row in labelled] == ["train"] * (len(labelled) - test_size) + ["test"] * test_size
     return labelled[-test_size:]
@@ -45,7 +46,8 @@ def test_classification(spark, tables, tmp_path):
 def test_salary(spark, tables, tmp_path):
     rows = salary.predict_salary(spark, tables, out_dir=str(tmp_path)).collect()
     in_rupiah = (row for row in stated_rows(tables, "salary_ranges") if row["currency"] == "IDR")
-    assert {row.job_id: row.pay for row in rows if row.pay} == {row["job_id"]: (row["low"] + row["high"]) / 2 for row in in_rupiah}
+    middles = {row["job_id"]: (row["low"] + row["high"]) / 2 for row in in_rupiah}
+    assert {row.job_id: row.pay for row in rows if row.pay} == middles
     assert all(0 < row.predicted_pay < math.inf for row in rows)
     usual, tested = median(row.pay for row in rows if row.split == "train"), held_out(rows, tables)
     error = mean(abs(row.pay - row.predicted_pay) for row in tested)
@@ -66,7 +68,8 @@ def test_priority(spark, tables, tmp_path):
     )
     assert all(0 <= row.score <= 1 for row in rows)
 
-    ticked, passed = ([row.score for row in rows if row.split == "test" and row.applied == label] for label in (True, False))
+    tested = [row for row in rows if row.split == "test"]
+    ticked, passed = ([row.score for row in tested if row.applied == label] for label in (True, False))
     area = mean((high > low) + (high == low) / 2 for high in ticked for low in passed)
     assert area >= 0.65
     assert read_published(spark, f"{tmp_path}/priority_scores").first().area_under_roc == pytest.approx(area)
@@ -105,7 +108,8 @@ def test_role_clusters(spark, tables, skills, tmp_path):
     assert sum(map(spread, clusters.values())) <= 0.92 * spread(skills.values())
 
     new_job = frame(spark, "skills array<string>", [(sorted(skills[rows[0].job_id], reverse=True),)])
-    assert roles.assign_roles(common.load_model(spark, f"{tmp_path}/roles_model"), new_job).first().cluster_no == rows[0].cluster_no
+    placed = roles.assign_roles(common.load_model(spark, f"{tmp_path}/roles_model"), new_job)
+    assert placed.first().cluster_no == rows[0].cluster_no
 
 
 def test_headings_taken_off_the_list_are_proposed_again(spark, tables, tmp_path):
@@ -127,8 +131,10 @@ def test_headings_taken_off_the_list_are_proposed_again(spark, tables, tmp_path)
 )
 def test_too_few_examples(spark, tmp_path, job, column, without_labels, from_one_example):
     bare = record("run", 0, "bare", full_description="Make soup")
-    example = record("run", 1, "example", full_description="Make soup", classification="Cooking", salary="Rp 5 jt", core_requirements="Soup")
-    assert values(job(spark, write_tables(tmp_path / "none", saved_jobs=[bare])), "split", column) == [("unlabelled", without_labels)]
+    labels = {"classification": "Cooking", "salary": "Rp 5 jt", "core_requirements": "Soup"}
+    example = record("run", 1, "example", full_description="Make soup", **labels)
+    untrained = job(spark, write_tables(tmp_path / "none", saved_jobs=[bare]))
+    assert values(untrained, "split", column) == [("unlabelled", without_labels)]
     learned = job(spark, write_tables(tmp_path / "one", saved_jobs=[bare, example]))
     assert values(learned, "split", column) == [("train", from_one_example), ("unlabelled", from_one_example)]
 

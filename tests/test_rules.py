@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobledger.operators import rules
+from jobledger.operators import skew
 from jobledger.operators.enrichment import requirements_by_rules
 from jobledger.plans.requirements.by_rules import backfill_requirements
 from jobledger.sources.tables import read_published
@@ -15,7 +15,8 @@ HEADINGS = [
     ("benefits", "other"),
 ]
 LEXICON = [
-    *((term, "tool") for term in ("Python", "R", "SQL", "C++", "C", "Spark", "Power BI", "BI Suite", "Suite", "Node.js")),
+    *((term, "tool") for term in ("Python", "R", "SQL", "C++", "C", "Spark", "Node.js")),
+    *((term, "tool") for term in ("Power BI", "BI Suite", "Suite")),
     *((term, "skill") for term in ("data science", "statistical modeling")),
     *((term, "domain") for term in ("credit risk", "fintech", "Spark plugs")),
     ("communication", "soft"),
@@ -32,7 +33,8 @@ CASES = {
     "Power BI Suite": "Power BI, Suite",
     "Power. BI Suite": "BI Suite",
     "Fit Spark plugs": "",
-    "Preferred Qualifications\nfintech and R\nQualifications\nPhD with SQL. Python, fintech, SQL": "R, Python, fintech, SQL",
+    "Preferred Qualifications\nfintech and R\n"
+    "Qualifications\nPhD with SQL. Python, fintech, SQL": "R, Python, fintech, SQL",
     "Filler without terms. " * 20_000 + "Finally C.": "C",
     " \n ": "",
     "": "",
@@ -40,11 +42,12 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["small lexicon", "lexicon too large to broadcast"])
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0], ids=["small lexicon", "lexicon too large to broadcast"])
 def test_rules_on_any_table(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(rules, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
     ads = frame(spark, "case_no int, body string", list(enumerate(CASES)) * 2)
-    extracted = requirements_by_rules(ads, frame(spark, "headings", HEADINGS), frame(spark, "lexicon", LEXICON), "body", "needs")
+    headings, lexicon = frame(spark, "headings", HEADINGS), frame(spark, "lexicon", LEXICON)
+    extracted = requirements_by_rules(ads, headings, lexicon, text="body", output="needs")
     assert extracted.columns == ["case_no", "body", "needs"]
     assert values(extracted, "case_no", "needs") == sorted(list(enumerate(CASES.values())) * 2)
 

@@ -9,6 +9,7 @@ from jobledger.plans.scraping.listings import search_listings, unnest_results
 from jobledger.plans.scraping.pages import entry_by_prefix, ingest_captures, page_status
 from jobledger.settings import SearchDefaults, SiteProfile
 from jobledger.sources.tables import VersionedFolder, read_published
+from jobledger.stores.pages import PageStore
 from tests.support import (
     capture,
     detail_page,
@@ -40,7 +41,8 @@ def test_detail_values_win_unless_blank_and_the_json_keeps_nulls(spark, tmp_path
     out = str(tmp_path / "out")
     merged_jobs(spark, write_tables(tmp_path / "in", searches=[search(1)], captures=captures), out_dir=out)
 
-    text = "".join(file.read_text("utf-8") for file in Path(VersionedFolder(spark, f"{out}/merged_jobs").latest()).glob("*.json"))
+    folder = Path(VersionedFolder(spark, f"{out}/merged_jobs").latest())
+    text = "".join(file.read_text("utf-8") for file in folder.glob("*.json"))
     assert "Énergie" in text
     assert json.loads(text) == {
         **{"search_id": 1, "page": 1, "pos": 0, "run_id": "run", "job_id": "101", "url": job_url(101)},
@@ -62,13 +64,15 @@ def test_a_malformed_page_stops_only_its_own_search_and_is_reported(spark, tmp_p
         capture(search_url(1, "other"), results_page("c")),
         capture(search_url(2, "other"), results_page()),
     ]
-    data, out = write_tables(tmp_path / "in", searches=[search(1), search(2, "other")], captures=captures), str(tmp_path)
+    data = write_tables(tmp_path / "in", searches=[search(1), search(2, "other")], captures=captures)
+    out = str(tmp_path)
 
     listed = search_listings(spark, data, out_dir=out)
     assert values(listed, "search_id", "ordinal", "job_id") == [(1, 0, "a"), (1, 1, "b"), (2, 0, "c")]
     stops = read_published(spark, f"{out}/search_stops")
     assert values(stops, "search_id", "stop_reason") == [(1, "bad_state"), (2, "no_jobs")]
-    assert values(read_published(spark, f"{out}/page_counts"), "search_id", "page", "listings") == [(1, 1, 2), (2, 1, 1)]
+    counts = read_published(spark, f"{out}/page_counts")
+    assert values(counts, "search_id", "page", "listings") == [(1, 1, 2), (2, 1, 1)]
 
     page_status(spark, data, out_dir=out)
     assert values(read_published(spark, f"{out}/bad_states")) == [("run", search_url(2), '{"ROOT_QUERY": undefined}')]
@@ -109,19 +113,26 @@ def test_ingest_reads_json_lines_quarantines_and_skips_files_it_has_loaded(spark
 
     out = str(tmp_path / "out")
     # The body of "b" is cut off on purpose.
-    land("1.json", [capture("a", "old"), capture("a", "old"), capture("a", None, 0.000001), {**capture("b", ""), "body": '{"st'}])
+    cut_off = {**capture("b", ""), "body": '{"st'}
+    land("1.json", [capture("a", "old"), capture("a", "old"), capture("a", None, 0.000001), cut_off])
     assert load() == load() == [("a", 2, None, "timeout"), ("b", 1, None, "bad_envelope")]
     assert len(VersionedFolder(spark, f"{out}/captured_pages").versions()) == 1
-    assert values(read_published(spark, f"{out}/bad_envelopes"), "url", "body") == [("b", '{"st')]
+    assert values(PageStore(spark, out).quarantine.read(), "url", "body") == [("b", '{"st')]
 
     land("2.json", [capture("a", "new", 5), capture("a", "old"), capture("b", "older", -5)])
     assert load() == [("a", 3, "new", None), ("b", 2, None, "bad_envelope")]
 
+    land("3.json", [capture("c", "theirs", run_id="other")])
+    assert len(load()) == 3
+    assert values(PageStore(spark, out).read_run("other"), "url", "html") == [("c", "theirs")]
+
 
 def test_raw_listings_and_entries_are_the_json_that_the_site_sent(spark, data_dir):
     listings = {tuple(row[:3]): json.loads(row.listing_json) for row in unnest_results(spark, data_dir).collect()}
     accepted = (row for row in stated_rows(data_dir, "all_listings") if row["accepted"])
-    assert listings == {(row["search_id"], row["page"], row["pos"]): json.loads(row["element"] or "null") for row in accepted}
+    assert listings == {
+        (row["search_id"], row["page"], row["pos"]): json.loads(row["element"] or "null") for row in accepted
+    }
 
     entries = {tuple(row[:3]): json.loads(row.entry_json) for row in entry_by_prefix(spark, data_dir).collect()}
     assert entries == {

@@ -30,7 +30,8 @@ from tests.support import (
 )
 
 # Made up for the tests, to trip up quoting and escaping.
-AWKWARD = ['a "b", c', "back\\slash\\", "\\\"", "two\nlines", "cr\rlf\r\n", " padded\t", "日本語 🚀", '""', "#hash", "null", "\0"]
+AWKWARD = ['a "b", c', '""', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", " padded\t"]
+AWKWARD += ["日本語 🚀", "#hash", "null", "\0"]
 
 
 def scraped(spark, rows):
@@ -71,7 +72,8 @@ def test_a_run_is_replaced_or_extended_alone_and_only_by_a_complete_write(spark,
     put(store.write, (search(1), "rewritten"))
     put(store.extend, (search(4, started_at=at(-1)), "late but earlier"))
     assert titles(store, "run", "20260308_015959") == ["late but earlier", "rewritten"]
-    assert values(store.read(), "run_id", "title") == [("run", "late but earlier"), ("run", "rewritten"), ("twin", "twin")]
+    assert values(store.read(), "title") == [("late but earlier",), ("rewritten",), ("twin",)]
+    assert titles(store, "twin") == ["twin"]
 
 
 def test_csv_parts_are_ordered_inert_and_readable_by_other_tools(spark, tmp_path, many_partitions):
@@ -80,7 +82,8 @@ def test_csv_parts_are_ordered_inert_and_readable_by_other_tools(spark, tmp_path
     rows = [tracker_row(3 * number + 1, note=note) for number, note in enumerate(notes)]
     out = str(tmp_path / "out")
     export_tracker_csv(spark, write_tables(tmp_path / "old", tracker=[tracker_row(1, sheet_id=9)]), out_dir=out)
-    exported = export_tracker_csv(spark, write_tables(tmp_path / "new", tracker=rows[::-1]), out_dir=out, lines_per_file=7)
+    data = write_tables(tmp_path / "new", tracker=rows[::-1])
+    exported = export_tracker_csv(spark, data, out_dir=out, lines_per_file=7)
     assert values(exported, "sheet_id", "line_no", "note") == [(1, at + 1, note) for at, note in enumerate(expected)]
 
     imported = []
@@ -97,12 +100,14 @@ def test_a_folder_of_snapshot_files_is_imported_once_and_repairs_are_picked_up(s
     folder.mkdir(parents=True)
     good = json.dumps([{"job_id": 1, "title": "Café"}, {"job_id": "2"}], indent=2, ensure_ascii=False)
     # Two of the files are damaged on purpose.
-    for name, content in {"good.json": good, "cut.json": good[:20], "zero.json": "", "none.json": "[]", "x.txt": "x"}.items():
+    contents = {"good.json": good, "cut.json": good[:20], "zero.json": "", "none.json": "[]", "x.txt": "x"}
+    for name, content in contents.items():
         (folder / name).write_text(content, encoding="utf-8")
 
     def load():
         loaded = load_snapshots(spark, "unused", out_dir=out, json_dir=str(folder.parent), sheet_id=5)
-        return [(path.removeprefix(f"file:{folder}/"), *rest) for path, *rest in values(loaded, "file_path", "pos", "status", "title")]
+        rows = values(loaded, "file_path", "pos", "status", "title")
+        return [(path.removeprefix(f"file:{folder}/"), *rest) for path, *rest in rows]
 
     intact = [("good.json", 0, "ok", "Café"), ("good.json", 1, "ok", None), ("none.json", -1, "empty", None)]
     assert load() == load() == [("cut.json", -1, "broken", None), *intact, ("zero.json", -1, "broken", None)]
@@ -117,7 +122,8 @@ def test_the_catalog_counts_each_search_once_across_crashes_and_overlapping_batc
     newer, older = search(1), search(2, started_at=at(days=-2))
 
     def merge(*searches):
-        jobs = scraped(spark, [(origin, 0, {"job_id": "a", "title": f"search {origin['search_id']}"}) for origin in searches])
+        found = [(origin, 0, {"job_id": "a", "title": f"search {origin['search_id']}"}) for origin in searches]
+        jobs = scraped(spark, found)
         catalog.merge(jobs, frame(spark, "searches", searches))
         return values(catalog.read(), "title", "sightings", "first_seen")
 

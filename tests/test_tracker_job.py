@@ -91,7 +91,10 @@ def test_a_crash_at_each_step_in_turn_loses_no_row_and_adds_none_twice(spark, da
 
 @pytest.mark.parametrize(
     "extractor, expected",
-    [("rules", ["SQL", "", "SQL"]), ("jobledger.operators.inference:dry_run_model", ["Good, SQL", "Rust", "Good, SQL"])],
+    [
+        ("rules", ["SQL", "", "SQL"]),
+        ("jobledger.operators.inference:dry_run_model", ["Good, SQL", "Rust", "Good, SQL"]),
+    ],
 )
 def test_snapshot_and_tracker_hold_the_chosen_extractors_requirements(spark, data, tmp_path, extractor, expected):
     job = TrackerJob(spark, data, str(tmp_path), extractor=extractor)
