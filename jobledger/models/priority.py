@@ -17,6 +17,8 @@ from jobledger.sources.scratch import output_folder
 from jobledger.sources.tables import publish
 
 _FIT_STEPS = 10
+# Further digits vary with the order in which training adds up its partitions.
+_SCORE_DIGITS = 6
 
 
 def _with_terms(jobs: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def train_priority_model(jobs: DataFrame) -> PipelineModel:
 
 def score_priority(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add `score`, from 0 to 1, to tracker rows that have been through `requirements_gap`."""
-    return model.transform(_with_terms(jobs)).select(*jobs.columns, vector_to_array("probability")[1].alias("score"))
+    score = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
+    return model.transform(_with_terms(jobs)).select(*jobs.columns, score.alias("score"))
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:

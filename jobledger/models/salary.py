@@ -17,7 +17,7 @@ from jobledger.sources.tables import publish
 CURRENCY = "IDR"
 
 _CATEGORIES = ("company", "location", "classification", "work_type")
-# Bounds on the logarithm that keep an estimate finite and above zero.
+# Keeps the exponential finite.
 _MAX_LOG_PAY = 700.0
 
 
@@ -33,9 +33,9 @@ def train_salary_model(jobs: DataFrame) -> PipelineModel:
 
 
 def estimate_pay(model: PipelineModel, jobs: DataFrame) -> DataFrame:
-    """Add `predicted_pay` to jobs with a title, company, location, classification and work type."""
-    log_pay = F.greatest(F.least("prediction", F.lit(_MAX_LOG_PAY)), F.lit(-_MAX_LOG_PAY))
-    return model.transform(_with_terms(jobs)).select(*jobs.columns, F.exp(log_pay).alias("predicted_pay"))
+    """Add `predicted_pay`, in whole rupiah, to jobs with a title, company, location, classification and work type."""
+    log_pay = F.greatest(F.least("prediction", F.lit(_MAX_LOG_PAY)), F.lit(0.0))
+    return model.transform(_with_terms(jobs)).select(*jobs.columns, F.round(F.exp(log_pay)).alias("predicted_pay"))
 
 
 def predict_salary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

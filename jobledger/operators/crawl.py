@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from jobledger.sources.scratch import materialize
 
 REACHED_MAX_PAGES = "max_pages"
 
+StoredStage = Literal["search_pages", "details"]
+
 
 @dataclass(frozen=True)
 class Crawl:
@@ -31,7 +34,7 @@ class Crawl:
     captures: DataFrame
     site: SiteProfile = SITE
     defaults: SearchDefaults = DEFAULTS
-    stored: Sequence[str] = ()
+    stored: Sequence[StoredStage] = ()
 
     @classmethod
     def read(
@@ -40,7 +43,7 @@ class Crawl:
         data_dir: str,
         site: SiteProfile = SITE,
         defaults: SearchDefaults = DEFAULTS,
-        stored: Sequence[str] = (),
+        stored: Sequence[StoredStage] = (),
     ) -> Crawl:
         """The crawl in a folder's `searches` and `captures` tables."""
         return cls(*read_inputs(spark, data_dir, "searches", "captures"), site, defaults, stored)
@@ -102,7 +105,7 @@ class Crawl:
         """One merged job per listing whose detail page was fetched."""
         return details.merge_fields(details.join_details(self.looked_up))
 
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def _stage(self, name: StoredStage, rows: DataFrame) -> DataFrame:
         return materialize(rows) if name in self.stored else rows
 
 

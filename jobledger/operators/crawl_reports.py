@@ -134,7 +134,8 @@ def repeated_fetches(captures: DataFrame, recent_hours: int = 24) -> DataFrame:
         unwrapped.select(*pages.CAPTURE_KEY, digest(html).alias("page"), F.octet_length(html).alias("bytes")).distinct()
     )
     succeeded, before = F.col("page").isNotNull(), F.col("before")
-    in_order = OrderedGroups.of(pages.with_tiebreak(fetches, captures), ["url"], ["captured_at", "run_id", "tiebreak"])
+    fetches = pages.with_tiebreak(fetches, captures, "page")
+    in_order = OrderedGroups.of(fetches, ["url"], ["captured_at", "run_id", "tiebreak"])
     compared = in_order.scan(previous={"before": F.when(succeeded, F.struct("captured_at", "page"))}).rows
     recent = succeeded & (seconds_between(before["captured_at"], "captured_at") <= recent_hours * 3600)
     redundant = recent & (before["page"] == F.col("page"))

@@ -91,13 +91,14 @@ def run_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows
 
 
-def with_tiebreak(fetches: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add `tiebreak`: the body where a run fetched one address twice at one instant, else null.
+def with_tiebreak(fetches: DataFrame, captures: DataFrame, outcome: str) -> DataFrame:
+    """Add `tiebreak`, which orders a run's fetches of one address at one instant by their bodies.
 
-    `fetches` has one row per `CAPTURE_KEY` and no bodies. Ordering it by `tiebreak` after the
-    `INSTANT_KEY` equals ordering by body, yet only the bodies of those rare ties are read into it.
+    `fetches` has one row per `CAPTURE_KEY` and no bodies. These are read from `captures` only where
+    such fetches differ in `outcome`; elsewhere any fixed order gives the same result.
     """
-    tied = materialize(fetches.groupBy(*INSTANT_KEY).count().where(F.col("count") > 1).drop("count"))
-    bodies = with_body_digest(splittable_join(captures, tied, INSTANT_KEY, "left_semi"))
-    tiebreaks = bodies.select(*CAPTURE_KEY, F.col("body").alias("tiebreak")).distinct()
-    return fetches.join(tiebreaks, list(CAPTURE_KEY), "left")
+    differ = F.min(F.struct(outcome)) != F.max(F.struct(outcome))
+    tied = materialize(fetches.groupBy(*INSTANT_KEY).agg(differ.alias("differ")).where("differ").drop("differ"))
+    bodies = with_body_digest(splittable_join(captures, tied, INSTANT_KEY, "left_semi")).select(*CAPTURE_KEY, "body")
+    joined = fetches.join(bodies.distinct(), list(CAPTURE_KEY), "left")
+    return joined.withColumn("tiebreak", F.struct("body", "body_digest")).drop("body")

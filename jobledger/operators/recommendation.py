@@ -7,14 +7,14 @@ pair gives every sheet a fit to beat, and a second look reads all the entries th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.items import owner_skills
 from jobledger.operators.ordering import OrderedGroups
-from jobledger.operators.skew import splittable_join, top_per_group
+from jobledger.operators.skew import never_broadcast, splittable_join, top_per_group
 from jobledger.operators.skill_sets import rarest_first, with_set_id
-from jobledger.sources.scratch import materialize
+from jobledger.sources.scratch import materialize, materialize_all
 
 _PAIR = ["skill_a", "skill_b"]
 _OFFER = ["sheet_id", "set_id"]
@@ -26,10 +26,13 @@ def match_jobs_to_sheets(jobs: DataFrame, sheets: DataFrame, tracker: DataFrame,
     `met` counts the job's skills that the owner has, at least two, and `fit` is their share.
     """
     by_set = OrderedGroups.of(with_set_id(jobs).select("set_id", "job_id", "url", "skills"), ["set_id"], ["job_id"])
-    owners = materialize(sheets.select("sheet_id", owner_skills("skills").alias("skills")))
+    typed = sheets.select("sheet_id", owner_skills("skills").alias("skills"))
     tracked = tracker.select("sheet_id", "url")
-    taken = materialize(_taken_members(by_set.rows, tracked))
-    sets = materialize(rarest_first(by_set.rows.dropDuplicates(["set_id"]), owners))
+    owners, sets, taken = materialize_all(
+        rarest_first(typed, typed, "sheet_id").select("sheet_id", F.col("ranked").alias("skills")),
+        rarest_first(by_set.rows.dropDuplicates(["set_id"]), typed),
+        _taken_members(by_set.rows, tracked),
+    )
     best_sets = _best_sets(sets, owners, taken.where(F.col("taken") == F.col("members")), size)
 
     # Among a set's first `size + taken` members there are enough that the sheet does not have.
@@ -66,9 +69,12 @@ def _skill_pairs(rows: DataFrame, skills: str) -> DataFrame:
 
 def _best_sets(sets: DataFrame, owners: DataFrame, exhausted: DataFrame, size: int) -> DataFrame:
     """Per sheet: the `size` best-fitting skill sets that still have a job to offer it."""
-    # If a pair is the first two skills that an owner has, only those after it can add to the fit.
-    index = _skill_pairs(sets, "ranked").withColumn("best_fit", (F.col("after") + 2) / F.col("size"))
-    probes = _skill_pairs(owners, "skills").drop("after")
+    index = never_broadcast(_skill_pairs(sets, "ranked"))
+    probes = _skill_pairs(owners, "skills").withColumnRenamed("after", "owned_after")
+
+    def best_fit(further_skills: Column) -> Column:
+        """If a pair is the first two skills that both sides have, only those after it can add to the fit."""
+        return (2 + further_skills) / F.col("size")
 
     def best_of(candidates: DataFrame) -> DataFrame:
         available = candidates.distinct().join(exhausted, _OFFER, "left_anti")
@@ -77,12 +83,12 @@ def _best_sets(sets: DataFrame, owners: DataFrame, exhausted: DataFrame, size: i
         scored = compared.select(*_OFFER, met.alias("met"), (met / F.col("size")).alias("fit"))
         return top_per_group(scored, ["sheet_id"], [F.desc("fit"), "set_id"], size)
 
-    promising = top_per_group(index, _PAIR, [F.desc("best_fit"), "size", "set_id"], size)
+    promising = top_per_group(index, _PAIR, [best_fit(F.col("after")).desc(), "size", "set_id"], size)
     first_look = materialize(best_of(splittable_join(probes, promising, _PAIR).select(_OFFER)))
 
     bars = first_look.where(F.col("place") == size).select("sheet_id", F.col("fit").alias("bar"))
-    levels = index.select(*_PAIR, "best_fit").distinct()
+    levels = index.drop("set_id").distinct()
     reachable = splittable_join(probes.join(bars, "sheet_id", "left"), levels, _PAIR)
-    above_bar = reachable.where(F.col("best_fit") > F.coalesce("bar", F.lit(0.0)))
-    contenders = splittable_join(above_bar, index, [*_PAIR, "best_fit"])
+    above_bar = reachable.where(best_fit(F.least("after", "owned_after")) > F.coalesce("bar", F.lit(0.0)))
+    contenders = splittable_join(above_bar, index, levels.columns)
     return best_of(contenders.select(_OFFER).union(first_look.select(_OFFER))).drop("place")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import once
-from jobledger.operators.skew import salted_join, shuffle_partitions, splittable_join, top_per_group
+from jobledger.operators.skew import never_broadcast, salted_join, shuffle_partitions, splittable_join, top_per_group
 from jobledger.operators.skill_sets import rarest_first, with_set_id
 from jobledger.sources.scratch import materialize
 
@@ -90,8 +90,8 @@ def _pairs_by_subset(sets: DataFrame, wanted: int, min_similarity: float, max_sk
     shortest = top_per_group(subsets, halves, ["size", "set_id"], wanted)
     shortest = shortest.select(*halves, F.col("set_id").alias("other_set"), size.alias("other_size"))
     similarity = _jaccard(F.col("shared"), size, F.col("other_size"))
-    pairs = splittable_join(subsets, shortest, halves).select(*_PAIR, similarity.alias("similarity"))
-    return pairs.where(F.col("similarity") >= min_similarity)
+    pairs = splittable_join(subsets, never_broadcast(shortest), halves).where(similarity >= min_similarity)
+    return pairs.select(*_PAIR, similarity.alias("similarity"))
 
 
 def _with_long_sets(

@@ -69,6 +69,11 @@ def _one_sided(how: str) -> str:
     return how
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffle join. The planner takes them to be as few as before the explode."""
+    return rows.hint("merge")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor."""
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES

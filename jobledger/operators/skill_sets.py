@@ -15,13 +15,13 @@ def with_set_id(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("set_id", digest(one_line(F.sort_array("skills"))))
 
 
-def rarest_first(sets: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per `set_id`: its `size` and `ranked`, its skills that any of `holders` has, rarest there first.
+def rarest_first(sets: DataFrame, holders: DataFrame, key: str = "set_id") -> DataFrame:
+    """Per `key`: the set's `size` and `ranked`, its skills that any of `holders` has, rarest there first.
 
     Both tables have an array `skills`. Two sets that overlap much share a skill early in this
     order, which keeps the few very common skills out of the joins.
     """
     counts = holders.select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    mentions = sets.select("set_id", F.size("skills").alias("size"), F.explode("skills").alias("skill"))
+    mentions = sets.select(key, F.size("skills").alias("size"), F.explode("skills").alias("skill"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"]
-    return splittable_join(mentions, counts, ["skill"]).groupBy("set_id", "size").agg(ranked.alias("ranked"))
+    return splittable_join(mentions, counts, ["skill"]).groupBy(key, "size").agg(ranked.alias("ranked"))

@@ -38,11 +38,11 @@ WITH tokenised AS (
     GROUP BY page, tag, attribute, value, start_no, t.is_empty
 ), pieces AS (
     SELECT page, tag, attribute, value, token_no, regexp_replace(array_to_string(list_transform(
-        regexp_extract_all(token, '&#?\w+;|[^&]+|&'), lambda part: CASE
+        regexp_extract_all(token, '&#?\w+;|&(?:amp|lt|gt|quot|nbsp|copy)|[^&]+|&'), lambda part: CASE
             WHEN regexp_full_match(part, '&#\d+;') THEN chr(part[3:-2]::INT)
             WHEN regexp_full_match(part, '&#x[0-9a-fA-F]+;') THEN chr(('0' || part[3:-2])::INT)
             ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': chr(39), '&nbsp;': chr(160),
-                '&copy;': '©', '&middot;': '·', '&ndash;': '–', '&rsquo;': '’', '&eacute;': 'é'}[part], part) END
+                '&copy;': '©', '&middot;': '·', '&ndash;': '–', '&rsquo;': '’', '&eacute;': 'é'}[rtrim(part, ';') || ';'], part) END
     ), ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS piece
     FROM walks JOIN tags USING (page)
     WHERE NOT is_empty AND token_no > start_no AND token_no < coalesce(try_cast(outcome AS BIGINT), token_no + 1)

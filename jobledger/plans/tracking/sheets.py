@@ -84,7 +84,7 @@ def upsert_tracker(
 ) -> DataFrame:
     """Update sheets without repeating jobs: refresh the known ones, keep owners' edits, append the new.
 
-    Merges into the stored `tracker` and returns all of it, with the `action` taken on each row.
+    Merges into the stored `tracker` and returns all of it, with the `action` last taken on each row.
     """
     sheets, initial = read_inputs(spark, data_dir, "sheets", "tracker")
     store = TrackerStore(output_folder(spark, out_dir), initial)

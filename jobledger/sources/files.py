@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,8 +25,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """Sorted names of the folders in `parent` that hold a file called `marker`."""
-    literal_parent = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    file_system, pattern = _locate(spark, f"{literal_parent}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ())
+def names_descending(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """The names in a folder that start with `prefix`, greatest first; none if there is no such folder."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")
+    file_system, pattern = _locate(spark, f"{literal}*")
+    for entry in reversed(file_system.globStatus(pattern) or ()):
+        yield entry.getPath().getName()

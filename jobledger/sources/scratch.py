@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.concurrency import concurrently
 from jobledger.session import is_local
 
 
@@ -41,3 +43,8 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

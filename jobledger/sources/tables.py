@@ -7,7 +7,8 @@ output has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ MAX_UNMERGED_VERSIONS = 32
 _FULL, _DELTA = "full", "delta"
 
 
+class _Name(NamedTuple):
+    number: str
+    kind: str
+    label: str
+    attempt: str
+
+    @classmethod
+    def of(cls, version: str) -> _Name:
+        return cls(*version.split("."))
+
+
 class VersionedFolder:
     """The committed versions of one output, in folders `version=<number>.<kind>.<label>.<attempt>`."""
 
@@ -30,17 +42,23 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[str]:
-        """Names of all committed versions, oldest first."""
-        return [name.partition("=")[2] for name in files.folders_with(self.spark, self.path, MARKER)]
+    def newest_first(self) -> Iterator[str]:
+        """Names of the committed versions. Markers are looked for only as far back as the caller reads."""
+        for name in files.names_descending(self.spark, self.path, f"{VERSION}="):
+            if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
+                yield name.partition("=")[2]
+
+    def newest(self) -> str | None:
+        """The name of the newest version, or None if nothing has been committed."""
+        return next(self.newest_first(), None)
 
     def labels(self) -> list[str]:
-        """The label that each version was committed under, oldest first."""
-        return [version.split(".")[2] for version in self.versions()]
+        """The label of every committed version."""
+        return [_Name.of(version).label for version in self.newest_first()]
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.versions())
+        return self.newest() is not None
 
     def folder_of(self, version: str) -> str:
         """Where a version's files are."""
@@ -48,19 +66,21 @@ class VersionedFolder:
 
     def latest(self) -> str:
         """The folder of the newest version."""
-        versions = self.versions()
-        if not versions:
+        version = self.newest()
+        if version is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self.folder_of(versions[-1])
+        return self.folder_of(version)
 
     def commit(self, write: Callable[[str], object], label: str = "write", kind: str = _FULL) -> str:
         """Let `write` fill a new folder, publish it as the newest version and return it."""
         if not label.isalnum():
             raise ValueError(f"A version label holds only letters and digits: {label!r}")
-        versions = self.versions()
-        number = int(versions[-1].split(".")[0]) + 1 if versions else 1
-        folder = self.folder_of(f"{number:09d}.{kind}.{label}.{uuid4().hex[:8]}")
+        before = self.newest()
+        number = int(_Name.of(before).number) + 1 if before else 1
+        folder = self.folder_of(".".join(_Name(f"{number:09d}", kind, label, uuid4().hex[:8])))
         write(folder)
+        if self.newest() != before:
+            raise RuntimeError(f"Another job has written to {self.path} in the meantime")
         files.create_marker(self.spark, f"{folder}/{MARKER}")
         return folder
 
@@ -69,7 +89,8 @@ class Table(VersionedFolder):
     """A Parquet table: its newest full version plus the rows added since.
 
     With a `key`, added rows supersede all earlier rows that have the same key, so an upsert writes
-    only what changed and repeating it is harmless. Key columns are never null.
+    only what changed and repeating it is harmless. Key columns are never null. With `compact`, a long
+    series of additions is merged into a new full version, which keeps reads fast.
     """
 
     def __init__(
@@ -78,12 +99,15 @@ class Table(VersionedFolder):
         path: str,
         schema: str | StructType,
         key: Sequence[str] = (),
+        *,
         partition_by: Sequence[str] = (),
+        compact: bool = True,
     ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
         self.partition_by = tuple(partition_by)
+        self.compact = compact
 
     def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -91,7 +115,7 @@ class Table(VersionedFolder):
 
     def add(self, rows: DataFrame, label: str = "write") -> DataFrame:
         """Append `rows`, or upsert them if the table has a key, and return them as stored."""
-        if self.key and len(self._live_versions()) > MAX_UNMERGED_VERSIONS:
+        if self.compact and len(self._live_versions()) > MAX_UNMERGED_VERSIONS:
             self.replace(self.read(), "compaction")
         return self._store(rows, label, _DELTA)
 
@@ -115,9 +139,13 @@ class Table(VersionedFolder):
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _live_versions(self) -> list[str]:
-        versions = self.versions()
-        full = [at for at, version in enumerate(versions) if version.split(".")[1] == _FULL]
-        return versions[max(full, default=0) :]
+        """The newest full version and those after it, oldest first."""
+        live = []
+        for version in self.newest_first():
+            live.append(version)
+            if _Name.of(version).kind == _FULL:
+                break
+        return live[::-1]
 
     def _store(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]

@@ -11,7 +11,9 @@ from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table
 
-_PAGE = "run_id string, url string, captured_at timestamp_ntz, attempts bigint, html string, error string"
+_PAGE = (
+    "run_id string, url string, captured_at timestamp_ntz, attempts bigint, html string, error string, bucket string"
+)
 _FILE = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
@@ -40,7 +42,7 @@ class PageStore:
     def __init__(self, spark: SparkSession, folder: str, bucket_digits: int = 1):
         self._spark = spark
         self._bucket_digits = bucket_digits
-        self._pages = Table(spark, f"{folder}/captured_pages", f"{_PAGE}, bucket string", PAGE_KEY, ["bucket"])
+        self._pages = Table(spark, f"{folder}/captured_pages", _PAGE, key=PAGE_KEY, partition_by=["bucket"])
         self._loaded = Table(spark, f"{folder}/loaded_capture_files", _FILE)
         self.quarantine = EnvelopeQuarantine(spark, f"{folder}/bad_envelopes")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import once
@@ -20,15 +20,19 @@ _IMPORTED = (
 )
 
 
+def _path_of(uri: str) -> Column:
+    """A file's URI without percent-encoding, and with one spelling of an empty host."""
+    one_slash = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
 def read_snapshot_folder(spark: SparkSession, folder: str, sheet_id: int | None = None) -> DataFrame:
     """The UTF-8 `.json` files at any depth under `folder`, as `file_path`, `sheet_id` and `content`."""
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
-    contents = found.select(F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string"))
+    contents = found.select(_path_of("_metadata.file_path"), F.col("content").cast("string"))
     # A scan passes over files of zero bytes, but they are broken snapshots too. Spark has listed them.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
-    path = F.url_decode(F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    named = [side.withColumn("file_path", path).drop("uri") for side in (listed, contents)]
-    files = named[0].join(named[1], "file_path", "left").fillna({"content": ""})
+    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string").select(_path_of("uri"))
+    files = listed.join(contents, "file_path", "left").fillna({"content": ""})
     return files.select("file_path", F.lit(sheet_id).cast("bigint").alias("sheet_id"), "content")
 
 

@@ -20,9 +20,15 @@ from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.tables import VERSION, Table
 from jobledger.streaming.base import FileStream, Sink
 
+_LOGGED_IN = "logged_in"
+
 
 class TimelineStream(FileStream):
-    """Keeps a table whose rows for one `scope` are a function of that scope's events."""
+    """Keeps a table whose rows for one `scope` are a function of that scope's events.
+
+    Beside its results a scope has one pointer row per batch that logged events of it. Only those
+    batches are read again, and the pointers supersede earlier results even when none are left.
+    """
 
     source = "captures"
     scope: ClassVar[tuple[str, ...]] = ("run_id",)
@@ -31,8 +37,8 @@ class TimelineStream(FileStream):
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         super().__init__(spark, out_dir)
-        self.log = Table(spark, f"{self.out_dir}/{self.name}_events", self.event_schema)
-        self.table = Table(spark, f"{self.out_dir}/{self.name}", f"{self.schema}, present boolean", key=self.scope)
+        self.log = Table(spark, f"{self.out_dir}/{self.name}_events", self.event_schema, compact=False)
+        self.table = Table(spark, f"{self.out_dir}/{self.name}", f"{self.schema}, {_LOGGED_IN} string", key=self.scope)
 
     @abstractmethod
     def events(self, captures: DataFrame) -> DataFrame:
@@ -40,27 +46,25 @@ class TimelineStream(FileStream):
 
     @abstractmethod
     def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
-        """The result rows for `events`, which may repeat. `log` includes them, for looking up bodies."""
+        """The result rows for distinct `events`. These come without their `body`, which is in `log`."""
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
         return {self.name: (arrivals, self._take_in)}
 
     def result(self) -> DataFrame:
-        return self.table.read().where("present").drop("present")
+        return self.table.read().where(F.col(_LOGGED_IN).isNull()).drop(_LOGGED_IN)
 
     def _take_in(self, captures: DataFrame) -> None:
-        scope = list(self.scope)
         arrived = self.log.add(self.events(pages.with_body_digest(pages.unwrap_responses(captures))))
-        touched = arrived.select(*scope).distinct()
-
-        # Only the scope columns of old batches are scanned, to find the few batches that matter.
-        holders = self.log.read_versions(self.log.versions()).select(*scope, VERSION).distinct()
-        versions = holders.join(touched, scope, "left_semi").select(VERSION).distinct().collect()
-        log = self.log.read_versions([row[VERSION] for row in versions]).drop(VERSION)
-
-        # Every scope also gets a placeholder, which supersedes its earlier rows even if it has none now.
-        rows = self.summarise(splittable_join(log, touched, scope, "left_semi"), log).withColumn("present", F.lit(True))
-        self.table.add(rows.unionByName(touched, allowMissingColumns=True))
+        touched = arrived.select(*self.scope).distinct()
+        earlier = self.table.read().select(*self.scope, _LOGGED_IN).where(F.col(_LOGGED_IN).isNotNull())
+        pointers = earlier.join(touched, list(self.scope), "left_semi").unionByName(
+            touched.withColumn(_LOGGED_IN, F.lit(self.log.newest()))
+        )
+        batches = [row[0] for row in pointers.select(_LOGGED_IN).distinct().collect()]
+        log = self.log.read_versions(batches).drop(VERSION)
+        rows = self.summarise(splittable_join(log.drop("body").distinct(), touched, self.scope, "left_semi"), log)
+        self.table.add(rows.unionByName(pointers, allowMissingColumns=True))
 
 
 class CrawlSessions(TimelineStream):
@@ -78,7 +82,7 @@ class CrawlSessions(TimelineStream):
         return captures.withColumn("failed", F.col("html").isNull())
 
     def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
-        return fetch_timeline.crawl_sessions(events.distinct(), self.gap_minutes)
+        return fetch_timeline.crawl_sessions(events, self.gap_minutes)
 
 
 class FailureStreaks(TimelineStream):
@@ -99,7 +103,7 @@ class FailureStreaks(TimelineStream):
         return captures.withColumn("failed", F.col("html").isNull())
 
     def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
-        fetches = pages.with_tiebreak(events.drop("body").distinct(), log)
+        fetches = pages.with_tiebreak(events, log, "failed")
         return fetch_timeline.failure_streaks(fetches, self.min_failures)
 
 
@@ -126,7 +130,7 @@ class ListingDetails(TimelineStream):
 
     def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
         instant = [*self.scope, "captured_at"]
-        fetches = pages.with_tiebreak(events.where("is_detail").drop("body").distinct(), log)
+        fetches = pages.with_tiebreak(events.where("is_detail"), log, "title")
         titles = fetches.groupBy(*instant).agg(F.max(F.struct("tiebreak", "title"))["title"].alias("title"))
         sightings = events.where(~F.col("is_detail")).select(*instant).distinct()
         return fetch_timeline.next_detail(sightings, titles, self.wait_minutes)

@@ -181,6 +181,6 @@ def write_with_odd_rows(samples, folder):
         ],
         "run_log": _run_log(),
         "lexicon": [("???", "tool"), ("pl sql", "soft")],
-        "pages": [(-1, None), (-2, ""), (-3, "<P CLASS=ad>a<b>&lt;b</P>c<article><br class='ad'>d</i>e")],
+        "pages": [(-1, None), (-2, ""), (-3, "<P CLASS=ad>a<b>&lt;b</P>c<article><br class='ad'>d&amp</i>e")],
     }
     return write_tables(folder, **{name: read_rows(samples, name) + odd.get(name, []) for name in INPUTS})

@@ -26,6 +26,7 @@ def ad_text(page):
         ('<p class="ad wide">no</p><p class="Ad">no</p><p data-class="ad">no</p>', None),
         ("<P CLASS = 'ad'>a  b<B>c</b></p>d", "a  b|c"),
         ("<p class=ad>x &amp;lt; y&#x2013;z", "x &lt; y–z"),
+        ("<p class=ad>R&D, cut &amp</p>", "R&D, cut &"),
         ('<p title="a > b" class="&#97;d">1 < 2</p>', "1 < 2"),
         ('<p title=\'class="ad"\'>no</p>', None),
         ('<div class="ad"><div>in</div>still</div>out', "in|still"),

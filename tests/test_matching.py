@@ -20,9 +20,9 @@ def random_skills(generator, most):
 
 @pytest.fixture(scope="module")
 def crowded_dir(spark, tmp_path_factory):
-    """A third of the jobs have one skill set, and sheet 0 tracks nearly all of those."""
+    """Many jobs have one skill set, nearly all tracked by sheet 0, and many are near copies of a long list."""
     generator = random.Random(3)
-    long_sets = [SKILLS[skip:] for skip in range(10)]
+    long_sets = [SKILLS[skip:] for skip in range(10)] + [[*SKILLS[3:], f"rare {at % 50}"] for at in range(70)]
     sets = [SKILLS[:2]] * 200 + [random_skills(generator, 8) for _ in range(390)] + long_sets
     owners = [SKILLS[:2], None, *(random_skills(generator, 9) for _ in range(38))]
     return write_tables(

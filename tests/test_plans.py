@@ -5,7 +5,10 @@ import re
 import pytest
 
 from jobledger.jobs import all_jobs
+from jobledger.operators import pages, skew
 from jobledger.operators.crawl import Crawl
+from jobledger.sources.inputs import read_input
+from tests.support import capture, frame, values, write_tables
 
 
 @pytest.fixture
@@ -40,3 +43,19 @@ def test_the_rules_shuffle_descriptions_once_and_stay_in_the_jvm(spark, data_dir
     plan = plan_of(all_jobs()["exclude_terms"](spark, data_dir))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "Python" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(
+    "listed_runs, broadcast_bytes, in_plan, others_stay",
+    [(5, 0, "PushedFilters: [In(run_id", False), (1, 1000, "BroadcastHashJoin", False), (1, 0, "Scan", True)],
+)
+def test_captures_are_narrowed_to_a_batch_of_runs_without_a_shuffle(
+    spark, tmp_path, monkeypatch, plan_of, listed_runs, broadcast_bytes, in_plan, others_stay
+):
+    monkeypatch.setattr(pages, "MAX_LISTED_RUNS", listed_runs)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    wanted = [("",), ("it's é\\",)]
+    data = write_tables(tmp_path, captures=[capture("url", "", run_id=run) for (run,) in [*wanted, ("other",)]])
+    narrowed = read_input(spark, data, "captures").transform(pages.run_filter(frame(spark, "run_id string", wanted)))
+    assert in_plan in plan_of(narrowed)
+    assert values(narrowed, "run_id") == wanted + [("other",)] * others_stay

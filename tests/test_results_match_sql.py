@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state returns exactly what DuckDB computes."""
+"""Every batch job whose result SQL can state returns exactly what DuckDB computes."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,19 @@ from tests.support import assert_same, run_sql
 BATCH_JOBS = {name: job for name, job in all_jobs().items() if has_statement(name) and ".plans." in job.__module__}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results, computed a few at a time because one small job leaves most cores idle."""
+
+    def run(name):
+        return BATCH_JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_same(BATCH_JOBS[name](spark, data_dir), run_sql(data_dir, statement(name)))
+def test_job_matches_its_statement(results, data_dir, name):
+    assert_same(results[name].result(), run_sql(data_dir, statement(name)))

@@ -116,7 +116,7 @@ def test_ingest_reads_json_lines_quarantines_and_skips_files_it_has_loaded(spark
     cut_off = {**capture("b", ""), "body": '{"st'}
     land("1.json", [capture("a", "old"), capture("a", "old"), capture("a", None, 0.000001), cut_off])
     assert load() == load() == [("a", 2, None, "timeout"), ("b", 1, None, "bad_envelope")]
-    assert len(VersionedFolder(spark, f"{out}/captured_pages").versions()) == 1
+    assert len(VersionedFolder(spark, f"{out}/captured_pages").labels()) == 1
     assert values(PageStore(spark, out).quarantine.read(), "url", "body") == [("b", '{"st')]
 
     land("2.json", [capture("a", "new", 5), capture("a", "old"), capture("b", "older", -5)])

@@ -8,6 +8,7 @@ import pytest
 
 from jobledger.jobs import all_jobs
 from jobledger.sql_statements import statement
+from jobledger.streaming.captures import LatestDetails
 from jobledger.streaming.saved_jobs import NewJobs
 from jobledger.streaming.searches import IncrementalRuns
 from jobledger.streaming.timelines import stream_failure_streaks
@@ -61,7 +62,16 @@ def test_late_rows_repeats_and_a_replayed_batch_do_not_change_the_result(spark,
 def test_a_backfill_goes_through_several_batches(spark, data_dir, tmp_path):
     stream = NewJobs(spark, str(tmp_path))
     assert_same(stream.run(data_dir, None), run_sql(data_dir, statement("stream_new_jobs")))
-    assert len(stream.feed.versions()) == 3
+    assert len(stream.feed.labels()) == 3
+
+
+def test_bad_envelopes_are_set_aside_once(spark, tmp_path):
+    stream = LatestDetails(spark, str(tmp_path))
+    # The second body is cut off on purpose.
+    captures = [capture("timed out", None), {**capture("garbled", ""), "body": '{"status'}]
+    for _ in range(2):
+        stream.catch_up(land(tmp_path / "landing", "captures", captures * 2))
+    assert values(stream.quarantine.read(), "url", "body") == [("garbled", '{"status')]
 
 
 def test_a_late_success_withdraws_an_alert(spark, tmp_path):

@@ -52,3 +52,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_a_write_is_refused_if_another_was_committed_in_the_meantime(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+
+    def overtaken(folder):
+        frame(spark, SCHEMA, [(1, "slow")]).write.parquet(folder)
+        table.replace(frame(spark, SCHEMA, [(1, "fast")]))
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.commit(overtaken)
+    assert values(table.read()) == [(1, "fast")]
