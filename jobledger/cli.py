@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -72,6 +73,8 @@ def job_arguments(given: argparse.Namespace) -> dict[str, object]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("jobledger").setLevel(logging.INFO)
     spark = build_session(given.master)
     result = given.job(spark, given.data_dir, **job_arguments(given))
     if given.result_dir:

@@ -20,12 +20,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def is_one_of(name: str, texts: Iterable[str]) -> Column:
-    """`isin` for thousands of texts, sent to the JVM in one call instead of one each."""
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import enrichment
 from jobledger.operators.crawl import Crawl
-from jobledger.operators.pages import run_filter
+from jobledger.operators.pruning import narrowing_to
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import LISTING_KEY, RECORD_FIELDS
 from jobledger.sources.scratch import output_folder
 from jobledger.stores.catalog import JobCatalog
 from jobledger.stores.history import JobHistory
+from jobledger.stores.saved_jobs import SavedJobs
 from jobledger.stores.snapshot_import import SnapshotImport, read_snapshot_folder
 from jobledger.stores.snapshots import SnapshotStore
 
@@ -58,6 +59,31 @@ def load_snapshots(
     return imported.read()
 
 
+def update_saved_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    site: SiteProfile = SITE,
+    defaults: SearchDefaults = DEFAULTS,
+) -> DataFrame:
+    """Bring new snapshots and imported files into the stored `saved_jobs`, so that reports see them.
+
+    They are taken from where the daily job and `load_snapshots` keep them under `out_dir`. Whichever
+    of the two is not there yet is first made from the input tables. Returns all records.
+    """
+    out_dir = output_folder(spark, out_dir)
+    snapshots, imported = SnapshotStore(spark, f"{out_dir}/snapshots"), SnapshotImport(spark, out_dir)
+    if not snapshots.exists():
+        write_snapshot(spark, data_dir, out_dir=out_dir, site=site, defaults=defaults)
+    if not imported.records.exists():
+        load_snapshots(spark, data_dir, out_dir=out_dir)
+    saved_jobs = SavedJobs(out_dir, read_input(spark, data_dir, "saved_jobs"))
+    saved_jobs.add_snapshots(snapshots)
+    saved_jobs.add_imported(imported, site)
+    return saved_jobs.read()
+
+
 def upsert_job_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +92,14 @@ def upsert_job_catalog(
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
-    """Keep one current row per job, merging newly scraped jobs into the `job_catalog` of earlier runs."""
+    """Keep one current row per job, merging newly scraped jobs into the `job_catalog` of earlier runs.
+
+    The catalog is first built from `saved_jobs`, which at that point must not hold these searches' jobs
+    yet, or their sightings count twice.
+    """
     catalog = JobCatalog(output_folder(spark, out_dir), read_input(spark, data_dir, "saved_jobs"))
     pending = catalog.unmerged(read_input(spark, data_dir, "searches"))
-    captures = read_input(spark, data_dir, "captures").transform(run_filter(pending))
+    captures = read_input(spark, data_dir, "captures").transform(narrowing_to(pending, "run_id"))
     catalog.merge(Crawl(pending, captures, site, defaults).jobs, pending)
     return catalog.read()
 

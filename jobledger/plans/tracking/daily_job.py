@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from functools import reduce
 from pkgutil import resolve_name
 
@@ -13,7 +13,7 @@ from jobledger.concurrency import concurrently
 from jobledger.operators import details, enrichment, inference, tracker
 from jobledger.operators.crawl import Crawl, run_summary
 from jobledger.operators.enrichment import Extractor
-from jobledger.operators.pages import run_filter
+from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import CELLS, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
@@ -22,6 +22,8 @@ from jobledger.sources.tables import Table
 from jobledger.stores.snapshots import SnapshotStore
 from jobledger.stores.tracker import TrackerStore
 
+log = logging.getLogger(__name__)
+
 REPLIES, RULES = "replies", "rules"
 
 _FAILURE = f"stage string, {LISTING_KEY_SCHEMA}, run_id string, subject string, reason string"
@@ -39,8 +41,8 @@ class TrackerJob:
     written last. Every step before that can be repeated, so after a stop the job is simply run again.
 
     `extractor` is 'replies' for the recorded model replies, 'rules', a model factory named as
-    'module:function', or any `Extractor`. An upload starts below a sheet's last row with a company;
-    with `protect_added`, also below every row that this job added before.
+    'module:function', or any `Extractor`. An upload starts below a sheet's last row with a company,
+    and below every row that this job added before.
     """
 
     def __init__(
@@ -52,7 +54,6 @@ class TrackerJob:
         extractor: str | Extractor = REPLIES,
         site: SiteProfile = SITE,
         defaults: SearchDefaults = DEFAULTS,
-        protect_added: bool = False,
     ):
         if isinstance(extractor, str) and extractor not in (REPLIES, RULES):
             if ":" not in extractor:
@@ -61,7 +62,6 @@ class TrackerJob:
             extractor = enrichment.by_model(resolve_name(extractor), answers)
         self._spark, self._data_dir = spark, data_dir
         self._extractor, self._site, self._defaults = extractor, site, defaults
-        self._anchor = tracker.has_company() | (F.lit(protect_added) & _was_added())
         self.snapshots = SnapshotStore(spark, f"{out_dir}/snapshots")
         self.tracker = TrackerStore(out_dir, self._read("tracker"))
         self.failures = Table(spark, f"{out_dir}/failures", _FAILURE, key=["search_id"])
@@ -71,17 +71,19 @@ class TrackerJob:
         """Run the searches that are not done yet."""
         pending = materialize(searches.distinct().join(self.summary.read(), "search_id", "left_anti"))
         if pending.isEmpty():
+            log.info("No new searches")
             return
-        these_runs = run_filter(pending)
+        these_runs = narrowing_to(pending, "run_id")
         captures, sheets = these_runs(self._read("captures")), self._read("sheets")
         crawl = Crawl(pending, captures, self._site, self._defaults, stored=["search_pages", "details"])
         concurrently(self._spark, lambda: crawl.details, lambda: crawl.search_pages)
         jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, self._extractor_for(these_runs)))
 
         rows = tracker.new_rows(jobs, sheets, self._site)
+        must_stay = tracker.has_company() | _was_added()
         planned, *_ = concurrently(
             self._spark,
-            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, ["search_id"], self._anchor),
+            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, ["search_id"], must_stay),
             lambda: self.snapshots.extend(jobs, pending),
             lambda: self.failures.add(_failures(crawl, jobs, sheets)),
         )
@@ -95,7 +97,7 @@ class TrackerJob:
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-    def _extractor_for(self, these_runs: Callable[[DataFrame], DataFrame]) -> Extractor:
+    def _extractor_for(self, these_runs: Step) -> Extractor:
         if self._extractor == REPLIES:
             return enrichment.from_replies(these_runs(self._read("model_replies")))
         if self._extractor == RULES:

@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.sources import files
-from jobledger.sources.schemas import INPUTS
+from jobledger.sources.schemas import INPUTS, ROW_KEY
+from jobledger.sources.tables import Table
+
+# The inputs that jobs also keep up to date, with the keys of their stored tables.
+MAINTAINED = {"tracker": ROW_KEY, "saved_jobs": ("run_id",)}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema. A JSON line that does not fit it fails the job."""
+    """One input table with its declared schema. A JSON line that does not fit it fails the job.
+
+    If jobs have stored their own, newer table of that name in the folder, it is read instead.
+    """
+    if name in MAINTAINED:
+        stored = Table(spark, f"{data_dir}/{name}", INPUTS[name], MAINTAINED[name])
+        if stored.exists():
+            return stored.read()
     reader = spark.read.schema(INPUTS[name])
     json_lines = f"{data_dir}/{name}.jsonl"
     if files.exists(spark, json_lines):

@@ -7,6 +7,7 @@ output has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from jobledger.sources import files
 
+log = logging.getLogger(__name__)
+
 VERSION = "version"
 MARKER = "_COMMITTED"
 MAX_UNMERGED_VERSIONS = 32
@@ -82,6 +85,7 @@ class VersionedFolder:
         if self.newest() != before:
             raise RuntimeError(f"Another job has written to {self.path} in the meantime")
         files.create_marker(self.spark, f"{folder}/{MARKER}")
+        log.info("Committed %s", folder)
         return folder
 
 

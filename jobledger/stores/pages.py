@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
 from jobledger.operators import pages
+from jobledger.operators.pruning import narrowing_to
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table
@@ -57,7 +58,7 @@ class PageStore:
         news = materialize(runs_in_files.join(self._loaded.read(), file, "left_anti"))
         if news.isEmpty():
             return
-        touched = captures.transform(pages.run_filter(news))
+        touched = captures.transform(narrowing_to(news, "run_id"))
         rebuilt = (
             pages.latest_pages(touched)
             .join(pages.count_attempts(touched), list(PAGE_KEY))

@@ -17,7 +17,10 @@ from jobledger.operators.skew import splittable_join
 from jobledger.sources.schemas import LISTING_KEY_SCHEMA, LISTING_ORDER, RECORD_FIELDS, text_columns
 from jobledger.sources.tables import Table
 
-_RECORD = f"run_id string, stamp string, started_at timestamp_ntz, {LISTING_KEY_SCHEMA}, {text_columns(RECORD_FIELDS)}"
+_RECORD = (
+    "run_id string, stamp string, sheet_id bigint, started_at timestamp_ntz, "
+    f"{LISTING_KEY_SCHEMA}, {text_columns(RECORD_FIELDS)}"
+)
 _INDEX = "run_id string, stamp string, records bigint, batch string, files array<string>"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -35,6 +38,10 @@ class SnapshotStore:
         self._records = f"{folder}/records"
         self._index = Table(spark, f"{folder}/index", _INDEX, key=["run_id"])
 
+    def exists(self) -> bool:
+        """Whether any snapshot has been written."""
+        return self._index.exists()
+
     def index(self) -> DataFrame:
         """One row per complete snapshot, empty ones included: `run_id`, `stamp`, `records` and its files."""
         return self._index.read()
@@ -45,17 +52,23 @@ class SnapshotStore:
 
     def extend(self, jobs: DataFrame, searches: DataFrame) -> None:
         """Like `write`, but a run keeps what it has from its other searches, which may have come earlier."""
-        if not self._index.exists():
+        if not self.exists():
             self.write(jobs, searches)
             return
         known = self.index().join(searches.select("run_id").distinct(), "run_id", "left_semi")
-        earlier = self._read(known).drop("stamp").join(searches, "search_id", "left_anti")
+        earlier = self.read_entries(known).drop("stamp", "batch").join(searches, "search_id", "left_anti")
         stamps = _stamps(searches).unionByName(known.select("run_id", "stamp"))
         self._commit(jobs.select(earlier.columns).unionByName(earlier), stamps)
 
     def read(self) -> DataFrame:
         """The records of all snapshots."""
-        return self._read(self.index())
+        return self.read_entries(self.index()).drop("batch")
+
+    def read_entries(self, entries: DataFrame) -> DataFrame:
+        """The records of some rows of the index. Only file names are collected, as any scan lists them."""
+        named = entries.select("batch", F.explode("files")).distinct().collect()
+        records = self._files([f"batch={batch}/{name}" for batch, name in named])
+        return splittable_join(records, entries, ["run_id", "batch"], "left_semi")
 
     def read_run(self, run_id: str, stamp: str | None = None) -> DataFrame:
         """One run's records in listing order. Raises LookupError if it has no complete snapshot."""
@@ -68,7 +81,8 @@ class SnapshotStore:
     def _commit(self, jobs: DataFrame, stamps: DataFrame) -> None:
         batch = uuid4().hex
         runs = stamps.groupBy("run_id").agg(F.min("stamp").alias("stamp"))
-        records = splittable_join(jobs, runs, ["run_id"]).select("run_id", "stamp", *LISTING_ORDER, *RECORD_FIELDS)
+        stamped = splittable_join(jobs, runs, ["run_id"])
+        records = stamped.select("run_id", "stamp", "sheet_id", *LISTING_ORDER, *RECORD_FIELDS)
         together = records.hint("rebalance", "run_id").sortWithinPartitions("run_id", *LISTING_ORDER)
         write_json(together, f"{self._records}/batch={batch}")
 
@@ -77,12 +91,6 @@ class SnapshotStore:
         entries = runs.join(found, "run_id", "left").fillna({"records": 0})
         self._index.add(entries.withColumns({"batch": F.lit(batch), "files": F.coalesce("files", F.array())}))
 
-    def _read(self, entries: DataFrame) -> DataFrame:
-        """The records of these index entries. Only file names are collected, as any scan would list them."""
-        named = entries.select("batch", F.explode("files")).distinct().collect()
-        records = self._files([f"batch={batch}/{name}" for batch, name in named])
-        return splittable_join(records, entries, ["run_id", "batch"], "left_semi").drop("batch")
-
     def _files(self, paths: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{_RECORD}, batch string").option("basePath", self._records)
         return reader.json([f"{self._records}/{path}" for path in paths], mode="FAILFAST")

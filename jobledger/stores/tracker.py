@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators import tracker
+from jobledger.operators.pruning import narrowing_to
 from jobledger.operators.skew import splittable_join
 from jobledger.sources.schemas import INPUTS, LISTING_KEY, LISTING_KEY_SCHEMA, ROW_KEY
 from jobledger.sources.scratch import materialize
@@ -17,6 +19,13 @@ from jobledger.sources.tables import Table
 STORED_ROW = f"{INPUTS['tracker']}, action string, {LISTING_KEY_SCHEMA}"
 
 
+class Upload(NamedTuple):
+    """New rows with their numbers, and the existing rows that have those numbers now."""
+
+    rows: DataFrame
+    in_the_way: DataFrame
+
+
 class TrackerStore:
     """The tables `tracker` and `replaced_rows` in a folder. On first use, `initial` is imported."""
 
@@ -36,29 +45,31 @@ class TrackerStore:
 
     def plan_upload(
         self, rows: DataFrame, order: Sequence[str], upload_key: Sequence[str], anchor: Column | None = None
-    ) -> DataFrame:
-        """Number new rows (`sheet_id`, `run_id` and the cells) for `upload`. Nothing changes yet.
+    ) -> Upload:
+        """Place new rows (`sheet_id`, `run_id` and the cells), reading only their sheets. Nothing changes yet.
 
         They go, in `order`, below each sheet's last row that meets `anchor`. Rows whose `upload_key`
         has been uploaded before are left out, so an upload can be repeated after a stop.
         """
-        current = self.read()
-        uploaded = current.unionByName(self._replaced.read()).select(*upload_key).distinct()
+        these_sheets = narrowing_to(rows, "sheet_id")
+        current = these_sheets(self.read())
+        uploaded = current.unionByName(these_sheets(self._replaced.read())).select(*upload_key).distinct()
         pending = splittable_join(rows, uploaded, upload_key, "left_anti")
-        return materialize(tracker.assign_row_numbers(pending, tracker.next_free_row(current, anchor), order))
+        numbered = materialize(tracker.assign_row_numbers(pending, tracker.next_free_row(current, anchor), order))
+        return Upload(numbered, current.join(numbered, list(ROW_KEY), "left_semi"))
 
-    def upload(self, planned: DataFrame) -> None:
-        """Add planned rows all at once or not at all, after keeping aside the rows in their way."""
-        if not planned.isEmpty():
-            self._replaced.add(self.read().join(planned, list(ROW_KEY), "left_semi"))
-            self._rows.add(_stored(planned, tracker.APPENDED), "upload")
+    def upload(self, planned: Upload) -> None:
+        """Add the planned rows all at once or not at all, after keeping aside the rows in their way."""
+        if not planned.rows.isEmpty():
+            self._replaced.add(planned.in_the_way)
+            self._rows.add(_stored(planned.rows, tracker.APPENDED), "upload")
 
     def merge(self, rows: DataFrame) -> None:
         """Refresh the jobs that a sheet already has and append only the others, in one commit."""
         self._rows.add(tracker.merge_by_url(self.read(), materialize(tracker.last_per_url(rows))), "merge")
 
     def update(self, rows: DataFrame) -> None:
-        """Store changed copies of rows that came from `read`, in one commit."""
+        """Store changed copies of rows that came from `read`, such as owners' edits, in one commit."""
         self._rows.add(_stored(rows, tracker.UPDATED), "update")
 
 

@@ -23,7 +23,7 @@ class IncrementalRuns(FileStream):
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, **options):
         super().__init__(spark, out_dir)
-        self.job = TrackerJob(spark, data_dir, self.out_dir, protect_added=True, **options)
+        self.job = TrackerJob(spark, data_dir, self.out_dir, **options)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
         return {self.name: (arrivals, self.job.process)}

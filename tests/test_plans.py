@@ -5,7 +5,7 @@ import re
 import pytest
 
 from jobledger.jobs import all_jobs
-from jobledger.operators import pages, skew
+from jobledger.operators import pruning, skew
 from jobledger.operators.crawl import Crawl
 from jobledger.sources.inputs import read_input
 from tests.support import capture, frame, values, write_tables
@@ -52,10 +52,11 @@ def test_the_rules_shuffle_descriptions_once_and_stay_in_the_jvm(spark, data_dir
 def test_captures_are_narrowed_to_a_batch_of_runs_without_a_shuffle(
     spark, tmp_path, monkeypatch, plan_of, listed_runs, broadcast_bytes, in_plan, others_stay
 ):
-    monkeypatch.setattr(pages, "MAX_LISTED_RUNS", listed_runs)
+    monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", listed_runs)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     wanted = [("",), ("it's é\\",)]
     data = write_tables(tmp_path, captures=[capture("url", "", run_id=run) for (run,) in [*wanted, ("other",)]])
-    narrowed = read_input(spark, data, "captures").transform(pages.run_filter(frame(spark, "run_id string", wanted)))
+    these_runs = pruning.narrowing_to(frame(spark, "run_id string", wanted), "run_id")
+    narrowed = these_runs(read_input(spark, data, "captures"))
     assert in_plan in plan_of(narrowed)
     assert values(narrowed, "run_id") == wanted + [("other",)] * others_stay

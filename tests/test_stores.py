@@ -36,7 +36,8 @@ AWKWARD += ["日本語 🚀", "#hash", "null", "\0"]
 
 def scraped(spark, rows):
     """Enriched jobs from (search, pos, fields)."""
-    schema = f"run_id string, started_at timestamp_ntz, {LISTING_KEY_SCHEMA}, {text_columns(RECORD_FIELDS)}"
+    origin_schema = "run_id string, sheet_id bigint, started_at timestamp_ntz"
+    schema = f"{origin_schema}, {LISTING_KEY_SCHEMA}, {text_columns(RECORD_FIELDS)}"
     return frame(spark, schema, [{**origin, "page": 1, "pos": pos, **fields} for origin, pos, fields in rows])
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from jobledger.plans.archive.jobs import update_saved_jobs
+from jobledger.plans.market.skills import top_skills
 from jobledger.plans.tracking.daily_job import TrackerJob, job_tracker
-from jobledger.plans.tracking.sheets import append_tracker, upsert_tracker
+from jobledger.plans.tracking.sheets import append_tracker, next_free_row, upsert_tracker
 from jobledger.sources.tables import read_published
 from tests.support import (
     at,
@@ -61,9 +63,8 @@ def test_outputs_and_reports(spark, data, tmp_path):
     assert added(job_tracker(spark, data, out_dir=str(tmp_path))) == ADDED
 
     job = TrackerJob(spark, data, str(tmp_path))
-    assert values(job.tracker.read(), "sheet_id", "row_no", "note") == [
-        *((1, 1, "mine"), (1, 2, ""), (1, 3, ""), (1, 4, ""), (2, 1, "untouched"))
-    ]
+    notes = values(job.tracker.read(), "sheet_id", "row_no", "note")
+    assert notes == [(1, 1, "mine"), (1, 2, ""), (1, 3, ""), (1, 4, ""), (2, 1, "untouched")]
     assert values(job.tracker.replaced_rows(), "row_no", "note") == [(2, "in the way")]
     assert values(job.snapshots.index(), "run_id", "records") == [("idle", 0), ("run", 4)]
     assert values(job.summary.read(), "search_id", "collected", "succeeded") == [(1, 5, 3), (2, 1, 1), (3, 0, 0)]
@@ -75,6 +76,22 @@ def test_outputs_and_reports(spark, data, tmp_path):
     ]
 
 
+def test_a_later_upload_keeps_an_added_row_that_has_no_company(spark, data, tmp_path):
+    job = TrackerJob(spark, data, str(tmp_path))
+    job.process(frame(spark, "searches", [search(1)]))
+    job.process(frame(spark, "searches", [search(1), search(4, "other")]))
+    assert values(job.added_rows().where("row_no > 3"), "row_no", "company") == [(4, None), (5, "Acme")]
+
+
+def test_with_one_folder_for_input_and_output_later_jobs_see_the_new_rows(spark, data):
+    job_tracker(spark, data, out_dir=data)
+    assert values(next_free_row(spark, data), "sheet_id", "after_last") == [(1, 5), (2, 2)]
+    for _ in range(2):
+        saved = update_saved_jobs(spark, data, out_dir=data)
+        assert values(saved.where("run_id = 'run'"), "pos", "job_id") == [(0, "a"), (1, "b"), (2, "a"), (3, "a")]
+    assert values(top_skills(spark, data), "skill") == [("go",), ("sql",)]
+
+
 def test_a_crash_at_each_step_in_turn_loses_no_row_and_adds_none_twice(spark, data, tmp_path):
     job = TrackerJob(spark, data, str(tmp_path))
     for output, rows_so_far in [("snapshots/index", []), ("tracker", []), ("search_summary", ADDED)]:
