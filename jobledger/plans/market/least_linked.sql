@@ -1,6 +1,8 @@
 -- For each `node` of the caller's relation `links` (node, link): the least node that it can reach.
-WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT DISTINCT a.node, b.node AS neighbour FROM links a JOIN links b USING (link)
+WITH RECURSIVE spokes AS (
+    SELECT node, min(node) OVER (PARTITION BY link) AS hub FROM links WHERE link IS NOT NULL
+), edges AS MATERIALIZED (
+    SELECT node, hub AS neighbour FROM spokes UNION SELECT hub, node FROM spokes
 ), reached AS (
     SELECT node, node AS origin FROM links
     UNION
