@@ -48,10 +48,10 @@ def _mentions(jobs: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LearnedExtractor:
-    """`phrases` maps token sequences to skills. `judge` is None if training found no mention at all."""
+    """`phrases` maps token sequences to skills. `classifier` is None if training found no mention at all."""
 
     phrases: DataFrame
-    judge: PipelineModel | None
+    classifier: PipelineModel | None
 
     @classmethod
     def train(cls, jobs: DataFrame) -> LearnedExtractor:
@@ -71,8 +71,8 @@ class LearnedExtractor:
 
         def write(folder: str) -> None:
             self.phrases.write.parquet(f"{folder}/phrases")
-            if self.judge:
-                self.judge.save(f"{folder}/judge")
+            if self.classifier:
+                self.classifier.save(f"{folder}/classifier")
 
         VersionedFolder(self.phrases.sparkSession, path).commit(write)
 
@@ -80,17 +80,18 @@ class LearnedExtractor:
     def load(cls, spark: SparkSession, path: str) -> LearnedExtractor:
         """The newest completely saved extractor under `path`."""
         folder = VersionedFolder(spark, path).latest()
-        judge = PipelineModel.load(f"{folder}/judge") if files.exists(spark, f"{folder}/judge") else None
-        return cls(spark.read.schema(_PHRASES).parquet(f"{folder}/phrases"), judge)
+        saved = f"{folder}/classifier"
+        classifier = PipelineModel.load(saved) if files.exists(spark, saved) else None
+        return cls(spark.read.schema(_PHRASES).parquet(f"{folder}/phrases"), classifier)
 
     def extract(self, jobs: DataFrame) -> DataFrame:
         """Add `predicted`, the sorted requirements, to jobs with a unique `job_id` and a `full_description`."""
         nothing = F.array().cast("array<string>")
-        if self.judge is None:
+        if self.classifier is None:
             return jobs.withColumn("predicted", nothing)
-        judged = self.judge.transform(_mentions(jobs, self.phrases))
+        classified = self.classifier.transform(_mentions(jobs, self.phrases))
         accepted = F.collect_set(F.when(F.col("prediction") == 1, F.col("skill")))
-        lists = judged.groupBy("job_id").agg(F.sort_array(accepted).alias("predicted"))
+        lists = classified.groupBy("job_id").agg(F.sort_array(accepted).alias("predicted"))
         return jobs.join(lists, "job_id", "left").withColumn("predicted", F.coalesce("predicted", nothing))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import once
 from jobledger.functions.items import one_line
 from jobledger.functions.text import trim
 from jobledger.operators.skew import fits_broadcast, splittable_join
@@ -28,6 +29,7 @@ PREFERENCE_HEADING = "preferred"
 _HEADING_DECORATION = ":'\"‘’“”"
 _TOKEN = r"[\p{L}\p{N}+#&]+"
 _SENTENCE_END = r"[.!?] "
+_TOKENS_PER_STRETCH = 64
 
 
 def tokens(text: Column | str) -> Column:
@@ -91,17 +93,7 @@ def _sentences(sections: DataFrame, key: Sequence[str]) -> DataFrame:
         F.when(F.col("heading").startswith(PREFERENCE_HEADING), 0).otherwise(preference_at).alias("preferred_from"),
     )
     started = sentences.withColumn("start", F.coalesce(words_before, F.lit(0)).cast("int"))
-    return started.select(*key, "section_no", "start", "words", context.alias("context"))
-
-
-def _without_overlaps(candidates: Column) -> Column:
-    """Walk sorted candidates from left to right, skipping those that start inside the last one taken."""
-
-    def take(taken: Column, candidate: Column) -> Column:
-        clear = candidate["token_no"] >= F.element_at(taken, -1)["end"]
-        return F.when(clear, F.array_append(taken, candidate)).otherwise(taken)
-
-    return F.aggregate(candidates, F.slice(candidates, 1, 1), take)
+    return started.select(*key, "section_no", "start", "words", once(context).alias("context"))
 
 
 def find_phrases(texts: DataFrame, phrases: DataFrame, *surroundings: Column) -> DataFrame:
@@ -128,6 +120,32 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, *surroundings: Column) ->
     return splittable_join(ngrams, phrases, ["phrase"])
 
 
+def _without_overlaps(candidates: DataFrame, section: Sequence[str]) -> DataFrame:
+    """Take candidates from left to right, longest first, skipping those that start inside the last one taken.
+
+    The walk can start afresh wherever no earlier candidate reaches, so an endless sentence is cut at
+    such places into short stretches.
+    """
+    token_no = F.col("token_no")
+    priority = (token_no, (-F.col("end")).alias("longest_first"), F.col("term"))
+    in_order = Window.partitionBy(*section).orderBy(token_no)
+    overlapped = token_no < F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    fresh_start = F.max(F.when(F.col("overlapped"), None).otherwise(token_no)).over(in_order)
+    stretches = (
+        candidates.withColumn("overlapped", overlapped)
+        .withColumn("stretch", F.floor(fresh_start / _TOKENS_PER_STRETCH))
+        .groupBy(*section, "context", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct(*priority, "kind", "end"))).alias("candidates"))
+    )
+
+    def take(taken: Column, candidate: Column) -> Column:
+        clear = candidate["token_no"] >= F.element_at(taken, -1)["end"]
+        return F.when(clear, F.array_append(taken, candidate)).otherwise(taken)
+
+    kept = F.aggregate("candidates", F.slice("candidates", 1, 1), take)
+    return stretches.select(*section, "context", F.inline_outer(kept))
+
+
 def match_terms(sections: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per mention of a lexicon term: `section_no`, `token_no`, `term`, `kind`, `context`.
 
@@ -136,19 +154,10 @@ def match_terms(sections: DataFrame, lexicon: DataFrame, key: Sequence[str]) ->
     """
     found = find_phrases(_sentences(sections, key), lexicon.select("term", "kind", tokens("term").alias("phrase")))
     token_no = F.col("start") + F.col("at")
-    candidate = F.struct(
-        token_no.alias("token_no"),
-        (-F.size("phrase")).alias("longest_first"),
-        "term",
-        "kind",
-        (token_no + F.size("phrase")).alias("end"),
-    )
-    sentences = found.groupBy(*key, "section_no", "start", "context").agg(
-        F.sort_array(F.collect_list(candidate)).alias("candidates")
-    )
-    matches = sentences.select(*key, "section_no", "context", F.inline_outer(_without_overlaps(F.col("candidates"))))
+    candidates = found.withColumns({"token_no": token_no, "end": token_no + F.size("phrase")})
     counts = (F.col("context.section_kind") != RESPONSIBILITIES) | F.col("kind").isin(*TECHNICAL_KINDS)
-    return matches.where(counts).select(*key, "section_no", "token_no", "term", "kind", "context")
+    matches = _without_overlaps(candidates, [*key, "section_no"]).where(counts)
+    return matches.select(*key, "section_no", "token_no", "term", "kind", "context")
 
 
 def exclude_terms(matches: DataFrame) -> DataFrame:
@@ -162,10 +171,10 @@ def exclude_terms(matches: DataFrame) -> DataFrame:
     return matches.withColumn("reason", reason).drop("context")
 
 
-def one_line_list(judged: DataFrame, key: Sequence[str]) -> DataFrame:
+def one_line_list(marked: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per document with a kept mention: its `terms` in order of first mention, and them as one `line`."""
     mentions = F.sort_array(F.collect_list(F.struct("section_no", "token_no", "term")))
-    kept = judged.where(F.col("reason").isNull()).groupBy(*key).agg(F.array_distinct(mentions["term"]).alias("terms"))
+    kept = marked.where(F.col("reason").isNull()).groupBy(*key).agg(F.array_distinct(mentions["term"]).alias("terms"))
     return kept.withColumn("line", one_line("terms"))
 
 

@@ -4,7 +4,7 @@ WITH numbers AS (
             regexp_split_to_array(number, '[.,]'), lambda digits, n: if(n = 1 OR length(digits) = 3, digits, '.' || digits)
         ), '') AS DOUBLE)) AS amounts
     FROM {{latest_records}}
-), judged AS (
+), checked AS (
     SELECT *, len(amounts) IN (1, 2) AND len(list_filter(amounts, lambda amount: amount > 0)) = len(amounts) AS parses,
         if(contains(label, 'jt'), 1000000, 1) AS unit, if(contains(label, 'per year'), 12, 1) AS months
     FROM numbers
@@ -14,4 +14,4 @@ SELECT job_id, salary,
         AS currency,
     CASE WHEN parses THEN list_min(amounts) * unit / months END AS low,
     CASE WHEN parses THEN list_max(amounts) * unit / months END AS high
-FROM judged
+FROM checked

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobledger.operators import skew
+from jobledger.operators import rules, skew
 from jobledger.operators.enrichment import requirements_by_rules
 from jobledger.plans.requirements.by_rules import backfill_requirements
 from jobledger.sources.tables import read_published
@@ -52,6 +52,14 @@ def test_rules_on_any_table(spark, monkeypatch, broadcast_limit):
     assert values(extracted, "case_no", "needs") == sorted(list(enumerate(CASES.values())) * 2)
 
 
+def test_a_text_without_sentence_ends_is_matched_whole(spark):
+    repeats = 50_000
+    documents = frame(spark, "id int, full_description string", [(1, "Power BI Suite " * repeats)])
+    sections = rules.requirement_sections(documents, frame(spark, "headings", HEADINGS), ["id"])
+    matches = rules.match_terms(sections, frame(spark, "lexicon", LEXICON), ["id"])
+    assert values(matches.groupBy("term").count()) == [("Power BI", repeats), ("Suite", repeats)]
+
+
 def test_backfill_stores_every_record_and_changes_only_blanks(spark, tmp_path):
     records = [
         record("r1", 0, "a", full_description="Use SQL", core_requirements="old reply"),

@@ -8,7 +8,7 @@ import pytest
 
 from jobledger.jobs import all_jobs
 from jobledger.sql_statements import statement
-from jobledger.streaming.captures import LatestDetails
+from jobledger.streaming.captures import FetchHealth, LatestDetails
 from jobledger.streaming.saved_jobs import NewJobs
 from jobledger.streaming.searches import IncrementalRuns
 from jobledger.streaming.timelines import stream_failure_streaks
@@ -27,7 +27,9 @@ SOURCES = {
 
 def land(folder, source, rows):
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(source, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # A stream must never see a half-written file, so it gets its visible name last.
+    pq.write_table(arrow_table(source, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -65,6 +67,21 @@ def test_a_backfill_goes_through_several_batches(spark, data_dir, tmp_path):
     assert len(stream.feed.labels()) == 3
 
 
+def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
+    stream = FetchHealth(spark, str(tmp_path))
+    (query,) = stream.start(land(tmp_path / "landing", "captures", [capture("a", "fine")]), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(stream.result(), "fetches", "failed") == [(1, 0)]
+        land(tmp_path / "landing", "captures", [capture("a", "fine"), capture("b", None)])
+        # The first wait may be ended by a trigger that had listed the folder just before.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert values(stream.result(), "fetches", "failed") == [(2, 1)]
+    finally:
+        query.stop()
+
+
 def test_bad_envelopes_are_set_aside_once(spark, tmp_path):
     stream = LatestDetails(spark, str(tmp_path))
     # The second body is cut off on purpose.
