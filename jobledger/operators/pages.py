@@ -11,7 +11,7 @@ from jobledger.functions.columns import once
 from jobledger.functions.envelopes import BAD_ENVELOPE, fetch_result
 from jobledger.functions.text import digest
 from jobledger.functions.urls import search_url
-from jobledger.operators.skew import splittable_join
+from jobledger.operators.skew import fits_broadcast, splittable_join
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
@@ -81,6 +81,12 @@ def with_tiebreak(fetches: DataFrame, captures: DataFrame, outcome: str) -> Data
     """
     differ = F.min(F.struct(outcome)) != F.max(F.struct(outcome))
     tied = materialize(fetches.groupBy(*INSTANT_KEY).agg(differ.alias("differ")).where("differ").drop("differ"))
-    bodies = with_body_digest(splittable_join(captures, tied, INSTANT_KEY, "left_semi")).select(*CAPTURE_KEY, "body")
-    joined = fetches.join(bodies.distinct(), list(CAPTURE_KEY), "left")
+    key = list(CAPTURE_KEY)
+    if fits_broadcast(tied):
+        bodies = with_body_digest(captures.join(F.broadcast(tied), list(INSTANT_KEY), "left_semi")).dropDuplicates(key)
+    else:
+        # All bodies have to be shuffled, so copies collapse first.
+        tied_fetches = splittable_join(fetches, tied, INSTANT_KEY, "left_semi")
+        bodies = with_body_digest(captures).dropDuplicates(key).join(tied_fetches, key, "left_semi")
+    joined = fetches.join(bodies.select(*key, "body"), key, "left")
     return joined.withColumn("tiebreak", F.struct("body", "body_digest")).drop("body")

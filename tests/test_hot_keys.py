@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from jobledger.operators import pages, skew
 from jobledger.operators.components import linked_groups
 from jobledger.operators.ordering import OrderedGroups
 from jobledger.operators.skew import salted_join, splittable_join, top_per_group
-from tests.support import assert_same, frame, values
+from tests.support import assert_same, at, frame, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -72,12 +73,23 @@ def test_a_ranking_is_cut_before_the_shuffle(skewed, capsys):
     assert values(leaders.where("key = 0"), "place", "id") == [(1, ROWS - 2), (2, ROWS - 4)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0], ids=["few ties", "too many ties to broadcast"])
+def test_bodies_are_fetched_only_for_ties_that_matter(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
+    bodies = {"mixed": [None, "a", "bb", "c"], "alike": ["x", "y"], "alone": ["z"]}
+    captures = frame(spark, "captures", [("run", url, at(), body) for url in bodies for body in bodies[url]] * 3)
+    fetches = pages.with_body_digest(captures).withColumn("size", F.length("body")).drop("body").distinct()
+    ordered = pages.with_tiebreak(fetches, captures, "size").orderBy("url", "tiebreak").collect()
+    assert [row.tiebreak.body for row in ordered if row.url == "mixed"] == bodies["mixed"]
+    assert [row.tiebreak.body for row in ordered if row.url != "mixed"] == [None] * 3
+
+
 def test_long_chains_and_big_stars_are_grouped_across_partitions(spark):
     nodes = [f"n{number:03d}" for number in range(400)]
     random.Random(1).shuffle(nodes)
     chain, star, alone = nodes[:150], nodes[150:390], nodes[390:]
     links = [
-        *((node, f"step {at + side}") for at, node in enumerate(chain) for side in (0, 1)),
+        *((node, f"step {step + side}") for step, node in enumerate(chain) for side in (0, 1)),
         *((node, "hub") for node in star),
         *((node, node) for node in alone),
     ]
