@@ -24,13 +24,21 @@ _MAX_NODES_IN_MEMORY = 1_000_000
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
-    """Group the text `node`s that share a `link`, directly or through a chain of any length.
+    """Group the `node`s that share a `link`, directly or through a chain of any length.
 
-    Returns `node` and `root`, the least node of its group, for every node that is not itself the
-    least. `near` is a hint only: nodes of one group should tend to have close values.
+    Takes `near` and returns `node` and `root` as `connected_components` does.
     """
     hubs = memberships.groupBy("link").agg(F.min("node").alias("root"))
     edges = salted_join(memberships, hubs, ["link"], spread_by=["node"]).where(F.col("node") != F.col("root"))
+    return connected_components(edges)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Group the ends of `edges`, each of which leads from a `node` to a lesser `root`.
+
+    Returns `node` and `root`, the least node of its group, for every node that is not itself the
+    least. `near` is a hint only: edges of one group should tend to have close values.
+    """
     # Sorted, so that a retried task contracts its edges in exactly the same way.
     order = ("near", "root", "node")
     nearby = edges.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "root")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,13 +52,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """State store settings for the streams started inside, unless the session has its own.
-
-    A stream copies its settings at the start, and adaptive execution never merges state partitions.
-    """
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    changed = _set_where_unset(spark, {**_STREAM_SETTINGS, **(one_store_per_core if is_local(spark) else {})})
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the work done inside, except those for which the session has its own value."""
+    changed = _set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -66,6 +62,15 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """State store settings for the streams started inside, unless the session has its own.
+
+    A stream copies its settings at the start, and adaptive execution never merges state partitions.
+    """
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return session_defaults(spark, {**_STREAM_SETTINGS, **(one_store_per_core if is_local(spark) else {})})
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

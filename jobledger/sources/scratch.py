@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import tempfile
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.concurrency import concurrently
-from jobledger.session import is_local
+from jobledger.session import is_local, session_defaults
+
+# Once a step's rows are stored, nothing reads its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobledger-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    """Stands in for the shared folder when the session is one process and names none. It changes no setting."""
+    return tempfile.mkdtemp(prefix="jobledger-")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -41,7 +48,8 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     see the true size.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
