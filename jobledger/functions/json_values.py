@@ -4,25 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from jobledger.functions.columns import column, let
 
+_UNLIMITED = str(2**31 - 1)
+_STRICT_WITHOUT_LIMITS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
+}
 
-def parse_document(text: Column | str, schema: str = "variant") -> Column:
-    """The text as a value of `schema`, or null unless it is exactly one valid JSON value.
+
+def parse_document(text: Column | str, schema: str) -> Column:
+    """The text as a struct, array or map of `schema`, or null unless it is exactly one valid JSON value.
 
     A member of the wrong JSON type is null and leaves its siblings intact. Spark's parsers stop
     after the first value and ignore the rest, so the text is framed in an array whose second and
     last element has to be the frame's own.
+
+    The variant parser reads a document in one pass, but refuses very large ones and repeated keys. What
+    it refuses is read again level by level, at any size. A struct then takes the last of repeated keys.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(',"end"]')))
+    text = column(text)
+    framed = F.concat(F.lit("["), text, F.lit(',"end"]'))
+
+    def from_texts(frame: Column) -> Column:
+        is_alone = (F.size(frame) == 2) & (F.get(frame, 1) == "end") & text.rlike(r"\A\s*[\[{]")
+        return F.when(is_alone, _by_levels(F.get(frame, 0), DataType.fromDDL(schema)))
 
-    def first_if_alone(frame: Column) -> Column:
+    def from_variant(frame: Column) -> Column:
         closed = F.try_variant_get(frame, "$[1]", "string") == "end"
         nothing_more = F.try_variant_get(frame, "$[2]", "variant").isNull()
-        return F.when(closed & nothing_more, F.try_variant_get(frame, "$[0]", schema))
+        second_try = let(F.from_json(framed, "array<string>", _STRICT_WITHOUT_LIMITS), from_texts)
+        return F.when(frame.isNull(), second_try).when(closed & nothing_more, F.try_variant_get(frame, "$[0]", schema))
+
+    return let(F.try_parse_json(framed), from_variant)
+
+
+def _by_levels(value: Column, kind: DataType) -> Column:
+    """Valid JSON text as `kind`. Members stay text until their own turn, so one of a wrong type spoils no other."""
 
-    return let(framed, first_if_alone)
+    def unread(member: DataType) -> DataType:
+        return member if isinstance(member, VariantType) else StringType()
+
+    def one_level(opening: str, schema: DataType) -> Column:
+        return F.when(value.startswith(opening), F.from_json(value, schema, _STRICT_WITHOUT_LIMITS))
+
+    def read_members(members: Column) -> Column:
+        fields = (_by_levels(members[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    if isinstance(kind, StructType):
+        schema = StructType([StructField(field.name, unread(field.dataType)) for field in kind])
+        return let(one_level("{", schema), read_members)
+    if isinstance(kind, ArrayType):
+        elements = one_level("[", ArrayType(unread(kind.elementType)))
+        return F.transform(elements, lambda element: _by_levels(element, kind.elementType))
+    if isinstance(kind, MapType):
+        entries = one_level("{", MapType(StringType(), unread(kind.valueType)))
+        return F.transform_values(entries, lambda _, entry: _by_levels(entry, kind.valueType))
+    return value if kind == unread(kind) else value.try_cast(kind)
 
 
 def json_number(value: Column) -> Column:
@@ -33,8 +77,17 @@ def json_number(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """A variant as text: strings unchanged, numbers in plain digits without an exponent."""
     text = F.try_variant_get(value, "$", "string")
-    fixed_point = F.to_json(value).try_cast("decimal(38,15)").try_cast("string")
-    return F.coalesce(F.when(text.contains("E"), F.regexp_replace(fixed_point, r"\.?0+$", "")), text)
+    has_exponent = text.contains("E") & json_number(value).isNotNull()
+    return F.when(has_exponent, let(F.split(text, "E"), _plain_digits)).otherwise(text)
+
+
+def _plain_digits(parts: Column) -> Column:
+    """Write out a mantissa with one digit before its point, and an exponent."""
+    exponent = parts[1].cast("int")
+    zeros = F.repeat(F.lit("0"), F.abs(exponent))
+    digits = F.concat(F.when(exponent < 0, zeros).otherwise(""), F.translate(parts[0], "-.", ""), zeros)
+    pointed = F.overlay(digits, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    return F.concat(F.when(parts[0].startswith("-"), "-").otherwise(""), F.regexp_replace(pointed, r"\.?0*$", ""))
 
 
 def first_entry(entries: Column | str, prefix: str) -> Column:

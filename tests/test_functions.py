@@ -19,6 +19,23 @@ def test_a_document_is_exactly_one_json_value(spark):
     check(spark, parse_document("value", "struct<a:int>"), {' {"a": 1}\n': (1,), "{}": (None,), **rejected})
 
 
+def test_a_repeated_key_is_valid_and_the_last_one_counts(spark):
+    schema = "struct<a:int, b:array<struct<c:string>>, m:map<string, struct<c:string>>>"
+    cases = {
+        '{"a":1,"a":2,"b":[{"c":"x"}, 7, {}]}': (2, [("x",), None, (None,)], None),
+        '{"a":1,"a":2,"m": {"k": {"c":"y"},"l":[]}}': (2, None, {"k": ("y",), "l": None}),
+        '{"h":{"set-cookie":1,"set-cookie":2},"a":"no number","b":{}}': (None, None, None),
+        **dict.fromkeys(['{"a":1,"a":2} x', '{"a":1,"a":2', '{"a":1,"a":NaN}', '[{"a":1,"a":2}]', '{"a":1,"a":"\\q"}']),
+    }
+    check(spark, parse_document("value", schema), cases)
+
+
+def test_a_page_of_25_megabytes_is_read_unless_it_is_cut_off(spark):
+    opening = F.lit('{"status":"ok","solution":{"status":200,"response":"')
+    fetched = envelopes.fetch_result(F.concat(opening, F.repeat("value", 12_500_000), F.lit('"'), "value"))
+    assert evaluate(spark, F.length(fetched["html"]), ["}}", "} "]) == [25_000_000, None]
+
+
 def test_numbers_print_in_plain_digits(spark):
     cases = {
         "12": "12",
@@ -26,6 +43,9 @@ def test_numbers_print_in_plain_digits(spark):
         "15000000.0": "15000000",
         "1e7": "10000000",
         "1.5E-7": "0.00000015",
+        "1e25": "1" + "0" * 25,
+        "-1e-20": "-0." + "0" * 19 + "1",
+        "1.23456785e7": "12345678.5",
     }
     check(spark, json_text(F.parse_json("value")), {**cases, '"1E7"': "1E7", '""': "", "null": None})
 
