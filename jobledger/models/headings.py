@@ -11,8 +11,8 @@ from jobledger.operators.records import skilled_jobs
 from jobledger.operators.rules import REQUIREMENTS, heading_key, text_lines
 from jobledger.sources.inputs import read_input
 
-# One to six words that start with a letter and do not end like a sentence or clause.
-_HEADING_SHAPE = r"(?U)\A\p{L}\S*(?:\s+\S+){0,5}(?<![.,;])\z"
+# A line of any length that does not end like a sentence or clause.
+_HEADING_SHAPE = r"[^.,;]\z"
 _MIN_OUTSIDE_SHARE = 0.9
 
 
@@ -41,7 +41,7 @@ def _placed_lines(jobs: DataFrame, headings: DataFrame) -> DataFrame:
 
 
 def propose_headings(jobs: DataFrame, headings: DataFrame, min_companies: int, min_skill_share: float) -> DataFrame:
-    """Short lines that act as requirement headings, with the evidence for each.
+    """Lines that act as requirement headings, with the evidence for each.
 
     Such a line is used by several `companies`, is no skill itself, and is followed, up to the next
     known heading, by most mentions of the reply's skills (`skill_share`). It also stands outside the

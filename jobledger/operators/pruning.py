@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.operators.skew import fits_broadcast
+from jobledger.operators.skew import fits_broadcast, splittable_join
 
 MAX_LISTED_KEYS = 5_000
 
@@ -15,18 +15,18 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def narrowing_to(wanted: DataFrame, key: str) -> Step:
-    """A step that narrows a table to the values of a text or integer `key` in `wanted`, without a shuffle.
+    """A step that keeps exactly the rows with one of the values of a text or integer `key` in `wanted`.
 
     A short list of values is pushed into the scan, which then skips whole files and row groups. A longer
-    one is broadcast. With more values than that all rows stay, so callers must tolerate other keys.
+    one is broadcast. Only with more values than that is the table shuffled.
     """
-    keys = wanted.select(key).distinct()
+    keys = wanted.select(key).dropna().distinct()
     listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
         return lambda rows: rows.where(_is_one_of(key, listed))
     if fits_broadcast(keys):
         return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
-    return lambda rows: rows
+    return lambda rows: splittable_join(rows, keys, [key], "left_semi")
 
 
 def _is_one_of(name: str, values: Sequence[str | int]) -> Column:

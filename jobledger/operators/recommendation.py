@@ -27,7 +27,7 @@ def match_jobs_to_sheets(jobs: DataFrame, sheets: DataFrame, tracker: DataFrame,
     """
     by_set = OrderedGroups.of(with_set_id(jobs).select("set_id", "job_id", "url", "skills"), ["set_id"], ["job_id"])
     typed = sheets.select("sheet_id", owner_skills("skills").alias("skills"))
-    tracked = tracker.select("sheet_id", "url")
+    tracked = tracker.select("sheet_id", "url").distinct()
     owners, sets, taken = materialize_all(
         rarest_first(typed, typed, "sheet_id").select("sheet_id", F.col("ranked").alias("skills")),
         rarest_first(by_set.rows.dropDuplicates(["set_id"]), typed),
