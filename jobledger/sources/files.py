@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,6 +19,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file that Spark has listed for a scan, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails rather than overwrite one."""
     file_system, location = _locate(spark, path)

@@ -75,6 +75,7 @@ INPUTS = {
     ),
     "snapshot_files": "file_path string, sheet_id bigint, content string",
     "tracker": f"sheet_id bigint, row_no bigint, run_id string, {CELLS_SCHEMA}",
+    "sheet_reads": f"sheet_id bigint, read_at timestamp_ntz, row_no bigint, {CELLS_SCHEMA}",
     "sheets": (
         "sheet_id bigint, spreadsheet_name string, worksheet_name string, "
         "headers array<string>, skills array<string>"

@@ -24,7 +24,9 @@ VERSION = "version"
 MARKER = "_COMMITTED"
 MAX_UNMERGED_VERSIONS = 32
 
-_FULL, _DELTA = "full", "delta"
+# A version of kind `from<number>` stands for all versions from that number up to itself.
+_FULL, _DELTA, _MERGED = "full", "delta", "from"
+_DELETED = "_deleted"
 
 
 class _Name(NamedTuple):
@@ -37,6 +39,10 @@ class _Name(NamedTuple):
     def of(cls, version: str) -> _Name:
         return cls(*version.split("."))
 
+    @property
+    def first_number(self) -> str:
+        return self.kind.removeprefix(_MERGED) if self.kind.startswith(_MERGED) else self.number
+
 
 class VersionedFolder:
     """The committed versions of one output, in folders `version=<number>.<kind>.<label>.<attempt>`."""
@@ -47,9 +53,13 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[str]:
         """Names of the committed versions. Markers are looked for only as far back as the caller reads."""
-        for name in files.names_descending(self.spark, self.path, f"{VERSION}="):
-            if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                yield name.partition("=")[2]
+        return filter(self._is_committed, self._attempts())
+
+    def _attempts(self) -> Iterator[str]:
+        return (name.partition("=")[2] for name in files.names_descending(self.spark, self.path, f"{VERSION}="))
+
+    def _is_committed(self, version: str) -> bool:
+        return files.exists(self.spark, f"{self.folder_of(version)}/{MARKER}")
 
     def newest(self) -> str | None:
         """The name of the newest version, or None if nothing has been committed."""
@@ -94,7 +104,8 @@ class Table(VersionedFolder):
 
     With a `key`, added rows supersede all earlier rows that have the same key, so an upsert writes
     only what changed and repeating it is harmless. Key columns are never null. With `compact`, a long
-    series of additions is merged into a new full version, which keeps reads fast.
+    series of additions is merged, which keeps reads fast. Versions are merged only with others of about
+    their size, so small additions never cause a large table to be rewritten.
     """
 
     def __init__(
@@ -117,44 +128,80 @@ class Table(VersionedFolder):
         """Make `rows` the whole table, and return them as stored."""
         return self._store(rows, label, _FULL)
 
-    def add(self, rows: DataFrame, label: str = "write") -> DataFrame:
-        """Append `rows`, or upsert them if the table has a key, and return them as stored."""
-        if self.compact and len(self._live_versions()) > MAX_UNMERGED_VERSIONS:
-            self.replace(self.read(), "compaction")
+    def add(self, rows: DataFrame, label: str = "write", *, deleting: DataFrame | None = None) -> DataFrame:
+        """Append `rows`, or upsert them if the table has a key, and return them as stored.
+
+        In the same commit, the earlier rows with a key that is in `deleting` go.
+        """
+        if self.compact and len(live := self._live_versions()) > MAX_UNMERGED_VERSIONS:
+            self._merge_newest(live)
+        if deleting is not None:
+            deletions = deleting.select(*self.key, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
         return self._store(rows, label, _DELTA)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        live = self._live_versions()
-        rows = self.read_versions(live)
-        if not self.key or len(live) < 2:
-            return rows.drop(VERSION)
-        newer = self.read_versions(live[1:]).select(*self.key, VERSION).distinct()
-        same_key = [F.col(f"stored.{name}") == F.col(f"newer.{name}") for name in self.key]
-        superseded = [*same_key, F.col(f"stored.{VERSION}") < F.col(f"newer.{VERSION}")]
-        return rows.alias("stored").join(newer.alias("newer"), superseded, "left_anti").drop(VERSION)
+        return self.read_with_version().drop(VERSION)
+
+    def read_with_version(self) -> DataFrame:
+        """`read`, with the `version` that holds each row."""
+        return _without_deletions(self._current(self._live_versions()))
 
     def read_versions(self, versions: Sequence[str]) -> DataFrame:
         """The rows that these versions wrote, superseded or not, with a `version` column."""
-        schema = StructType(list(self.schema)).add(VERSION, "string")
+        return _without_deletions(self._scan(versions))
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(VERSION, "string")
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         folders = [self.folder_of(version) for version in versions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _current(self, versions: Sequence[str]) -> DataFrame:
+        """The rows and deletions of these versions that none of them supersedes."""
+        rows = self._scan(versions)
+        if not self.key or len(versions) < 2:
+            return rows
+        newer = self._scan(versions[1:]).select(*self.key, VERSION).distinct()
+        same_key = [F.col(f"stored.{name}") == F.col(f"newer.{name}") for name in self.key]
+        superseded = [*same_key, F.col(f"stored.{VERSION}") < F.col(f"newer.{VERSION}")]
+        return rows.alias("stored").join(newer.alias("newer"), superseded, "left_anti")
+
     def _live_versions(self) -> list[str]:
-        """The newest full version and those after it, oldest first."""
-        live = []
-        for version in self.newest_first():
+        """The newest full version and those after it that no merge stands for, oldest first."""
+        live, merged_from = [], None
+        for version in self._attempts():
+            name = _Name.of(version)
+            if (merged_from and name.number >= merged_from) or not self._is_committed(version):
+                continue
             live.append(version)
-            if _Name.of(version).kind == _FULL:
+            if name.kind == _FULL:
                 break
+            merged_from = name.first_number
         return live[::-1]
 
+    def _merge_newest(self, live: Sequence[str]) -> None:
+        """Merge the newer half of the versions, and each older one that is no larger than those after it."""
+        sizes = [files.size(self.spark, self.folder_of(version)) for version in live]
+        start = len(live) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        if start:
+            self._store(self._current(live[start:]), "compaction", _MERGED + _Name.of(live[start]).first_number)
+        else:
+            self.replace(self.read(), "compaction")
+
     def _store(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        writer = rows.selectExpr(*casts).write.partitionBy(*self.partition_by)
-        return self.spark.read.schema(self.schema).parquet(self.commit(writer.parquet, label, kind))
+        writer = rows.selectExpr(*casts, *{_DELETED}.intersection(rows.columns)).write.partitionBy(*self.partition_by)
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean")
+        return _without_deletions(self.spark.read.schema(schema).parquet(self.commit(writer.parquet, label, kind)))
+
+
+def _without_deletions(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_DELETED)).drop(_DELETED)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

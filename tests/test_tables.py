@@ -64,3 +64,17 @@ def test_a_write_is_refused_if_another_was_committed_in_the_meantime(spark, tmp_
     with pytest.raises(RuntimeError, match="Another job"):
         table.commit(overtaken)
     assert values(table.read()) == [(1, "fast")]
+
+
+def test_small_additions_and_deletions_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_VERSIONS", 6)
+    table = Table(spark, str(tmp_path), SCHEMA, key=["id"])
+    table.replace(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS text"))
+    base = table.newest()
+    for number in range(30):
+        changed, deleted = (spark.range(key, key + 1, numPartitions=1) for key in (number, 100 + number))
+        table.add(changed.selectExpr("id", "'new' AS text"), deleting=deleted)
+    assert table.labels().count("compaction") >= 4
+    rows = table.read_with_version()
+    assert rows.where(rows.version == base).count() == 20_000 - 60
+    assert values(rows.where(rows.version != base), "id", "text") == [(number, "new") for number in range(30)]
