@@ -74,6 +74,11 @@ def day_of(instant: Column | str) -> Column:
     return column(instant).cast("date")
 
 
+def local_day(instant: Column | str) -> Column:
+    """The date that an instant has in the owners' time zone."""
+    return day_of(column(instant) + F.make_dt_interval(hours=F.lit(LOCAL_OFFSET_HOURS)))
+
+
 def hour_start(instant: Column | str) -> Column:
     """An instant cut to its hour. `date_trunc` would go through the session's zone."""
     return day_of(instant).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(instant))

@@ -58,7 +58,7 @@ def from_replies(model_replies: DataFrame) -> Extractor:
     return extract
 
 
-def _per_description(jobs: DataFrame, text: str, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_description(jobs: DataFrame, text: str, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let `answer` see each distinct description once, under a `text_id`, and join its columns back."""
     keyed = jobs.withColumn("text_id", digest(text))
     distinct = keyed.where(is_filled(text)).select("text_id", text).dropDuplicates(["text_id"])
@@ -78,7 +78,7 @@ def requirements_by_rules(
         extracted = rules.extract_terms(descriptions, headings, lexicon, ["text_id"], text)
         return extracted.select("text_id", F.col("line").alias("_line"))
 
-    return _per_description(table, text, lines).withColumn(output, null_to_blank("_line")).drop("_line")
+    return per_description(table, text, lines).withColumn(output, null_to_blank("_line")).drop("_line")
 
 
 def by_rules(headings: DataFrame, lexicon: DataFrame) -> Extractor:
@@ -98,7 +98,7 @@ def by_model(model_factory: Callable[[], inference.Model], answers: Table, **opt
         answered = inference.infer_batch(inference.build_prompts(descriptions), model_factory, answers, **options)
         return answered.select("text_id", F.col("output").alias("answer"), F.col("error").alias("model_error"))
 
-    return lambda jobs: _per_description(jobs, "full_description", replies)
+    return lambda jobs: per_description(jobs, "full_description", replies)
 
 
 def distinct_descriptions(saved_jobs: DataFrame) -> DataFrame:
