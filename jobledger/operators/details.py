@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import once
 from jobledger.functions.html import Selector, element_texts
 from jobledger.functions.text import blank_to_null, is_filled, spelling_key
 from jobledger.functions.urls import is_job_url, job_id_of
@@ -57,6 +58,12 @@ def has_no_markers(detail: Column) -> Column:
     return F.coalesce(*(detail[name] for name in DETAIL_FIELDS)).isNull()
 
 
+def readable_details(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
+    """`detail_fields` of the unwrapped `pages` on which at least one field was found."""
+    parsed = detail_fields(pages, site).withColumn("detail", once(F.col("detail")))
+    return parsed.where(~has_no_markers(F.col("detail")))
+
+
 def look_up_details(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Each listing that has an id, with `fetched`, `error` and `detail` of its own run's detail page."""
     outcomes = details.select("run_id", "job_id", "fetched", "error", "detail")
@@ -68,11 +75,15 @@ def join_details(looked_up: DataFrame) -> DataFrame:
     return looked_up.where("fetched")
 
 
+def lost_listings(looked_up: DataFrame) -> DataFrame:
+    """The listings that `join_details` drops."""
+    return looked_up.where(~F.col("fetched").eqNullSafe(True))
+
+
 def failed_details(looked_up: DataFrame) -> DataFrame:
-    """The listings that `join_details` drops, with the `reason`."""
+    """A report of the `lost_listings`, with the `reason`."""
     reason = F.coalesce("error", F.lit(NOT_CAPTURED))
-    lost = looked_up.where(~F.col("fetched").eqNullSafe(True))
-    return lost.select(*LISTING_KEY, "run_id", "job_id", "title", "link", reason.alias("reason"))
+    return lost_listings(looked_up).select(*LISTING_KEY, "run_id", "job_id", "title", "link", reason.alias("reason"))
 
 
 def merged_field(name: str) -> Column:

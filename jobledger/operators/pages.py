@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -73,20 +74,25 @@ def attach_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return splittable_join(requests, pages, PAGE_KEY, "left")
 
 
-def with_tiebreak(fetches: DataFrame, captures: DataFrame, outcome: str) -> DataFrame:
+def with_tiebreak(
+    fetches: DataFrame, captures: DataFrame | Callable[[DataFrame], DataFrame], outcome: str
+) -> DataFrame:
     """Add `tiebreak`, which orders a run's fetches of one address at one instant by their bodies.
 
     `fetches` has one row per `CAPTURE_KEY` and no bodies. These are read from `captures` only where
-    such fetches differ in `outcome`; elsewhere any fixed order gives the same result.
+    such fetches differ in `outcome`; elsewhere any fixed order gives the same result. `captures` may be
+    a function that finds them for the tied fetches.
     """
     differ = F.min(F.struct(outcome)) != F.max(F.struct(outcome))
     tied = materialize(fetches.groupBy(*INSTANT_KEY).agg(differ.alias("differ")).where("differ").drop("differ"))
+    tied_fetches = splittable_join(fetches, tied, INSTANT_KEY, "left_semi")
+    if not isinstance(captures, DataFrame):
+        captures = captures(tied_fetches)
     key = list(CAPTURE_KEY)
     if fits_broadcast(tied):
         bodies = with_body_digest(captures.join(F.broadcast(tied), list(INSTANT_KEY), "left_semi")).dropDuplicates(key)
     else:
         # All bodies have to be shuffled, so copies collapse first.
-        tied_fetches = splittable_join(fetches, tied, INSTANT_KEY, "left_semi")
         bodies = with_body_digest(captures).dropDuplicates(key).join(tied_fetches, key, "left_semi")
     joined = fetches.join(bodies.select(*key, "body"), key, "left")
     return joined.withColumn("tiebreak", F.struct("body", "body_digest")).drop("body")

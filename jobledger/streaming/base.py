@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,18 @@ from jobledger.sources.scratch import output_folder
 Sink = tuple[DataFrame, Callable[[DataFrame], object]]
 """A streaming DataFrame, and what to do with the rows of it that each batch adds or changes."""
 
+SOURCE_FILE = "source_file"
 MAX_FILES_PER_BATCH = 10_000
 REPLAY_DELIVERIES = 3
 
 _EVENT_TIMES = {"searches": "started_at", "captures": "captured_at", "saved_jobs": "saved_at"}
 
 
+def with_source_file(arrivals: DataFrame) -> DataFrame:
+    """Add the landed file that each row came from, so that its large columns need not be kept."""
+    return arrivals.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
 class FileStream(ABC):
     """A job that follows a folder of Parquet files with the rows of the input table `source`."""
 
@@ -81,6 +88,11 @@ class FileStream(ABC):
             self.replay(read_input(self.spark, data_dir, self.source))
         return self.result()
 
+    def reread(self, rows: DataFrame) -> DataFrame:
+        """The landed files that `rows` came from. Only their names are collected, as any scan lists them."""
+        paths = [unquote(uri) for (uri,) in rows.select(SOURCE_FILE).distinct().collect()]
+        return self.spark.read.schema(INPUTS[self.source]).parquet(*paths)
+
     def _start_sink(self, name: str, rows: DataFrame, handle: Callable, trigger: dict) -> StreamingQuery:
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import once
 from jobledger.functions.dates import hour_start
 from jobledger.functions.urls import page_kind
 from jobledger.operators import details, pages
+from jobledger.operators.pruning import narrowing_to
+from jobledger.operators.skew import splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.schemas import DETAIL_FIELDS, text_columns
+from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table
 from jobledger.stores.pages import EnvelopeQuarantine
-from jobledger.streaming.base import FileStream, Sink
+from jobledger.streaming.base import SOURCE_FILE, FileStream, Sink, with_source_file
 
 _FIRST_HTTP_ERROR = 400
 
@@ -57,11 +59,14 @@ class FetchHealth(FileStream):
 
 
 class LatestDetails(FileStream):
-    """Each job's newest detail page on which a field was found, and a quarantine of bad envelopes."""
+    """Each job's newest detail page on which a field was found, and a quarantine of bad envelopes.
+
+    An entry names its capture by digest and landed file, where the body is found if it has to break a tie.
+    """
 
     name = "latest_details"
     source = "captures"
-    schema = f"job_id string, run_id string, captured_at timestamp_ntz, {text_columns(DETAIL_FIELDS)}"
+    schema = f"job_id string, {pages.CAPTURE_KEY_SCHEMA}, {SOURCE_FILE} string, {text_columns(DETAIL_FIELDS)}"
 
     def __init__(self, spark: SparkSession, out_dir: str | None, site: SiteProfile = SITE):
         super().__init__(spark, out_dir)
@@ -70,19 +75,24 @@ class LatestDetails(FileStream):
         self.quarantine = EnvelopeQuarantine(spark, f"{self.out_dir}/{self.name}_bad_envelopes")
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        parsed = details.detail_fields(pages.unwrap_responses(arrivals), self.site)
-        usable = parsed.withColumn("detail", once(F.col("detail"))).where(~details.has_no_markers(F.col("detail")))
-        # The body stays in the state because it breaks ties against captures that are yet to come.
-        newest = F.max(F.struct("captured_at", "run_id", "body", "detail"))
-        jobs = usable.groupBy("job_id").agg(newest.alias("newest"))
-        entries = jobs.select("job_id", "newest.run_id", "newest.captured_at", "newest.detail.*")
         return {
-            self.name: (entries, self.details.add),
+            self.name: (with_source_file(arrivals), self._take_in),
             f"{self.name}_bad_envelopes": (arrivals, self.quarantine.take_from),
         }
 
     def result(self) -> DataFrame:
-        return self.details.read()
+        return self.details.read().select("job_id", "run_id", "captured_at", *DETAIL_FIELDS)
+
+    def _take_in(self, captures: DataFrame) -> None:
+        columns, order = self.details.schema.names, ["captured_at", "run_id"]
+        readable = details.readable_details(pages.with_body_digest(pages.unwrap_responses(captures)), self.site)
+        arrived = materialize(readable.select("*", "detail.*").select(columns))
+        entries = arrived.unionByName(self.details.read().transform(narrowing_to(arrived, "job_id")))
+        newest = entries.groupBy("job_id").agg(F.max(F.struct(*order)).alias("newest")).select("job_id", "newest.*")
+        finalists = splittable_join(entries, newest, ["job_id", *order], "left_semi")
+        ranked = pages.with_tiebreak(finalists.dropDuplicates(list(pages.CAPTURE_KEY)), self.reread, "body_digest")
+        winners = ranked.groupBy("job_id").agg(F.max_by(F.struct(*columns), "tiebreak").alias("winner"))
+        self.details.add(winners.select("winner.*"))
 
 
 def stream_fetch_health(

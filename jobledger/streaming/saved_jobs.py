@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.functions.dates import day_of
+from jobledger.functions.dates import day_of, week_start
 from jobledger.functions.items import skill_list
 from jobledger.sources.schemas import RECORD_ORDER
 from jobledger.sources.tables import Table
@@ -37,11 +37,17 @@ class NewJobs(FileStream):
 
 
 class SkillDemand(FileStream):
-    """The exact number of jobs that ask for each skill, in windows that start at every midnight."""
+    """The exact number of jobs that ask for each skill, in windows that start at every midnight.
+
+    The state has one entry per job, skill and week, with the time of the batch that first covered each
+    of that week's windows. It is an aggregate, so a promoted job's rows combine before the shuffle. A
+    batch adds its newly covered windows to the stored counts, which note its time so that a replay adds
+    nothing. Batch times must increase.
+    """
 
     name = "skill_demand"
     source = "saved_jobs"
-    schema = "window_start date, skill string, jobs bigint"
+    schema = "window_start date, skill string, jobs bigint, batch timestamp"
 
     def __init__(self, spark: SparkSession, out_dir: str | None, window_days: int = 7):
         super().__init__(spark, out_dir)
@@ -49,18 +55,30 @@ class SkillDemand(FileStream):
         self.counts = Table(spark, f"{self.out_dir}/{self.name}", self.schema, key=["window_start", "skill"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        day = day_of("saved_at")
-        counts = (
+        last = day_of("saved_at")
+        first = last - (self.window_days - 1)
+        weeks = F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
+        covered_in = [F.min(F.when((F.col("week") + day).between(first, last), F.col("batch"))) for day in range(7)]
+        coverage = (
             arrivals.withColumn("skill", F.explode(skill_list("core_requirements")))
-            .select("job_id", "skill", F.explode(F.sequence(day - (self.window_days - 1), day)).alias("window_start"))
-            .dropDuplicates()
-            .groupBy("window_start", "skill")
-            .agg(F.count("*").alias("jobs"))
+            .withColumn("week", F.explode(weeks))
+            .withColumn("batch", F.current_timestamp())
+            .groupBy("job_id", "skill", "week")
+            .agg(F.array(*covered_in).alias("covered_in"), F.max("batch").alias("batch"))
         )
-        return {self.name: (counts, self.counts.add)}
+        return {self.name: (coverage, self._count)}
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("batch")
+
+    def _count(self, coverage: DataFrame) -> None:
+        windows = coverage.select("skill", "week", "batch", F.posexplode("covered_in").alias("day", "first_batch"))
+        new = windows.where(F.col("first_batch") == F.col("batch"))
+        gains = new.groupBy((F.col("week") + F.col("day")).alias("window_start"), "skill", "batch").count()
+        stored = self.counts.read().withColumnRenamed("batch", "counted_batch")
+        is_replayed = F.col("batch").eqNullSafe(F.col("counted_batch"))
+        due = gains.join(stored, list(self.counts.key), "left").where(~is_replayed)
+        self.counts.add(due.withColumn("jobs", F.coalesce("jobs", F.lit(0)) + F.col("count")))
 
 
 def stream_new_jobs(

@@ -2,7 +2,8 @@
 
 One late capture can join two sessions or split a streak, and a run can be too large for one state
 entry. So each batch is parsed once into an event log, and the runs it touches are summarised again
-from their events by ordinary distributed operators.
+from their events by ordinary distributed operators. The log holds no bodies: the rare ones that have to
+break a tie are read again from the landed files.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.text import is_filled
 from jobledger.operators import details, fetch_timeline, pages, state
+from jobledger.operators.pruning import narrowing_to
 from jobledger.operators.skew import splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.tables import VERSION, Table
-from jobledger.streaming.base import FileStream, Sink
+from jobledger.streaming.base import SOURCE_FILE, FileStream, Sink, with_source_file
 
 _LOGGED_IN = "logged_in"
 
@@ -37,7 +39,8 @@ class TimelineStream(FileStream):
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         super().__init__(spark, out_dir)
-        self.log = Table(spark, f"{self.out_dir}/{self.name}_events", self.event_schema, compact=False)
+        logged = f"{self.event_schema}, {SOURCE_FILE} string"
+        self.log = Table(spark, f"{self.out_dir}/{self.name}_events", logged, compact=False)
         self.table = Table(spark, f"{self.out_dir}/{self.name}", f"{self.schema}, {_LOGGED_IN} string", key=self.scope)
 
     @abstractmethod
@@ -45,25 +48,27 @@ class TimelineStream(FileStream):
         """What is worth keeping of a batch of unwrapped captures."""
 
     @abstractmethod
-    def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
-        """The result rows for distinct `events`. These come without their `body`, which is in `log`."""
+    def summarise(self, events: DataFrame) -> DataFrame:
+        """The result rows for distinct `events`."""
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        return {self.name: (arrivals, self._take_in)}
+        return {self.name: (with_source_file(arrivals), self._take_in)}
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col(_LOGGED_IN).isNull()).drop(_LOGGED_IN)
 
     def _take_in(self, captures: DataFrame) -> None:
-        arrived = self.log.add(self.events(pages.with_body_digest(pages.unwrap_responses(captures))))
-        touched = arrived.select(*self.scope).distinct()
-        earlier = self.table.read().select(*self.scope, _LOGGED_IN).where(F.col(_LOGGED_IN).isNotNull())
+        events = self.events(pages.with_body_digest(pages.unwrap_responses(captures)))
+        arrived = self.log.add(events.select(self.log.schema.names).sortWithinPartitions("run_id"))
+        touched, these_runs = arrived.select(*self.scope).distinct(), narrowing_to(arrived, "run_id")
+        earlier = these_runs(self.table.read()).select(*self.scope, _LOGGED_IN).where(F.isnotnull(_LOGGED_IN))
         pointers = earlier.join(touched, list(self.scope), "left_semi").unionByName(
             touched.withColumn(_LOGGED_IN, F.lit(self.log.newest()))
         )
         batches = [row[0] for row in pointers.select(_LOGGED_IN).distinct().collect()]
-        log = self.log.read_versions(batches).drop(VERSION)
-        rows = self.summarise(splittable_join(log.drop("body").distinct(), touched, self.scope, "left_semi"), log)
+        log = these_runs(self.log.read_versions(batches)).drop(VERSION)
+        distinct = log.groupBy(log.drop(SOURCE_FILE).columns).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+        rows = self.summarise(splittable_join(distinct, touched, self.scope, "left_semi"))
         self.table.add(rows.unionByName(pointers, allowMissingColumns=True))
 
 
@@ -81,15 +86,15 @@ class CrawlSessions(TimelineStream):
     def events(self, captures: DataFrame) -> DataFrame:
         return captures.withColumn("failed", F.col("html").isNull())
 
-    def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
+    def summarise(self, events: DataFrame) -> DataFrame:
         return fetch_timeline.crawl_sessions(events, self.gap_minutes)
 
 
 class FailureStreaks(TimelineStream):
-    """Each run's series of failed fetches. Bodies are logged only to order simultaneous fetches."""
+    """Each run's series of failed fetches."""
 
     name = "failure_streaks"
-    event_schema = f"{pages.CAPTURE_KEY_SCHEMA}, failed boolean, body string"
+    event_schema = f"{pages.CAPTURE_KEY_SCHEMA}, failed boolean"
     schema = (
         "run_id string, streak_no int, first_at timestamp_ntz, last_at timestamp_ntz, "
         "failures bigint, recovered_at timestamp_ntz"
@@ -102,8 +107,8 @@ class FailureStreaks(TimelineStream):
     def events(self, captures: DataFrame) -> DataFrame:
         return captures.withColumn("failed", F.col("html").isNull())
 
-    def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
-        fetches = pages.with_tiebreak(events, log, "failed")
+    def summarise(self, events: DataFrame) -> DataFrame:
+        fetches = pages.with_tiebreak(events, self.reread, "failed")
         return fetch_timeline.failure_streaks(fetches, self.min_failures)
 
 
@@ -112,7 +117,7 @@ class ListingDetails(TimelineStream):
 
     name = "listing_details"
     scope = ("run_id", "job_id")
-    event_schema = f"{pages.CAPTURE_KEY_SCHEMA}, job_id string, is_detail boolean, title string, body string"
+    event_schema = f"{pages.CAPTURE_KEY_SCHEMA}, job_id string, is_detail boolean, title string"
     schema = "run_id string, job_id string, listed_at timestamp_ntz, detail_at timestamp_ntz, title string"
 
     def __init__(self, spark: SparkSession, out_dir: str | None, wait_minutes: int = 30, site: SiteProfile = SITE):
@@ -124,13 +129,13 @@ class ListingDetails(TimelineStream):
         listed = state.page_status(captures, self.site).select(
             "run_id", "captured_at", F.explode(F.col("results")["id"]).alias("job_id"), F.lit(False).alias("is_detail")
         )
-        fetched = details.detail_fields(captures, self.site).where("fetched")
-        fetched = fetched.select(*pages.CAPTURE_KEY, "job_id", F.lit(True).alias("is_detail"), "detail.title", "body")
+        fetched = details.detail_fields(captures, self.site).where("fetched").withColumn("is_detail", F.lit(True))
+        fetched = fetched.select(*pages.CAPTURE_KEY, "job_id", "is_detail", "detail.title", SOURCE_FILE)
         return fetched.unionByName(listed.where(is_filled("job_id")), allowMissingColumns=True)
 
-    def summarise(self, events: DataFrame, log: DataFrame) -> DataFrame:
+    def summarise(self, events: DataFrame) -> DataFrame:
         instant = [*self.scope, "captured_at"]
-        fetches = pages.with_tiebreak(events.where("is_detail"), log, "title")
+        fetches = pages.with_tiebreak(events.where("is_detail"), self.reread, "title")
         titles = fetches.groupBy(*instant).agg(F.max(F.struct("tiebreak", "title"))["title"].alias("title"))
         sightings = events.where(~F.col("is_detail")).select(*instant).distinct()
         return fetch_timeline.next_detail(sightings, titles, self.wait_minutes)
