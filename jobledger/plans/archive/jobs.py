@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import enrichment
@@ -11,9 +13,10 @@ from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import LISTING_KEY, RECORD_FIELDS
 from jobledger.sources.scratch import output_folder
+from jobledger.sources.tables import publish
 from jobledger.stores.catalog import JobCatalog
 from jobledger.stores.history import JobHistory
-from jobledger.stores.saved_jobs import SavedJobs
+from jobledger.stores.saved_jobs import SavedJobs, saved_searches
 from jobledger.stores.snapshot_import import SnapshotImport, read_snapshot_folder
 from jobledger.stores.snapshots import SnapshotStore
 
@@ -64,13 +67,16 @@ def update_saved_jobs(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    undated: date | None = None,
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
     """Bring new snapshots and imported files into the stored `saved_jobs`, so that reports see them.
 
     They are taken from where the daily job and `load_snapshots` keep them under `out_dir`. Whichever
-    of the two is not there yet is first made from the input tables. Returns all records.
+    of the two is not there yet is first made from the input tables. Files whose name has no time count
+    as saved on `undated`. Records that cannot be placed are listed with a reason in `unplaced_records`.
+    Returns all saved records.
     """
     out_dir = output_folder(spark, out_dir)
     snapshots, imported = SnapshotStore(spark, f"{out_dir}/snapshots"), SnapshotImport(spark, out_dir)
@@ -80,7 +86,7 @@ def update_saved_jobs(
         load_snapshots(spark, data_dir, out_dir=out_dir)
     saved_jobs = SavedJobs(out_dir, read_input(spark, data_dir, "saved_jobs"))
     saved_jobs.add_snapshots(snapshots)
-    saved_jobs.add_imported(imported, site)
+    publish(saved_jobs.add_imported(imported, site, undated), f"{out_dir}/unplaced_records")
     return saved_jobs.read()
 
 
@@ -94,10 +100,11 @@ def upsert_job_catalog(
 ) -> DataFrame:
     """Keep one current row per job, merging newly scraped jobs into the `job_catalog` of earlier runs.
 
-    The catalog is first built from `saved_jobs`, which at that point must not hold these searches' jobs
-    yet, or their sightings count twice.
+    The catalog is first built from `saved_jobs`. Each search counts once, whether it comes that way or
+    by a merge. `action` tells what this call did.
     """
-    catalog = JobCatalog(output_folder(spark, out_dir), read_input(spark, data_dir, "saved_jobs"))
+    saved_jobs = read_input(spark, data_dir, "saved_jobs")
+    catalog = JobCatalog(output_folder(spark, out_dir), saved_jobs, saved_searches(spark, data_dir))
     pending = catalog.unmerged(read_input(spark, data_dir, "searches"))
     captures = read_input(spark, data_dir, "captures").transform(narrowing_to(pending, "run_id"))
     catalog.merge(Crawl(pending, captures, site, defaults).jobs, pending)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobledger.operators.versions import catalog_entries, merge_entries
 from jobledger.sources.schemas import JOB_FIELDS, LISTING_ORDER, RECORD_ORDER, text_columns
 from jobledger.sources.scratch import materialize
-from jobledger.sources.tables import Table
+from jobledger.sources.tables import VERSION, Table
 
 _ENTRY = (
     f"{text_columns(JOB_FIELDS)}, action string, first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint"
@@ -22,18 +22,22 @@ class JobCatalog:
 
     A merge adds up sightings, so it must see each search once. The searches of a merge are noted
     beforehand under the merge's label, and count as merged once the catalog has a version with it.
+    So do the `saved_searches`, whose jobs are among the `saved_jobs` already.
     """
 
-    def __init__(self, folder: str, saved_jobs: DataFrame):
+    def __init__(self, folder: str, saved_jobs: DataFrame, saved_searches: DataFrame | None = None):
         spark = saved_jobs.sparkSession
         self._entries = Table(spark, f"{folder}/job_catalog", _ENTRY, key=["job_id"])
         self._merges = Table(spark, f"{folder}/job_catalog_merges", "search_id bigint, label string")
+        self._last_merge: str | None = None
         if not self._entries.exists():
-            self._entries.replace(catalog_entries(saved_jobs, RECORD_ORDER).withColumn("action", F.lit("kept")))
+            label = "import" if saved_searches is None else self._note(saved_searches)
+            self._entries.replace(catalog_entries(saved_jobs, RECORD_ORDER).withColumn("action", F.lit("kept")), label)
 
     def read(self) -> DataFrame:
-        """The catalog. `action` is what the last merge that saw the job did, or 'kept' if none has."""
-        return self._entries.read()
+        """The catalog. `action` is what the last merge through this object did, and 'kept' for all other jobs."""
+        action = F.when(F.col(VERSION).eqNullSafe(self._last_merge), F.col("action")).otherwise("kept")
+        return self._entries.read_with_version().withColumn("action", action).drop(VERSION)
 
     def unmerged(self, searches: DataFrame) -> DataFrame:
         """The searches whose jobs are not in the catalog yet."""
@@ -43,9 +47,14 @@ class JobCatalog:
     def merge(self, jobs: DataFrame, searches: DataFrame) -> None:
         """Merge the jobs that `searches` found, in one commit. Searches merged before are skipped."""
         pending = self.unmerged(searches).select("search_id")
+        self._last_merge = None
         if pending.isEmpty():
             return
-        label = f"merge{uuid4().hex}"
         incoming = catalog_entries(materialize(jobs.join(pending, "search_id", "left_semi")), LISTING_ORDER)
-        self._merges.add(pending.withColumn("label", F.lit(label)))
-        self._entries.add(merge_entries(self.read(), incoming), label)
+        self._entries.add(merge_entries(self.read(), incoming), self._note(pending))
+        self._last_merge = self._entries.newest()
+
+    def _note(self, searches: DataFrame) -> str:
+        label = f"merge{uuid4().hex}"
+        self._merges.add(searches.withColumn("label", F.lit(label)))
+        return label

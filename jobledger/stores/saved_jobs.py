@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.text import blank_to_null, is_filled
@@ -11,43 +13,82 @@ from jobledger.operators.ordering import number_rows
 from jobledger.operators.skew import splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.inputs import MAINTAINED
-from jobledger.sources.schemas import INPUTS, LISTING_ORDER
+from jobledger.sources.schemas import INPUTS, LISTING_KEY, LISTING_ORDER
 from jobledger.sources.tables import Table
 from jobledger.stores.snapshot_import import SnapshotImport
 from jobledger.stores.snapshots import SnapshotStore
 
+# `batch` names the write of a snapshot that a record came from, and `listing` its place in the crawl.
+_ORIGIN = {"batch": "string", "listing": "struct<search_id:bigint,page:int,pos:int>"}
+
+
+def _stored_records(spark: SparkSession, folder: str) -> Table:
+    schema = ", ".join([INPUTS["saved_jobs"], *map(" ".join, _ORIGIN.items())])
+    return Table(spark, f"{folder}/saved_jobs", schema, MAINTAINED["saved_jobs"])
+
+
+def _without_origin(records: DataFrame) -> DataFrame:
+    return records.withColumns(dict.fromkeys(_ORIGIN, F.lit(None)))
+
+
+def saved_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The `search_id` of each search whose jobs have been brought into the `saved_jobs` of a folder."""
+    return _stored_records(spark, folder).read().select("listing.search_id").dropna().distinct()
+
 
 class SavedJobs:
     """The table `saved_jobs` in a folder, replaced run by run. On first use, `initial` is imported."""
 
     def __init__(self, folder: str, initial: DataFrame):
-        # `batch` names the write of a snapshot that a record came from.
-        schema = f"{INPUTS['saved_jobs']}, batch string"
-        self._table = Table(initial.sparkSession, f"{folder}/saved_jobs", schema, MAINTAINED["saved_jobs"])
+        self._table = _stored_records(initial.sparkSession, folder)
         if not self._table.exists():
-            self._table.replace(initial.withColumn("batch", F.lit(None)), "import")
+            self._table.replace(_without_origin(initial), "import")
 
     def read(self) -> DataFrame:
         """All records."""
-        return self._table.read().drop("batch")
+        return self._table.read().drop(*_ORIGIN)
 
     def add_snapshots(self, snapshots: SnapshotStore) -> None:
-        """Take in the runs whose snapshot is new or rewritten. A record is dated by the start of its search."""
-        known = self._table.read().select("run_id", "batch").distinct()
-        records = snapshots.read_entries(snapshots.index().join(known, known.columns, "left_anti"))
-        numbered = number_rows(records, ["run_id"], LISTING_ORDER, "number")
-        self._table.add(numbered.withColumns({"pos": F.col("number") - 1, "saved_at": F.col("started_at")}))
+        """Take in the runs whose snapshot is new or has grown.
+
+        A record is final once it is here. A run is dated by its first search at the time it is taken in,
+        and listings that it gains later go after the others.
+        """
+        stored = self._table.read()
+        known = stored.select("run_id", "batch").distinct()
+        entries = snapshots.index().join(known, known.columns, "left_anti")
+        batches = entries.select("run_id", "batch")
+        earlier = splittable_join(stored.where(F.isnotnull("listing")).drop("batch"), batches, ["run_id"])
+        records = snapshots.read_entries(entries).withColumn("listing", F.struct(*LISTING_KEY))
+        new = number_rows(records.join(earlier, "listing", "left_anti"), ["run_id"], LISTING_ORDER, "number")
+
+        so_far = earlier.groupBy("run_id").agg(F.max("pos").alias("last_pos"), F.min("saved_at").alias("saved_at"))
+        runs = new.groupBy("run_id").agg(F.min("started_at").alias("first_start")).join(so_far, "run_id", "left")
+        placed = {
+            "pos": F.coalesce("last_pos", F.lit(-1)) + F.col("number"),
+            "saved_at": F.coalesce("saved_at", "first_start"),
+        }
+        appended = splittable_join(new, runs, ["run_id"]).withColumns(placed)
+        self._table.add(earlier.unionByName(appended.select(earlier.columns)))
 
-    def add_imported(self, imported: SnapshotImport, site: SiteProfile = SITE) -> None:
-        """Take in imported files as runs named by their path.
+    def add_imported(
+        self, imported: SnapshotImport, site: SiteProfile = SITE, undated: date | None = None
+    ) -> DataFrame:
+        """Take in imported files as runs named by their path. Files without a time count as saved on `undated`.
 
-        Records without an id, a sheet or a time cannot be placed, and stay in the import's own table.
+        Returns the records that cannot be placed, with the `reason`: 'no_job_id', 'no_sheet' or 'no_time'.
         """
-        placeable = imported.records.read().where(is_filled("job_id")).dropna(subset=["sheet_id", "saved_at"])
+        saved_at = F.coalesce("saved_at", F.lit(undated and undated.isoformat()).cast("timestamp_ntz"))
         completed = {
             "run_id": F.col("file_path"),
             "url": F.coalesce(blank_to_null("url"), job_url("job_id", site)),
-            "batch": F.lit(None),
+            "saved_at": saved_at,
+            "reason": F.when(~is_filled("job_id"), "no_job_id")
+            .when(F.isnull("sheet_id"), "no_sheet")
+            .when(saved_at.isNull(), "no_time"),
         }
+        records = imported.records.read().where(F.col("pos") >= 0).withColumns(completed)
         known = self._table.read().select("run_id").distinct()
-        self._table.add(splittable_join(placeable.withColumns(completed), known, ["run_id"], "left_anti"))
+        placeable = _without_origin(records.where(F.isnull("reason")))
+        self._table.add(splittable_join(placeable, known, ["run_id"], "left_anti"))
+        return records.join(self.read(), ["run_id", "pos"], "left_anti").drop("run_id", "status")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.columns import once
 from jobledger.functions.dates import snapshot_file_time
 from jobledger.functions.json_values import json_text, parse_document
+from jobledger.sources.files import listed_by
 from jobledger.sources.schemas import INPUTS, RECORD_FIELDS, text_columns
 from jobledger.sources.tables import Table
 
@@ -31,7 +32,7 @@ def read_snapshot_folder(spark: SparkSession, folder: str, sheet_id: int | None
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
     contents = found.select(_path_of("_metadata.file_path"), F.col("content").cast("string"))
     # A scan passes over files of zero bytes, but they are broken snapshots too. Spark has listed them.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string").select(_path_of("uri"))
+    listed = listed_by(found).select(_path_of("uri"))
     files = listed.join(contents, "file_path", "left").fillna({"content": ""})
     return files.select("file_path", F.lit(sheet_id).cast("bigint").alias("sheet_id"), "content")
 
@@ -65,15 +66,15 @@ class SnapshotImport:
 
     def load(self, files: DataFrame) -> None:
         """Import the files that are not imported yet. A broken file gets another try, as it may be repaired."""
-        pending = with_file_status(self._not_imported(files))
-        broken = F.col("status") == BROKEN
-        self.quarantine.add(pending.where(broken))
-        self.records.add(snapshot_records(pending.where(~broken)))
+        parsed = with_file_status(self._not_imported(files))
+        self.records.add(snapshot_records(parsed.where(F.col("status") != BROKEN)))
+        self.quarantine.add(self._not_imported(files))
 
     def read(self) -> DataFrame:
         """Everything imported, plus one row for each file that is still broken."""
-        still_broken = self._not_imported(self.quarantine.read())
-        return self.records.read().unionByName(snapshot_records(with_file_status(still_broken)))
+        unreadable = {"status": F.lit(BROKEN), "elements": F.lit(None).cast(_ELEMENTS)}
+        still_broken = self._not_imported(self.quarantine.read()).withColumns(unreadable)
+        return self.records.read().unionByName(snapshot_records(still_broken))
 
     def _not_imported(self, files: DataFrame) -> DataFrame:
         first_rows = self.records.read().where(F.col("pos") <= 0)

@@ -61,8 +61,10 @@ class SnapshotStore:
         self._commit(jobs.select(earlier.columns).unionByName(earlier), stamps)
 
     def read(self) -> DataFrame:
-        """The records of all snapshots."""
-        return self.read_entries(self.index()).drop("batch")
+        """The records of all snapshots. Only one name per write is collected."""
+        index = self.index()
+        records = self._files([f"batch={batch}" for (batch,) in index.select("batch").distinct().collect()])
+        return splittable_join(records, index, ["run_id", "batch"], "left_semi").drop("batch")
 
     def read_entries(self, entries: DataFrame) -> DataFrame:
         """The records of some rows of the index. Only file names are collected, as any scan lists them."""

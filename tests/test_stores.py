@@ -2,9 +2,11 @@
 
 import csv
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobledger.plans.archive.jobs import load_snapshots
 from jobledger.plans.tracking.sheets import export_tracker_csv
@@ -14,7 +16,8 @@ from jobledger.sources.tables import VersionedFolder
 from jobledger.sql_statements import statement
 from jobledger.stores.catalog import JobCatalog
 from jobledger.stores.history import JobHistory
-from jobledger.stores.snapshot_import import SnapshotImport
+from jobledger.stores.saved_jobs import SavedJobs
+from jobledger.stores.snapshot_import import SnapshotImport, snapshot_records, with_file_status
 from jobledger.stores.snapshots import SnapshotStore
 from tests.support import (
     assert_same,
@@ -143,3 +146,28 @@ def test_adding_late_snapshots_to_a_history_equals_a_rebuild(spark, data_dir, tm
         history.add(late_and_repeated)
     history.add(late_and_repeated)
     assert_same(history.read(), run_sql(data_dir, statement("job_history")))
+
+
+def test_a_snapshot_of_140_megabytes_is_imported(spark):
+    element = '{"job_id":7,"full_description":"' + "x" * 10_000 + '"},'
+    content = F.concat(F.lit("["), F.repeat(F.lit(element), F.col("id").cast("int")), F.lit("{}]"))
+    files = spark.range(14_000, 14_001, numPartitions=1).withColumn("content", content)
+    records = snapshot_records(with_file_status(files.withColumns({"file_path": F.lit("big"), "sheet_id": F.lit(1)})))
+    assert values(records.groupBy("status", "job_id").count()) == [("ok", None, 1), ("ok", "7", 14_000)]
+
+
+def test_a_run_that_gains_an_earlier_search_keeps_its_positions_and_its_time(spark, tmp_path):
+    snapshots, saved = SnapshotStore(spark, str(tmp_path)), SavedJobs(str(tmp_path), frame(spark, "saved_jobs", []))
+    for batch in ([search(1), search(2, started_at=at(9))], [search(3, started_at=at(-9))]):
+        jobs = scraped(spark, [(origin, 0, {"job_id": str(origin["search_id"])}) for origin in batch])
+        snapshots.extend(jobs, frame(spark, "searches", batch))
+        saved.add_snapshots(snapshots)
+    assert values(saved.read(), "pos", "job_id", "saved_at") == [(0, "1", at()), (1, "2", at()), (2, "3", at())]
+
+
+def test_imported_records_are_saved_or_reported(spark, tmp_path):
+    imported, saved = SnapshotImport(spark, str(tmp_path)), SavedJobs(str(tmp_path), frame(spark, "saved_jobs", []))
+    imported.load(frame(spark, "snapshot_files", [("full_jobs.json", 1, '[{"job_id": 1}, {}]')]))
+    assert values(saved.add_imported(imported), "pos", "reason") == [(0, "no_time"), (1, "no_job_id")]
+    assert values(saved.add_imported(imported, undated=date(2026, 3, 8)), "pos", "reason") == [(1, "no_job_id")]
+    assert values(saved.read(), "job_id", "saved_at") == [("1", at(hours=-2))]
