@@ -13,8 +13,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobledger.functions.items import one_line
 from jobledger.functions.text import is_filled
 from jobledger.models import common
+from jobledger.operators.enrichment import per_description
 from jobledger.operators.records import latest_records, with_skills
 from jobledger.operators.rules import find_phrases, tokens
 from jobledger.operators.skew import most_frequent
@@ -23,6 +25,7 @@ from jobledger.sources.inputs import read_input
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import VersionedFolder, publish
 
+_MODEL = "requirements_model"
 _PHRASES = "phrase array<string>, skill string"
 # Ads with few mentions usually lack a requirement section, and then their duties count.
 _MANY_MENTIONS = 6
@@ -94,6 +97,41 @@ class LearnedExtractor:
         lists = classified.groupBy("job_id").agg(F.sort_array(accepted).alias("predicted"))
         return jobs.join(lists, "job_id", "left").withColumn("predicted", F.coalesce("predicted", nothing))
 
+    def answer(self, jobs: DataFrame) -> DataFrame:
+        """Act as an `enrichment.Extractor`, which never fails. Each distinct description is read once."""
+
+        def lines(descriptions: DataFrame) -> DataFrame:
+            extracted = self.extract(descriptions.withColumn("job_id", F.col("text_id")))
+            return extracted.select("text_id", one_line("predicted").alias("answer"))
+
+        return per_description(jobs, "full_description", lines).withColumn("model_error", F.lit(None).cast("string"))
+
+
+def saved_extractor(spark: SparkSession, tables: str, out_dir: str) -> LearnedExtractor:
+    """The extractor saved in `out_dir`. If there is none, it is first learned from the folder of `tables`."""
+    path = f"{out_dir}/{_MODEL}"
+    if not VersionedFolder(spark, path).exists():
+        LearnedExtractor.train(common.in_split(_labelled_jobs(spark, tables), common.TRAIN)).save(path)
+    return LearnedExtractor.load(spark, path)
+
+
+def agreement(jobs: DataFrame) -> DataFrame:
+    """One row: the pooled precision, recall and F1 score of the `predicted` lists against the `skills`."""
+    agreed = F.sum(F.size(F.array_intersect("predicted", "skills")))
+    predicted, named = F.sum(F.size("predicted")), F.sum(F.size("skills"))
+    return jobs.agg(
+        F.count("*").alias("jobs"),
+        F.try_divide(agreed, predicted).alias("precision"),
+        F.try_divide(agreed, named).alias("recall"),
+        F.try_divide(2 * agreed, predicted + named).alias("f1"),
+    )
+
+
+def _labelled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = latest_records(read_input(spark, data_dir, "saved_jobs"), "full_description", "core_requirements")
+    described = with_skills(latest.where(is_filled("full_description")))
+    return common.with_split(described, F.size("skills") > 0, common.NEWEST_LAST)
+
 
 def learn_requirements(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Learn a local extractor from stored model replies, so that new ads need no model call.
@@ -102,18 +140,9 @@ def learn_requirements(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     `requirements_scores`.
     """
     out_dir = output_folder(spark, out_dir)
-    latest = latest_records(read_input(spark, data_dir, "saved_jobs"), "full_description", "core_requirements")
-    described = with_skills(latest.where(is_filled("full_description")))
-    jobs = common.with_split(described, F.size("skills") > 0, common.NEWEST_LAST)
-    LearnedExtractor.train(common.in_split(jobs, common.TRAIN)).save(f"{out_dir}/requirements_model")
-    extracted = LearnedExtractor.load(spark, f"{out_dir}/requirements_model").extract(jobs)
+    jobs = _labelled_jobs(spark, data_dir)
+    LearnedExtractor.train(common.in_split(jobs, common.TRAIN)).save(f"{out_dir}/{_MODEL}")
+    extracted = LearnedExtractor.load(spark, f"{out_dir}/{_MODEL}").extract(jobs)
     scored = materialize(extracted.select("job_id", "split", "skills", "predicted"))
-
-    agreed = F.sum(F.size(F.array_intersect("predicted", "skills")))
-    scores = common.in_split(scored, common.TEST).agg(
-        F.count("*").alias("jobs"),
-        F.try_divide(agreed, F.sum(F.size("predicted"))).alias("precision"),
-        F.try_divide(agreed, F.sum(F.size("skills"))).alias("recall"),
-    )
-    publish(scores, f"{out_dir}/requirements_scores")
+    publish(agreement(common.in_split(scored, common.TEST)), f"{out_dir}/requirements_scores")
     return scored.drop("skills")

@@ -12,10 +12,14 @@ from jobledger.functions.text import is_filled
 from jobledger.models import common
 from jobledger.operators.ordering import OrderedGroups
 from jobledger.operators.owner_reports import requirements_gap, tracked_jobs
+from jobledger.operators.skew import splittable_join
 from jobledger.sources.inputs import read_inputs
-from jobledger.sources.scratch import output_folder
-from jobledger.sources.tables import publish
+from jobledger.sources.scratch import materialize, output_folder
+from jobledger.sources.tables import VersionedFolder, publish
 
+JOB = ["sheet_id", "url"]
+
+_MODEL = "priority_model"
 _FIT_STEPS = 10
 # Further digits vary with the order in which training adds up its partitions.
 _SCORE_DIGITS = 6
@@ -36,8 +40,10 @@ def train_priority_model(jobs: DataFrame) -> PipelineModel:
     return Pipeline(stages=[common.hashed_features(), logistic]).fit(labelled)
 
 
-def score_priority(model: PipelineModel, jobs: DataFrame) -> DataFrame:
-    """Add `score`, from 0 to 1, to tracker rows that have been through `requirements_gap`."""
+def score_priority(model: PipelineModel | None, jobs: DataFrame) -> DataFrame:
+    """Add `score`, from 0 to 1, to tracker rows that have been through `requirements_gap`; 0 without a model."""
+    if model is None:
+        return jobs.withColumn("score", F.lit(0.0))
     score = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
     return model.transform(_with_terms(jobs)).select(*jobs.columns, score.alias("score"))
 
@@ -54,6 +60,43 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     return ranked.agg(F.sum(applied + passed).alias("jobs"), F.try_divide(wins, contests).alias("area_under_roc"))
 
 
+def labelled_jobs(tracker: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each sheet's jobs with what the model sees, `applied`, and a `split` that holds out the newest."""
+    return common.with_split(_jobs(tracker, sheets), F.lit(True), ["row_no"], ["sheet_id"])
+
+
+def saved_model(tracker: DataFrame, sheets: DataFrame, out_dir: str) -> PipelineModel | None:
+    """The model saved in `out_dir`, learned from `tracker` first if there is none. None if that has no jobs."""
+    if VersionedFolder(tracker.sparkSession, f"{out_dir}/{_MODEL}").exists():
+        return common.load_model(tracker.sparkSession, f"{out_dir}/{_MODEL}")
+    return _train_and_reload(labelled_jobs(tracker, sheets), out_dir)
+
+
+def rank_jobs(model: PipelineModel | None, tracker: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each sheet's jobs with their `score` and a `level`.
+
+    That is 'High' if under a fifth of the sheet's jobs score higher, 'Medium' if under half do, else 'Low'.
+    """
+    scores = materialize(score_priority(model, _jobs(tracker, sheets)).select(*JOB, "score"))
+    ties = OrderedGroups.of(scores.groupBy("sheet_id", "score").count(), ["sheet_id"], ["score"])
+    counted = ties.scan(totals={"no_higher": F.col("count")}, overall={"jobs": F.col("count")}).rows
+    jobs, higher = F.col("jobs"), F.col("jobs") - F.col("no_higher")
+    level = F.when(5 * higher < jobs, "High").when(2 * higher < jobs, "Medium").otherwise("Low").alias("level")
+    return materialize(splittable_join(scores, counted.select("sheet_id", "score", level), ["sheet_id", "score"]))
+
+
+def _jobs(tracker: DataFrame, sheets: DataFrame) -> DataFrame:
+    return requirements_gap(tracked_jobs(tracker, "role", "city", "salary", "core_requirements", pick=F.min), sheets)
+
+
+def _train_and_reload(jobs: DataFrame, out_dir: str) -> PipelineModel | None:
+    if jobs.isEmpty():
+        return None
+    spark, path = jobs.sparkSession, f"{out_dir}/{_MODEL}"
+    common.save_model(spark, train_priority_model(common.in_split(jobs, common.TRAIN)), path)
+    return common.load_model(spark, path)
+
+
 def predict_apply(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Score every tracked job by how likely its owner is to apply, for the Priority cell.
 
@@ -61,13 +104,7 @@ def predict_apply(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     `priority_scores`.
     """
     out_dir = output_folder(spark, out_dir)
-    tracker, sheets = read_inputs(spark, data_dir, "tracker", "sheets")
-    first_rows = tracked_jobs(tracker, "role", "city", "salary", "core_requirements", pick=F.min)
-    jobs = common.with_split(requirements_gap(first_rows, sheets), F.lit(True), ["row_no"], ["sheet_id"])
-    if jobs.isEmpty():
-        scored = jobs.withColumn("score", F.lit(0.0))
-    else:
-        common.save_model(spark, train_priority_model(common.in_split(jobs, common.TRAIN)), f"{out_dir}/priority_model")
-        scored = score_priority(common.load_model(spark, f"{out_dir}/priority_model"), jobs)
+    jobs = labelled_jobs(*read_inputs(spark, data_dir, "tracker", "sheets"))
+    scored = score_priority(_train_and_reload(jobs, out_dir), jobs)
     publish(area_under_roc(common.in_split(scored, common.TEST)), f"{out_dir}/priority_scores")
     return scored.select("sheet_id", "url", "split", "applied", "score")

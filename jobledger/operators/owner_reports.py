@@ -86,12 +86,23 @@ def shortlist(tracker: DataFrame, sheets: DataFrame, as_of: date, max_age_days:
     return best.select("sheet_id", "place", "row_no", "url", "company", "role", "age_days", "fit")
 
 
-def refreshed_cells(tracker: DataFrame, sheets: DataFrame, as_of: date) -> DataFrame:
-    """The tracker rows whose Requirements Gap or Age cell is out of date, with both cells filled in."""
-    computed = F.array("requirements_gap", "age")
-    filled = requirements_gap(tracker.withColumn("_before", computed), sheets)
-    filled = filled.withColumn("age", null_to_blank(_age_days(as_of).cast("string")))
-    return filled.where(computed != F.col("_before")).select(tracker.columns)
+def refreshed_cells(tracker: DataFrame, sheets: DataFrame, as_of: date | None) -> DataFrame:
+    """The stored rows whose Requirements Gap or Age cell is out of date, with the new values.
+
+    A cell is written only if it is blank or still holds what the row's `computed` struct says.
+    """
+    names = ("requirements_gap", "age")
+    days = _age_days(as_of) if as_of else F.lit(None)
+    fresh = requirements_gap(tracker.withColumn("_before", F.struct(*names)), sheets)
+    fresh = fresh.withColumn("age", null_to_blank(F.when(days >= 0, days).cast("string")))
+    before = {name: F.col("_before")[name] for name in names}
+    written = {
+        name: F.when(~is_filled(before[name]) | (before[name] == F.col("computed")[name]), F.col(name))
+        for name in names
+    }
+    cells = {name: F.coalesce(written[name], before[name]) for name in names}
+    filled = fresh.withColumns({**cells, "computed": F.struct(*(written[name].alias(name) for name in names))})
+    return filled.where(F.struct(*names) != F.col("_before")).select(tracker.columns)
 
 
 def repost_warnings(tracker: DataFrame, vacancies: DataFrame) -> DataFrame:

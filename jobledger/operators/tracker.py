@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import let
 from jobledger.functions.dates import posted_date_label
 from jobledger.functions.text import blank_to_null, is_filled, null_to_blank
-from jobledger.operators.ordering import number_rows
+from jobledger.operators.ordering import OrderedGroups, number_rows
 from jobledger.operators.skew import salted_join, splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.schemas import CELLS, HEADERS, LISTING_ORDER, TEXT_CELLS, cell_name
@@ -20,6 +20,8 @@ KEPT, APPENDED, INSERTED, UPDATED, UNCHANGED = "kept", "appended", "inserted", "
 # The cells that come from the site. The others identify the row or belong to its owner.
 SCRAPED_CELLS = ("posted_date", "company", "role", "city", "salary", "core_requirements")
 
+_ROWS_PER_PART = 10_000
+
 
 def standard_mapping(site: SiteProfile = SITE) -> dict[str, Column]:
     """What a new row holds under each header. Headers without an entry are left for the owner."""
@@ -110,9 +112,18 @@ def upload_outlook(sheets: DataFrame, tracker: DataFrame) -> DataFrame:
 
 
 def assign_row_numbers(rows: DataFrame, next_rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `row_no`, running on without gaps from each sheet's `next_row`, or from 1."""
-    numbered = splittable_join(number_rows(rows, ["sheet_id"], order, "row_no"), next_rows, ["sheet_id"], "left")
-    return numbered.withColumn("row_no", F.col("row_no") + F.coalesce("next_row", F.lit(1)) - 1).drop("next_row")
+    """Add `row_no`, running on without gaps from each sheet's `next_row`, or from 1.
+
+    `order` has no nulls and ends in an integer. Only the counts of small parts, such as result pages,
+    are put in order, and the rows are numbered within their part. They are read twice and shuffled once.
+    """
+    part = ["sheet_id", *order[:-1], "_block"]
+    rows = rows.withColumn("_block", F.floor(F.col(order[-1]) / _ROWS_PER_PART))
+    counts = rows.groupBy(*part).count().join(next_rows, "sheet_id", "left")
+    ends = OrderedGroups.of(counts, part[:1], part[1:]).scan(totals={"end": F.col("count")}).rows
+    offsets = ends.select(*part, (F.coalesce("next_row", F.lit(1)) - 1 + F.col("end") - F.col("count")).alias("row_no"))
+    in_part = F.row_number().over(Window.partitionBy(*part).orderBy(order[-1]))
+    return rows.join(offsets, part).withColumn("row_no", F.col("row_no") + in_part).drop("_block")
 
 
 def last_per_url(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.functions.dates import local_day
 from jobledger.operators import identity, owner_reports, recommendation
 from jobledger.operators.records import latest_records, skilled_jobs
 from jobledger.sources.inputs import read_input, read_inputs
@@ -30,15 +31,17 @@ def requirements_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_tracker_cells(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = REPORT_DAY
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Fill the Requirements Gap and Age cells, which uploads leave blank, in the stored tracker.
 
-    Age is in days up to `as_of`. Only changed rows are written, and the whole tracker is returned.
+    Age is in days up to `as_of`, by default the local day of the newest search. It stays blank without
+    such a day, and for a later posting date. What an owner typed is never replaced. Only changed rows
+    are written, and the whole tracker is returned.
     """
-    initial, sheets = read_inputs(spark, data_dir, "tracker", "sheets")
-    store = TrackerStore(output_folder(spark, out_dir), initial)
-    store.update(owner_reports.refreshed_cells(store.read(), sheets, as_of))
+    as_of = as_of or read_input(spark, data_dir, "searches").agg(F.max(local_day("started_at"))).first()[0]
+    store = TrackerStore(spark, data_dir, output_folder(spark, out_dir))
+    store.update(owner_reports.refreshed_cells(store.read(), read_input(spark, data_dir, "sheets"), as_of))
     return store.read().select(*ROW_KEY, "run_id", *CELLS)
 
 

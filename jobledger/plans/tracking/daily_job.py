@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import cached_property, reduce
 from pkgutil import resolve_name
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
+from jobledger.models.extractor import saved_extractor
 from jobledger.operators import details, enrichment, inference, tracker
 from jobledger.operators.crawl import Crawl, run_summary
 from jobledger.operators.enrichment import Extractor
 from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
-from jobledger.sources.inputs import read_input
-from jobledger.sources.schemas import CELLS, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
+from jobledger.sources.inputs import read_input, read_inputs
+from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import Table
 from jobledger.stores.snapshots import SnapshotStore
-from jobledger.stores.tracker import TrackerStore
+from jobledger.stores.tracker import TrackerStore, must_stay, was_scraped
 
 log = logging.getLogger(__name__)
 
-REPLIES, RULES = "replies", "rules"
+REPLIES, RULES, LEARNED = BUILT_IN_EXTRACTORS = "replies", "rules", "learned"
 
 _FAILURE = f"stage string, {LISTING_KEY_SCHEMA}, run_id string, subject string, reason string"
 _SUMMARY = (
@@ -40,9 +41,10 @@ class TrackerJob:
     calls and uploads) and `search_summary`. A search is done once it is in the summary, which is
     written last. Every step before that can be repeated, so after a stop the job is simply run again.
 
-    `extractor` is 'replies' for the recorded model replies, 'rules', a model factory named as
-    'module:function', or any `Extractor`. An upload starts below a sheet's last row with a company,
-    and below every row that this job added before.
+    `extractor` is 'replies' for the recorded model replies, 'rules', 'learned' for the extractor saved in
+    `out_dir`, a model factory named as 'module:function', or any `Extractor`. A model is asked again for
+    a description on which it failed in an earlier batch. An upload starts below a sheet's last row with
+    a company, and below every row that this job added before.
     """
 
     def __init__(
@@ -55,18 +57,22 @@ class TrackerJob:
         site: SiteProfile = SITE,
         defaults: SearchDefaults = DEFAULTS,
     ):
-        if isinstance(extractor, str) and extractor not in (REPLIES, RULES):
+        if isinstance(extractor, str) and extractor not in BUILT_IN_EXTRACTORS:
             if ":" not in extractor:
-                raise ValueError(f"extractor must be '{REPLIES}', '{RULES}' or 'module:function', not {extractor!r}")
+                raise ValueError(f"extractor must be in {BUILT_IN_EXTRACTORS} or 'module:function', not {extractor!r}")
             answers = inference.answers_table(spark, f"{out_dir}/model_answers")
-            extractor = enrichment.by_model(resolve_name(extractor), answers)
-        self._spark, self._data_dir = spark, data_dir
+            extractor = enrichment.by_model(resolve_name(extractor), answers, model_name=extractor, retry_failed=True)
+        self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
         self._extractor, self._site, self._defaults = extractor, site, defaults
         self.snapshots = SnapshotStore(spark, f"{out_dir}/snapshots")
-        self.tracker = TrackerStore(out_dir, self._read("tracker"))
         self.failures = Table(spark, f"{out_dir}/failures", _FAILURE, key=["search_id"])
         self.summary = Table(spark, f"{out_dir}/search_summary", _SUMMARY)
 
+    @cached_property
+    def tracker(self) -> TrackerStore:
+        """The stored sheets, opened on first use."""
+        return TrackerStore(self._spark, self._data_dir, self._out_dir)
+
     def process(self, searches: DataFrame) -> None:
         """Run the searches that are not done yet."""
         pending = materialize(searches.distinct().join(self.summary.read(), "search_id", "left_anti"))
@@ -76,14 +82,19 @@ class TrackerJob:
         these_runs = narrowing_to(pending, "run_id")
         captures, sheets = these_runs(self._read("captures")), self._read("sheets")
         crawl = Crawl(pending, captures, self._site, self._defaults, stored=["search_pages", "details"])
-        concurrently(self._spark, lambda: crawl.details, lambda: crawl.search_pages)
-        jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, self._extractor_for(these_runs)))
+        *_, extractor = concurrently(
+            self._spark,
+            lambda: crawl.details,
+            lambda: crawl.search_pages,
+            lambda: self.tracker,
+            lambda: self._extractor_for(these_runs),
+        )
+        jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, extractor))
 
         rows = tracker.new_rows(jobs, sheets, self._site)
-        must_stay = tracker.has_company() | _was_added()
         planned, *_ = concurrently(
             self._spark,
-            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, ["search_id"], must_stay),
+            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, LISTING_KEY, must_stay()),
             lambda: self.snapshots.extend(jobs, pending),
             lambda: self.failures.add(_failures(crawl, jobs, sheets)),
         )
@@ -92,7 +103,7 @@ class TrackerJob:
 
     def added_rows(self) -> DataFrame:
         """The tracker rows that came from the searches processed so far."""
-        return self.tracker.read().where(_was_added())
+        return self.tracker.read().where(was_scraped())
 
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
@@ -102,13 +113,11 @@ class TrackerJob:
             return enrichment.from_replies(these_runs(self._read("model_replies")))
         if self._extractor == RULES:
             return enrichment.by_rules(self._read("headings"), self._read("lexicon"))
+        if self._extractor == LEARNED:
+            return saved_extractor(self._spark, self._data_dir, self._out_dir).answer
         return self._extractor
 
 
-def _was_added() -> Column:
-    return F.col("search_id").isNotNull()
-
-
 def _failures(crawl: Crawl, jobs: DataFrame, sheets: DataFrame) -> DataFrame:
     """Everything that went wrong, by `stage`. The `subject` is an address, a job id or a sheet id."""
     stages = [
@@ -130,14 +139,18 @@ def job_tracker(
     *,
     out_dir: str | None = None,
     extractor: str | Extractor = REPLIES,
+    sync: bool = False,
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
     """Turn the searches' captured pages into JSON snapshots and new rows in their tracker sheets.
 
     Returns the rows added for these searches. `TrackerJob` describes the outputs and extractors.
+    With `sync`, the `sheet_reads` of the live sheets are taken in first.
     """
     job = TrackerJob(spark, data_dir, output_folder(spark, out_dir), extractor=extractor, site=site, defaults=defaults)
+    if sync:
+        job.tracker.sync(*read_inputs(spark, data_dir, "sheet_reads", "saved_jobs"))
     searches = read_input(spark, data_dir, "searches")
     job.process(searches)
     return job.added_rows().join(searches, "search_id", "left_semi").select(*ROW_KEY, "run_id", *CELLS)

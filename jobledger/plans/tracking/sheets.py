@@ -12,7 +12,7 @@ from jobledger.operators.crawl import Crawl
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_ORDER, RECORD_ORDER, ROW_KEY
-from jobledger.sources.scratch import output_folder
+from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import VersionedFolder, publish
 from jobledger.stores import tracker_csv
 from jobledger.stores.tracker import TrackerStore
@@ -52,7 +52,8 @@ def assign_row_numbers(
     sheets, rows = read_inputs(spark, data_dir, "sheets", "tracker")
     jobs = tracker.in_known_sheets(Crawl.read(spark, data_dir, site, defaults).jobs, sheets)
     next_rows = tracker.next_free_row(rows, tracker.has_company())
-    numbered = tracker.assign_row_numbers(jobs.select(*LISTING_ORDER, "sheet_id"), next_rows, LISTING_ORDER)
+    keys = materialize(jobs.select(*LISTING_ORDER, "sheet_id"))
+    numbered = tracker.assign_row_numbers(keys, next_rows, LISTING_ORDER)
     return numbered.select(*LISTING_KEY, *ROW_KEY)
 
 
@@ -61,17 +62,20 @@ def append_tracker(
 ) -> DataFrame:
     """Upload the saved runs that never reached their sheet, and return the whole tracker afterwards.
 
-    Keeps `tracker` and `replaced_rows`, and lists the runs of unknown sheets in `failed_uploads`.
+    `appended` marks the rows that this call added. Keeps `tracker` and `replaced_rows`, and lists the runs
+    of unknown sheets in `failed_uploads`.
     """
     out_dir = output_folder(spark, out_dir)
-    saved_jobs, sheets, initial = read_inputs(spark, data_dir, "saved_jobs", "sheets", "tracker")
-    store = TrackerStore(out_dir, initial)
-    rows = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos")).distinct()
+    saved_jobs, sheets = read_inputs(spark, data_dir, "saved_jobs", "sheets")
+    store = TrackerStore(spark, data_dir, out_dir)
+    laid_out = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos"))
+    rows = laid_out.dropDuplicates(["sheet_id", *RECORD_ORDER])
     store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], tracker.has_company()))
 
     runs = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
     publish(tracker.failed_uploads(runs, sheets), f"{out_dir}/failed_uploads")
-    return store.read().select(*ROW_KEY, "run_id", (F.col("action") == tracker.APPENDED).alias("appended"), *CELLS)
+    appended = (F.col("action") == tracker.APPENDED).alias("appended")
+    return store.read_changes().select(*ROW_KEY, "run_id", appended, *CELLS)
 
 
 def upsert_tracker(
@@ -84,12 +88,22 @@ def upsert_tracker(
 ) -> DataFrame:
     """Update sheets without repeating jobs: refresh the known ones, keep owners' edits, append the new.
 
-    Merges into the stored `tracker` and returns all of it, with the `action` last taken on each row.
+    Merges into the stored `tracker` and returns all of it, with the `action` that this call took on each row.
     """
-    sheets, initial = read_inputs(spark, data_dir, "sheets", "tracker")
-    store = TrackerStore(output_folder(spark, out_dir), initial)
+    store, sheets = TrackerStore(spark, data_dir, output_folder(spark, out_dir)), read_input(spark, data_dir, "sheets")
     store.merge(tracker.new_rows(_enriched_jobs(spark, data_dir, site, defaults), sheets, site))
-    return store.read().select(*ROW_KEY, "run_id", "action", *CELLS)
+    return store.read_changes().select(*ROW_KEY, "run_id", "action", *CELLS)
+
+
+def sync_tracker(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Take owners' ticks, edits, own rows and deletions from reads of the live sheets into the tracker.
+
+    Rows uploaded since a read move below it, and deleted rows go to `replaced_rows`. Returns the whole
+    stored `tracker`, with the `action` that this call took on each row and its `old_row_no`.
+    """
+    store = TrackerStore(spark, data_dir, output_folder(spark, out_dir))
+    store.sync(*read_inputs(spark, data_dir, "sheet_reads", "saved_jobs"))
+    return store.read_changes().select(*ROW_KEY, "run_id", "action", "old_row_no", *CELLS)
 
 
 def dedupe_tracker(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

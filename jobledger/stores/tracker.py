@@ -5,18 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.operators import tracker
+from jobledger.concurrency import concurrently
+from jobledger.operators import sheet_reads, tracker
 from jobledger.operators.pruning import narrowing_to
 from jobledger.operators.skew import splittable_join
-from jobledger.sources.schemas import INPUTS, LISTING_KEY, LISTING_KEY_SCHEMA, ROW_KEY
+from jobledger.sources import files
+from jobledger.sources.inputs import read_input
+from jobledger.sources.schemas import CELLS, INPUTS, LISTING_KEY_SCHEMA, ROW_KEY
 from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table
 
-# A stored row also says what last wrote it and, if it was scraped here, from which listing.
-STORED_ROW = f"{INPUTS['tracker']}, action string, {LISTING_KEY_SCHEMA}"
+# A stored row also says what last wrote it and, if it was scraped here, from which listing. It is `unseen`
+# from its upload until a read shows it, and `computed` holds the cell values that no owner typed.
+STORED_ROW = (
+    f"{INPUTS['tracker']}, action string, old_row_no bigint, {LISTING_KEY_SCHEMA}, "
+    "unseen boolean, read_at timestamp_ntz, computed struct<requirements_gap:string,age:string>"
+)
 
 
 class Upload(NamedTuple):
@@ -27,20 +34,39 @@ class Upload(NamedTuple):
 
 
 class TrackerStore:
-    """The tables `tracker` and `replaced_rows` in a folder. On first use, `initial` is imported."""
-
-    def __init__(self, folder: str, initial: DataFrame):
-        self._rows = Table(initial.sparkSession, f"{folder}/tracker", STORED_ROW, key=ROW_KEY)
-        self._replaced = Table(initial.sparkSession, f"{folder}/replaced_rows", STORED_ROW)
+    """The tables `tracker`, `replaced_rows` and `tracker_imports` in `out_dir`.
+
+    On first use the `tracker` of `data_dir` is imported. From then on, a sheet that has changed there is
+    taken in like a read of the live sheet, so owners' edits arrive before anything is uploaded.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
+        self._rows = Table(spark, f"{out_dir}/tracker", STORED_ROW, key=ROW_KEY)
+        self._replaced = Table(spark, f"{out_dir}/replaced_rows", STORED_ROW)
+        self._imports = Table(spark, f"{out_dir}/tracker_imports", "sheet_id bigint, fingerprint bigint", ["sheet_id"])
+        self._last_write: str | None = None
+        given = read_input(spark, data_dir, "tracker")
         if not self._rows.exists():
-            self._rows.replace(_stored(initial, tracker.KEPT), "import")
+            rows, prints = self._stored(given, action=tracker.KEPT), _fingerprints(given)
+            concurrently(spark, lambda: self._rows.replace(rows, "import"), lambda: self._imports.add(prints))
+        elif files.uri(spark, data_dir) != files.uri(spark, out_dir):
+            self._import_changes(given)
 
     def read(self) -> DataFrame:
         """Every row of every sheet."""
         return self._rows.read()
 
+    def read_changes(self) -> DataFrame:
+        """`read`, with `action` and `old_row_no` telling only of the last change made through this object."""
+        is_changed = F.col("version").eqNullSafe(self._last_write)
+        told = {
+            "action": F.when(is_changed, F.col("action")).otherwise(tracker.KEPT),
+            "old_row_no": F.when(is_changed, F.col("old_row_no")).otherwise(F.col("row_no")),
+        }
+        return self._rows.read_with_version().withColumns(told).drop("version")
+
     def replaced_rows(self) -> DataFrame:
-        """The rows that uploads have overwritten."""
+        """The rows that uploads have overwritten, and with action 'removed' those that owners have deleted."""
         return self._replaced.read().distinct()
 
     def plan_upload(
@@ -62,17 +88,69 @@ class TrackerStore:
         """Add the planned rows all at once or not at all, after keeping aside the rows in their way."""
         if not planned.rows.isEmpty():
             self._replaced.add(planned.in_the_way)
-            self._rows.add(_stored(planned.rows, tracker.APPENDED), "upload")
+            self._write(self._stored(planned.rows, action=tracker.APPENDED, unseen=True), "upload")
 
     def merge(self, rows: DataFrame) -> None:
         """Refresh the jobs that a sheet already has and append only the others, in one commit."""
-        self._rows.add(tracker.merge_by_url(self.read(), materialize(tracker.last_per_url(rows))), "merge")
+        merged = tracker.merge_by_url(self.read(), materialize(tracker.last_per_url(rows)))
+        self._write(merged.withColumn("unseen", F.col("unseen") | (F.col("action") == tracker.INSERTED)), "merge")
 
     def update(self, rows: DataFrame) -> None:
-        """Store changed copies of rows that came from `read`, such as owners' edits, in one commit."""
-        self._rows.add(_stored(rows, tracker.UPDATED), "update")
+        """Store changed copies of rows that came from `read`, in one commit."""
+        self._write(self._stored(rows, action=tracker.UPDATED), "update")
 
+    def sync(self, reads: DataFrame, saved_jobs: DataFrame) -> None:
+        """Take in each sheet's latest read in one commit, unless it or a later one has been taken in before.
 
-def _stored(rows: DataFrame, action: str) -> DataFrame:
-    no_listing = {name: F.lit(None) for name in LISTING_KEY if name not in rows.columns}
-    return rows.withColumns({"action": F.lit(action), **no_listing})
+        Rows of runs that were saved after the read stay, and so do uploads that no read has shown yet.
+        """
+        taken_in = self.read().unionByName(self._replaced.read())
+        read = materialize(sheet_reads.newer_reads(reads, taken_in))
+        if read.isEmpty():
+            return
+        times = read.select("sheet_id", F.col("read_at").alias("now")).distinct()
+        runs = saved_jobs.groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
+        stored = splittable_join(splittable_join(self.read(), times, ["sheet_id"]), runs, ["run_id"], "left")
+        rows, old = self._reconcile(stored, read, (F.col("saved_at") > F.col("now")).eqNullSafe(True))
+        dated = splittable_join(rows.drop("now"), times, ["sheet_id"]).withColumn("read_at", F.col("now"))
+        self._write(dated, "sync", deleting=old)
+
+    def _import_changes(self, given: DataFrame) -> None:
+        changed = materialize(_fingerprints(given).exceptAll(self._imports.read()))
+        if not changed.isEmpty():
+            these_sheets = narrowing_to(changed, "sheet_id")
+            rows, old = self._reconcile(these_sheets(self.read()), these_sheets(given), F.lit(False))
+            runs = given.select(*ROW_KEY, F.col("run_id").alias("given_run_id"))
+            rows = rows.join(runs, list(ROW_KEY), "left").withColumn("run_id", F.coalesce("given_run_id", "run_id"))
+            self._rows.add(rows, "import", deleting=old)
+            self._imports.add(changed)
+
+    def _reconcile(self, stored: DataFrame, read: DataFrame, is_later: Column) -> tuple[DataFrame, DataFrame]:
+        """Set the deleted rows aside, and return the new and the old rows of these sheets."""
+        stored = materialize(stored)
+        parts = sheet_reads.reconcile(stored, read, is_later=is_later, may_be_later=F.col("unseen").eqNullSafe(True))
+        self._replaced.add(parts.removed)
+        return parts.shows.withColumn("unseen", F.lit(False)).unionByName(parts.kept), stored
+
+    def _write(self, rows: DataFrame, label: str, deleting: DataFrame | None = None) -> None:
+        self._rows.add(rows, label, deleting=deleting)
+        self._last_write = self._rows.newest()
+
+    def _stored(self, rows: DataFrame, **values: object) -> DataFrame:
+        missing = dict.fromkeys(name for name in self._rows.schema.names if name not in rows.columns)
+        return rows.withColumns({name: F.lit(value) for name, value in (missing | values).items()})
+
+
+def must_stay() -> Column:
+    """The stored rows below which scraped jobs go: those with a company, and all that were scraped here."""
+    return tracker.has_company() | was_scraped()
+
+
+def was_scraped() -> Column:
+    """Whether a stored row came from a listing of a search that was processed here."""
+    return F.col("search_id").isNotNull()
+
+
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    row_hash = F.xxhash64(F.to_json(F.struct("row_no", *CELLS)))
+    return rows.groupBy("sheet_id").agg(F.bit_xor(row_hash).alias("fingerprint"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from jobledger.jobs import all_jobs
-from jobledger.operators import pruning, skew
+from jobledger.operators import ordering, pruning, skew, tracker
 from jobledger.operators.crawl import Crawl
 from jobledger.sources.inputs import read_input
 from tests.support import capture, frame, values, write_tables
@@ -46,11 +46,11 @@ def test_the_rules_shuffle_descriptions_once_and_stay_in_the_jvm(spark, data_dir
 
 
 @pytest.mark.parametrize(
-    "listed_runs, broadcast_bytes, in_plan, others_stay",
-    [(5, 0, "PushedFilters: [In(run_id", False), (1, 1000, "BroadcastHashJoin", False), (1, 0, "Scan", True)],
+    "listed_runs, broadcast_bytes, in_plan",
+    [(5, 0, "PushedFilters: [In(run_id"), (1, 1000, "BroadcastHashJoin"), (1, 0, "SortMergeJoin")],
 )
-def test_captures_are_narrowed_to_a_batch_of_runs_without_a_shuffle(
-    spark, tmp_path, monkeypatch, plan_of, listed_runs, broadcast_bytes, in_plan, others_stay
+def test_captures_are_narrowed_to_the_same_rows_however_many_runs_a_batch_has(
+    spark, tmp_path, monkeypatch, plan_of, many_partitions, listed_runs, broadcast_bytes, in_plan
 ):
     monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", listed_runs)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -59,4 +59,13 @@ def test_captures_are_narrowed_to_a_batch_of_runs_without_a_shuffle(
     these_runs = pruning.narrowing_to(frame(spark, "run_id string", wanted), "run_id")
     narrowed = these_runs(read_input(spark, data, "captures"))
     assert in_plan in plan_of(narrowed)
-    assert values(narrowed, "run_id") == wanted + [("other",)] * others_stay
+    assert values(narrowed, "run_id") == wanted
+
+
+def test_row_numbering_puts_only_keys_in_order(spark, monkeypatch):
+    ordered, slice_up = [], ordering.OrderedGroups.of
+    monkeypatch.setattr(ordering.OrderedGroups, "of", lambda rows, *by: ordered.append(rows) or slice_up(rows, *by))
+    rows = spark.range(25_000).selectExpr("1L AS sheet_id", "id % 2 AS page", "id DIV 2 AS pos", "'wide' AS note")
+    numbered = tracker.assign_row_numbers(rows, frame(spark, "sheet_id long, next_row long", [(1, 7)]), ["page", "pos"])
+    assert numbered.where("row_no = 7 + page * 12500 + pos").count() == 25_000
+    assert [("note" in rows.columns, rows.count()) for rows in ordered] == [(False, 4)]

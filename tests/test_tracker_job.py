@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobledger.plans.archive.jobs import update_saved_jobs
+from jobledger.plans.archive.jobs import update_saved_jobs, upsert_job_catalog
 from jobledger.plans.market.skills import top_skills
 from jobledger.plans.tracking.daily_job import TrackerJob, job_tracker
 from jobledger.plans.tracking.sheets import append_tracker, next_free_row, upsert_tracker
@@ -90,6 +90,11 @@ def test_with_one_folder_for_input_and_output_later_jobs_see_the_new_rows(spark,
         saved = update_saved_jobs(spark, data, out_dir=data)
         assert values(saved.where("run_id = 'run'"), "pos", "job_id") == [(0, "a"), (1, "b"), (2, "a"), (3, "a")]
     assert values(top_skills(spark, data), "skill") == [("go",), ("sql",)]
+    catalog = upsert_job_catalog(spark, data, out_dir=data)
+    assert values(catalog.where("job_id = 'b'"), "sightings", "action") == [(1, "kept")]
+    # Row 4 has no company, so this upload takes its place.
+    assert values(append_tracker(spark, data, out_dir=data).where("appended"), "row_no", "run_id") == [(4, "stuck")]
+    assert values(upsert_tracker(spark, data, out_dir=data).where("row_no = 4"), "action") == [("kept",)]
 
 
 def test_a_crash_at_each_step_in_turn_loses_no_row_and_adds_none_twice(spark, data, tmp_path):
@@ -130,7 +135,8 @@ def test_a_repeated_upload_adds_nothing_even_if_it_overwrote_a_runs_only_row(spa
     def upload():
         return values(append_tracker(spark, data, out_dir=str(tmp_path)), "sheet_id", "row_no", "run_id", "appended")
 
-    assert upload() == upload() == [(1, 1, None, False), (1, 2, "stuck", True), (2, 1, None, False)]
+    for is_new in (True, False):
+        assert upload() == [(1, 1, None, False), (1, 2, "stuck", is_new), (2, 1, None, False)]
     assert values(read_published(spark, f"{tmp_path}/failed_uploads")) == [(404, "homeless", 1, "unknown_sheet")]
 
 
