@@ -26,4 +26,6 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_its_statement(results, data_dir, name):
-    assert_same(results[name].result(), run_sql(data_dir, statement(name)))
+    expected = run_sql(data_dir, statement(name))
+    assert expected.num_rows, "two empty results would agree whatever the job does"
+    assert_same(results[name].result(), expected)
