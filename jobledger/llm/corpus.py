@@ -11,7 +11,8 @@ from jobledger.functions.columns import column
 from jobledger.operators.skew import shuffle_partitions
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java these six characters are exactly \s, which matches much faster than a spelled-out class.
+WORD = r"\S+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from jobledger.sources.scratch import materialize
 MAX_BUCKETS = 1 << 20
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[^\x09-\x0D -/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 
@@ -111,8 +111,8 @@ def _repeated_windows(all_words: Column) -> Column:
     hash above its start, and only those whose hashes meet are compared word by word.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(all_words, start + offset) for offset in range(_REPEAT_WINDOW)]
+    def window(word: Column, start: Column) -> list[Column]:
+        return [word, *(F.get(all_words, start + offset) for offset in range(1, _REPEAT_WINDOW))]
 
     def with_equal_neighbour(values: Column, key) -> Column:
         def keep(ordered: Column) -> Column:
@@ -126,10 +126,10 @@ def _repeated_windows(all_words: Column) -> Column:
 
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(all_words[start], start)).alias("words"), start.alias("start"))
 
     # The last windows run short of words, so they equal no other.
-    numbers = F.transform(all_words, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    numbers = F.transform(all_words, lambda word, start: F.shiftleft(F.xxhash64(*window(word, start)), 32) + start)
     suspects = with_equal_neighbour(numbers, lambda number: F.shiftright(number, 32))
     repeats = with_equal_neighbour(F.transform(suspects, spelled_out), lambda suspect: suspect["words"])
     return F.sort_array(repeats["start"])
