@@ -16,6 +16,7 @@ from jobledger.llm.sharding import assign_shards, links_within_groups
 from jobledger.llm.substring_dedup import remove_repeated_passages
 from jobledger.llm.suffix_dedup import remove_repeated_bytes
 from jobledger.llm.top_k import quantized, top_k_inner_products
+from jobledger.operators.pruning import narrowing_to
 from jobledger.sources.scratch import materialize
 
 SHARDS = 24
@@ -114,7 +115,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the base counts and the verdict, trusting the documents labelled good and not toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return apply_quality_rules(docs, docs.join(good.select("doc_id"), "doc_id", "left_semi"))
+    return apply_quality_rules(docs, docs.transform(narrowing_to(good, "doc_id")))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
