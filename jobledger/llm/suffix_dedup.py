@@ -9,15 +9,15 @@ the result is still exact.
 1. Anchors whose leading bytes occur only once cannot be in a repeat, and are set aside.
 2. Sampled splitters range-partition the other suffixes, each with the bytes before it.
 3. Each bucket sorts its suffixes by multikey quicksort, and finds repeats by comparing bytes.
-4. Buckets compare their outermost suffixes. Where equal leading bytes lie on both sides of a boundary,
-   as those of a very common passage do, these suffixes are sorted again by longer leading bytes, until
-   that is the whole window. So no passage is ever gathered in one task.
+4. A window can have its partner in another bucket only if its suffix agrees with the one at the boundary,
+   as those of a very common passage do. Only such windows are compared across boundaries: they are
+   sorted again, read backwards, and the few that then still agree with a boundary are sorted one by one.
+   So no passage is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -41,10 +41,12 @@ _STEP_BITS = 17
 # Every window of the corpus is in exactly one of them, so a match is never of a window with itself.
 _SUFFIX = "doc_id bigint, at int, before binary, suffix binary"
 _ARROW_SUFFIX = pa.schema({"doc_id": pa.int64(), "at": pa.int32(), "before": pa.binary(), "suffix": pa.binary()})
-# A bucket reports spans from `at` to `end`, and its outermost suffixes with the `lead` that they share.
+# A bucket reports spans from `at` to `end`, and what to sort again, with the `lead` it has at the boundary.
 _FINDING = f"{_SUFFIX}, end int, lead binary, bucket int"
 _ARROW_FINDING = pa.schema([*_ARROW_SUFFIX, ("end", pa.int32()), ("lead", pa.binary()), ("bucket", pa.int32())])
 
+_Part = tuple[int, bytes, bytes]
+
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, *, bucket_size: int = SUFFIXES_PER_BUCKET) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of `length` bytes that also starts anywhere else.
@@ -71,18 +73,19 @@ def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
     found = [anchors.where(F.col("echo_end") > F.col("end")).select("doc_id", "start", "echo_end")]
     suffixes = materialize(_suffixes_with_shared_lead(docs, anchors))
 
-    leads = [lead, length + 1 - math.isqrt(length + 1 - lead), length]
-    for lead, next_lead in zip(leads, [*leads[1:], length]):
+    # After the first sort the text is read backwards, and places are negated.
+    span = F.col("at"), F.col("end")
+    for shared, recut in ((lead, _mirrored), (lead, _single_windows), (length, _single_windows)):
         count = suffixes.count()
         if not count:
             break
         buckets = suffixes.repartitionByRange(partitions_for(docs, count, bucket_size), "suffix", "doc_id", "at")
-        search = partial(_search_bucket, length=length, lead=lead, next_lead=next_lead)
+        search = partial(_search_bucket, length=length, lead=shared, recut=recut)
         findings = materialize(buckets.mapInArrow(search, _FINDING))
-        found.append(findings.where(F.isnotnull("end")).select("doc_id", "at", "end"))
-        suffixes = _across_boundaries(findings)
+        found.append(findings.where(F.isnotnull("end")).select("doc_id", *span))
+        suffixes, span = _across_boundaries(findings), (-F.col("end"), -F.col("at"))
     # What is left are single windows that are equal on both sides of a boundary.
-    found.append(suffixes.select("doc_id", "at", F.col("at") + length))
+    found.append(suffixes.withColumn("end", F.col("at") + length).select("doc_id", *span))
     return reduce(DataFrame.union, found).toDF("doc_id", "at", "end")
 
 
@@ -94,7 +97,7 @@ def _suffixes_with_shared_lead(docs: DataFrame, anchors: DataFrame) -> DataFrame
 
 
 def _across_boundaries(findings: DataFrame) -> DataFrame:
-    """The outermost suffixes whose lead another bucket has too. A bucket has at most two such leads."""
+    """The suffixes to sort again whose lead another bucket has too. A bucket has at most two such leads."""
     outermost = findings.where(F.isnotnull("lead"))
     extents = outermost.groupBy("lead").agg((F.min("bucket") < F.max("bucket")).alias("crosses"))
     return outermost.join(F.broadcast(extents.where("crosses")), "lead", "left_semi").select(_ARROW_SUFFIX.names)
@@ -161,7 +164,7 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _search_bucket(
-    batches: Iterator[pa.RecordBatch], length: int, lead: int, next_lead: int
+    batches: Iterator[pa.RecordBatch], length: int, lead: int, recut: Callable[..., Iterator[_Part]]
 ) -> Iterator[pa.RecordBatch]:
     received = list(batches)
     if not received:
@@ -174,14 +177,21 @@ def _search_bucket(
     repeated = right > 0
     yield _findings(doc_id=doc_id[repeated], at=(at - left)[repeated], end=(at + right)[repeated])
 
-    # Equal parts have just been found repeated, so one of them can stand for all in the next sort.
+    # Equal windows have just been found repeated, so one of them can stand for all in the next sort.
+    reach = suffix_array.boundary_reach()
+    undecided = {
+        (before[row], suffix[row][: reach[row]]): row
+        for row in np.flatnonzero(reach >= lead)
+        if len(before[row]) + reach[row] >= length
+    }
     parts = {
-        (part_before, part_suffix): (doc_id[row], at[row] - shift, suffix[row][:lead])
-        for row in suffix_array.outermost(lead)
-        for shift, part_before, part_suffix in _lengthen_lead(before[row], suffix[row], length, next_lead)
+        (part_before, part_suffix): (doc_id[row], part_at, suffix[row][:lead])
+        for texts, row in undecided.items()
+        for part_at, part_before, part_suffix in recut(at[row], *texts, length, lead)
     }
-    columns = dict(zip(("before", "suffix", "doc_id", "at", "lead"), [*zip(*parts), *zip(*parts.values())]))
-    yield _findings(**columns, bucket=[TaskContext.get().partitionId()] * len(parts))
+    if parts:
+        columns = dict(zip(("before", "suffix", "doc_id", "at", "lead"), [*zip(*parts), *zip(*parts.values())]))
+        yield _findings(**columns, bucket=[TaskContext.get().partitionId()] * len(parts))
 
 
 def _findings(**columns) -> pa.RecordBatch:
@@ -189,16 +199,16 @@ def _findings(**columns) -> pa.RecordBatch:
     return pa.record_batch(nulls | columns, schema=_ARROW_FINDING)
 
 
-def _lengthen_lead(before: bytes, suffix: bytes, length: int, lead: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Share a suffix's windows out to suffixes that start up to `shift` bytes earlier, by their distance.
+def _mirrored(at: int, before: bytes, suffix: bytes, length: int, lead: int) -> Iterator[_Part]:
+    """The same windows as a suffix of the reversed text, which begins with the same `lead` bytes."""
+    yield -(at + lead), suffix[lead:][::-1], (before + suffix[:lead])[::-1]
 
-    All windows of a new suffix contain its first `lead` bytes, and equal windows are shifted alike.
-    """
-    text, stride = before + suffix, length - lead + 1
-    nearest = length - len(suffix)
-    for shift in range(nearest - nearest % stride, len(before) + 1, stride):
-        at = len(before) - shift
-        yield shift, text[max(at - stride + 1, 0) : at], text[at : at + length]
+
+def _single_windows(at: int, before: bytes, suffix: bytes, length: int, lead: int) -> Iterator[_Part]:
+    """The same windows, each as a suffix of its own."""
+    text = before + suffix
+    for start in range(len(text) - length + 1):
+        yield at - len(before) + start, b"", text[start : start + length]
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

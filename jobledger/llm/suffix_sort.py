@@ -54,9 +54,9 @@ class SuffixArray:
     """The sorted `order` of some suffixes, and how many bytes each has in `common` with the one before it."""
 
     def __init__(self, suffixes: Sequence[bytes]):
-        strings = ByteStrings(suffixes)
-        self.order = multikey_quicksort(strings.tokens)
-        self.common = np.append(0, strings.common_prefix(self.order[:-1], self.order[1:]))
+        self.suffixes = ByteStrings(suffixes)
+        self.order = multikey_quicksort(self.suffixes.tokens)
+        self.common = np.append(0, self.suffixes.common_prefix(self.order[:-1], self.order[1:]))
 
     def repeats(self, before: Sequence[bytes], lead: int, length: int) -> tuple[np.ndarray, np.ndarray]:
         """How far to the left and to the right of each suffix's start its repeats of `length` bytes reach.
@@ -86,7 +86,7 @@ class SuffixArray:
             common = np.where(common > depth, common, 0)
         return left, right
 
-    def outermost(self, lead: int) -> np.ndarray:
-        """The suffixes that share `lead` bytes with the least or the greatest one."""
-        group = np.cumsum(self.common < lead)
-        return self.order[(group == group[0]) | (group == group[-1])]
+    def boundary_reach(self) -> np.ndarray:
+        """The bytes that each suffix shares with the least or the greatest. None outside the bucket shares more."""
+        rows = np.arange(len(self.order))
+        return np.maximum(*(self.suffixes.common_prefix(rows, self.order[[end]]) for end in (0, -1)))
