@@ -44,6 +44,12 @@ def run_openings(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def first_seen_codes(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0 in the order in which they first occur."""
+    # Arrow's own pool would keep the hash table's memory for the life of the worker.
+    return pc.dictionary_encode(pa.array(values), memory_pool=pa.system_memory_pool()).indices.to_numpy()
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order. Spans that touch are one run."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -26,9 +26,10 @@ from jobledger.llm.corpus import partitions_for, texts_by_id, total
 from jobledger.operators.skew import never_broadcast
 from jobledger.sources.scratch import materialize
 
-_CHUNK_BYTES = 1 << 22
-_TEXT_BYTES_PER_PART = 1 << 23
-_ENTRIES_PER_PART = 1 << 21
+# A task's arrays take some thirty times the bytes of a chunk or of a part's share of the text.
+_CHUNK_BYTES = 1 << 21
+_TEXT_BYTES_PER_PART = 1 << 21
+_ENTRIES_PER_PART = 1 << 20
 # Hits on one diagonal are extended together, up to this many words at a time.
 _MAX_STRETCH = 256
 
@@ -128,8 +129,8 @@ def _meet(
             yield pa.record_batch({"part": part[order[opens]].astype(np.int64), "entries": packs})
 
     def gather(packs: pa.Table) -> pa.Table:
-        planes = [np.frombuffer(pack.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1) for pack in packs["entries"]]
-        return decide(np.concatenate([np.ascontiguousarray(plane.T) for plane in planes]).view(_ENTRY).ravel())
+        planes = (np.frombuffer(pack.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1) for pack in packs["entries"])
+        return decide(np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), _ENTRY))
 
     return docs.mapInArrow(scatter, "part bigint, entries binary").groupBy("part").applyInArrow(gather, schema)
 
@@ -142,7 +143,7 @@ def _entries(chunk: pa.RecordBatch, text: np.ndarray, at: np.ndarray) -> np.ndar
 
 def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each hash: how often it occurs, and whether it has occurred before."""
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    codes = arrays.first_seen_codes(hashes)
     return np.bincount(codes)[codes], ~arrays.run_openings(np.maximum.accumulate(codes))
 
 
