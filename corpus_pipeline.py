@@ -26,6 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that an earlier document has, and count `n_chars` anew. A document may end up empty."""
+    # The other columns travel in a struct, where the operator's counts cannot replace any of them.
     deduped = dedupe_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc")))
     changed = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return deduped.select(changed.alias("doc")).select("doc.*")

@@ -53,7 +53,8 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most `limit` rows, chosen by a hash of `key`, so the same ones in every run."""
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
-    return rows.where(draw * rows.count() < 2 * limit).orderBy(draw, key).limit(limit)
+    # Only rows that have a real chance go on to be ranked.
+    return rows.where(draw * rows.count() < 2 * limit + 50).orderBy(draw, key).limit(limit)
 
 
 def total(rows: DataFrame, value: Column | str) -> int | float:

@@ -108,7 +108,7 @@ def _descend(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         if forest.recall(similarity.threshold, depth) < similarity.recall:
             continue
         verdicts = materialize(_verify(docs, texts, materialize(shared_nodes(tries, depth)), depth, similarity))
-        pairs, lone = (count or 0 for count in verdicts.agg(F.sum(F.col("pairs") / 2), F.sum(F.col("lone") / 2)).first())
+        pairs, lone = ((ends or 0) // 2 for ends in verdicts.agg(F.sum("pairs"), F.sum("lone")).first())
         chance = similarity.threshold**depth
         missed = lone * (1 - chance) / (forest.trees * chance)
         log.info("Prefixes of depth %d link %d pairs of texts and miss about %.2f", depth, pairs, missed)
@@ -166,8 +166,8 @@ def _visits(nodes: DataFrame, members: DataFrame) -> DataFrame:
     )
     own = F.struct("group.*", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     other = F.struct("partner.group.*", "block")
-    sides = {"low": F.least(own, other), "high": F.greatest(own, other), "is_low": own <= other, "is_high": own >= other}
-    return partners.withColumns(sides).select("doc_id", *sides)
+    tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    return partners.select("doc_id", *tile, (own <= other).alias("is_low"), (own >= other).alias("is_high"))
 
 
 def _verify_tile(tile: pa.Table, depth: int, threshold: float) -> pa.Table:
@@ -184,7 +184,8 @@ def _verify_tile(tile: pa.Table, depth: int, threshold: float) -> pa.Table:
     sets = arrays.lists(tile["shingles"])
     sizes = np.array([len(shingles) for shingles in sets])
     common = _intersections([sets[at] for at in low], [sets[at] for at in high])
-    row, column = np.nonzero((trees > 0) & (common / (sizes[low, None] + sizes[high] - common) >= threshold - _ROUNDING))
+    jaccard = common / (sizes[low, None] + sizes[high] - common)
+    row, column = np.nonzero((trees > 0) & (jaccard >= threshold - _ROUNDING))
     text, partner = np.append(low[row], high[column]), np.append(high[column], low[row])
 
     def per_text(values: np.ndarray | None) -> np.ndarray:
@@ -201,7 +202,7 @@ def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     if not common.size:
         return common
     owner, _ = arrays.expand(np.array([len(shingles) for shingles in left + right]))
-    code = pa.array(np.concatenate(left + right)).dictionary_encode().indices.to_numpy()
+    code = arrays.first_seen_codes(np.concatenate(left + right))
     on_left = owner < len(left)
     is_shared = np.logical_and(*(np.bincount(code[side], minlength=code.max() + 1) for side in (on_left, ~on_left)))
     owner, column = owner[is_shared[code]], (np.cumsum(is_shared) - 1)[code[is_shared[code]]]

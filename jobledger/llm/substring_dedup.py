@@ -114,7 +114,7 @@ def _meet(
     """Shuffle entries by their hashes into `parts`, and let `decide` see each part whole.
 
     There is an entry for every word of the corpus. A chunk's entries for a part travel as one row, with
-    their bytes transposed so that they compress, which takes a fifth of the space of a row each.
+    their bytes transposed so that they compress to about ten bytes each.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
