@@ -49,8 +49,9 @@ def test_prefixes_are_shortened_while_the_measured_recall_is_too_low(spark, capl
     writer = Writer(6)
     originals = [writer.prose(200) for _ in range(150)]
     texts = with_ids([*originals, *(writer.edited(text, 4) for text in originals)])
+    similarity = Similarity(recall=0.97, forest=OverconfidentForest(trees=6))
     with caplog.at_level(logging.INFO, "jobledger.llm.jaccard_join"):
-        found = similarity_classes(documents(spark, texts), Similarity(recall=0.97, forest=OverconfidentForest(trees=6)))
+        found = similarity_classes(documents(spark, texts), similarity)
     assert len(caplog.records) > 1
     links = sum(count for (count,) in by_id(found, "n_links").values())
     assert links >= 0.95 * sum(count for _, count in brute_force(texts).values()) > 0

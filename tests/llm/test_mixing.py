@@ -18,7 +18,8 @@ def sized(spark, totals):
             size = min(left, draw.randint(1, 60))
             rows.append((len(rows), source, size, "clashes"))
             left -= size
-    return spark.createDataFrame([*rows, rows[0], (-1, "a", None, None), (None, "a", 7, None)], SIZED).coalesce(2).cache()
+    odd = [rows[0], (-1, "a", None, None), (None, "a", 7, None)]
+    return spark.createDataFrame(rows + odd, SIZED).coalesce(2).cache()
 
 
 def test_sources_reach_their_targets_and_reruns_agree(spark):

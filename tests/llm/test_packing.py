@@ -25,7 +25,8 @@ def test_the_search_passes_tighter_bins_that_conflict(spark):
 def test_a_hot_source_a_hot_cluster_and_odd_rows(spark):
     draw = random.Random(10)
     rows = [(doc_id, draw.randint(1, 70), draw.choice("aaabcdef"), doc_id) for doc_id in range(1500)]
-    rows += [(-1, 9, "b", -1)] * 450 + [(-2, 10_050, "a", None), (-3, None, "a", -1), (-4, 0, None, -1), (None, 5, None, None)]
+    rows += [(-1, 9, "b", -1)] * 450
+    rows += [(-2, 10_050, "a", None), (-3, None, "a", -1), (-4, 0, None, -1), (None, 5, None, None)]
     docs = spark.createDataFrame(rows, SIZED).selectExpr("*", "1 AS bin", "2 AS count", "3 AS length")
     rules = PackingRules(capacity=100, max_per_source=2, pool_pieces=400)
     bins = bins_of(pack(docs, rules))

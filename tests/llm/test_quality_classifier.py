@@ -22,7 +22,8 @@ def test_pair_terms_learn_what_single_features_cannot():
 
     with_pairs = fit_additive_model(rows[:3000], labels[:3000], Boosting(pairs=1, pair_cycles=60))
     assert with_pairs.terms[-1].features == (1, 3)
-    assert accuracy(with_pairs) > 0.9 and accuracy(fit_additive_model(rows[:3000], labels[:3000], Boosting(pairs=0))) < 0.7
+    assert accuracy(with_pairs) > 0.9
+    assert accuracy(fit_additive_model(rows[:3000], labels[:3000], Boosting(pairs=0))) < 0.7
 
 
 def test_features_are_of_the_whole_text_and_of_it_alone():
@@ -40,7 +41,8 @@ def test_a_stored_model_tells_unseen_junk_from_prose(spark):
     is_good = {doc_id: doc_id % 4 > 0 for doc_id in range(400)}
     texts = {doc_id: (writer.prose if good else writer.junk)(30 + doc_id % 90) for doc_id, good in is_good.items()}
     texts |= dict(enumerate(ODD_TEXTS, 1000))
-    labels = [(doc_id, int(is_good[doc_id])) for doc_id in range(300)] + [(1, 1), (2, None), (None, 0), (5000, 0), (3, 7)]
+    labels = [(doc_id, int(is_good[doc_id])) for doc_id in range(300)]
+    labels += [(1, 1), (2, None), (None, 0), (5000, 0), (3, 7)]
     model = fit_quality_model(untidy_documents(spark, texts), spark.createDataFrame(labels, LABELS), max_rows=200)
     reloaded = model_from_rows(materialize(spark.createDataFrame(model_rows(model))).toArrow())
     docs = documents(spark, texts).withColumns({"score": quality_score(model), "again": quality_score(reloaded)})

@@ -23,9 +23,11 @@ def test_without_trusted_text_the_base_rules_decide(spark):
     writer = Writer(13)
     distinct = [f"w{number}" for number in range(50)]
     limits = [distinct, distinct[1:], distinct + ["x"] * 50, distinct + ["x"] * 51]
-    extra = ["a b c a b c", "a a a a", "a b a b", "<a>\n<a>\n<a> \n \n \n#|", writer.prose(200_000), *map(" ".join, limits)]
+    extra = ["a b c a b c", "a a a a", "a b a b", "<a>\n<a>\n<a> \n \n \n#|"]
+    extra += [writer.prose(200_000), *map(" ".join, limits)]
     texts = with_ids([*writer.repetitive_corpus(), *extra])
-    found = by_id(apply_quality_rules(untidy_documents(spark, texts), documents(spark, {})), *COUNTS, "log_ratio", "kept")
+    judged = apply_quality_rules(untidy_documents(spark, texts), documents(spark, {}))
+    found = by_id(judged, *COUNTS, "log_ratio", "kept")
     expected = {doc_id: brute_force(text) for doc_id, text in texts.items()}
     assert found == {doc_id: (*counts, 0.0, not counts[-1]) for doc_id, counts in expected.items()}
 

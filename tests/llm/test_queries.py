@@ -25,6 +25,10 @@ def stored(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
+def word_counts(rows):
+    return Counter(word for row in rows for word in split_words(row.text))
+
+
 @pytest.mark.parametrize("job", [queries.line_dedup, queries.substring_dedup, queries.top_k_search])
 def test_job_matches_its_statement(spark, folder, job):
     with duckdb.connect() as connection:
@@ -69,7 +73,7 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     assert sum(len(row.text or "") for row in lined) < sum(len(row.text or "") for row in filtered)
     assert {row.doc_id for row in distinct} & {1000, 1001} == {1000}
     assert set(Counter(mixed).values()) == {1, 2} and set(mixed) <= set(distinct)
-    before, after, in_bins = (Counter(w for row in rows for w in split_words(row.text)) for rows in (distinct, mixed, packed))
+    before, after, in_bins = map(word_counts, (distinct, mixed, packed))
     assert after.total() == pytest.approx(1.5 * before.total(), rel=0.05)
     assert in_bins == after
 

@@ -16,7 +16,8 @@ def test_groups_gather_while_shards_stay_even(spark):
     rows = [(doc_id, 100 if group else draw.randint(1, 200), group) for doc_id, group in enumerate(groups)]
     nodes = spark.createDataFrame([*rows, rows[0], (None, 5, "hot"), (900, None, None)], NODES).coalesce(2).cache()
     odd_links = spark.createDataFrame([(1, 1), (2, None), (None, 3), (450, 12345), (1, 0)], LINKS)
-    placed = by_id(assign_shards(nodes, links_within_groups(nodes, "shard").union(odd_links), 6), "size", "shard", "slot")
+    links = links_within_groups(nodes, "shard").union(odd_links)
+    placed = by_id(assign_shards(nodes, links, 6), "size", "shard", "slot")
 
     assert sorted(placed) == list(range(901))
     loads, slots, homes = Counter(), defaultdict(list), defaultdict(Counter)

@@ -14,7 +14,9 @@ from tests.llm.corpora import Writer, by_id, documents, runs_of, untidy_document
 
 def brute_force(texts, length):
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    windows = {doc_id: [data[at : at + length] for at in range(len(data) - length + 1)] for doc_id, data in encoded.items()}
+    windows = {
+        doc_id: [data[at : at + length] for at in range(len(data) - length + 1)] for doc_id, data in encoded.items()
+    }
     counts = Counter(window for found in windows.values() for window in found)
     expected = {}
     for doc_id, data in encoded.items():
