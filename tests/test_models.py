@@ -124,7 +124,8 @@ def test_headings_taken_off_the_list_are_proposed_again(spark, tables, tmp_path)
 def test_a_heading_of_seven_words_is_proposed(spark, tmp_path):
     ad = {"full_description": "We cook.\nWhat we are looking for in you\nGood SQL.", "core_requirements": "SQL"}
     data = write_tables(tmp_path, saved_jobs=[record("run", n, str(n), company=f"Firm {n}", **ad) for n in range(5)])
-    assert [row.heading for row in headings.discover_headings(spark, data).collect()] == ["what we are looking for in you"]
+    proposed = headings.discover_headings(spark, data).collect()
+    assert [row.heading for row in proposed] == ["what we are looking for in you"]
 
 
 @pytest.mark.parametrize(

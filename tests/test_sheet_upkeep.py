@@ -69,7 +69,8 @@ def test_a_read_is_taken_in_whole_and_once(spark, tmp_path):
     assert sync(0, *shown) == [(1, "a", "x", "edited", 1), (2, "a", "y", "unchanged", 3), (3, "c", "z", "kept", 4)]
     unchanged = [(1, "a", "x", "kept", 1), (2, "a", "y", "kept", 2), (3, "c", "z", "kept", 3)]
     assert sync(0, *shown) == sync(-1, {"url": "older"}) == unchanged
-    assert values(TrackerStore(spark, str(tmp_path), str(tmp_path)).replaced_rows(), "url", "action") == [("b", "removed")]
+    set_aside = TrackerStore(spark, str(tmp_path), str(tmp_path)).replaced_rows()
+    assert values(set_aside, "url", "action") == [("b", "removed")]
     assert values(next_free_row(spark, str(tmp_path)), "after_last") == [(4,)]
 
 
@@ -82,7 +83,8 @@ def test_computed_cells_follow_the_day_while_typed_ones_stay(spark, tmp_path):
     data = write_tables(tmp_path / "in", tracker=rows, searches=[search(1)])
 
     def fill(**day):
-        return values(fill_tracker_cells(spark, data, out_dir=str(tmp_path), **day), "row_no", "age", "requirements_gap")
+        filled = fill_tracker_cells(spark, data, out_dir=str(tmp_path), **day)
+        return values(filled, "row_no", "age", "requirements_gap")
 
     assert fill() == [(1, "2", "SQL"), (2, "old", "none!"), (3, "", "")]
     assert fill(as_of=at(days=1).date()) == [(1, "3", "SQL"), (2, "old", "none!"), (3, "0", "")]

@@ -129,7 +129,11 @@ EXAMPLES = {
             ],
         },
         "run_id saved uploaded missing extra status",
-        [("stuck", 1, 0, 1, 0, "not_uploaded"), ("twice", 2, 2, 1, 1, "differs"), ("unsaved", 0, 1, 0, 1, "no_snapshot")],
+        [
+            ("stuck", 1, 0, 1, 0, "not_uploaded"),
+            ("twice", 2, 2, 1, 1, "differs"),
+            ("unsaved", 0, 1, 0, 1, "no_snapshot"),
+        ],
     ),
     "posted_within": (
         {
@@ -166,7 +170,10 @@ EXAMPLES = {
     "query_yield": (
         {
             "searches": [search(1), search(2, "other"), search(3, None)],
-            "captures": [capture(search_url(1), results_page(*"aabc")), capture(search_url(1, "other"), results_page("b"))],
+            "captures": [
+                capture(search_url(1), results_page(*"aabc")),
+                capture(search_url(1, "other"), results_page("b")),
+            ],
             "tracker": [tracker_row(1, url=job_url("b")), tracker_row(1, sheet_id=2, url=job_url("a"))],
         },
         "query search_count listings jobs only_here untracked",
@@ -262,7 +269,8 @@ EXAMPLES = {
     "company_hiring": (
         {
             "saved_jobs": [
-                *jobs({"company": "A & B.", "classification": "Z", "location": ""}, {"company": "a b", "classification": "Y"}),
+                record("run", 0, "0", company="A & B.", classification="Z", location=""),
+                record("run", 1, "1", company="a b", classification="Y"),
                 record("earlier", 0, "0", days=-3, company="Renamed"),
                 record("earlier", 1, "nameless", company="?!"),
             ]
@@ -298,7 +306,7 @@ EXAMPLES = {
         [("go", "USD", 2, 200, 300, 400, 2)],
     ),
     "skill_demand_weekly": (
-        {"saved_jobs": jobs(*({"core_requirements": s, "days": d} for s, d in [("A", 0), ("A", 1), ("B", 7), ("B", 15)]))},
+        {"saved_jobs": jobs(*({"core_requirements": s, "days": d} for s, d in zip("AABB", [0, 1, 7, 15])))},
         "week_start skill share share_change",
         [
             (date(2026, 3, 2), "a", 1.0, None),
