@@ -18,6 +18,7 @@ def test_flags_become_typed_arguments():
     assert arguments(f"job_tracker --data-dir in --out-dir out {options}") == {
         "out_dir": "out",
         "extractor": "rules",
+        "sync": False,
         "site": SiteProfile(source_label="X"),
         "defaults": SearchDefaults(max_pages=2),
     }
