@@ -42,7 +42,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return rows
     row = F.struct("*")
     chosen = F.max_by(row, F.struct(content, F.to_json(row)))
-    return rows.groupBy(key).agg(chosen.alias("row")).select("row.*")
+    # The grouping column itself is returned, so that a later join on it needs no further shuffle.
+    columns = (F.col(key) if name == key else F.col("row")[name].alias(name) for name in rows.columns)
+    return rows.groupBy(key).agg(chosen.alias("row")).select(*columns)
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from jobledger.sources.tables import VersionedFolder
 
 MIN_KEY_LENGTH = 10
 _HASHES_PER_BUCKET = 4_000_000
+_RUN_SCHEMA = "line_hash binary, doc_id bigint"
 
 # Lets a merge join rely on the order in which a run was written instead of sorting it again.
 _TRUST_RUN_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -81,7 +82,7 @@ class LineIndex:
         batch = runs[0].last + 1 if runs else 0
         added = self._write(claims, batch, batch)
         self._compact([added, *runs])
-        return self._read(added)
+        return self.spark.read.schema(_RUN_SCHEMA).parquet(added.folder)
 
     def _compact(self, runs: list[Run]) -> None:
         """Merge the newest runs for as long as `fanout` of them are of one level, that is, cover as many batches."""
@@ -100,7 +101,7 @@ class LineIndex:
     def _read(self, run: Run) -> DataFrame:
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS"
         with self._external_table() as name:
-            definition = f"CREATE TABLE {name} (line_hash binary, doc_id bigint) USING parquet {layout}"
+            definition = f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet {layout}"
             self.spark.sql(definition + " LOCATION {folder}", folder=run.folder)
             return self.spark.table(name)
 
