@@ -12,7 +12,8 @@ from jobledger.functions.columns import once
 from jobledger.functions.envelopes import BAD_ENVELOPE, fetch_result
 from jobledger.functions.text import digest
 from jobledger.functions.urls import search_url
-from jobledger.operators.skew import fits_broadcast, splittable_join
+from jobledger.operators.pruning import split_off_repeats
+from jobledger.operators.skew import estimated_bytes, fits_broadcast, splittable_join
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
@@ -20,6 +21,7 @@ from jobledger.sources.scratch import materialize
 INSTANT_KEY = (*PAGE_KEY, "captured_at")
 CAPTURE_KEY = (*INSTANT_KEY, "body_digest")
 CAPTURE_KEY_SCHEMA = "run_id string, url string, captured_at timestamp_ntz, body_digest binary"
+SMALL_TABLE_BYTES = 64 << 20
 
 
 def with_defaults(searches: DataFrame, defaults: SearchDefaults = DEFAULTS) -> DataFrame:
@@ -52,10 +54,23 @@ def with_body_digest(captures: DataFrame) -> DataFrame:
 def latest_pages(captures: DataFrame) -> DataFrame:
     """The unwrapped latest capture of each run and address, even if it failed.
 
-    Ties go to the greatest body. Copies collapse before the shuffle, and only winners are parsed.
+    Ties go to the greatest body, and only winners are parsed. Most pages are fetched once and are parsed
+    where they lie; only the others are shuffled. A table of up to `SMALL_TABLE_BYTES` is shuffled whole,
+    which is quicker than looking for repeats and gives the same rows.
     """
+    captures = captures.select(*INSTANT_KEY, "body")
+    if estimated_bytes(captures) <= SMALL_TABLE_BYTES:
+        winners = _latest_captures(captures)
+    else:
+        single, refetched = split_off_repeats(captures, PAGE_KEY)
+        winners = single.unionByName(_latest_captures(refetched))
+    return unwrap_responses(winners).drop("body")
+
+
+def _latest_captures(captures: DataFrame) -> DataFrame:
+    """An aggregate rather than a window, so that copies collapse before the shuffle."""
     winners = captures.groupBy(*PAGE_KEY).agg(F.max(F.struct("captured_at", "body")).alias("winner"))
-    return unwrap_responses(winners.select(*PAGE_KEY, "winner.*")).drop("body")
+    return winners.select(*PAGE_KEY, "winner.*")
 
 
 def count_attempts(captures: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from jobledger.operators.skew import fits_broadcast, splittable_join
 
 MAX_LISTED_KEYS = 5_000
+# Words of 64 bits. With its number a word takes 16 bytes, so a full bitmap is 32 MB of rows.
+BITMAP_WORDS = 1 << 21
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +31,27 @@ def narrowing_to(wanted: DataFrame, key: str) -> Step:
     return lambda rows: splittable_join(rows, keys, [key], "left_semi")
 
 
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certain to be alone with their `key`, and all others. Only hashes of keys are shuffled.
+
+    Each repeated key sets one bit in a bitmap of at most `BITMAP_WORDS`, which is broadcast. A lone row
+    that happens to meet a set bit goes with the others, so more repeats cost more work but lose nothing.
+    Each part scans `rows`, which should therefore come straight from storage.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+
+    own, counted = F.xxhash64(*key), F.col("hash")
+    repeated = rows.groupBy(own.alias("hash")).count().where(F.col("count") > 1)
+    bitmap = F.broadcast(repeated.groupBy(word(counted).alias("_word")).agg(F.bit_or(bit(counted)).alias("_bits")))
+    is_set = (word(own) == F.col("_word")) & (bit(own).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
+
+
 def _is_one_of(name: str, values: Sequence[str | int]) -> Column:
     """`isin` for thousands of values, sent to the JVM in one call. Texts go as hex, which needs no escaping."""
     literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values)

@@ -79,6 +79,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. It costs no job, and serves to choose between two safe plans."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "place"
 ) -> DataFrame:

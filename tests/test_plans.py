@@ -5,10 +5,10 @@ import re
 import pytest
 
 from jobledger.jobs import all_jobs
-from jobledger.operators import ordering, pruning, skew, tracker
+from jobledger.operators import ordering, pages, pruning, skew, tracker
 from jobledger.operators.crawl import Crawl
 from jobledger.sources.inputs import read_input
-from tests.support import capture, frame, values, write_tables
+from tests.support import assert_same, at, capture, frame, values, write_tables
 
 
 @pytest.fixture
@@ -69,3 +69,40 @@ def test_row_numbering_puts_only_keys_in_order(spark, monkeypatch):
     numbered = tracker.assign_row_numbers(rows, frame(spark, "sheet_id long, next_row long", [(1, 7)]), ["page", "pos"])
     assert numbered.where("row_no = 7 + page * 12500 + pos").count() == 25_000
     assert [("note" in rows.columns, rows.count()) for rows in ordered] == [(False, 4)]
+
+
+@pytest.mark.parametrize("words, fewest_alone", [(pruning.BITMAP_WORDS, 1800), (8, 1000), (1, 0)])
+def test_no_repeated_key_counts_as_alone_however_full_the_bitmap_is(spark, monkeypatch, words, fewest_alone):
+    monkeypatch.setattr(pruning, "BITMAP_WORDS", words)
+    rows = spark.range(2200).selectExpr("id", "nullif(id % 2000, 0) AS key")
+    alone, others = (values(part, "id") for part in pruning.split_off_repeats(rows, ["key"]))
+    assert sorted(alone + others) == values(rows, "id")
+    assert len(alone) >= fewest_alone
+    assert all(200 <= number < 2000 for (number,) in alone)
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, pages.SMALL_TABLE_BYTES])
+def test_the_same_capture_wins_in_large_and_small_tables(spark, tmp_path, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(pages, "SMALL_TABLE_BYTES", small_table_bytes)
+    fetches = [("once", "a", 0), ("again", "z", 0), ("again", "b", 1), ("tied", "c", 0), ("tied", "d", 0)]
+    fetches += [("copied", "e", 0)] * 3 + [("failed", "f", 0)]
+    captures = [{**capture(url, html), "captured_at": at(second)} for url, html, second in fetches]
+    data = write_tables(tmp_path, captures=[*captures, {**captures[-1], "captured_at": at(1), "body": None}])
+    latest = values(pages.latest_pages(read_input(spark, data, "captures")), "url", "html")
+    assert latest == [("again", "b"), ("copied", "e"), ("failed", None), ("once", "a"), ("tied", "d")]
+
+
+def test_pages_fetched_once_bypass_the_shuffle_and_are_still_parsed_once(spark, data_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(pages, "SMALL_TABLE_BYTES", 0)
+    plan = plan_of(Crawl.read(spark, data_dir).jobs)
+    assert plan.count("BroadcastHashJoin LeftAnti") == 2
+    assert "ReadSchema: struct<run_id:string,url:string>" in plan
+    assert plan.count("parseJson(") == 3
+
+
+@pytest.mark.parametrize("job", ["ingest_captures", "job_tracker"])
+def test_jobs_give_the_same_rows_with_the_plan_for_large_tables(spark, data_dir, monkeypatch, job):
+    expected = all_jobs()[job](spark, data_dir).toArrow()
+    monkeypatch.setattr(pages, "SMALL_TABLE_BYTES", 0)
+    assert expected.num_rows > 0
+    assert_same(all_jobs()[job](spark, data_dir), expected)
