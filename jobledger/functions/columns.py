@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,21 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that `build` makes from names. One made from columns is built anew.
+
+    A parser takes thousands of calls to the JVM to build, and a stream needs it again for every batch.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def expression(*args: Column | str, **named: Column | str) -> Column:
+        by_name = all(isinstance(arg, str) for arg in (*args, *named.values()))
+        return (remembered if by_name else build)(*args, **named)
+
+    return expression
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

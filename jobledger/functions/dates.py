@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import column
+from jobledger.functions.columns import built_once, column
 from jobledger.functions.text import trim
 
 # Run logs and old snapshot names are in Western Indonesian Time, UTC+7.
@@ -25,6 +25,7 @@ def _rewritten(text: Column | str, pattern: str, layout: str) -> Column:
     return F.when(column(text).rlike(pattern), F.regexp_replace(text, pattern, layout))
 
 
+@built_once
 def posted_date_label(posted: Column | str) -> Column:
     """dd/MM/yyyy of the date as written in ISO time text, with no zone conversion.
 

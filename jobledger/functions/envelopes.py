@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import let
+from jobledger.functions.columns import built_once, let
 from jobledger.functions.json_values import json_number, parse_document
 
 BAD_ENVELOPE = "bad_envelope"
@@ -18,6 +18,7 @@ _REPLY = """struct<
     error:struct<type:string>>"""
 
 
+@built_once
 def fetch_result(body: Column | str) -> Column:
     """`struct(html, error, http_status)` of a proxy answer. Exactly one of html and error is null.
 
@@ -41,6 +42,7 @@ def fetch_result(body: Column | str) -> Column:
     return let(parse_document(body, _FETCH), read)
 
 
+@built_once
 def model_reply(body: Column | str) -> Column:
     """`struct(model, content, error, prompt_tokens, completion_tokens)` of a chat completion.
 

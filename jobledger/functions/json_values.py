@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from jobledger.functions.columns import column, let
+from jobledger.functions.columns import built_once, column, let
 
 _UNLIMITED = str(2**31 - 1)
-_STRICT_WITHOUT_LIMITS = {
+STRICT_WITHOUT_LIMITS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
@@ -18,6 +18,7 @@ _STRICT_WITHOUT_LIMITS = {
 }
 
 
+@built_once
 def parse_document(text: Column | str, schema: str) -> Column:
     """The text as a struct, array or map of `schema`, or null unless it is exactly one valid JSON value.
 
@@ -38,7 +39,7 @@ def parse_document(text: Column | str, schema: str) -> Column:
     def from_variant(frame: Column) -> Column:
         closed = F.try_variant_get(frame, "$[1]", "string") == "end"
         nothing_more = F.try_variant_get(frame, "$[2]", "variant").isNull()
-        second_try = let(F.from_json(framed, "array<string>", _STRICT_WITHOUT_LIMITS), from_texts)
+        second_try = let(F.from_json(framed, "array<string>", STRICT_WITHOUT_LIMITS), from_texts)
         return F.when(frame.isNull(), second_try).when(closed & nothing_more, F.try_variant_get(frame, "$[0]", schema))
 
     return let(F.try_parse_json(framed), from_variant)
@@ -51,7 +52,7 @@ def _by_levels(value: Column, kind: DataType) -> Column:
         return member if isinstance(member, VariantType) else StringType()
 
     def one_level(opening: str, schema: DataType) -> Column:
-        return F.when(value.startswith(opening), F.from_json(value, schema, _STRICT_WITHOUT_LIMITS))
+        return F.when(value.startswith(opening), F.from_json(value, schema, STRICT_WITHOUT_LIMITS))
 
     def read_members(members: Column) -> Column:
         fields = (_by_levels(members[field.name], field.dataType).alias(field.name) for field in kind)

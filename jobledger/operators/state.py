@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
-from jobledger.functions.columns import once
-from jobledger.functions.json_values import first_entry, json_text, parse_document, resolve_ref
+from jobledger.functions.columns import built_once, once
+from jobledger.functions.json_values import STRICT_WITHOUT_LIMITS, first_entry, json_text, parse_document, resolve_ref
 from jobledger.functions.salaries import salary_bound
 from jobledger.functions.text import blank_to_null
 from jobledger.settings import SITE, SiteProfile
@@ -64,7 +64,7 @@ def search_entries(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
     # A variant sorts its keys, whereas a map read by from_json keeps them in document order.
     root_schema = StructType().add(site.root_key, MapType(StringType(), VariantType()))
     valid_state = F.when(F.col("state_status") == OK, F.col("state_json"))
-    root = F.from_json(valid_state, root_schema)[site.root_key]
+    root = F.from_json(valid_state, root_schema, STRICT_WITHOUT_LIMITS)[site.root_key]
     return entry_by_prefix(embedded_state(pages, site.state_variable), root, site.search_key_prefix)
 
 
@@ -93,6 +93,11 @@ def resolve_refs(results: Column, places: Column) -> Column:
     return F.transform(results, resolved)
 
 
+@built_once
+def _resolved_results(places: str) -> Column:
+    return resolve_refs(raw_results(_RESULT), F.col(places))
+
+
 def page_status(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
     """`search_entries` plus the page's `results` and its `status`: the first failed check, or 'ok'."""
     status = (
@@ -102,6 +107,5 @@ def page_status(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
         .when(F.size("results") > 0, OK)
         .otherwise(NO_JOBS)
     )
-    results = resolve_refs(raw_results(_RESULT), F.col("places"))
     entries = search_entries(pages.withColumn("_failed", F.col("html").isNull()), site)
-    return entries.withColumn("results", once(results)).withColumn("status", status).drop("_failed")
+    return entries.withColumn("results", once(_resolved_results("places"))).withColumn("status", status).drop("_failed")
