@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.text import is_filled
-from jobledger.functions.urls import is_search_url
+from jobledger.functions.urls import is_job_url, is_search_url
 from jobledger.operators import details, listings, pages, state
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_inputs
@@ -27,7 +27,8 @@ class Crawl:
     """Any number of searches and runs at once. Each property is one stage as a DataFrame.
 
     Stages are lazy. A job that reads `search_pages` or `details` more than once names them in
-    `stored`, and they are then computed once.
+    `stored`, and they are then computed once. If the latest pages of `captures` are at hand already
+    `unwrapped`, the stages start from those, and no body is parsed or shuffled.
     """
 
     searches: DataFrame
@@ -35,6 +36,7 @@ class Crawl:
     site: SiteProfile = SITE
     defaults: SearchDefaults = DEFAULTS
     stored: Sequence[StoredStage] = ()
+    unwrapped: DataFrame | None = None
 
     @classmethod
     def read(
@@ -60,7 +62,7 @@ class Crawl:
 
     def search_pages_with(self, *extra: Column) -> DataFrame:
         """`search_pages` with `extra` columns, computed where `state.page_status` parses the page."""
-        parsed = state.page_status(pages.latest_pages(self.search_captures), self.site)
+        parsed = state.page_status(self._latest_pages(is_search_url("url")), self.site)
         requested = pages.attach_pages(self.requests, parsed.select("run_id", "url", "status", "results", *extra))
         completed = {
             "status": F.coalesce("status", F.lit(state.FETCH_FAILED)),
@@ -93,7 +95,8 @@ class Crawl:
     @cached_property
     def details(self) -> DataFrame:
         """The latest capture of every detail page, with its fields."""
-        return self._stage("details", details.latest_details(self.captures, self.site))
+        latest = self._latest_pages(is_job_url("url", self.site))
+        return self._stage("details", details.detail_fields(latest, self.site))
 
     @cached_property
     def looked_up(self) -> DataFrame:
@@ -105,6 +108,11 @@ class Crawl:
         """One merged job per listing whose detail page was fetched."""
         return details.merge_fields(details.join_details(self.looked_up))
 
+    def _latest_pages(self, is_wanted: Column) -> DataFrame:
+        if self.unwrapped is None:
+            return pages.latest_pages(self.captures.where(is_wanted))
+        return self.unwrapped.where(is_wanted)
+
     def _stage(self, name: StoredStage, rows: DataFrame) -> DataFrame:
         return materialize(rows) if name in self.stored else rows
 

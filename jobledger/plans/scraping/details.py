@@ -13,10 +13,11 @@ from jobledger.operators import crawl as crawling
 from jobledger.operators import details
 from jobledger.operators.crawl import Crawl
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
-from jobledger.sources.inputs import read_input
+from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import JOB_FIELDS, LISTING_KEY
 from jobledger.sources.scratch import output_folder
 from jobledger.sources.tables import VersionedFolder, publish
+from jobledger.stores.pages import current_pages
 from jobledger.stores.snapshots import write_json
 
 
@@ -79,10 +80,12 @@ def merged_jobs(
     """Scrape only: from captured pages to ten-field job records, with no model and no tracker.
 
     Writes the records as JSON Lines to a new version of `merged_jobs`, and the collected and completed
-    counts per search to `merged_jobs_summary`. Returns the records as read back.
+    counts per search to `merged_jobs_summary`. Returns the records as read back. Starts from the page
+    table in `out_dir` if that is up to date.
     """
     out_dir = output_folder(spark, out_dir)
-    crawl = Crawl.read(spark, data_dir, site, defaults, stored=["search_pages"])
+    searches, captures = read_inputs(spark, data_dir, "searches", "captures")
+    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir))
     jobs = crawl.jobs.select(*LISTING_KEY, "run_id", *JOB_FIELDS)
     folder = VersionedFolder(spark, f"{out_dir}/merged_jobs").commit(partial(write_json, jobs))
     written = spark.read.schema(jobs.schema).json(folder, mode="FAILFAST")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.concurrency import concurrently
 from jobledger.functions import dates, salaries
 from jobledger.operators import listings
 from jobledger.operators.crawl import Crawl, paging_summary
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
+from jobledger.sources.inputs import read_inputs
 from jobledger.sources.schemas import LISTING_KEY
 from jobledger.sources.scratch import output_folder
 from jobledger.sources.tables import publish
+from jobledger.stores.pages import current_pages
 
 
 def search_listings(
@@ -24,12 +27,18 @@ def search_listings(
 ) -> DataFrame:
     """Page through every search's captured results and flatten the listings, numbered in order.
 
-    Writes each search's stop reason to `search_stops` and the listings per page to `page_counts`.
+    Writes each search's stop reason to `search_stops` and the listings per page to `page_counts`. Starts
+    from the page table in `out_dir` if that is up to date.
     """
     out_dir = output_folder(spark, out_dir)
-    crawl = Crawl.read(spark, data_dir, site, defaults, stored=["search_pages"])
-    publish(paging_summary(crawl.searches, crawl.search_pages), f"{out_dir}/search_stops")
-    publish(listings.page_counts(crawl.listings), f"{out_dir}/page_counts")
+    searches, captures = read_inputs(spark, data_dir, "searches", "captures")
+    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir))
+    stops = paging_summary(searches, crawl.search_pages)
+    concurrently(
+        spark,
+        lambda: publish(stops, f"{out_dir}/search_stops"),
+        lambda: publish(listings.page_counts(crawl.listings), f"{out_dir}/page_counts"),
+    )
     return crawl.listings.select(*LISTING_KEY, "run_id", "ordinal", *listings.LISTING_FIELDS)
 
 

@@ -20,6 +20,7 @@ from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import Table
+from jobledger.stores.pages import current_pages
 from jobledger.stores.snapshots import SnapshotStore
 from jobledger.stores.tracker import TrackerStore, must_stay, was_scraped
 
@@ -40,6 +41,7 @@ class TrackerJob:
     Under `out_dir` it keeps `snapshots`, `tracker`, `replaced_rows`, `failures` (pages, details, model
     calls and uploads) and `search_summary`. A search is done once it is in the summary, which is
     written last. Every step before that can be repeated, so after a stop the job is simply run again.
+    Where `out_dir` holds a page table that is up to date, it is read instead of the raw captures.
 
     `extractor` is 'replies' for the recorded model replies, 'rules', 'learned' for the extractor saved in
     `out_dir`, a model factory named as 'module:function', or any `Extractor`. A model is asked again for
@@ -80,8 +82,7 @@ class TrackerJob:
             log.info("No new searches")
             return
         these_runs = narrowing_to(pending, "run_id")
-        captures, sheets = these_runs(self._read("captures")), self._read("sheets")
-        crawl = Crawl(pending, captures, self._site, self._defaults, stored=["search_pages", "details"])
+        crawl, sheets = self._crawl(pending, these_runs), self._read("sheets")
         *_, extractor = concurrently(
             self._spark,
             lambda: crawl.details,
@@ -108,6 +109,13 @@ class TrackerJob:
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def _crawl(self, searches: DataFrame, these_runs: Step) -> Crawl:
+        captures = self._read("captures")
+        page_table = current_pages(captures, self._out_dir)
+        unwrapped = None if page_table is None else these_runs(page_table)
+        stored = ["search_pages", "details"]
+        return Crawl(searches, these_runs(captures), self._site, self._defaults, stored, unwrapped)
+
     def _extractor_for(self, these_runs: Step) -> Extractor:
         if self._extractor == REPLIES:
             return enrichment.from_replies(these_runs(self._read("model_replies")))

@@ -10,11 +10,12 @@ from jobledger.operators import pages
 from jobledger.operators.pruning import narrowing_to
 from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
-from jobledger.sources.tables import Table
+from jobledger.sources.tables import Table, VersionedFolder
 
 _PAGE = (
     "run_id string, url string, captured_at timestamp_ntz, attempts bigint, html string, error string, bucket string"
 )
+_LOADED_FILES = "loaded_capture_files"
 _FILE = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
@@ -44,7 +45,7 @@ class PageStore:
         self._spark = spark
         self._bucket_digits = bucket_digits
         self._pages = Table(spark, f"{folder}/captured_pages", _PAGE, key=PAGE_KEY, partition_by=["bucket"])
-        self._loaded = Table(spark, f"{folder}/loaded_capture_files", _FILE)
+        self._loaded = Table(spark, f"{folder}/{_LOADED_FILES}", _FILE)
         self.quarantine = EnvelopeQuarantine(spark, f"{folder}/bad_envelopes")
 
     def load(self, captures: DataFrame) -> None:
@@ -69,6 +70,13 @@ class PageStore:
         concurrently(self._spark, lambda: self._pages.add(rebuilt), lambda: self.quarantine.take_from(touched))
         self._loaded.add(news.select(file).distinct())
 
+    def is_current(self, captures: DataFrame) -> bool:
+        """Whether the files loaded so far are exactly those of `captures`: none is new, changed or gone."""
+        file = self._loaded.schema.names
+        given = captures.select(*(f"_metadata.{name}" for name in file)).distinct()
+        sightings = given.unionByName(self._loaded.read().distinct()).groupBy(file).count()
+        return sightings.where(F.col("count") == 1).isEmpty()
+
     def read(self) -> DataFrame:
         """All pages."""
         return self._pages.read().drop("bucket")
@@ -77,3 +85,12 @@ class PageStore:
         """The pages of one run."""
         in_its_bucket = F.startswith(F.md5(F.lit(run_id)), "bucket")
         return self._pages.read().where(in_its_bucket & (F.col("run_id") == run_id)).drop("bucket")
+
+
+def current_pages(captures: DataFrame, folder: str) -> DataFrame | None:
+    """The page table in `folder`, if there is one and it holds the latest pages of exactly these `captures`."""
+    spark = captures.sparkSession
+    if not VersionedFolder(spark, f"{folder}/{_LOADED_FILES}").exists():
+        return None
+    store = PageStore(spark, folder)
+    return store.read() if store.is_current(captures) else None

@@ -2,19 +2,29 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
+
+from jobledger.operators import pages
 from jobledger.plans.monitoring.crawls import refetch_queue
 from jobledger.plans.scraping.details import merged_jobs
-from jobledger.plans.scraping.listings import search_listings, unnest_results
+from jobledger.plans.scraping.listings import listing_fields, search_listings, unnest_results
 from jobledger.plans.scraping.pages import entry_by_prefix, ingest_captures, page_status
+from jobledger.plans.tracking.daily_job import job_tracker
 from jobledger.settings import SearchDefaults, SiteProfile
+from jobledger.sources.inputs import read_input
 from jobledger.sources.tables import VersionedFolder, read_published
-from jobledger.stores.pages import PageStore
+from jobledger.sql_statements import statement
+from jobledger.stores.pages import PageStore, current_pages
 from tests.support import (
+    arrow_table,
+    assert_same,
     capture,
     detail_page,
     job_url,
     results_page,
+    run_sql,
     search,
     search_url,
     state_page,
@@ -127,6 +137,39 @@ def test_ingest_reads_json_lines_quarantines_and_skips_files_it_has_loaded(spark
     assert values(PageStore(spark, out).read_run("other"), "url", "html") == [("c", "theirs")]
 
 
+def test_jobs_start_from_a_current_page_table_and_give_the_same_rows(spark, data_dir, tmp_path):
+    out = str(tmp_path)
+    ingest_captures(spark, data_dir, out_dir=out)
+    with mock.patch.object(pages, "latest_pages", side_effect=AssertionError("raw captures were unwrapped")):
+        for job in (search_listings, merged_jobs, job_tracker):
+            assert_same(job(spark, data_dir, out_dir=out), run_sql(data_dir, statement(job.__name__)))
+
+
+def test_a_page_table_of_other_files_is_not_used(spark, tmp_path):
+    def land(folder, name):
+        (tmp_path / folder / "captures.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("captures", [capture("a", name)]), tmp_path / folder / "captures.parquet" / name)
+        return read_input(spark, str(tmp_path / folder), "captures")
+
+    out = str(tmp_path / "out")
+    first = land("in", "first")
+    assert current_pages(first, out) is None
+    PageStore(spark, out).load(first)
+    assert values(current_pages(first, out), "html") == [("first",)]
+
+    both = land("in", "second")
+    assert current_pages(both, out) is None
+    PageStore(spark, out).load(both)
+    assert values(current_pages(both, out), "html") == [("second",)]
+    assert current_pages(first, out) is None
+
+
+def test_a_very_long_text_in_a_state_costs_no_listing(spark, tmp_path):
+    captures = [capture(search_url(1), results_page({"id": "long", "abstract": "x" * 21_000_000}, "short"))]
+    listed = listing_fields(spark, write_tables(tmp_path, searches=[search(1)], captures=captures))
+    assert values(listed.selectExpr("job_id", "length(description) AS size")) == [("long", 21_000_000), ("short", None)]
+
+
 def test_raw_listings_and_entries_are_the_json_that_the_site_sent(spark, data_dir):
     listings = {tuple(row[:3]): json.loads(row.listing_json) for row in unnest_results(spark, data_dir).collect()}
     accepted = (row for row in stated_rows(data_dir, "all_listings") if row["accepted"])
