@@ -48,7 +48,7 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     own, counted = F.xxhash64(*key), F.col("hash")
     repeated = rows.groupBy(own.alias("hash")).count().where(F.col("count") > 1)
     bitmap = F.broadcast(repeated.groupBy(word(counted).alias("_word")).agg(F.bit_or(bit(counted)).alias("_bits")))
-    is_set = (word(own) == F.col("_word")) & (bit(own).bitwiseAND(F.col("_bits")) != 0)
+    is_set = (word(own) == bitmap["_word"]) & (bit(own).bitwiseAND(bitmap["_bits"]) != 0)
     return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
 
 
