@@ -10,7 +10,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from jobledger.jobs import Job, all_jobs
@@ -38,11 +38,11 @@ def _add_flag(command: argparse.ArgumentParser, name: str, annotation: object, d
         command.add_argument(flag, type=_CONVERTERS[plain_types[0]], default=default, help=hint)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job. Settings objects get a flag per field, such as `--site-base-url`."""
     parser = argparse.ArgumentParser(prog="jobledger", description="Spark jobs over captured job-board pages.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -70,9 +70,9 @@ def job_arguments(given: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the `jobs`, by default one of `all_jobs`."""
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobledger").setLevel(logging.INFO)
     spark = build_session(given.master)

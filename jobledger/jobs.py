@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +20,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own_and_public = function.__module__ == found.name and not name.startswith("_")
-                if is_own_and_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own_and_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own_and_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
