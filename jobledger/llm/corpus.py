@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import column
+from jobledger.operators.pruning import split_off_repeats
 from jobledger.operators.skew import shuffle_partitions
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 # In Java these six characters are exactly \s, which matches much faster than a spelled-out class.
 WORD = r"\S+"
 
+# Up to this share of rows with a repeated key, a second scan is cheaper than shuffling the other rows too.
+_FEW_REPEATS = 0.1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet`."""
@@ -34,12 +38,21 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """Make `key` identify a row, which is how every operator reads its input.
 
     A row without a key cannot be referred to and is left out. Rows that share a key are one document:
-    the row with the greatest `content` stands for it. If a look at the keys alone finds no repeat,
-    the contents are not shuffled.
+    the row with the greatest `content` stands for it. The keys are looked at first. Without repeats no
+    content is shuffled, and with few of them only that of the repeated keys.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).count() == 0:
+    count = F.col("count")
+    all_rows, repeated = rows.groupBy(key).count().agg(F.sum(count), F.sum(F.when(count > 1, count))).first()
+    if not repeated:
         return rows
+    if repeated > _FEW_REPEATS * all_rows:
+        return _greatest_per_key(rows, key, content)
+    alone, others = split_off_repeats(rows, [key])
+    return alone.union(_greatest_per_key(others, key, content))
+
+
+def _greatest_per_key(rows: DataFrame, key: str, content: str) -> DataFrame:
     row = F.struct("*")
     chosen = F.max_by(row, F.struct(content, F.to_json(row)))
     # The grouping column itself is returned, so that a later join on it needs no further shuffle.
