@@ -85,6 +85,20 @@ def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select(*pieces.columns, "text")
 
 
+def as_sequences(pieces: DataFrame) -> DataFrame:
+    """One training sequence per `bin` of `with_piece_texts`: its `size`, `pieces` and `text`.
+
+    The pieces are in order, each with its `offset`, `size`, `doc_id`, `copy` and `start`, from which a
+    trainer can mask attention across documents. The text is theirs joined by a space; an empty piece, or
+    one without a text, adds nothing to it. A bin never holds more than the pieces of one pool.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "size", "doc_id", "copy", "start", "text")))
+    bins = pieces.groupBy("bin").agg(F.sum("size").alias("size"), ordered.alias("ordered"))
+    places = F.transform("ordered", lambda piece: piece.dropFields("text"))
+    text = F.array_join(F.array_remove(F.col("ordered")["text"], ""), " ")
+    return bins.select("bin", "size", places.alias("pieces"), text.alias("text"))
+
+
 def _numbered_copies(counted: DataFrame, block: int) -> DataFrame:
     """`count` rows for each row, numbered by `copy`. Blocks of them are spread out, as there can be very many."""
     last = F.col("count") - 1

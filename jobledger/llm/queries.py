@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import read_table, texts_by_id, word_count, words
+from jobledger.llm.corpus import one_row_per_id, read_table, texts_by_id, word_count, words
 from jobledger.llm.jaccard_join import similarity_classes
 from jobledger.llm.line_dedup import dedupe_lines
 from jobledger.llm.mixing import cyclic_weights, mix_sources
-from jobledger.llm.packing import pack
+from jobledger.llm.packing import as_sequences, pack, with_piece_texts
 from jobledger.llm.quality_classifier import fit_quality_model, quality_score
 from jobledger.llm.quality_rules import apply_quality_rules
+from jobledger.llm.shard_files import DOCUMENTS_PER_PART, ShardFiles
 from jobledger.llm.sharding import assign_shards, links_within_groups
 from jobledger.llm.substring_dedup import remove_repeated_passages
 from jobledger.llm.suffix_dedup import remove_repeated_bytes
 from jobledger.llm.top_k import quantized, top_k_inner_products
 from jobledger.operators.pruning import narrowing_to
-from jobledger.sources.scratch import materialize
+from jobledger.sources.scratch import materialize, output_folder
 
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -66,6 +67,15 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def write_shard_files(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, documents_per_part: int = DOCUMENTS_PER_PART
+) -> DataFrame:
+    """Write the texts to `shards` as `shard_documents` places them, and return the manifest of the files."""
+    shards = ShardFiles(spark, f"{output_folder(spark, out_dir)}/shards")
+    shards.write(read_table(spark, data_dir, "documents"), shard_documents(spark, data_dir), documents_per_part)
+    return shards.manifest()
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it loses to earlier documents, and a digest of what stays."""
     deduped = dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -98,6 +108,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_words(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document once, packed into sequences of 2,048 words: their texts, and where each piece lies."""
+    docs = read_table(spark, data_dir, "documents")
+    return as_sequences(with_piece_texts(materialize(packed_words(one_row_per_id(docs))), docs))
+
+
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the greatest inner product, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
