@@ -45,6 +45,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the caller has made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def names_descending(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """The names in a folder that start with `prefix`, greatest first; none if there is no such folder."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")

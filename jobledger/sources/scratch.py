@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.concurrency import concurrently
 from jobledger.session import is_local, session_defaults
+from jobledger.sources import files
 
 # Once a step's rows are stored, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -47,7 +48,10 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     This cuts the lineage, and unlike a cache it lets later steps prune columns and lets the planner
     see the true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    return _store(rows, scratch_path(rows.sparkSession, "step"), rows_per_file)
+
+
+def _store(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -56,3 +60,20 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` independent tables side by side."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+class Generations:
+    """The successive states of an iteration, of which only the newest stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._newest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next state, then delete the one that this object stored before it."""
+        path = scratch_path(self._spark, "step")
+        stored = _store(rows, path)
+        if self._newest:
+            files.remove(self._spark, self._newest)
+        self._newest = path
+        return stored
