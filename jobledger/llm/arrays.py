@@ -31,6 +31,16 @@ def multipliers(count: int, seed: int = 0) -> np.ndarray:
     return mix(np.arange(count) + (seed << 32)) | 1
 
 
+def exact(values: np.ndarray, largest_result: int) -> np.ndarray:
+    """Integers in a type in which results up to this size cannot overflow."""
+    return values if largest_result < 2**63 else values.astype(object)
+
+
+def magnitude(values: np.ndarray) -> int:
+    """The greatest absolute value."""
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For `counts[i]` entries per owner `i`: each entry's owner, and its number within the owner."""
     owner = np.repeat(np.arange(len(counts)), counts)

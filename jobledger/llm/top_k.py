@@ -21,18 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from jobledger.llm.arrays import expand
+from jobledger.llm.arrays import exact, expand, magnitude
 from jobledger.llm.corpus import bounded_sample, one_row_per_id
 from jobledger.operators.skew import top_per_group
 from jobledger.sources.scratch import materialize_all
 
 MAX_PIVOTS = 1024
 
-# Below this squared length, every inner product fits in a bigint.
-_MAX_SQUARED_LENGTH = 2.0**62
 # Rounding error allowed for in distances on the unit sphere.
 _MARGIN = 1e-6
-_SCORES = "query_id bigint, vec_id bigint, score bigint"
+_SCORES = "query_id bigint, vec_id bigint, score bigint, overflow int"
 
 
 @dataclass(frozen=True)
@@ -52,13 +50,16 @@ class SearchLayout:
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
-    """floor(`scale` * x) for each component. One that is not finite, or does not fit a bigint, becomes null."""
+    """floor(`scale` * x) for each component. A vector with a null or non-finite component becomes null.
+
+    In any other, a component that does not fit a bigint fails the job rather than lose the vector.
+    """
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("A component overflows bigint"))
 
-    return F.transform(vector, component)
+    return F.when(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.transform(vector, component))
 
 
 def top_k_inner_products(
@@ -68,8 +69,9 @@ def top_k_inner_products(
 
     Both inputs have `vec_id` and an integer array `vector`. Returns `query_id`, `rank` from 1, `vec_id`
     and `score`, with ties going to the lesser `vec_id`. A shorter vector is padded with zeros. One that is
-    null, holds a null, or is 2**31 or more long, so that a score could overflow, takes no part. Other
-    columns are ignored, and rows are identified by `one_row_per_id`.
+    null or holds a null takes no part. Scores are exact at any size, and only one that is returned and does
+    not fit a bigint fails the job. Other columns are ignored, rows are identified by `one_row_per_id`, and
+    without queries or without data the result is empty.
     """
     spark = data.sparkSession
     queries, data = materialize_all(_usable(queries), _usable(data))
@@ -87,15 +89,16 @@ def top_k_inner_products(
         tile = ("group", "query_block", "data_block")
         pairs = query_tiles.groupBy(*tile).cogroup(data_tiles.groupBy(*tile))
         scores = pairs.applyInArrow(lambda asking, offered: solve(asking, offered), _SCORES)
-    best = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(scores, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k, "rank")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error("A score overflows bigint"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + F.pow(value, 2))
     measured = one_row_per_id(typed, "vec_id", "vector").withColumn("squared_length", squared_length)
-    return measured.where(F.col("squared_length") < _MAX_SQUARED_LENGTH)
+    return measured.where(F.isnotnull("squared_length"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -201,11 +204,15 @@ def _solve_tile(queries: pa.Table, data: pa.Table, width: int, k: int, skip_own_
     if skip_own_id:
         chosen &= query_ids[:, None] != data_ids
     query, row = np.nonzero(chosen)
-    return pa.table({"query_id": query_ids[query], "vec_id": data_ids[row], "score": scores[query, row]})
+    found, bigint = scores[query, row], np.iinfo(np.int64)
+    overflow = (found > bigint.max).astype(np.int32) - (found < bigint.min)
+    score = np.where(overflow, 0, found).astype(np.int64)
+    return pa.table({"query_id": query_ids[query], "vec_id": data_ids[row], "score": score, "overflow": overflow})
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact products, through the much faster floating-point routines where no sum can exceed 2**53."""
-    if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1] < 2**53:
+    largest = magnitude(left) * magnitude(right) * left.shape[1]
+    if largest < 2**53:
         return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    return exact(left, largest) @ right.T

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from jobledger.llm import top_k
 from jobledger.llm.top_k import SearchLayout, quantized, top_k_inner_products
 
@@ -24,9 +26,9 @@ def search(spark, queries, data, k, **options):
 def test_ties_a_hot_vector_and_odd_vectors(spark):
     draw = random.Random(11)
     vectors = [[draw.randint(-4, 4) for _ in range(4)] for _ in range(300)] + [[3, 3, 3, 3]] * 150
-    data = list(enumerate([[0, 0, 0, 0], *vectors, [], [9], [1, 1, 1, 1, 1, 1]]))
+    data = list(enumerate([[0, 0, 0, 0], *vectors, [2**40], [], [9], [1, 1, 1, 1, 1, 1]]))
     queries = data[::10] + data[-3:]
-    unusable = [(-1, None), (-2, [1, None]), (-3, [2**40]), (None, [5, 5, 5, 5]), data[0]]
+    unusable = [(-1, None), (-2, [1, None]), (None, [5, 5, 5, 5]), data[0]]
     layout = SearchLayout(pivots=12, tile_queries=8, tile_rows=100)
     assert search(spark, queries + unusable, data + unusable, 5, layout=layout) == brute_force(queries, data, 5)
 
@@ -46,10 +48,24 @@ def test_huge_scores_stay_exact_and_few_rows_are_all_returned(spark):
     assert search(spark, data[:1], data, 5) == [(0, 1, 2, 2**60 + 3), (0, 2, 1, 2**60 + 2)]
 
 
+def test_a_very_long_vector_is_found_and_only_a_returned_score_can_overflow(spark):
+    data = [(0, [256, 0]), (1, [256 * 10**7, 0]), (2, [1, 1]), (3, [0, -(2**62)]), (4, [0, 4])]
+    assert search(spark, data[:1], data, 1) == [(0, 1, 1, 256 * 256 * 10**7)]
+    assert search(spark, data[4:], data, 3) == brute_force(data[4:], data, 3)
+    with pytest.raises(Exception, match="overflows bigint"):
+        search(spark, data[4:], data, 4)
+
+
 def test_no_queries_or_no_data(spark):
     assert search(spark, [], [(1, [1])], 5) == search(spark, [(1, [1])], [], 5) == []
 
 
-def test_quantizing_floors_and_nulls_what_does_not_fit(spark):
-    rows = spark.createDataFrame([([0.5, -0.001, float("nan"), float("-inf"), 1e30, None],)], "vector array<float>")
-    assert rows.select(quantized("vector", 256)).first()[0] == [128, -1, None, None, None, None]
+def test_quantizing_floors_and_drops_only_vectors_that_are_not_finite(spark):
+    def quantize(*vectors):
+        rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
+        return [row[0] for row in rows.select(quantized("vector", 256)).collect()]
+
+    odd = [[1e30, float("nan")], [float("-inf")], [1.0, None], None]
+    assert quantize([0.5, -0.001, 1e7], *odd) == [[128, -1, 256 * 10**7], None, None, None, None]
+    with pytest.raises(Exception, match="overflows bigint"):
+        quantize([1e30])
