@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import one_row_per_id, read_table, texts_by_id, word_count, words
+from jobledger.llm.alignment import link_scores, pair_counts, token_groups
+from jobledger.llm.bpe import decoded_text, encode_documents
+from jobledger.llm.clustering import cluster_vectors
+from jobledger.llm.corpus import one_row_per_id, read_table, texts_by_id, total, word_count, words
 from jobledger.llm.jaccard_join import similarity_classes
 from jobledger.llm.line_dedup import dedupe_lines
 from jobledger.llm.mixing import cyclic_weights, mix_sources
 from jobledger.llm.packing import as_sequences, pack, with_piece_texts
+from jobledger.llm.paired_tokens import PieceVocabulary, paired_tokens
 from jobledger.llm.quality_classifier import fit_quality_model, quality_score
 from jobledger.llm.quality_rules import apply_quality_rules
 from jobledger.llm.shard_files import DOCUMENTS_PER_PART, ShardFiles
@@ -17,6 +21,7 @@ from jobledger.llm.sharding import assign_shards, links_within_groups
 from jobledger.llm.substring_dedup import remove_repeated_passages
 from jobledger.llm.suffix_dedup import remove_repeated_bytes
 from jobledger.llm.top_k import quantized, top_k_inner_products
+from jobledger.llm.vocabulary import BytePairVocabulary, read_tokenizer_file
 from jobledger.operators.pruning import narrowing_to
 from jobledger.sources.scratch import materialize, output_folder
 
@@ -24,6 +29,8 @@ SHARDS = 24
 RECORD_HEADER_BYTES = 8
 MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def is_held_out() -> Column:
@@ -143,3 +150,50 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer: str = BYTE_PAIR_FILE, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, its number of BPE tokens, and digests of their ids and of the text that they decode to."""
+    vocabulary = BytePairVocabulary(read_tokenizer_file(tokenizer, tokenizer_dir))
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoded_text("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def centroid_clustering(
+    spark: SparkSession, data_dir: str, *, clusters: int = 8, dimensions: int = 64, rounds: int = 10, seed: int = 3
+) -> DataFrame:
+    """Per embedding, in steps of 1/1024: its k-means cluster, its squared distance, and the sums of those."""
+    embeddings = read_table(spark, data_dir, "embeddings").where(F.size("embedding") == dimensions)
+    vectors = embeddings.select("vec_id", quantized("embedding", 1024).alias("vector"))
+    members, centroids, _ = cluster_vectors(vectors, clusters, dimensions=dimensions, rounds=rounds, seed=seed)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    inertias = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    per_cluster = materialize(inertias.join(F.broadcast(centroids.select("cluster", digest)), "cluster"))
+    inertia = F.lit(total(per_cluster, "cluster_inertia")).cast("long").alias("inertia")
+    described = members.join(F.broadcast(per_cluster), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256")
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    byte_pair_tokenizer: str = BYTE_PAIR_FILE,
+    piece_tokenizer: str = PIECE_FILE,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Per document, how the tokens of two tokenizers line up, and how usual its links are in the corpus."""
+    a = BytePairVocabulary(read_tokenizer_file(byte_pair_tokenizer, tokenizer_dir))
+    b = PieceVocabulary(read_tokenizer_file(piece_tokenizer, tokenizer_dir))
+    tokens = materialize(paired_tokens(read_table(spark, data_dir, "documents"), a, b))
+    scores = link_scores(tokens, materialize(pair_counts(tokens, a, b)), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = token_groups(tokens, a, b).withColumn("groups_sha256", digest).drop("groups")
+    aligned = groups.join(scores, "doc_id", "left").fillna(0)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
