@@ -92,16 +92,15 @@ class WordMemory:
     It starts afresh once it holds about `REMEMBERED_BYTES`, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Encodings]):
-        self._encode = encode
+    def __init__(self):
         self._packed, self._bytes = {SEPARATOR: b""}, 0
 
-    def __call__(self, words: pa.ListArray) -> pa.ListArray:
+    def __call__(self, words: pa.ListArray, encode: Callable[[list[bytes]], Encodings]) -> pa.ListArray:
         if self._bytes > REMEMBERED_BYTES:
             self._packed, self._bytes = {SEPARATOR: b""}, 0
         coded = pc.dictionary_encode(words.values, memory_pool=pa.system_memory_pool())
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for word, tokens in self._encode([word for word in distinct if word not in self._packed]):
+        for word, tokens in encode([word for word in distinct if word not in self._packed]):
             self._packed[word] = packed = array("i", tokens).tobytes()
             self._bytes += len(word) + len(packed) + _ENTRY_OVERHEAD_BYTES
 
@@ -118,10 +117,10 @@ class BytePairEncoder:
         ignored = set() if match_special else vocabulary.special
         self._added = {content: token for content, token in vocabulary.added.items() if content not in ignored}
         self._vocabulary, self._split = vocabulary, WordSplitter(self._added)
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory()
 
     def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
-        return self._memory(self._split(texts))
+        return self._memory(self._split(texts), self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> Encodings:
         yield from ((word, [self._added[word]]) for word in words if word in self._added)

@@ -42,7 +42,7 @@ class PieceEncoder:
     def __init__(self, vocabulary: PieceVocabulary):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.file)
         self._by_words = vocabulary.stays_within_words
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory()
 
     def __call__(self, spaced_texts: Sequence[bytes]) -> pa.ListArray:
         data = joined(spaced_texts)
@@ -51,7 +51,7 @@ class PieceEncoder:
         if self._by_words:
             # A final space stays with its word, because the model encodes nothing for a space alone.
             opens |= is_space & ~np.roll(is_space, 1) & ~np.roll(is_edge, -1)
-        return self._memory(words_at(data, np.flatnonzero(opens)))
+        return self._memory(words_at(data, np.flatnonzero(opens)), self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> Encodings:
         return zip(words, self._model.encode([word[1:] for word in words], num_threads=1))

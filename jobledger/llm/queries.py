@@ -23,6 +23,7 @@ from jobledger.llm.suffix_dedup import remove_repeated_bytes
 from jobledger.llm.top_k import quantized, top_k_inner_products
 from jobledger.llm.vocabulary import BytePairVocabulary, read_tokenizer_file
 from jobledger.operators.pruning import narrowing_to
+from jobledger.session import session_defaults
 from jobledger.sources.scratch import materialize, output_folder
 
 SHARDS = 24
@@ -32,6 +33,12 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
+# A row of token ids is several times its text, and Spark's usual batches would hold thousands of them.
+_SHORT_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def is_held_out() -> Column:
     """Whether a `doc_id` is in the fifth of the documents whose labels the classifier never sees."""
@@ -191,9 +198,10 @@ def tokenizer_alignment(
     """Per document, how the tokens of two tokenizers line up, and how usual its links are in the corpus."""
     a = BytePairVocabulary(read_tokenizer_file(byte_pair_tokenizer, tokenizer_dir))
     b = PieceVocabulary(read_tokenizer_file(piece_tokenizer, tokenizer_dir))
-    tokens = materialize(paired_tokens(read_table(spark, data_dir, "documents"), a, b))
-    scores = link_scores(tokens, materialize(pair_counts(tokens, a, b)), a, b)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    groups = token_groups(tokens, a, b).withColumn("groups_sha256", digest).drop("groups")
-    aligned = groups.join(scores, "doc_id", "left").fillna(0)
+    with session_defaults(spark, _SHORT_BATCHES):
+        tokens = materialize(paired_tokens(read_table(spark, data_dir, "documents"), a, b))
+        scores = link_scores(tokens, materialize(pair_counts(tokens, a, b)), a, b)
+        groups = token_groups(tokens, a, b).withColumn("groups_sha256", digest).drop("groups")
+        aligned = materialize(groups.join(scores, "doc_id", "left").fillna(0))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
