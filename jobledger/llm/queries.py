@@ -164,12 +164,14 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of their ids and of the text that they decode to."""
     vocabulary = BytePairVocabulary(read_tokenizer_file(tokenizer, tokenizer_dir))
-    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    digests = encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decoded_text("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    with session_defaults(spark, _SHORT_BATCHES):
+        return materialize(digests)
 
 
 def centroid_clustering(
