@@ -1,120 +1,236 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations only.
 
-Linked documents start in evenly filled shards. In each pass they ask to join the shard that holds most
-of their neighbours, and each shard admits the most useful moves that its free room allows. Documents
-without links cut nothing wherever they go, so they are placed last and level the shards.
+Linked documents are poured into the shards in order of their least neighbour, so those close together start
+together. In each pass they ask to join the shard that holds most of their neighbours. The requests are added
+up into a bounded number of lots, and quotas admit the most useful lots that fit, with opposite moves making
+room for each other. Documents without links cut nothing wherever they go, so they come last and level the shards.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from itertools import accumulate
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, chain, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.llm.corpus import one_row_per_id, total
+from jobledger.concurrency import concurrently
 from jobledger.operators.ordering import OrderedGroups, number_rows
 from jobledger.operators.skew import splittable_join
 from jobledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The quota table has at most this many rows, or `_GRADES` for each two shards if that is more.
+MAX_LOTS = 1 << 16
+
+# Moves that gain 1, 2 to 3, 4 to 7, and more links are kept in different lots.
+_GRADES = 4
+_LINKED, _LARGE, _SMALL = range(3)
+
 
 def links_within_groups(members: DataFrame, group: str) -> DataFrame:
     """Link each `doc_id` to the least one of its `group`, as `other_id`. A null group links nothing."""
     members = members.select("doc_id", F.col(group).alias("group"))
-    hubs = members.groupBy("group").agg(F.min("doc_id").alias("other_id"))
-    return splittable_join(members, hubs, ["group"]).where(F.col("doc_id") != F.col("other_id")).drop("group")
+    hubs = members.groupBy("group").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
+    linked = splittable_join(members, hubs.where(F.col("other_id") < F.col("last")), ["group"])
+    return linked.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id")
 
 
-def assign_shards(
-    nodes: DataFrame, links: DataFrame, shards: int, *, slack: float = 0.05, max_passes: int = 8
-) -> DataFrame:
+def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, *, slack: float = 0.05) -> DataFrame:
     """Give each of the `nodes` (`doc_id`, `size`) a `shard`, and a `slot` in it that is gapless from 0.
 
     Shards get nearly equal sizes and few of the `links` (`doc_id`, `other_id`) cross them. Linked
     documents may fill a shard up to the mean size, or to `slack` over their own mean where that is
-    more. Only the first placement can pass that, by less than one document. A group larger than a
-    shard is split.
-
-    A null or negative size counts as 0. Links have no direction; repeated ones count once, and those
-    to itself, to null or to an unknown document are ignored. Other columns are not returned, and rows
-    are identified by `one_row_per_id`. The result does not depend on the order or partitioning of the input.
+    more. Only the first placement can pass that, by less than one document. A group larger than a shard
+    is split, and a document larger than a shard is not. There is no limit on passes: they end when no lot
+    that would gain fits its target, and the best exchange between two full shards does not help either.
+
+    A null or negative size counts as 0. A row without an id is left out, and one id is one document of its
+    greatest size. Links have no direction; repeated ones count once, and those to itself, to null or to an
+    unknown document cut nothing. Ties are broken by hashes of ids, so the result does not depend on the
+    order or partitioning of the input. Other columns are not returned, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    nodes = one_row_per_id(nodes.select("doc_id", size), content="size")
-    ends = links.select("doc_id", "other_id").where(F.col("doc_id") != F.col("other_id"))
-    edges = materialize(ends.union(ends.select("other_id", "doc_id")).distinct())
-    has_links = edges.select("doc_id").distinct().withColumn("linked", F.lit(True))
-    nodes = materialize(nodes.join(has_links, "doc_id", "left"))
-    linked, loose = nodes.where("linked").drop("linked"), nodes.where(F.isnull("linked")).drop("linked")
-
-    placed = _pour(linked, [0] * shards)
-    capacity = max(total(nodes, "size"), total(linked, "size") * (1 + slack)) / shards
-    for _ in range(max_passes):
-        moves = _moves(placed, edges, [capacity - load for load in _loads(placed, shards)])
-        if moves is None:
-            break
-        moved = placed.join(moves, "doc_id", "left")
-        placed = materialize(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")))
+    ends = links.where(F.col("doc_id") != F.col("other_id"))
+    both_ways = F.explode(F.create_map("doc_id", "other_id", "other_id", "doc_id")).alias("doc_id", "other_id")
+    edges = materialize(ends.select(both_ways).distinct())
+    nodes = materialize(_with_anchors(nodes, edges))
+
+    size, linked_size = F.col("size"), F.when(F.isnotnull("anchor"), F.col("size"))
+    figures = nodes.agg(F.sum(size), F.count("*"), F.sum(linked_size), F.max(linked_size)).first()
+    all_bytes, documents, linked_bytes, largest_document = (figure or 0 for figure in figures)
+    clusters = nodes.where(F.isnotnull("anchor")).groupBy("anchor").agg(F.sum(size).alias("size"))
+    queued, largest_cluster = concurrently(
+        nodes.sparkSession,
+        lambda: materialize(_queue_up(nodes, all_bytes / max(documents, 1))),
+        lambda: clusters.agg(F.max(size)).first()[0] or 0,
+    )
+
+    # Shards are filled only as high as the largest cluster needs, and never so high that no move would fit.
+    capacity = max(all_bytes, linked_bytes * (1 + slack)) / shards
+    level = max(linked_bytes / shards, min(largest_cluster, capacity / (1 + slack), capacity - largest_document))
+    poured = _pour(queued.where(F.col("tier") == _LINKED), [level] * shards).select("doc_id", "size", "shard")
+    placed = _propagate(poured, edges, [capacity - held.size for held in _contents(poured, shards)])
+    return _level_and_number(placed, queued, shards)
+
+
+def _with_anchors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `doc_id` once, with its `size` and, if it has links, the least of it and its neighbours as `anchor`."""
+    sized = nodes.select("doc_id", F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"))
+    merged = sized.unionByName(edges, allowMissingColumns=True).groupBy("doc_id")
+    anchor = F.when(F.count("other_id") > 0, F.least(F.min("other_id"), F.col("doc_id"))).alias("anchor")
+    return merged.agg(F.max("size").alias("size"), anchor).dropna(subset=["doc_id", "size"])
 
-    # Small documents go in last, where they even out what the large ones left.
-    is_large = F.col("size") > (loose.agg(F.avg("size")).first()[0] or 0)
-    for filler in (loose.where(is_large), loose.where(~is_large)):
-        placed = placed.union(_pour(filler, _loads(placed, shards)))
-    return number_rows(placed, ["shard"], ["doc_id"], "slot").withColumn("slot", F.col("slot") - 1)
 
+def _queue_up(nodes: DataFrame, mean_size: float) -> DataFrame:
+    """Put each `tier` in a scrambled order that keeps clusters together, with a `rank` and the bytes up to `end`."""
+    tier = F.when(F.isnotnull("anchor"), _LINKED).when(F.col("size") > mean_size, _LARGE).otherwise(_SMALL)
+    drawn = nodes.select("doc_id", "size", tier.alias("tier"), F.xxhash64(F.coalesce("anchor", "doc_id")).alias("draw"))
+    totals = {"end": F.col("size"), "rank": F.lit(1)}
+    return OrderedGroups.of(drawn, ["tier"], ["draw", "doc_id"]).scan(totals=totals).rows.drop("draw")
 
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    loads = dict(placed.groupBy("shard").sum("size").collect())
-    return [loads.get(shard, 0) for shard in range(shards)]
 
+def _pour(queue: DataFrame, portions: Sequence[float]) -> DataFrame:
+    """Give each shard in turn its portion of a queue's bytes. A document goes where its middle lies."""
+    cuts, middle = F.lit(list(accumulate(portions))[:-1]).cast("array<double>"), F.col("end") - F.col("size") / 2
+    return queue.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= middle)))
+
+
+class _Content(NamedTuple):
+    size: int = 0
+    documents: int = 0
+
+
+def _contents(placed: DataFrame, shards: int) -> list[_Content]:
+    found = {shard: held for shard, *held in placed.groupBy("shard").agg(F.sum("size"), F.count("*")).collect()}
+    return [_Content(*found.get(shard, ())) for shard in range(shards)]
+
+
+def _level_and_number(placed: DataFrame, queued: DataFrame, shards: int) -> DataFrame:
+    """Raise the emptiest shards to one level with the large loose documents, then even that out with the small."""
+    numbered, contents, amounts = concurrently(
+        placed.sparkSession,
+        lambda: number_rows(placed, ["shard"], ["doc_id"], "slot").withColumn("slot", F.col("slot") - 1),
+        lambda: _contents(placed, shards),
+        lambda: queued.agg(*(F.max(F.when(F.col("tier") == tier, F.col("end"))) for tier in (_LARGE, _SMALL))).first(),
+    )
+    for tier, amount in zip((_LARGE, _SMALL), amounts):
+        if amount is None:
+            continue
+        loads = [held.size for held in contents]
+        level = min((amount + below) / raised for raised, below in enumerate(accumulate(sorted(loads)), 1))
+        poured = _pour(queued.where(F.col("tier") == tier), [max(level - load, 0.0) for load in loads])
+        added = _contents(poured, shards)
+        # A shard gets consecutive ranks, which continue its slots.
+        first_ranks = accumulate((more.documents for more in added), initial=1)
+        shifts = F.lit([held.documents - first for held, first in zip(contents, first_ranks)])
+        numbered = numbered.union(poured.select("doc_id", "size", "shard", F.col("rank") + shifts[F.col("shard")]))
+        contents = [_Content(*map(sum, zip(held, more))) for held, more in zip(contents, added)]
+    return numbered
 
-def _pour(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """Deal documents out in a scrambled order so that the emptiest shards rise to one common level."""
-    amount = total(nodes, "size")
-    level = min((amount + below) / count for count, below in enumerate(accumulate(sorted(loads)), 1))
-    cuts = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-    scrambled = OrderedGroups.of(nodes.withColumn("draw", F.xxhash64("doc_id")), [], ["draw", "doc_id"])
-    middle = F.col("end") - F.col("size") / 2
-    shard = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= middle))
-    poured = scrambled.scan(totals={"end": F.col("size")}).rows
-    return materialize(poured.select("doc_id", "size", shard.alias("shard")))
 
+class _Lot(NamedTuple):
+    """Documents that ask to go from one `shard` to one `target`. If only they move, they gain at least `gain`."""
 
-def _moves(placed: DataFrame, edges: DataFrame, rooms: Sequence[float]) -> DataFrame | None:
-    """One pass's moves as `doc_id` and `target`, or None if no document can gain by moving.
+    number: int
+    shard: int
+    target: int
+    size: int
+    gain: int
 
-    Of two neighbours that want to move, only the one with the higher `priority` does. So every gain
-    is real, nothing oscillates, and the cut shrinks in each pass.
+
+class _Survey(NamedTuple):
+    """A placement with each document's `target` and `lot`, the `lots`, each shard's free room, and the links `cut`."""
+
+    documents: DataFrame
+    lots: list[_Lot]
+    rooms: list[float]
+    cut: int
+
+
+def _propagate(placed: DataFrame, edges: DataFrame, rooms: list[float]) -> DataFrame:
+    """Move lots for as long as that cuts fewer links.
+
+    Neighbours that move in the same pass can miss each other. So a pass stands only if the cut has shrunk,
+    and the next one dares more or less of what the quotas allow, by how much of the promised gain came true.
     """
-    wishes = materialize(_wishes(placed, edges, rooms))
-    wanting = wishes.count()
-    log.info("%d documents would gain from another shard", wanting)
-    if not wanting:
-        return None
-    rivals = wishes.select(F.col("doc_id").alias("other_id"), F.col("priority").alias("rival"))
-    strongest = splittable_join(edges, rivals, ["other_id"]).groupBy("doc_id").agg(F.max("rival").alias("rival"))
-    movers = wishes.join(strongest, "doc_id", "left").where(F.isnull("rival") | (F.col("priority") > F.col("rival")))
-    bids = movers.select("doc_id", "size", "target", (F.col("size") / F.col("gain")).alias("price"))
-    queues = OrderedGroups.of(bids, ["target"], ["price", "doc_id"]).scan(totals={"needed": F.col("size")}).rows
-    return queues.where(F.col("needed") <= F.lit(rooms)[F.col("target")]).select("doc_id", "target")
-
-
-def _wishes(placed: DataFrame, edges: DataFrame, rooms: Sequence[float]) -> DataFrame:
-    """For each document, the `target` with room for it that would uncut most links, and that `gain`."""
+    current, daring = _survey(placed, edges, rooms, 0), 1.0
+    for number in count(1):
+        allowed = _steps_within_quotas(current.lots, current.rooms)
+        log.info("Before pass %d, %d links are cut and %d steps are allowed", number, current.cut, len(allowed))
+        if not allowed:
+            break
+        steps = allowed[: math.ceil(daring * len(allowed))]
+        lots = list(chain.from_iterable(steps))
+        shard = F.expr(f"if(lot IN ({', '.join(str(lot.number) for lot in lots)}), target, shard) AS shard")
+        moved = _survey(current.documents.select("doc_id", "size", shard), edges, _after(lots, current.rooms), number)
+        gained = current.cut - moved.cut
+        if gained > 0:
+            current = moved
+        elif len(steps) == 1:
+            break
+        daring = min(2 * daring, 1.0) if 2 * gained >= sum(lot.gain for lot in lots) else daring / 2
+    return current.documents.select("doc_id", "size", "shard")
+
+
+def _survey(placed: DataFrame, edges: DataFrame, rooms: list[float], seed: int) -> _Survey:
+    """Let each document ask for the shard that would uncut most of its links, among those with room if it can."""
+    target, pull, shards = F.col("target"), F.col("pull"), len(rooms)
     homes = placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
-    pulls = splittable_join(edges, homes, ["other_id"]).groupBy("doc_id", "target").agg(F.count("*").alias("pull"))
-    room = F.lit(rooms)[F.col("target")]
-    options = pulls.join(placed, "doc_id").groupBy("doc_id", "size").agg(
-        F.sum("pull").alias("degree"),
-        F.max(F.when(F.col("target") == F.col("shard"), F.col("pull")).otherwise(0)).alias("at_home"),
-        F.max(F.when(F.col("size") <= room, F.struct("pull", room, "target"))).alias("best"),
+    pulls = splittable_join(edges, homes, ["other_id"]).groupBy("doc_id", target).agg(F.count("*").alias("pull"))
+    room = F.get(F.lit(rooms), target)
+    options = placed.join(pulls, "doc_id", "left").groupBy("doc_id", "size", "shard").agg(
+        F.sum(F.when(target != F.col("shard"), pull)).alias("cut"),
+        F.max(F.when(target == F.col("shard"), pull).otherwise(0)).alias("at_home"),
+        F.max(F.when(F.col("size") <= room, F.struct(pull, room, target))).alias("with_room"),
+        F.max(F.struct(pull, room, target)).alias("strongest"),
     )
-    gain = (F.col("best.pull") - F.col("at_home")).alias("gain")
-    priority = F.struct("degree", "doc_id").alias("priority")
-    return options.select("doc_id", "size", "best.target", gain, priority).where(F.col("gain") > 0)
+    choices = F.col("with_room"), F.col("strongest")
+    best = F.coalesce(*(F.when(choice["pull"] > F.col("at_home"), choice) for choice in choices))
+    gain, draws = best["pull"] - F.col("at_home"), max(MAX_LOTS // (_GRADES * shards**2), 1)
+    route = F.col("shard").cast("long") * shards + best["target"]
+    graded = route * _GRADES + F.least(F.length(F.bin(gain)), F.lit(_GRADES)) - 1
+    lot = graded * draws + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(draws))
+    wishes = best["target"].alias("target"), gain.alias("gain"), lot.alias("lot")
+    documents = materialize(options.select("doc_id", "size", "shard", "cut", *wishes))
+
+    sums = documents.groupBy("lot", "shard", "target").sum("size", "gain", "cut").collect()
+    lots = [_Lot(*row[:-1]) for row in sums if row.lot is not None]
+    return _Survey(documents, lots, rooms, sum(row[-1] or 0 for row in sums) // 2)
+
+
+def _steps_within_quotas(lots: Iterable[_Lot], rooms: list[float]) -> list[list[_Lot]]:
+    """Single lots that fit, most gain per byte first, then exchanges of two. Any first so many keep the quotas.
+
+    Between two shards, single lots go one way only, so that neighbours do not merely swap places.
+    """
+    steps, routes, waiting = [], set(), defaultdict(list)
+    for lot in sorted(lots, key=lambda lot: (lot.size / lot.gain, lot.number)):
+        if lot.size <= rooms[lot.target] and (lot.target, lot.shard) not in routes:
+            routes.add((lot.shard, lot.target))
+            steps.append([lot])
+            rooms = _after([lot], rooms)
+        else:
+            waiting[lot.shard, lot.target].append(lot)
+    for lot in [lot for queue in waiting.values() for lot in queue if lot.shard < lot.target]:
+        opposite = waiting[lot.target, lot.shard]
+        least, most = lot.size - max(rooms[lot.target], 0), lot.size + max(rooms[lot.shard], 0)
+        if partner := next((other for other in opposite if least <= other.size <= most), None):
+            opposite.remove(partner)
+            steps.append([lot, partner])
+            rooms = _after([lot, partner], rooms)
+    return steps
+
+
+def _after(lots: Iterable[_Lot], rooms: Sequence[float]) -> list[float]:
+    rooms = list(rooms)
+    for lot in lots:
+        rooms[lot.shard] += lot.size
+        rooms[lot.target] -= lot.size
+    return rooms

@@ -1,10 +1,13 @@
 """Shards are even and gapless, and keep linked documents together."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
-from jobledger.llm.sharding import assign_shards, links_within_groups
-from tests.llm.corpora import by_id
+from jobledger.llm import queries
+from jobledger.llm.sharding import _propagate, assign_shards, links_within_groups
+from tests.llm.corpora import by_id, documents
+from tests.support import frame
 
 NODES = "doc_id bigint, size bigint, shard string"
 LINKS = "doc_id bigint, other_id bigint"
@@ -32,6 +35,55 @@ def test_groups_gather_while_shards_stay_even(spark):
     assert max(homes["hot"].values()) >= 110
 
 
+def test_thousands_of_small_groups_stay_whole_and_a_hot_one_fills_few_shards(spark):
+    groups = [str(doc_id % 2500) if doc_id < 10_000 else "hot" for doc_id in range(15_000)]
+    nodes = frame(spark, NODES, [(doc_id, 100, group) for doc_id, group in enumerate(groups)])
+    homes, loads = defaultdict(set), Counter()
+    for doc_id, (shard,) in by_id(assign_shards(nodes, links_within_groups(nodes, "shard"), 24), "shard").items():
+        homes[groups[doc_id]].add(shard)
+        loads[shard] += 1
+    assert len(homes.pop("hot")) <= 9
+    assert sum(len(shards) == 1 for shards in homes.values()) >= 0.999 * 2500
+    assert len(loads) == 24 and max(loads.values()) <= 1.05 * 15_000 / 24
+
+
+def test_on_a_general_graph_passes_go_on_until_no_document_can_gain(spark):
+    draw = random.Random(5)
+    pairs = {tuple(sorted(draw.sample(range(number % 8, 240, 8), 2))) for number in range(900)}
+    between = {tuple(sorted(draw.sample(range(240), 2))) for _ in range(40)}
+    nodes, links = [(doc_id, 1, None) for doc_id in range(480)], frame(spark, LINKS, pairs | between)
+    shard_of = dict(assign_shards(frame(spark, NODES, nodes), links, 4).select("doc_id", "shard").collect())
+
+    pulls, linked = defaultdict(Counter), Counter(shard_of[doc_id] for doc_id in range(240))
+    for one, other in pairs | between:
+        pulls[one][shard_of[other]] += 1
+        pulls[other][shard_of[one]] += 1
+    with_room = [shard for shard in range(4) if linked[shard] < 120]
+    assert all(pull[shard] <= pull[shard_of[doc_id]] for doc_id, pull in pulls.items() for shard in with_room)
+    # A random placement cuts three links in four.
+    assert sum(shard_of[one] != shard_of[other] for one, other in pairs | between) <= 0.2 * len(pairs | between)
+    assert set(Counter(shard_of.values()).values()) == {120}
+
+
+def test_full_shards_exchange_documents(spark):
+    placed = frame(spark, "doc_id bigint, size bigint, shard int", zip(range(8), [1] * 8, [0, 0, 0, 1, 1, 1, 1, 0]))
+    edges = frame(spark, LINKS, [(a, b) for a in range(8) for b in range(8) if a != b and a // 4 == b // 4])
+    assert by_id(_propagate(placed, edges, [0.0, 0.0]), "shard") == {doc_id: (doc_id // 4,) for doc_id in range(8)}
+
+
+def test_the_job_places_odd_tied_and_oversized_texts_alike_however_they_are_stored(spark, tmp_path):
+    def placed(folder, texts, files):
+        documents(spark, texts).repartition(files).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        return by_id(queries.shard_documents(spark, f"{tmp_path}/{folder}"), "size", "text_crc32", "shard", "slot")
+
+    texts = dict(enumerate([None, None, "", "", "é" * 50_000, *(f"text {number:03}" for number in range(200))]))
+    found = placed("one", texts, 1)
+    assert found == placed("many", dict(reversed(texts.items())), 5)
+    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    assert all(found[doc_id][:2] == (len(text) + 8, zlib.crc32(text)) for doc_id, text in encoded.items())
+    assert found[2][2] == found[3][2] and len({row[2:] for row in found.values()}) == len(texts)
+
+
 def test_no_links_and_fewer_documents_than_shards(spark):
     nodes, links = spark.createDataFrame([(1, 10, None), (2, 10, None)], NODES), spark.createDataFrame([], LINKS)
     placed = by_id(assign_shards(nodes, links, 24), "shard", "slot")
