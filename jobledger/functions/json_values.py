@@ -34,7 +34,7 @@ def parse_document(text: Column | str, schema: str) -> Column:
 
     def from_texts(frame: Column) -> Column:
         is_alone = (F.size(frame) == 2) & (F.get(frame, 1) == "end") & text.rlike(r"\A\s*[\[{]")
-        return F.when(is_alone, _by_levels(F.get(frame, 0), DataType.fromDDL(schema)))
+        return F.when(is_alone, read_by_levels(F.get(frame, 0), DataType.fromDDL(schema)))
 
     def from_variant(frame: Column) -> Column:
         closed = F.try_variant_get(frame, "$[1]", "string") == "end"
@@ -45,7 +45,7 @@ def parse_document(text: Column | str, schema: str) -> Column:
     return let(F.try_parse_json(framed), from_variant)
 
 
-def _by_levels(value: Column, kind: DataType) -> Column:
+def read_by_levels(value: Column, kind: DataType) -> Column:
     """Valid JSON text as `kind`. Members stay text until their own turn, so one of a wrong type spoils no other."""
 
     def unread(member: DataType) -> DataType:
@@ -55,7 +55,7 @@ def _by_levels(value: Column, kind: DataType) -> Column:
         return F.when(value.startswith(opening), F.from_json(value, schema, STRICT_WITHOUT_LIMITS))
 
     def read_members(members: Column) -> Column:
-        fields = (_by_levels(members[field.name], field.dataType).alias(field.name) for field in kind)
+        fields = (read_by_levels(members[field.name], field.dataType).alias(field.name) for field in kind)
         return F.when(members.isNotNull(), F.struct(*fields))
 
     if isinstance(kind, StructType):
@@ -63,10 +63,10 @@ def _by_levels(value: Column, kind: DataType) -> Column:
         return let(one_level("{", schema), read_members)
     if isinstance(kind, ArrayType):
         elements = one_level("[", ArrayType(unread(kind.elementType)))
-        return F.transform(elements, lambda element: _by_levels(element, kind.elementType))
+        return F.transform(elements, lambda element: read_by_levels(element, kind.elementType))
     if isinstance(kind, MapType):
         entries = one_level("{", MapType(StringType(), unread(kind.valueType)))
-        return F.transform_values(entries, lambda _, entry: _by_levels(entry, kind.valueType))
+        return F.transform_values(entries, lambda _, entry: read_by_levels(entry, kind.valueType))
     return value if kind == unread(kind) else value.try_cast(kind)
 
 

@@ -9,10 +9,17 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
-
-from jobledger.functions.columns import built_once, once
-from jobledger.functions.json_values import STRICT_WITHOUT_LIMITS, first_entry, json_text, parse_document, resolve_ref
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
+
+from jobledger.functions.columns import built_once, let, once
+from jobledger.functions.json_values import (
+    STRICT_WITHOUT_LIMITS,
+    first_entry,
+    json_text,
+    parse_document,
+    read_by_levels,
+    resolve_ref,
+)
 from jobledger.functions.salaries import salary_bound
 from jobledger.functions.text import blank_to_null
 from jobledger.settings import SITE, SiteProfile
@@ -27,7 +34,6 @@ NO_JOBS = "no_jobs"
 # What follows the variable's name: an object that ends at the first "};" before a line break.
 _ASSIGNMENT = r"\s*=\s*(\{.*?\});\s*\n"
 
-_RESULTS_PATH = "$.results.jobs"
 _RESULT = """struct<
     id:variant,
     title:string,
@@ -60,17 +66,32 @@ def entry_by_prefix(rows: DataFrame, entries: Column | str, prefix: str) -> Data
 
 
 def search_entries(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
-    """`embedded_state` plus `entry`, the state's first search entry in document order."""
-    # A variant sorts its keys, whereas a map read by from_json keeps them in document order.
-    root_schema = StructType().add(site.root_key, MapType(StringType(), VariantType()))
-    valid_state = F.when(F.col("state_status") == OK, F.col("state_json"))
-    root = F.from_json(valid_state, root_schema, STRICT_WITHOUT_LIMITS)[site.root_key]
-    return entry_by_prefix(embedded_state(pages, site.state_variable), root, site.search_key_prefix)
+    """`embedded_state` plus `entry`, the state's first search entry in document order.
+
+    An entry has a `key`, and its `value` as a variant. Where any entry of the root is too large for a variant
+    or repeats a key, the root is read again as texts, and the entry has its JSON as `text` instead.
+    """
+
+    def root(is_wanted: Column, value_type: DataType) -> Column:
+        # A variant sorts its keys, whereas a map read by from_json keeps them in document order.
+        schema = StructType().add(site.root_key, MapType(StringType(), value_type))
+        return F.from_json(F.when(is_wanted, F.col("state_json")), schema, STRICT_WITHOUT_LIMITS)[site.root_key]
+
+    def as_text(entry: Column) -> Column:
+        return entry.withField("text", entry["value"]).withField("value", F.lit(None).cast("variant"))
+
+    is_valid, parsed = F.col("state_status") == OK, F.col("entry").withField("text", F.lit(None).cast("string"))
+    states, prefix = embedded_state(pages, site.state_variable), site.search_key_prefix
+    reread = let(first_entry(root(is_valid & F.isnull("entry"), StringType()), prefix), as_text)
+    entries = entry_by_prefix(states, root(is_valid, VariantType()), prefix)
+    return entries.withColumn("entry", once(F.coalesce(parsed, reread)))
 
 
 def raw_results(element_type: str = "variant") -> Column:
     """The listings under `entry` as an array; null if there is no such array."""
-    return F.try_variant_get(F.col("entry")["value"], _RESULTS_PATH, f"array<{element_type}>")
+    entry, listings = F.col("entry"), f"array<{element_type}>"
+    from_text = read_by_levels(entry["text"], DataType.fromDDL(f"struct<results:struct<jobs:{listings}>>"))
+    return F.coalesce(F.try_variant_get(entry["value"], "$.results.jobs", listings), from_text["results"]["jobs"])
 
 
 def resolve_refs(results: Column, places: Column) -> Column:

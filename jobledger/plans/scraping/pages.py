@@ -73,9 +73,8 @@ def embedded_state(spark: SparkSession, data_dir: str, *, site: SiteProfile = SI
 def entry_by_prefix(spark: SparkSession, data_dir: str, *, site: SiteProfile = SITE) -> DataFrame:
     """Show the search entry of each page that has one: its key and its value as JSON."""
     entries = _fetched_states(spark, data_dir, site).where(F.col("entry").isNotNull())
-    return entries.select(
-        *PAGE_KEY, F.col("entry.key").alias("search_key"), F.to_json("entry.value").alias("entry_json")
-    )
+    entry_json = F.coalesce("entry.text", F.to_json("entry.value")).alias("entry_json")
+    return entries.select(*PAGE_KEY, F.col("entry.key").alias("search_key"), entry_json)
 
 
 def page_status(

@@ -5,8 +5,10 @@ from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from jobledger.operators import pages
+from jobledger.operators.state import page_status as page_status_of
 from jobledger.plans.monitoring.crawls import refetch_queue
 from jobledger.plans.scraping.details import merged_jobs
 from jobledger.plans.scraping.listings import listing_fields, search_listings, unnest_results
@@ -170,6 +172,24 @@ def test_a_very_long_text_in_a_state_costs_no_listing(spark, tmp_path):
     assert values(listed.selectExpr("job_id", "length(description) AS size")) == [("long", 21_000_000), ("short", None)]
 
 
+def test_repeated_keys_in_any_entry_cost_no_listing(spark, tmp_path):
+    listing = '{"id": 7, "title": "Cook", "salary": {"min": 1.5, "max": 2, "currency": "USD"}%s}'
+    roots = {"sibling": ('"other": {"a": 1, "a": 2},', ""), "own": ("", ', "tag": 1, "tag": 2')}
+    entry = '{"ROOT_QUERY": {%s "jobSearchV7(1)": {"results": {"jobs": [%s]}}}}'
+    states = {query: state_page(entry % (sibling, listing % own)) for query, (sibling, own) in roots.items()}
+    captures = [capture(search_url(1, query), html) for query, html in states.items()]
+    data = write_tables(tmp_path, searches=[search(*numbered) for numbered in enumerate(states)], captures=captures)
+    assert values(listing_fields(spark, data), "job_id", "title", "salary") == [("7", "Cook", "1.5-2 USD")] * 2
+
+
+def test_an_entry_of_140_megabytes_costs_no_listing(spark):
+    before, after = results_page("a", "b").split('"results"')
+    filling = F.repeat(F.lit("x"), F.col("id").cast("int"))
+    html = F.concat(F.lit(f'{before}"log": "'), filling, F.lit(f'", "results"{after}'))
+    checked = page_status_of(spark.range(140_000_000, 140_000_001, numPartitions=1).select(html.alias("html")))
+    assert values(checked, "status", "results.id") == [("ok", ["a", "b"])]
+
+
 def test_raw_listings_and_entries_are_the_json_that_the_site_sent(spark, data_dir):
     listings = {tuple(row[:3]): json.loads(row.listing_json) for row in unnest_results(spark, data_dir).collect()}
     accepted = (row for row in stated_rows(data_dir, "all_listings") if row["accepted"])
