@@ -63,6 +63,13 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how:
     return rows.withColumn("_key", key).join(keyed_lookup, "_key", _one_sided(how)).drop("_key")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast `lookup` if it is measured to be small, and else make a `splittable_join`."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), _one_sided(how))
+    return splittable_join(rows, lookup, on, how)
+
+
 def _one_sided(how: str) -> str:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Lookup rows are repeated when a key is split, so a {how} join is not possible")

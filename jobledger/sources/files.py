@@ -45,6 +45,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder that the caller has made itself."""
     file_system, location = _locate(spark, folder)

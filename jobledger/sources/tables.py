@@ -23,20 +23,23 @@ log = logging.getLogger(__name__)
 VERSION = "version"
 MARKER = "_COMMITTED"
 MAX_UNMERGED_VERSIONS = 32
+ROWS_PER_CLUSTERED_PAGE = 1000
 
 # A version of kind `from<number>` stands for all versions from that number up to itself.
 _FULL, _DELTA, _MERGED = "full", "delta", "from"
 _DELETED = "_deleted"
 
 
-class _Name(NamedTuple):
+class VersionName(NamedTuple):
+    """The parts of a version's name. No two versions have the same `attempt`."""
+
     number: str
     kind: str
     label: str
     attempt: str
 
     @classmethod
-    def of(cls, version: str) -> _Name:
+    def of(cls, version: str) -> VersionName:
         return cls(*version.split("."))
 
     @property
@@ -67,7 +70,11 @@ class VersionedFolder:
 
     def labels(self) -> list[str]:
         """The label of every committed version."""
-        return [_Name.of(version).label for version in self.newest_first()]
+        return [VersionName.of(version).label for version in self.newest_first()]
+
+    def newest_label(self) -> str | None:
+        """The label of the newest version, or None if nothing has been committed."""
+        return (version := self.newest()) and VersionName.of(version).label
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -89,8 +96,8 @@ class VersionedFolder:
         if not label.isalnum():
             raise ValueError(f"A version label holds only letters and digits: {label!r}")
         before = self.newest()
-        number = int(_Name.of(before).number) + 1 if before else 1
-        folder = self.folder_of(".".join(_Name(f"{number:09d}", kind, label, uuid4().hex[:8])))
+        number = int(VersionName.of(before).number) + 1 if before else 1
+        folder = self.folder_of(".".join(VersionName(f"{number:09d}", kind, label, uuid4().hex[:8])))
         write(folder)
         if self.newest() != before:
             raise RuntimeError(f"Another job has written to {self.path} in the meantime")
@@ -99,13 +106,18 @@ class VersionedFolder:
         return folder
 
 
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table(VersionedFolder):
     """A Parquet table: its newest full version plus the rows added since.
 
     With a `key`, added rows supersede all earlier rows that have the same key, so an upsert writes
     only what changed and repeating it is harmless. Key columns are never null. With `compact`, a long
     series of additions is merged, which keeps reads fast. Versions are merged only with others of about
-    their size, so small additions never cause a large table to be rewritten.
+    their size, so small additions never cause a large table to be rewritten. With `cluster_by`, rows
+    are stored in that order in short pages, so that a filter on its first column reads little else.
     """
 
     def __init__(
@@ -116,12 +128,14 @@ class Table(VersionedFolder):
         key: Sequence[str] = (),
         *,
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         compact: bool = True,
     ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
         self.partition_by = tuple(partition_by)
+        self.cluster_by = tuple(cluster_by)
         self.compact = compact
 
     def replace(self, rows: DataFrame, label: str = "write") -> DataFrame:
@@ -140,9 +154,12 @@ class Table(VersionedFolder):
             rows = rows.unionByName(deletions, allowMissingColumns=True)
         return self._store(rows, label, _DELTA)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self.read_with_version().drop(VERSION)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = _everything) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        `narrow` is applied to every scan, and so must keep or drop all rows with one key alike.
+        """
+        return _without_deletions(self._current(self._live_versions(), narrow)).drop(VERSION)
 
     def read_with_version(self) -> DataFrame:
         """`read`, with the `version` that holds each row."""
@@ -159,12 +176,12 @@ class Table(VersionedFolder):
         folders = [self.folder_of(version) for version in versions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _current(self, versions: Sequence[str]) -> DataFrame:
+    def _current(self, versions: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = _everything) -> DataFrame:
         """The rows and deletions of these versions that none of them supersedes."""
-        rows = self._scan(versions)
+        rows = narrow(self._scan(versions))
         if not self.key or len(versions) < 2:
             return rows
-        newer = self._scan(versions[1:]).select(*self.key, VERSION).distinct()
+        newer = narrow(self._scan(versions[1:])).select(*self.key, VERSION).distinct()
         same_key = [F.col(f"stored.{name}") == F.col(f"newer.{name}") for name in self.key]
         superseded = [*same_key, F.col(f"stored.{VERSION}") < F.col(f"newer.{VERSION}")]
         return rows.alias("stored").join(newer.alias("newer"), superseded, "left_anti")
@@ -173,7 +190,7 @@ class Table(VersionedFolder):
         """The newest full version and those after it that no merge stands for, oldest first."""
         live, merged_from = [], None
         for version in self._attempts():
-            name = _Name.of(version)
+            name = VersionName.of(version)
             if (merged_from and name.number >= merged_from) or not self._is_committed(version):
                 continue
             live.append(version)
@@ -189,13 +206,19 @@ class Table(VersionedFolder):
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         if start:
-            self._store(self._current(live[start:]), "compaction", _MERGED + _Name.of(live[start]).first_number)
+            self._store(self._current(live[start:]), "compaction", _MERGED + VersionName.of(live[start]).first_number)
         else:
             self.replace(self.read(), "compaction")
 
     def _store(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        writer = rows.selectExpr(*casts, *{_DELETED}.intersection(rows.columns)).write.partitionBy(*self.partition_by)
+        rows, options = rows.selectExpr(*casts, *{_DELETED}.intersection(rows.columns)), {}
+        if self.cluster_by:
+            # An addition is not worth a shuffle: it gets its place when it is merged.
+            rows = rows if kind == _DELTA else rows.repartitionByRange(*self.cluster_by)
+            rows = rows.sortWithinPartitions(*self.cluster_by)
+            options = {"parquet.page.row.count.limit": ROWS_PER_CLUSTERED_PAGE}
+        writer = rows.write.options(**options).partitionBy(*self.partition_by)
         schema = StructType(list(self.schema)).add(_DELETED, "boolean")
         return _without_deletions(self.spark.read.schema(schema).parquet(self.commit(writer.parquet, label, kind)))
 
