@@ -85,7 +85,7 @@ def merged_jobs(
     """
     out_dir = output_folder(spark, out_dir)
     searches, captures = read_inputs(spark, data_dir, "searches", "captures")
-    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir))
+    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir, searches))
     jobs = crawl.jobs.select(*LISTING_KEY, "run_id", *JOB_FIELDS)
     folder = VersionedFolder(spark, f"{out_dir}/merged_jobs").commit(partial(write_json, jobs))
     written = spark.read.schema(jobs.schema).json(folder, mode="FAILFAST")

@@ -32,7 +32,7 @@ def search_listings(
     """
     out_dir = output_folder(spark, out_dir)
     searches, captures = read_inputs(spark, data_dir, "searches", "captures")
-    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir))
+    crawl = Crawl(searches, captures, site, defaults, ["search_pages"], current_pages(captures, out_dir, searches))
     stops = paging_summary(searches, crawl.search_pages)
     concurrently(
         spark,

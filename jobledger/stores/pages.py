@@ -12,6 +12,8 @@ from jobledger.sources.schemas import PAGE_KEY
 from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table, VersionedFolder
 
+MAX_BUCKET_DIGITS = 4
+
 _PAGE = (
     "run_id string, url string, captured_at timestamp_ntz, attempts bigint, html string, error string, bucket string"
 )
@@ -42,9 +44,12 @@ class PageStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_digits: int = 1):
+        if not 1 <= bucket_digits <= MAX_BUCKET_DIGITS:
+            raise ValueError(f"A bucket has 1 to {MAX_BUCKET_DIGITS} digits")
         self._spark = spark
         self._bucket_digits = bucket_digits
-        self._pages = Table(spark, f"{folder}/captured_pages", _PAGE, key=PAGE_KEY, partition_by=["bucket"])
+        layout = {"partition_by": ["bucket"], "cluster_by": ["bucket", *PAGE_KEY]}
+        self._pages = Table(spark, f"{folder}/captured_pages", _PAGE, key=PAGE_KEY, **layout)
         self._loaded = Table(spark, f"{folder}/{_LOADED_FILES}", _FILE)
         self.quarantine = EnvelopeQuarantine(spark, f"{folder}/bad_envelopes")
 
@@ -65,7 +70,6 @@ class PageStore:
             .join(pages.count_attempts(touched), list(PAGE_KEY))
             .withColumn("bucket", F.substring(F.md5("run_id"), 1, self._bucket_digits))
             .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *PAGE_KEY)
         )
         concurrently(self._spark, lambda: self._pages.add(rebuilt), lambda: self.quarantine.take_from(touched))
         self._loaded.add(news.select(file).distinct())
@@ -86,11 +90,28 @@ class PageStore:
         in_its_bucket = F.startswith(F.md5(F.lit(run_id)), "bucket")
         return self._pages.read().where(in_its_bucket & (F.col("run_id") == run_id)).drop("bucket")
 
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The pages of every `run_id` in `runs`, opening only their folders.
+
+        The names that those folders can have, under 70,000 for any number of runs, are broadcast. Spark
+        prunes the scan by them as it starts, however many runs there are to list.
+        """
+        digits = F.explode(F.sequence(F.lit(1), F.lit(MAX_BUCKET_DIGITS))).alias("digits")
+        names = runs.select("run_id", digits).select(F.left(F.md5("run_id"), "digits").alias("bucket")).distinct()
+        # Spark prunes only by a side that has a filter, so this one, which is always true, has to stay.
+        buckets, these_runs = F.broadcast(names.where(F.col("bucket") > "")), narrowing_to(runs, "run_id")
+        return self._pages.read(lambda rows: these_runs(rows.join(buckets, "bucket", "left_semi"))).drop("bucket")
+
 
-def current_pages(captures: DataFrame, folder: str) -> DataFrame | None:
-    """The page table in `folder`, if there is one and it holds the latest pages of exactly these `captures`."""
+def current_pages(captures: DataFrame, folder: str, runs: DataFrame | None = None) -> DataFrame | None:
+    """The page table in `folder`, if there is one and it holds the latest pages of exactly these `captures`.
+
+    With `runs`, only the pages of those are read.
+    """
     spark = captures.sparkSession
     if not VersionedFolder(spark, f"{folder}/{_LOADED_FILES}").exists():
         return None
     store = PageStore(spark, folder)
-    return store.read() if store.is_current(captures) else None
+    if not store.is_current(captures):
+        return None
+    return store.read() if runs is None else store.read_runs(runs)
