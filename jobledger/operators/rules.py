@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.columns import once
 from jobledger.functions.items import one_line
 from jobledger.functions.text import trim
-from jobledger.operators.skew import fits_broadcast, splittable_join
+from jobledger.operators.skew import fits_broadcast, lookup_join, splittable_join
 
 REQUIREMENTS = "requirements"
 RESPONSIBILITIES = "responsibilities"
@@ -54,10 +54,11 @@ def requirement_sections(
 
     Requirement sections win over responsibility sections. A text with neither counts as one
     responsibility section, numbered 0. Inline tags break sentences over lines, so a body is its
-    lines joined by spaces.
+    lines joined by spaces. If `headings` has a column `written`, lines are looked up by that spelling.
     """
+    spelling = F.col("written" if "written" in headings.columns else "heading")
     lines = documents.select(*key, F.posexplode_outer(text_lines(text)).alias("line_no", "line"))
-    lines = lines.where(F.col("line").isNotNull()).join(headings, heading_key("line") == F.col("heading"), "left")
+    lines = lines.where(F.col("line").isNotNull()).join(headings, heading_key("line") == spelling, "left")
 
     in_order = Window.partitionBy(*key).orderBy("line_no")
     whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,6 +97,14 @@ def _sentences(sections: DataFrame, key: Sequence[str]) -> DataFrame:
     return started.select(*key, "section_no", "start", "words", once(context).alias("context"))
 
 
+def _respelled(sentences: DataFrame, spellings: DataFrame) -> DataFrame:
+    sentence = sentences.drop("words").columns
+    words = sentences.select(*sentence, F.posexplode("words").alias("at", "written"))
+    read = lookup_join(words, spellings.select("written", "read_as"), ["written"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.coalesce("read_as", "written").alias("word"))))
+    return read.groupBy(sentence).agg(in_order["word"].alias("words"))
+
+
 def find_phrases(texts: DataFrame, phrases: DataFrame, *surroundings: Column) -> DataFrame:
     """Join each position `at` in the `words` of `texts` to the `phrase` arrays that start there.
 
@@ -146,13 +155,18 @@ def _without_overlaps(candidates: DataFrame, section: Sequence[str]) -> DataFram
     return stretches.select(*section, "context", F.inline_outer(kept))
 
 
-def match_terms(sections: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
+def match_terms(
+    sections: DataFrame, lexicon: DataFrame, key: Sequence[str], spellings: DataFrame | None = None
+) -> DataFrame:
     """One row per mention of a lexicon term: `section_no`, `token_no`, `term`, `kind`, `context`.
 
     The longest term wins and mentions never overlap or cross a sentence end. In responsibility
-    sections only tools and skills count.
+    sections only tools and skills count. A word that is `written` in `spellings` matches as its `read_as`.
     """
-    found = find_phrases(_sentences(sections, key), lexicon.select("term", "kind", tokens("term").alias("phrase")))
+    sentences = _sentences(sections, key)
+    if spellings is not None:
+        sentences = _respelled(sentences, spellings)
+    found = find_phrases(sentences, lexicon.select("term", "kind", tokens("term").alias("phrase")))
     token_no = F.col("start") + F.col("at")
     candidates = found.withColumns({"token_no": token_no, "end": token_no + F.size("phrase")})
     counts = (F.col("context.section_kind") != RESPONSIBILITIES) | F.col("kind").isin(*TECHNICAL_KINDS)

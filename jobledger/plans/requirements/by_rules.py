@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.operators import enrichment, lexicon_reports, rules
+from jobledger.operators import enrichment, lexicon_reports, rules, spelling
 from jobledger.operators.records import distinct_records
+from jobledger.operators.spelling import Tolerance
 from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import RECORD_KEY
 from jobledger.sources.scratch import output_folder
@@ -42,6 +43,21 @@ def extract_requirements(spark: SparkSession, data_dir: str, *, rules_dir: str |
     return extracted.select(*RECORD_KEY, "job_id", "core_requirements").distinct()
 
 
+def tolerant_requirements(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """Extract requirements by the rules also where headings and terms are not spelled as listed.
+
+    Writes what was read as what, and in how many records, to `spelling_readings`. For any other table
+    with a description column, call `operators.spelling.requirements_despite_spelling`.
+    """
+    saved_jobs, headings, lexicon = read_inputs(spark, data_dir, "saved_jobs", "headings", "lexicon")
+    records = distinct_records(saved_jobs.select(*RECORD_KEY, "job_id", "full_description"))
+    rows, readings = spelling.requirements_despite_spelling(records, headings, lexicon, tolerance=tolerance)
+    publish(readings, f"{output_folder(spark, out_dir)}/spelling_readings")
+    return rows.drop("full_description")
+
+
 def backfill_requirements(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fill the requirements that failed model calls left blank, from other replies or by the rules.
 
