@@ -63,7 +63,8 @@ def job_arguments(given: argparse.Namespace) -> dict[str, object]:
     arguments = {}
     for option in _options(given.job):
         if dataclasses.is_dataclass(option.default):
-            fields = {field: getattr(given, f"{option.name}_{field}") for field in dataclasses.asdict(option.default)}
+            flags = {field: f"{option.name}_{field}" for field in dataclasses.asdict(option.default)}
+            fields = {field: getattr(given, flag) for field, flag in flags.items() if flag in given}
             arguments[option.name] = dataclasses.replace(option.default, **fields)
         elif option.name in given:
             arguments[option.name] = getattr(given, option.name)

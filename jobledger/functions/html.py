@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -81,14 +81,21 @@ class TextReader:
         self._read_tag = lru_cache(_REMEMBERED_TAGS)(self._parse_tag)
 
     def __call__(self, page: str | None) -> list[str | None]:
-        parts = _MARKUP.split(page or "")
-        runs, texts = parts[::2], [None] * len(self._selectors)
-        for index, (start, end) in self._spans(parts[1::2]).items():
+        (runs, spans), texts = self.split(page), [None] * len(self._selectors)
+        for index, (start, end) in spans.items():
             pieces = [unescape(run).strip(WHITE_SPACE) for run in runs[start:end] if run]
             texts[index] = self._selectors[index].separator.join(filter(None, pieces))
         return texts
 
-    def _parse_tag(self, tag: str | None) -> tuple[str | None, str | None, list[int]]:
+    def split(self, page: str | None) -> tuple[list[str], dict[Hashable, list]]:
+        """The page's runs of undecoded text, and by selector the start and end of those in its element."""
+        parts = _MARKUP.split(page or "")
+        return parts[::2], self._spans(parts[1::2])
+
+    def _met_by(self, name: str, attributes: Mapping[str, str]) -> list[Hashable]:
+        return [index for index, selector in enumerate(self._selectors) if _selects(selector, name, attributes)]
+
+    def _parse_tag(self, tag: str | None) -> tuple[str | None, str | None, list[Hashable]]:
         """The name that a tag opens, the name that it closes, and the selectors that it meets."""
         if tag is None or not tag.endswith(">"):
             return None, None, []
@@ -99,12 +106,11 @@ class TextReader:
         attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(body)}
         # A final slash closes the tag unless it belongs to an unquoted value, as in <a href=/jobs/>.
         is_empty = name in _VOID or _ATTRIBUTE.sub(" ", body).endswith("/")
-        met = [index for index, selector in enumerate(self._selectors) if _selects(selector, name, attributes)]
-        return None if is_empty else name, None, met
+        return None if is_empty else name, None, self._met_by(name, attributes)
 
-    def _spans(self, tags: Sequence[str | None]) -> dict[int, list]:
-        """By selector: the start and end of the text runs in its element. Run n follows tag n - 1."""
-        spans: dict[int, list] = {}
+    def _spans(self, tags: Sequence[str | None]) -> dict[Hashable, list]:
+        """Run n follows tag n - 1, and an element that is never closed ends at None."""
+        spans: dict[Hashable, list] = {}
         open_elements: list[tuple[str, list | None]] = []
         open_count: dict[str, int] = defaultdict(int)
         for run, (opens, closes, met) in enumerate(map(self._read_tag, tags), start=1):

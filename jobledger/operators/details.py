@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import once
+from jobledger.functions.columns import let, once
 from jobledger.functions.html import Selector, element_texts
 from jobledger.functions.text import blank_to_null, is_filled, spelling_key
 from jobledger.functions.urls import is_job_url, job_id_of
@@ -34,6 +34,41 @@ def detail_selectors(site: SiteProfile = SITE) -> dict[str, Selector]:
     }
 
 
+def selectors_in_turn(site: SiteProfile = SITE) -> dict[str, list[Selector]]:
+    """For each field its marker, then the selectors that have been learned for it."""
+    in_turn = {name: [marker] for name, marker in detail_selectors(site).items()}
+    for name, *place in site.learned_selectors:
+        in_turn[name].append(Selector(*place, in_turn[name][0].separator))
+    return in_turn
+
+
+def read_fields(html: Column | str, site: SiteProfile = SITE) -> Column:
+    """A struct of the `DETAIL_FIELDS`, each from the first of its `selectors_in_turn` that finds an element.
+
+    Block and error pages can share a tag or a class with ads. So a page on which just one field is found,
+    and not by the marker attribute, has none.
+    """
+    if not site.learned_selectors:
+        return element_texts(html, detail_selectors(site))
+    in_turn = selectors_in_turn(site)
+    keyed = {f"{name}{turn}": selector for name, own in in_turn.items() for turn, selector in enumerate(own)}
+    spellings = site.marker_attribute, site.marker_attribute.lower()
+    marked = [key for key, selector in keyed.items() if selector.attribute in spellings]
+
+    def choose(texts: Column) -> Column:
+        fields = [F.coalesce(*(texts[f"{name}{turn}"] for turn in range(len(own)))) for name, own in in_turn.items()]
+        is_ad = F.coalesce(*(texts[key] for key in marked)).isNotNull() | (F.size(F.array_compact(F.array(fields))) > 1)
+        return F.struct(*(F.when(is_ad, text).alias(name) for name, text in zip(in_turn, fields)))
+
+    return let(element_texts(html, keyed), choose)
+
+
+def fetched_pages(captures: DataFrame, site: SiteProfile = SITE) -> DataFrame:
+    """The latest capture of each run's detail pages if it has `html`, with its `job_id`."""
+    latest = latest_pages(captures.where(is_job_url("url", site)))
+    return latest.where(F.isnotnull("html")).withColumn("job_id", job_id_of("url", site))
+
+
 def detail_fields(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
     """The detail pages among unwrapped `pages`, with `job_id`, `fetched` and a struct `detail`.
 
@@ -43,7 +78,7 @@ def detail_fields(pages: DataFrame, site: SiteProfile = SITE) -> DataFrame:
     added = {
         "job_id": job_id_of("url", site),
         "fetched": F.col("html").isNotNull(),
-        "detail": element_texts("html", detail_selectors(site)),
+        "detail": read_fields("html", site),
     }
     return pages.where(is_job_url("url", site)).withColumns(added).drop("html")
 

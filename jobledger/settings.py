@@ -3,6 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
+
+
+class LearnedSelector(NamedTuple):
+    """Another place where a field of a detail page may stand. A part that is None matches anything."""
+
+    field_name: str
+    tag: str | None
+    attribute: str | None
+    value: str | None
 
 
 @dataclass(frozen=True)
@@ -27,6 +37,8 @@ class SiteProfile:
     classifications_marker: str = "job-detail-classifications"
     description_marker: str = "jobAdDetails"
     description_tag: str = "div"
+    # Tried in turn where a field's marker finds nothing.
+    learned_selectors: tuple[LearnedSelector, ...] = ()
 
     @property
     def job_url_prefix(self) -> str:
