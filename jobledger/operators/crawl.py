@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,19 @@ REACHED_MAX_PAGES = "max_pages"
 StoredStage = Literal["search_pages", "details"]
 
 
+class Scraped(NamedTuple):
+    """What some searches found, as the stages of a `Crawl` with these names."""
+
+    searches: DataFrame
+    search_pages: DataFrame
+    looked_up: DataFrame
+
+    @property
+    def jobs(self) -> DataFrame:
+        """One merged job per listing whose detail page was fetched."""
+        return details.merge_fields(details.join_details(self.looked_up))
+
+
 @dataclass(frozen=True)
 class Crawl:
     """Any number of searches and runs at once. Each property is one stage as a DataFrame.
@@ -64,11 +77,7 @@ class Crawl:
         """`search_pages` with `extra` columns, computed where `state.page_status` parses the page."""
         parsed = state.page_status(self._latest_pages(is_search_url("url")), self.site)
         requested = pages.attach_pages(self.requests, parsed.select("run_id", "url", "status", "results", *extra))
-        completed = {
-            "status": F.coalesce("status", F.lit(state.FETCH_FAILED)),
-            "listings": F.coalesce(F.array_size("results"), F.lit(0)),
-        }
-        return listings.mark_first_stop(requested.withColumns(completed))
+        return checked_pages(requested)
 
     @cached_property
     def search_pages(self) -> DataFrame:
@@ -77,8 +86,8 @@ class Crawl:
 
     @cached_property
     def stops(self) -> DataFrame:
-        """The page at which a search was cut short. Running out of jobs is its normal end."""
-        return self.search_pages.where((F.col("page") == F.col("stop_page")) & (F.col("status") != state.NO_JOBS))
+        """The page at which a search was cut short."""
+        return early_stops(self.search_pages)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -117,6 +126,20 @@ class Crawl:
         return materialize(rows) if name in self.stored else rows
 
 
+def checked_pages(requested: DataFrame) -> DataFrame:
+    """Give each request a `status`, also if no page was attached, its number of `listings` and its search's stop."""
+    completed = {
+        "status": F.coalesce("status", F.lit(state.FETCH_FAILED)),
+        "listings": F.coalesce(F.array_size("results"), F.lit(0)),
+    }
+    return listings.mark_first_stop(requested.withColumns(completed))
+
+
+def early_stops(search_pages: DataFrame) -> DataFrame:
+    """The page at which a search was cut short. Running out of jobs is its normal end."""
+    return search_pages.where((F.col("page") == F.col("stop_page")) & (F.col("status") != state.NO_JOBS))
+
+
 def run_summary(searches: DataFrame, search_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per search: how far it paged, why it stopped, and what became of the listings it collected."""
     succeeded = jobs.groupBy("search_id").agg(F.count("*").alias("succeeded"))

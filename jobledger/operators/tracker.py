@@ -21,6 +21,7 @@ KEPT, APPENDED, INSERTED, UPDATED, UNCHANGED = "kept", "appended", "inserted", "
 SCRAPED_CELLS = ("posted_date", "company", "role", "city", "salary", "core_requirements")
 
 _ROWS_PER_PART = 10_000
+_BITS = {name: 1 << place for place, name in enumerate(CELLS)}
 
 
 def standard_mapping(site: SiteProfile = SITE) -> dict[str, Column]:
@@ -68,6 +69,11 @@ def cell_text(value: Column) -> Column:
     return F.when(F.typeof(value) == "boolean", F.upper(text)).otherwise(text)
 
 
+def inert_cell(cell: str) -> Column:
+    """A cell as text, with an apostrophe before a first character that would start a formula."""
+    return F.regexp_replace(null_to_blank(cell_text(F.col(cell))), r"\A([=+\-@])", "'$1")
+
+
 def in_owner_layout(jobs: DataFrame, sheets: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
     """Add `cells` to the jobs of known sheets: one text per header of that sheet, in its order."""
     values = F.create_map(*(part for header, value in mapping.items() for part in (F.lit(header), cell_text(value))))
@@ -137,17 +143,19 @@ def merge_by_url(tracker: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows that a merge writes, each with its `action`. `incoming` has one row per sheet and url.
 
     Rows of a known job take the filled scraped cells and keep the owner's edits. New jobs go below
-    the sheet's very last row.
+    the sheet's very last row. Bit n of `changed_cells` is set if the n-th cell is new or has changed.
     """
     job = ["sheet_id", "url"]
     fresh = incoming.select(*job, F.struct(*SCRAPED_CELLS).alias("fresh"))
     refreshed = {name: F.coalesce(blank_to_null(F.col("fresh")[name]), name) for name in SCRAPED_CELLS}
-    same = F.array(*refreshed.values()) == F.array(*SCRAPED_CELLS)
+    changed = sum(F.when(new.eqNullSafe(F.col(name)), 0).otherwise(_BITS[name]) for name, new in refreshed.items())
     known = salted_join(tracker, fresh, job, spread_by=["row_no"]).withColumns(
-        {**refreshed, "action": F.when(same, UNCHANGED).otherwise(UPDATED)}
+        {**refreshed, "action": F.when(changed == 0, UNCHANGED).otherwise(UPDATED), "changed_cells": changed}
     )
     new_jobs = incoming.join(tracker.select(*job).distinct(), job, "left_anti")
-    inserted = assign_row_numbers(new_jobs, next_free_row(tracker), LISTING_ORDER).withColumn("action", F.lit(INSERTED))
+    inserted = assign_row_numbers(new_jobs, next_free_row(tracker), LISTING_ORDER).withColumns(
+        {"action": F.lit(INSERTED), "changed_cells": F.lit(sum(_BITS.values()))}
+    )
     return known.drop("fresh").unionByName(inserted, allowMissingColumns=True)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
 from jobledger.models.extractor import saved_extractor
-from jobledger.operators import details, enrichment, inference, tracker
-from jobledger.operators.crawl import Crawl, run_summary
+from jobledger.operators import details, enrichment, inference, reuse, tracker
+from jobledger.operators.crawl import Crawl, Scraped, early_stops, run_summary
 from jobledger.operators.enrichment import Extractor
+from jobledger.operators.pacing import Pace
 from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input, read_inputs
@@ -21,8 +22,9 @@ from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_KEY_SCHEMA, LI
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import Table
 from jobledger.stores.pages import current_pages
+from jobledger.stores.selectors import SelectorStore
 from jobledger.stores.snapshots import SnapshotStore
-from jobledger.stores.tracker import TrackerStore, must_stay, was_scraped
+from jobledger.stores.tracker import TrackerStore, is_merged_job
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +46,11 @@ class TrackerJob:
     Where `out_dir` holds a page table that is up to date, it is read instead of the raw captures.
 
     `extractor` is 'replies' for the recorded model replies, 'rules', 'learned' for the extractor saved in
-    `out_dir`, a model factory named as 'module:function', or any `Extractor`. A model is asked again for
-    a description on which it failed in an earlier batch. An upload starts below a sheet's last row with
-    a company, and below every row that this job added before.
+    `out_dir`, a model factory named as 'module:function', or any `Extractor`. A model is called at `pace`, and
+    asked again for a description on which it failed in an earlier batch. With `reuse_answers`, a description
+    that equals or resembles an answered one in `saved_jobs` takes that answer instead. With
+    `learned_markers`, the selectors learned in `out_dir` stand in for markers that a page lacks. An upload
+    starts below a sheet's last row with a company, and below every row that this job added before.
     """
 
     def __init__(
@@ -56,6 +60,9 @@ class TrackerJob:
         out_dir: str,
         *,
         extractor: str | Extractor = REPLIES,
+        pace: Pace = Pace(),
+        reuse_answers: bool = False,
+        learned_markers: bool = False,
         site: SiteProfile = SITE,
         defaults: SearchDefaults = DEFAULTS,
     ):
@@ -63,12 +70,14 @@ class TrackerJob:
             if ":" not in extractor:
                 raise ValueError(f"extractor must be in {BUILT_IN_EXTRACTORS} or 'module:function', not {extractor!r}")
             answers = inference.answers_table(spark, f"{out_dir}/model_answers")
-            extractor = enrichment.by_model(resolve_name(extractor), answers, model_name=extractor, retry_failed=True)
+            calling = {"model_name": extractor, "retry_failed": True, "pace": pace}
+            extractor = enrichment.by_model(resolve_name(extractor), answers, **calling)
         self._spark, self._data_dir, self._out_dir = spark, data_dir, out_dir
-        self._extractor, self._site, self._defaults = extractor, site, defaults
+        self._extractor, self._reuse_answers, self._defaults = extractor, reuse_answers, defaults
+        self._site = SelectorStore(spark, out_dir).profile(site) if learned_markers else site
         self.snapshots = SnapshotStore(spark, f"{out_dir}/snapshots")
         self.failures = Table(spark, f"{out_dir}/failures", _FAILURE, key=["search_id"])
-        self.summary = Table(spark, f"{out_dir}/search_summary", _SUMMARY)
+        self.summary = Table(spark, f"{out_dir}/search_summary", _SUMMARY, cluster_by=["search_id"])
 
     @cached_property
     def tracker(self) -> TrackerStore:
@@ -77,12 +86,12 @@ class TrackerJob:
 
     def process(self, searches: DataFrame) -> None:
         """Run the searches that are not done yet."""
-        pending = materialize(searches.distinct().join(self.summary.read(), "search_id", "left_anti"))
+        pending = self._not_done(searches.distinct())
         if pending.isEmpty():
             log.info("No new searches")
             return
         these_runs = narrowing_to(pending, "run_id")
-        crawl, sheets = self._crawl(pending, these_runs), self._read("sheets")
+        crawl = self._crawl(pending, these_runs)
         *_, extractor = concurrently(
             self._spark,
             lambda: crawl.details,
@@ -90,30 +99,44 @@ class TrackerJob:
             lambda: self.tracker,
             lambda: self._extractor_for(these_runs),
         )
-        jobs = materialize(enrichment.enrich_or_blank(crawl.jobs, extractor))
+        self._save(Scraped(pending, crawl.search_pages, crawl.looked_up), extractor)
 
+    def process_scraped(self, scraped: Scraped) -> None:
+        """`process` for searches whose pages the caller has chosen and parsed."""
+        pending = self._not_done(scraped.searches)
+        if not pending.isEmpty():
+            stages = (stage.join(pending, "search_id", "left_semi") for stage in scraped[1:])
+            self._save(Scraped(pending, *stages), self._extractor_for(narrowing_to(pending, "run_id")))
+
+    def added_rows(self) -> DataFrame:
+        """The tracker rows that came from the searches processed so far, without jobs recovered for them later."""
+        return self.tracker.read().where(is_merged_job())
+
+    def _not_done(self, searches: DataFrame) -> DataFrame:
+        if self.summary.exists():
+            searches = searches.join(self.summary.read(narrowing_to(searches, "search_id")), "search_id", "left_anti")
+        return materialize(searches)
+
+    def _save(self, scraped: Scraped, extractor: Extractor) -> None:
+        if self._reuse_answers:
+            extractor = reuse.reusing(self._read("saved_jobs"), extractor)
+        jobs, sheets = materialize(enrichment.enrich_or_blank(scraped.jobs, extractor)), self._read("sheets")
         rows = tracker.new_rows(jobs, sheets, self._site)
         planned, *_ = concurrently(
             self._spark,
-            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, LISTING_KEY, must_stay()),
-            lambda: self.snapshots.extend(jobs, pending),
-            lambda: self.failures.add(_failures(crawl, jobs, sheets)),
+            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, LISTING_KEY),
+            lambda: self.snapshots.extend(jobs, scraped.searches),
+            lambda: self.failures.add(_failures(scraped, jobs, sheets)),
         )
         self.tracker.upload(planned)
-        self.summary.add(run_summary(pending, crawl.search_pages, jobs))
-
-    def added_rows(self) -> DataFrame:
-        """The tracker rows that came from the searches processed so far."""
-        return self.tracker.read().where(was_scraped())
+        self.summary.add(run_summary(scraped.searches, scraped.search_pages, jobs))
 
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
     def _crawl(self, searches: DataFrame, these_runs: Step) -> Crawl:
         captures = self._read("captures")
-        page_table = current_pages(captures, self._out_dir)
-        unwrapped = None if page_table is None else these_runs(page_table)
-        stored = ["search_pages", "details"]
+        stored, unwrapped = ["search_pages", "details"], current_pages(captures, self._out_dir, searches)
         return Crawl(searches, these_runs(captures), self._site, self._defaults, stored, unwrapped)
 
     def _extractor_for(self, these_runs: Step) -> Extractor:
@@ -126,13 +149,13 @@ class TrackerJob:
         return self._extractor
 
 
-def _failures(crawl: Crawl, jobs: DataFrame, sheets: DataFrame) -> DataFrame:
+def _failures(scraped: Scraped, jobs: DataFrame, sheets: DataFrame) -> DataFrame:
     """Everything that went wrong, by `stage`. The `subject` is an address, a job id or a sheet id."""
     stages = [
-        ("search_page", crawl.stops.withColumnRenamed("status", "reason"), "url"),
-        ("detail", details.failed_details(crawl.looked_up), "link"),
+        ("search_page", early_stops(scraped.search_pages).withColumnRenamed("status", "reason"), "url"),
+        ("detail", details.failed_details(scraped.looked_up), "link"),
         ("model_call", enrichment.failed_model_calls(jobs), "job_id"),
-        ("upload", tracker.failed_uploads(crawl.searches, sheets), "sheet_id"),
+        ("upload", tracker.failed_uploads(scraped.searches, sheets), "sheet_id"),
     ]
     labelled = (
         rows.withColumns({"stage": F.lit(stage), "subject": F.col(subject).cast("string")})
@@ -148,15 +171,19 @@ def job_tracker(
     out_dir: str | None = None,
     extractor: str | Extractor = REPLIES,
     sync: bool = False,
+    reuse_answers: bool = False,
+    learned_markers: bool = False,
+    pace: Pace = Pace(),
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
     """Turn the searches' captured pages into JSON snapshots and new rows in their tracker sheets.
 
-    Returns the rows added for these searches. `TrackerJob` describes the outputs and extractors.
+    Returns the rows added for these searches. `TrackerJob` describes the outputs and options.
     With `sync`, the `sheet_reads` of the live sheets are taken in first.
     """
-    job = TrackerJob(spark, data_dir, output_folder(spark, out_dir), extractor=extractor, site=site, defaults=defaults)
+    options = {"extractor": extractor, "pace": pace, "reuse_answers": reuse_answers, "learned_markers": learned_markers}
+    job = TrackerJob(spark, data_dir, output_folder(spark, out_dir), **options, site=site, defaults=defaults)
     if sync:
         job.tracker.sync(*read_inputs(spark, data_dir, "sheet_reads", "saved_jobs"))
     searches = read_input(spark, data_dir, "searches")

@@ -20,7 +20,7 @@ from jobledger.sources.schemas import CELLS, JOB_ATTRIBUTES, LISTING_KEY, LISTIN
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import VersionedFolder, publish
 from jobledger.stores.snapshots import write_json
-from jobledger.stores.tracker import TrackerStore, must_stay
+from jobledger.stores.tracker import TrackerStore, is_merged_job
 
 
 def recover_lost_jobs(
@@ -48,7 +48,8 @@ def recover_lost_jobs(
         lambda: VersionedFolder(spark, f"{out_dir}/recovered_jobs").commit(lambda folder: write_json(jobs, folder)),
         lambda: publish(failed, f"{out_dir}/failed_recoveries"),
     )
-    store.upload(store.plan_upload(tracker.new_rows(jobs, sheets, site), LISTING_ORDER, LISTING_KEY, must_stay()))
+    rows = tracker.new_rows(jobs, sheets, site).withColumn("recovered", F.lit(True))
+    store.upload(store.plan_upload(rows, LISTING_ORDER, LISTING_KEY))
 
     key = list(LISTING_KEY)
     placed = lost.select(*key, "job_id", "sheet_id").join(store.read().select(*key, "row_no"), key, "left")
@@ -99,7 +100,7 @@ def apply_learned_models(
         lambda: publish(priority.area_under_roc(still_present), f"{out_dir}/applied_priority_scores"),
         lambda: publish(_agreement_on_new_jobs(spark, data_dir, job), f"{out_dir}/applied_requirements_scores"),
     )
-    appended = F.coalesce("appended", F.isnotnull("search_id")).alias("appended")
+    appended = F.coalesce("appended", is_merged_job()).alias("appended")
     return scored.join(earlier, list(ROW_KEY), "left").select(*ROW_KEY, "run_id", appended, *CELLS, "score")
 
 

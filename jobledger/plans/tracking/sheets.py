@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.concurrency import concurrently
 from jobledger.operators import enrichment, tracker
 from jobledger.operators.crawl import Crawl
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
@@ -15,6 +16,7 @@ from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_ORDER, RECORD_
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import VersionedFolder, publish
 from jobledger.stores import tracker_csv
+from jobledger.stores.outbox import SheetOutbox
 from jobledger.stores.tracker import TrackerStore
 
 
@@ -70,7 +72,7 @@ def append_tracker(
     store = TrackerStore(spark, data_dir, out_dir)
     laid_out = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos"))
     rows = laid_out.dropDuplicates(["sheet_id", *RECORD_ORDER])
-    store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], tracker.has_company()))
+    store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], below_scraped=False))
 
     runs = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
     publish(tracker.failed_uploads(runs, sheets), f"{out_dir}/failed_uploads")
@@ -106,6 +108,29 @@ def sync_tracker(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return store.read_changes().select(*ROW_KEY, "run_id", "action", "old_row_no", *CELLS)
 
 
+def publish_sheet_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    site: SiteProfile = SITE,
+    defaults: SearchDefaults = DEFAULTS,
+) -> DataFrame:
+    """Take in owners' edits, merge new jobs, and prepare the range writes that carry only the changes back.
+
+    Keeps the merged `tracker`, and `sheet_writes`, which a sender reads through `SheetOutbox`. Returns the
+    writes that this call stored: one row per sheet row of each `cell_range`, with the `cells` to put there.
+    """
+    out_dir = output_folder(spark, out_dir)
+    store, sheets = TrackerStore(spark, data_dir, out_dir), read_input(spark, data_dir, "sheets")
+    incoming, _ = concurrently(
+        spark,
+        lambda: materialize(tracker.new_rows(_enriched_jobs(spark, data_dir, site, defaults), sheets, site)),
+        lambda: store.sync(*read_inputs(spark, data_dir, "sheet_reads", "saved_jobs")),
+    )
+    return SheetOutbox(spark, out_dir).merge_and_store(store, incoming).select(*ROW_KEY, "cell_range", "cells")
+
+
 def dedupe_tracker(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compact sheets in which runs repeated jobs into `compacted_tracker`, keeping ticks and newest edits."""
     compacted = tracker.compact_sheets(read_input(spark, data_dir, "tracker"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from jobledger.sources import files
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import CELLS, INPUTS, LISTING_KEY_SCHEMA, ROW_KEY
 from jobledger.sources.scratch import materialize
-from jobledger.sources.tables import Table
+from jobledger.sources.tables import Table, VersionName
+from jobledger.stores.upload_index import UploadIndex
 
-# A stored row also says what last wrote it and, if it was scraped here, from which listing. It is `unseen`
-# from its upload until a read shows it, and `computed` holds the cell values that no owner typed.
+# A stored row also says what last wrote it and, if it was scraped here, from which listing and whether that
+# had to be `recovered`. It is `unseen` from its upload until a read shows it, `computed` holds the cell values
+# that no owner typed, and `changed_cells` has a bit for each cell that its last merge changed.
 STORED_ROW = (
-    f"{INPUTS['tracker']}, action string, old_row_no bigint, {LISTING_KEY_SCHEMA}, "
-    "unseen boolean, read_at timestamp_ntz, computed struct<requirements_gap:string,age:string>"
+    f"{INPUTS['tracker']}, action string, old_row_no bigint, {LISTING_KEY_SCHEMA}, recovered boolean, "
+    "unseen boolean, read_at timestamp_ntz, computed struct<requirements_gap:string,age:string>, changed_cells int"
 )
 
 
@@ -34,21 +38,28 @@ class Upload(NamedTuple):
 
 
 class TrackerStore:
-    """The tables `tracker`, `replaced_rows` and `tracker_imports` in `out_dir`.
+    """The tables `tracker`, `replaced_rows`, `tracker_imports` and `tracker_uploads` in `out_dir`.
 
     On first use the `tracker` of `data_dir` is imported. From then on, a sheet that has changed there is
     taken in like a read of the live sheet, so owners' edits arrive before anything is uploaded.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
-        self._rows = Table(spark, f"{out_dir}/tracker", STORED_ROW, key=ROW_KEY)
+        self._spark = spark
+        self._rows = Table(spark, f"{out_dir}/tracker", STORED_ROW, key=ROW_KEY, cluster_by=ROW_KEY)
+        self._index = UploadIndex(spark, f"{out_dir}/tracker_uploads")
         self._replaced = Table(spark, f"{out_dir}/replaced_rows", STORED_ROW)
         self._imports = Table(spark, f"{out_dir}/tracker_imports", "sheet_id bigint, fingerprint bigint", ["sheet_id"])
         self._last_write: str | None = None
         given = read_input(spark, data_dir, "tracker")
         if not self._rows.exists():
-            rows, prints = self._stored(given, action=tracker.KEPT), _fingerprints(given)
-            concurrently(spark, lambda: self._rows.replace(rows, "import"), lambda: self._imports.add(prints))
+            rows, stamp = self._stored(given, action=tracker.KEPT), uuid4().hex
+            concurrently(
+                spark,
+                lambda: self._rows.replace(rows, f"import{stamp}"),
+                lambda: self._index.rebuild(rows, stamp),
+                lambda: self._imports.add(_fingerprints(given)),
+            )
         elif files.uri(spark, data_dir) != files.uri(spark, out_dir):
             self._import_changes(given)
 
@@ -70,30 +81,48 @@ class TrackerStore:
         return self._replaced.read().distinct()
 
     def plan_upload(
-        self, rows: DataFrame, order: Sequence[str], upload_key: Sequence[str], anchor: Column | None = None
+        self, rows: DataFrame, order: Sequence[str], upload_key: Sequence[str], *, below_scraped: bool = True
     ) -> Upload:
-        """Place new rows (`sheet_id`, `run_id` and the cells), reading only their sheets. Nothing changes yet.
+        """Place new rows (`sheet_id`, `run_id` and the cells) by the index of their sheets. No row changes yet.
 
-        They go, in `order`, below each sheet's last row that meets `anchor`. Rows whose `upload_key`
-        has been uploaded before are left out, so an upload can be repeated after a stop.
+        They go, in `order`, below each sheet's last row that has a company or, with `below_scraped`, was
+        scraped here. Rows whose `upload_key`, a run or a listing, has been uploaded before are left out,
+        so an upload can be repeated after a stop. Only a sheet with rows in the way is read itself.
         """
+        self._repair_index()
         these_sheets = narrowing_to(rows, "sheet_id")
-        current = these_sheets(self.read())
-        uploaded = current.unionByName(these_sheets(self._replaced.read())).select(*upload_key).distinct()
+        uploaded = self._index.uploads(these_sheets).select(*upload_key).distinct()
         pending = splittable_join(rows, uploaded, upload_key, "left_anti")
-        numbered = materialize(tracker.assign_row_numbers(pending, tracker.next_free_row(current, anchor), order))
-        return Upload(numbered, current.join(numbered, list(ROW_KEY), "left_semi"))
+        ends = self._index.ends(these_sheets, below_scraped=below_scraped)
+        numbered, crowded_sheets = concurrently(
+            self._spark,
+            lambda: materialize(tracker.assign_row_numbers(pending, ends.drop("last_row"), order)),
+            lambda: narrowing_to(ends.where(F.col("last_row") >= F.col("next_row")), "sheet_id"),
+        )
+        return Upload(numbered, self._rows.read(crowded_sheets).join(numbered, list(ROW_KEY), "left_semi"))
 
     def upload(self, planned: Upload) -> None:
         """Add the planned rows all at once or not at all, after keeping aside the rows in their way."""
-        if not planned.rows.isEmpty():
+        if planned.rows.isEmpty():
+            return
+        rows, stamp = self._stored(planned.rows, action=tracker.APPENDED, unseen=True), uuid4().hex
+
+        def write() -> None:
             self._replaced.add(planned.in_the_way)
-            self._write(self._stored(planned.rows, action=tracker.APPENDED, unseen=True), "upload")
+            self._write(rows, f"upload{stamp}")
 
-    def merge(self, rows: DataFrame) -> None:
+        concurrently(self._spark, write, lambda: self._index.add(rows, stamp))
+
+    def merge(self, rows: DataFrame, label: str = "merge") -> None:
         """Refresh the jobs that a sheet already has and append only the others, in one commit."""
         merged = tracker.merge_by_url(self.read(), materialize(tracker.last_per_url(rows)))
-        self._write(merged.withColumn("unseen", F.col("unseen") | (F.col("action") == tracker.INSERTED)), "merge")
+        self._write(merged.withColumn("unseen", F.col("unseen") | (F.col("action") == tracker.INSERTED)), label)
+
+    def writes_after(self, number: int, label: str) -> list[tuple[int, DataFrame]]:
+        """The number and the rows of each later commit with this label, oldest first."""
+        later = takewhile(lambda name: int(name.number) > number, map(VersionName.of, self._rows.newest_first()))
+        labelled = [name for name in later if name.label == label]
+        return [(int(name.number), self._rows.read_versions([".".join(name)])) for name in reversed(labelled)]
 
     def update(self, rows: DataFrame) -> None:
         """Store changed copies of rows that came from `read`, in one commit."""
@@ -102,7 +131,8 @@ class TrackerStore:
     def sync(self, reads: DataFrame, saved_jobs: DataFrame) -> None:
         """Take in each sheet's latest read in one commit, unless it or a later one has been taken in before.
 
-        Rows of runs that were saved after the read stay, and so do uploads that no read has shown yet.
+        Rows of runs that were saved after the read stay. So do uploads that no read has shown yet, but only
+        while `saved_jobs` cannot tell whether they came before the read.
         """
         taken_in = self.read().unionByName(self._replaced.read())
         read = materialize(sheet_reads.newer_reads(reads, taken_in))
@@ -111,15 +141,22 @@ class TrackerStore:
         times = read.select("sheet_id", F.col("read_at").alias("now")).distinct()
         runs = saved_jobs.groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
         stored = splittable_join(splittable_join(self.read(), times, ["sheet_id"]), runs, ["run_id"], "left")
+        stored = stored.withColumn("unseen", F.col("unseen") & ~(F.col("saved_at") <= F.col("now")).eqNullSafe(True))
         rows, old = self._reconcile(stored, read, (F.col("saved_at") > F.col("now")).eqNullSafe(True))
         dated = splittable_join(rows.drop("now"), times, ["sheet_id"]).withColumn("read_at", F.col("now"))
         self._write(dated, "sync", deleting=old)
 
+    def _repair_index(self) -> None:
+        newest = self._rows.newest()
+        if not self._index.describes(newest):
+            gone = self._replaced.read().withColumn("row_no", F.lit(None))
+            self._index.rebuild(self.read().unionByName(gone), VersionName.of(newest).attempt)
+
     def _import_changes(self, given: DataFrame) -> None:
         changed = materialize(_fingerprints(given).exceptAll(self._imports.read()))
         if not changed.isEmpty():
             these_sheets = narrowing_to(changed, "sheet_id")
-            rows, old = self._reconcile(these_sheets(self.read()), these_sheets(given), F.lit(False))
+            rows, old = self._reconcile(self._rows.read(these_sheets), these_sheets(given), F.lit(False))
             runs = given.select(*ROW_KEY, F.col("run_id").alias("given_run_id"))
             rows = rows.join(runs, list(ROW_KEY), "left").withColumn("run_id", F.coalesce("given_run_id", "run_id"))
             self._rows.add(rows, "import", deleting=old)
@@ -141,14 +178,9 @@ class TrackerStore:
         return rows.withColumns({name: F.lit(value) for name, value in (missing | values).items()})
 
 
-def must_stay() -> Column:
-    """The stored rows below which scraped jobs go: those with a company, and all that were scraped here."""
-    return tracker.has_company() | was_scraped()
-
-
-def was_scraped() -> Column:
-    """Whether a stored row came from a listing of a search that was processed here."""
-    return F.col("search_id").isNotNull()
+def is_merged_job() -> Column:
+    """Whether a stored row came from a listing and the detail page of its own run, both scraped here."""
+    return F.isnotnull("search_id") & F.isnull("recovered")
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ sheet from passing through one task, and within what a spreadsheet will open.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.text import null_to_blank
 from jobledger.operators.ordering import number_rows
 from jobledger.operators.skew import shuffle_partitions
-from jobledger.operators.tracker import cell_text
+from jobledger.operators.tracker import inert_cell
 from jobledger.sources.schemas import CELLS, HEADERS
 
 LINES_PER_FILE = 100_000
@@ -28,11 +28,6 @@ _DIALECT = {
 }
 
 
-def inert_cell(cell: str) -> Column:
-    """A cell as text, with an apostrophe before a first character that would start a formula."""
-    return F.regexp_replace(null_to_blank(cell_text(F.col(cell))), r"\A([=+\-@])", "'$1")
-
-
 def write_sheets(tracker: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write every sheet's rows in order, under the sixteen standard headers."""
     part = F.floor((F.col("line_no") - 1) / lines_per_file)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from jobledger import cli
+from jobledger.operators.pacing import Pace
 from jobledger.settings import SearchDefaults, SiteProfile
 from tests.support import search, values, write_tables
 
@@ -14,11 +15,14 @@ def arguments(line):
 
 
 def test_flags_become_typed_arguments():
-    options = "--extractor rules --defaults-max-pages 2 --site-source-label X"
+    options = "--extractor rules --defaults-max-pages 2 --site-source-label X --pace-calls-per-second 0.5"
     assert arguments(f"job_tracker --data-dir in --out-dir out {options}") == {
         "out_dir": "out",
         "extractor": "rules",
         "sync": False,
+        "reuse_answers": False,
+        "learned_markers": False,
+        "pace": Pace(calls_per_second=0.5),
         "site": SiteProfile(source_label="X"),
         "defaults": SearchDefaults(max_pages=2),
     }

@@ -15,6 +15,7 @@ from tests.support import (
     capture,
     crash_before_commit,
     detail_page,
+    frame,
     job_url,
     read_rows,
     record,
@@ -74,6 +75,26 @@ def test_a_read_is_taken_in_whole_and_once(spark, tmp_path):
     assert values(next_free_row(spark, str(tmp_path)), "after_last") == [(4,)]
 
 
+def test_an_uploaded_row_that_its_owner_deletes_before_any_read_stays_deleted(spark, tmp_path):
+    data = write_tables(tmp_path, tracker=[tracker_row(1, company="Old")])
+    store, uploaded = TrackerStore(spark, data, data), [(1, run, 0, run) for run in ("deleted", "later", "unsaved")]
+    rows = frame(spark, "sheet_id bigint, run_id string, pos int, url string", uploaded)
+    store.upload(store.plan_upload(rows, ["run_id", "pos"], ["sheet_id", "run_id"]))
+    saved = frame(spark, "saved_jobs", [record("deleted", 0, "a"), record("later", 0, "b", days=4)])
+    store.sync(frame(spark, "sheet_reads", [tracker_row(1, company="Old", read_at=at(days=3))]), saved)
+    assert values(store.read(), "row_no", "url") == [(1, None), (2, "later"), (3, "unsaved")]
+    assert store.plan_upload(rows, ["run_id", "pos"], ["sheet_id", "run_id"]).rows.isEmpty()
+
+
+def test_the_main_job_returns_the_same_rows_after_a_recovery(spark, tmp_path):
+    captures = [capture(search_url(1), results_page("a", "lost")), capture(job_url("a"), detail_page())]
+    captures += [capture(job_url("lost"), detail_page(), run_id="other")]
+    data = write_tables(tmp_path, searches=[search(1)], captures=captures, sheets=[sheet()])
+    assert values(job_tracker(spark, data, out_dir=data), "row_no", "url") == [(1, job_url("a"))]
+    assert values(recover_lost_jobs(spark, data, out_dir=data), "row_no", "job_id") == [(2, "lost")]
+    assert values(job_tracker(spark, data, out_dir=data), "row_no", "url") == [(1, job_url("a"))]
+
+
 def test_computed_cells_follow_the_day_while_typed_ones_stay(spark, tmp_path):
     rows = [
         tracker_row(1, posted_date="06/03/2026", core_requirements="SQL"),
