@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import ClassVar
 from urllib.parse import unquote
 
@@ -32,6 +33,18 @@ def with_source_file(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
+def deliveries_of(tables: Mapping[str, DataFrame], count: int = REPLAY_DELIVERIES) -> list[dict[str, DataFrame]]:
+    """Cut input tables, by name, at the same times into about equal deliveries, oldest first."""
+    seconds = {name: epoch_seconds(_EVENT_TIMES[name]) for name in tables}
+    all_seconds = reduce(DataFrame.union, (rows.select(seconds[name].alias("second")) for name, rows in tables.items()))
+    cuts = all_seconds.approxQuantile("second", [number / count for number in range(1, count)], 0.01)
+
+    def part(name: str, number: int) -> DataFrame:
+        return tables[name].where(sum(((seconds[name] > cut).cast("int") for cut in cuts), F.lit(0)) == number)
+
+    return [{name: part(name, number) for name in tables} for number in range(len(cuts) + 1)]
+
+
 class FileStream(ABC):
     """A job that follows a folder of Parquet files with the rows of the input table `source`."""
 
@@ -50,12 +63,19 @@ class FileStream(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def follow(self, source: str, folder: str, max_files: int) -> DataFrame:
+        """The rows of an input table as they land in `folder`."""
+        reader = self.spark.readStream.schema(INPUTS[source]).option("maxFilesPerTrigger", max_files)
+        # A file copied in with an old modification time is as new as any other.
+        return reader.option("maxFileAge", "36500d").parquet(folder)
+
+    def arrivals(self, landing_dir: str, max_files: int) -> DataFrame:
+        """The stream that `sinks` gets."""
+        return self.follow(self.source, landing_dir, max_files)
+
     def start(self, landing_dir: str, max_files: int = MAX_FILES_PER_BATCH, **trigger) -> list[StreamingQuery]:
         """Start or resume following `landing_dir`, for example with `processingTime="1 minute"`."""
-        reader = self.spark.readStream.schema(INPUTS[self.source]).option("maxFilesPerTrigger", max_files)
-        # A file copied in with an old modification time is as new as any other.
-        arrivals = reader.option("maxFileAge", "36500d").parquet(landing_dir)
-        sinks = self.sinks(arrivals)
+        sinks = self.sinks(self.arrivals(landing_dir, max_files))
         with stream_defaults(self.spark):
             return [self._start_sink(name, *sink, trigger) for name, sink in sinks.items()]
 
@@ -72,12 +92,8 @@ class FileStream(ABC):
     def replay(self, rows: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Backfill: land stored rows in about equal deliveries, oldest first, resuming after each."""
         landing_dir = f"{self.out_dir}/landing/{self.name}"
-        second = epoch_seconds(_EVENT_TIMES[self.source])
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-        delivery = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
-        for number in range(len(cuts) + 1):
-            rows.where(delivery == number).write.mode("append").parquet(landing_dir)
+        for delivery in deliveries_of({self.source: rows}, deliveries):
+            delivery[self.source].write.mode("append").parquet(landing_dir)
             self.catch_up(landing_dir)
 
     def run(self, data_dir: str, landing_dir: str | None) -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from jobledger.jobs import all_jobs
@@ -12,7 +11,7 @@ from jobledger.streaming.captures import FetchHealth, LatestDetails
 from jobledger.streaming.saved_jobs import NewJobs
 from jobledger.streaming.searches import IncrementalRuns
 from jobledger.streaming.timelines import stream_failure_streaks
-from tests.support import arrow_table, assert_same, at, capture, read_rows, run_sql, stated_rows, values
+from tests.support import assert_same, at, capture, forget_last_batch, land, read_rows, run_sql, stated_rows, values
 
 SOURCES = {
     "stream_new_jobs": "saved_jobs",
@@ -25,14 +24,6 @@ SOURCES = {
 }
 
 
-def land(folder, source, rows):
-    folder.mkdir(exist_ok=True)
-    # A stream must never see a half-written file, so it gets its visible name last.
-    pq.write_table(arrow_table(source, rows), folder / ".arriving")
-    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-    return str(folder)
-
-
 def overlapping_halves(rows):
     """The rows in random order as two deliveries, with some rows in both and some twice in one."""
     rows = random.Random(7).sample(rows, len(rows))
@@ -40,14 +31,6 @@ def overlapping_halves(rows):
     return rows[: middle + overlap] + rows[:overlap], rows[middle:]
 
 
-def forget_last_batch(out_dir):
-    """Leave the checkpoints as a crash would between writing a batch's output and noting it as done."""
-    for commits in out_dir.glob("checkpoints/*/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", SOURCES)
 def test_late_rows_repeats_and_a_replayed_batch_do_not_change_the_result(spark, data_dir, tmp_path, name):
     first, second = overlapping_halves(read_rows(data_dir, SOURCES[name]))
