@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,15 @@ _PIECE = ("doc_id", "copy", "start", "size")
 class PackingRules:
     """A bin holds `capacity` tokens, at most `max_per_source` pieces of a source and one of a cluster.
 
+    With `source_headroom`, a source may have more pieces in a bin while they fill less of it than that many
+    times the source's share of the pool. That keeps bins full where one source dominates or texts are short.
     `pool_pieces` bounds the work of a task. Each pool leaves a few bins part empty, so it should be large.
     """
 
     capacity: int = 2048
     max_per_source: int = 4
     pool_pieces: int = 8192
+    source_headroom: float = 0.0
 
     def __post_init__(self):
         if min(self.capacity, self.max_per_source, self.pool_pieces) < 1:
@@ -49,8 +53,10 @@ def pack(docs: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
 
     Repeated rows are copies that a mix asked for: each is packed, numbered by `copy` from 0. A null
     source or cluster conflicts with nothing. A document of null, zero or negative size is one empty piece,
-    which conflicts with nothing either. A null `doc_id` is packed like any other, and other columns are
-    not returned. The result does not depend on the order or partitioning of the input.
+    which conflicts with nothing either. Pieces of one size go in the order of a hash of their columns, and
+    of equally tight bins the one opened first is taken, so the result does not depend on the order or
+    partitioning of the input. A null `doc_id` is packed like any other, although no text can be found for
+    it. Other columns are not returned, and an empty table gives an empty one.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("length")
     counted = materialize(docs.groupBy("doc_id", size, "source", "cluster").count())
@@ -109,17 +115,22 @@ def _numbered_copies(counted: DataFrame, block: int) -> DataFrame:
 
 @dataclass
 class _Bin:
-    """Bit `s` of `sources[n]` is set if the bin has more than `n` pieces of source `s`."""
+    """`sources` and `clusters` have a bit for each one of which the bin takes no more."""
 
-    sources: list[int]
+    sources: int = 0
     clusters: int = 0
+    pieces: Counter = field(default_factory=Counter)
+    tokens: Counter = field(default_factory=Counter)
 
     def allows(self, source: int, cluster: int) -> bool:
-        return not (self.sources[-1] & source or self.clusters & cluster)
+        return not (self.sources & source or self.clusters & cluster)
 
-    def take(self, source: int, cluster: int) -> None:
+    def take(self, size: int, source: int, cluster: int, max_pieces: int, fair_tokens: float) -> None:
         self.clusters |= cluster
-        self.sources[sum(bool(level & source) for level in self.sources)] |= source
+        self.pieces[source] += 1
+        self.tokens[source] += size
+        if self.pieces[source] >= max_pieces and self.tokens[source] >= fair_tokens:
+            self.sources |= source
 
 
 def _bits(values: pa.ChunkedArray, sizes: list[int]) -> list[int]:
@@ -131,19 +142,23 @@ def _bits(values: pa.ChunkedArray, sizes: list[int]) -> list[int]:
 def _pack_pool(pool: pa.Table, rules: PackingRules) -> pa.Table:
     pool = pool.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes = pool["size"].to_pylist()
+    sources, tokens = _bits(pool["source"], sizes), Counter()
+    for source, size in zip(sources, sizes):
+        tokens[source] += size
+    fair_per_token = rules.source_headroom * rules.capacity / max(sum(sizes), 1)
     first_number = pool["pool"][0].as_py() << 32
     bins: list[_Bin] = []
     by_room: list[tuple[int, int]] = []
     numbers, offsets = [], []
-    for size, source, cluster in zip(sizes, _bits(pool["source"], sizes), _bits(pool["cluster"], sizes)):
+    for size, source, cluster in zip(sizes, sources, _bits(pool["cluster"], sizes)):
         successors = range(bisect_left(by_room, (size, 0)), len(by_room))
         place = next((at for at in successors if bins[by_room[at][1]].allows(source, cluster)), None)
         if place is None:
             room, number = rules.capacity, len(bins)
-            bins.append(_Bin([0] * rules.max_per_source))
+            bins.append(_Bin())
         else:
             room, number = by_room.pop(place)
-        bins[number].take(source, cluster)
+        bins[number].take(size, source, cluster, rules.max_per_source, tokens[source] * fair_per_token)
         insort(by_room, (room - size, number))
         numbers.append(first_number + number)
         offsets.append(rules.capacity - room)

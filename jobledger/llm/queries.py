@@ -12,7 +12,7 @@ from jobledger.llm.corpus import one_row_per_id, read_table, texts_by_id, total,
 from jobledger.llm.jaccard_join import similarity_classes
 from jobledger.llm.line_dedup import dedupe_lines
 from jobledger.llm.mixing import cyclic_weights, mix_sources
-from jobledger.llm.packing import as_sequences, pack, with_piece_texts
+from jobledger.llm.packing import PackingRules, as_sequences, pack, with_piece_texts
 from jobledger.llm.paired_tokens import PieceVocabulary, paired_tokens
 from jobledger.llm.quality_classifier import fit_quality_model, quality_score
 from jobledger.llm.quality_rules import apply_quality_rules
@@ -30,6 +30,7 @@ SHARDS = 24
 RECORD_HEADER_BYTES = 8
 MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
+PACKING = PackingRules(source_headroom=1.5)
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
@@ -58,7 +59,8 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 def packed_words(docs: DataFrame) -> DataFrame:
     """A packing in which a token is a word and equal texts are a duplicate cluster."""
-    return pack(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("cluster")))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("cluster"))
+    return pack(sized, PACKING)
 
 
 def _span_total(spans: str) -> Column:

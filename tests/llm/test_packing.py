@@ -3,8 +3,12 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from jobledger.llm.packing import PackingRules, pack, with_piece_texts
+from jobledger.llm.queries import PACKING
 from tests.llm.corpora import documents
+from tests.support import frame
 
 SIZED = "doc_id bigint, size bigint, source string, cluster bigint"
 
@@ -46,6 +50,38 @@ def test_a_hot_source_a_hot_cluster_and_odd_rows(spark):
     assert sum(map(len, expected.values())) / (100 * len(bins)) > 0.6
 
 
+@pytest.mark.parametrize("sources, longest", [("a", 100), ("a", 900), ("a" * 18 + "bc", 200), ("abcdefgh", 30)])
+def test_bins_are_full_whatever_the_mix_of_sources_and_clusters_stay_apart(spark, sources, longest):
+    draw = random.Random(7)
+    rows = [(n, draw.randint(longest // 10, longest), draw.choice(sources), n // 2) for n in range(8000)]
+    bins = bins_of(pack(frame(spark, SIZED, rows), PACKING))
+    assert sum(row[1] for row in rows) / (PACKING.capacity * len(bins)) >= 0.95
+    assert all(len({piece.doc_id // 2 for piece in pieces}) == len(pieces) for pieces in bins)
+
+
+def test_a_pool_equals_a_plain_scan_for_the_tightest_compatible_bin(spark):
+    draw = random.Random(13)
+    rows = [(n, size, draw.choice("aaaabbc"), draw.randrange(60)) for n, size in enumerate(range(400, 0, -1))]
+    shares = {name: sum(row[1] for row in rows if row[2] == name) / sum(row[1] for row in rows) for name in "abc"}
+
+    def filled(pieces):
+        return sum(piece[1] for piece in pieces)
+
+    def takes(pieces, size, source, cluster):
+        own = [piece for piece in pieces if piece[2] == source]
+        source_fits = len(own) < 2 or filled(own) < 1.2 * 1000 * shares[source]
+        return source_fits and filled(pieces) + size <= 1000 and all(piece[3] != cluster for piece in pieces)
+
+    expected = []
+    for row in rows:
+        if tightest := max((pieces for pieces in expected if takes(pieces, *row[1:])), key=filled, default=None):
+            tightest.append(row)
+        else:
+            expected.append([row])
+    found = bins_of(pack(frame(spark, SIZED, rows), PackingRules(1000, max_per_source=2, source_headroom=1.2)))
+    assert [[piece.doc_id for piece in pieces] for pieces in found] == [[row[0] for row in rows] for rows in expected]
+
+
 def test_pieces_get_their_words(spark):
     sized = spark.createDataFrame([(1, 3, "a", 1), (1, 3, "a", 1), (2, 0, None, None)], SIZED)
     pieces = with_piece_texts(pack(sized, PackingRules(capacity=2)), documents(spark, {1: " a\nb  c", 2: None}))
