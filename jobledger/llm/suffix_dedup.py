@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from jobledger.llm import arrays
 from jobledger.llm.corpus import partitions_for, texts_by_id
 from jobledger.llm.suffix_sort import SuffixArray
-from jobledger.operators.skew import never_broadcast, splittable_join
+from jobledger.operators.skew import lookup_join, never_broadcast, splittable_join
 from jobledger.sources.scratch import materialize
 
 SUFFIXES_PER_BUCKET = 50_000
@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, *, bucket_size: in
     All occurrences go, the first too. They may overlap or be in one document, but never span two.
     Returns `doc_id`, `n_bytes`, the maximal removed `spans` (half-open, in bytes) and the `kept` bytes,
     which are binary because a cut can fall inside a character. A null text is empty. Other columns are
-    not returned, and rows are identified by `one_row_per_id`.
+    not returned, rows are identified by `one_row_per_id`, and an empty table gives an empty one.
     """
     docs = texts_by_id(docs)
     spans = repeated_spans(docs, length, bucket_size).groupBy("doc_id")
@@ -100,7 +100,7 @@ def _across_boundaries(findings: DataFrame) -> DataFrame:
     """The suffixes to sort again whose lead another bucket has too. A bucket has at most two such leads."""
     outermost = findings.where(F.isnotnull("lead"))
     extents = outermost.groupBy("lead").agg((F.min("bucket") < F.max("bucket")).alias("crosses"))
-    return outermost.join(F.broadcast(extents.where("crosses")), "lead", "left_semi").select(_ARROW_SUFFIX.names)
+    return lookup_join(outermost, extents.where("crosses"), ["lead"], "left_semi").select(_ARROW_SUFFIX.names)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, lead: int) -> Iterator[pa.RecordBatch]:
