@@ -64,7 +64,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     A class is named by its least `doc_id`. Words are compared unchanged. A text shorter than a shingle
     is linked only to texts of the same words, so all blank texts are linked; a null text is linked to
-    nothing. Other columns are not returned, and rows are identified by `one_row_per_id`.
+    nothing. Other columns are not returned, rows are identified by `one_row_per_id`, and an empty table
+    gives an empty one.
     """
     docs = texts_by_id(docs)
     digest = F.unhex(F.sha2("text", 256)).alias("digest")

@@ -131,7 +131,7 @@ def dedupe_lines(docs: DataFrame, *, min_length: int = MIN_KEY_LENGTH, batches:
 
     Returns `docs` with the kept lines as `text`, and with `n_lines` (before) and `n_dropped`, which
     replace columns of those names. A null or empty text is one empty line and stays as it is. Rows are
-    identified by `one_row_per_id`.
+    identified by `one_row_per_id`, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     docs = one_row_per_id(docs)

@@ -43,7 +43,9 @@ def mix_sources(
 
     Null is a source like any other, and one without a positive weight gets nothing. A null or negative
     size counts as 0, and such a document has rate 1 unless its source has a size and gets nothing. Rows
-    are identified by `one_row_per_id`. The same `seed` gives the same mix however the input is partitioned.
+    are identified by `one_row_per_id`. The same `seed` gives the same mix however the input is partitioned:
+    documents of equal rate queue for a copy by a hash of their `doc_id`. Other columns are not returned,
+    and an empty table gives an empty one.
     """
     # A struct equals itself even when its field is null, so the null source joins like the others.
     source = F.struct(F.col("source").alias("name")).alias("source")

@@ -26,8 +26,8 @@ def fit_quality_model(
     """Learn `labels` (`doc_id`, `quality`) from the texts of at most `max_rows` of the `docs`.
 
     Labels other than 0 and 1, and those of unknown documents, are ignored. A document with both counts
-    as 0. Without any label every score is 0.5. Rows are identified by `one_row_per_id`, and the model
-    does not depend on their order or partitioning.
+    as 0. Without any label, as on an empty table, every score is 0.5. Rows are identified by
+    `one_row_per_id`, and the model does not depend on their order or partitioning.
     """
     docs = texts_by_id(docs)
     valid = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))

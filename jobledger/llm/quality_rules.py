@@ -44,8 +44,9 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules
 
     Returns `doc_id`, the counts of `base_counts`, `base_failed` (too few words, or too many of them in
     repeats), `log_ratio` and `kept`. A text without tokens, null included, has ratio 0 and fails on its
-    length. With no trusted text every ratio is 0, so only the base rules decide. Other columns are not
-    returned, and rows are identified by `one_row_per_id`.
+    length. A ratio of exactly `min_log_ratio` passes. With no trusted text every ratio is 0, so only the
+    base rules decide. Other columns are not returned, rows are identified by `one_row_per_id`, and an
+    empty table gives an empty one.
     """
     docs = texts_by_id(docs)
     ratios = F.broadcast(fit_log_ratios(docs, trusted, rules.buckets))

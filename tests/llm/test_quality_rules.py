@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from jobledger.llm.quality_rules import apply_quality_rules
+from jobledger.llm.quality_rules import QualityRules, apply_quality_rules
 from tests.llm.corpora import Writer, by_id, documents, split_words, untidy_documents, with_ids
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -40,5 +40,10 @@ def test_junk_goes_and_unseen_prose_stays(spark):
     assert kept == {doc_id: (doc_id % 8 != 0,) for doc_id in texts}
 
 
+def test_a_ratio_exactly_at_the_threshold_passes(spark):
+    docs, rules = documents(spark, {1: Writer(1).prose(80)}), QualityRules(min_log_ratio=0.0)
+    assert by_id(apply_quality_rules(docs, docs, rules), "log_ratio", "kept") == {1: (0.0, True)}
+
+
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents(spark, {}), documents(spark, {1: "trusted"})).count() == 0

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import duckdb
 import pyarrow.parquet as pq
@@ -53,12 +54,34 @@ def test_held_out_labels_are_predicted(spark, sample_tables):
     assert sum(scored[row["doc_id"]][1] == row["quality"] for row in labels) >= 0.95 * len(labels) > 0
 
 
+def test_the_mix_reaches_targets_worked_out_by_hand(spark, folder):
+    rows = stored(folder, "documents").to_pylist()
+    sizes, taken = Counter(), Counter()
+    for row in rows:
+        sizes[row["source"]] += len(split_words(row["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while weights:
+        per_weight = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {name: 2 * sizes[name] for name, weight in weights.items() if weight * per_weight > 2 * sizes[name]}
+        targets |= full or {name: weight * per_weight for name, weight in weights.items()}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+
+    found = by_id(queries.source_mixing(spark, folder), "size", "source_size", "target", "taken")
+    for row in rows:
+        size, source = len(split_words(row["text"])), row["source"]
+        assert found[row["doc_id"]][:3] == (size, sizes[source], pytest.approx(targets[source]))
+        assert found[row["doc_id"]][3] in (0, size, 2 * size)
+        taken[source] += found[row["doc_id"]][3]
+    assert all(abs(taken[name] - target) <= max(found.values())[0] / 2 for name, target in targets.items())
+
+
 def test_each_pipeline_stage_takes_effect(spark, folder):
     sample = read_table(spark, folder, "documents")
     good = {row["doc_id"]: row["quality"] for row in stored(folder, "labels").to_pylist()}
     # A copy that shares no line with its original, so that only the Jaccard join can find it.
     original = next(row.text[::-1] for row in sample.collect() if good.get(row.doc_id) and row.n_chars > 2000)
     added = {1000: original, 1001: original.replace(" ", "\t"), **dict(enumerate(ODD_TEXTS, 2000))}
+    added[1002] = "\n".join(row.text.replace("e", "ee") for row in sample.collect() if good.get(row.doc_id))
     docs = sample.union(documents(spark, added)).union(sample.limit(3))
     results = [materialize(docs.selectExpr("*", *(f"1 AS `{name}`" for name in (*CLASHING, "n_lines"))))]
     for _, stage in corpus_pipeline.STAGES:
@@ -68,7 +91,7 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     _, filtered, lined, distinct, mixed, packed = (result.collect() for result in results)
     kept = {row.doc_id for row in filtered}
     assert sum((doc_id in kept) == quality for doc_id, quality in good.items()) >= 0.95 * len(good)
-    assert {row.doc_id for row in lined} == kept >= {1000, 1001}
+    assert {row.doc_id for row in lined} == kept >= {1000, 1001, 1002}
     assert all(row.n_chars == len(row.text) for row in lined if row.text)
     assert sum(len(row.text or "") for row in lined) < sum(len(row.text or "") for row in filtered)
     assert {row.doc_id for row in distinct} & {1000, 1001} == {1000}
