@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and any others unchanged, whatever their names.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. The first four leave
+out rows without a `doc_id` and take rows that share one as a single document, that with the greatest text.
 """
 
 from __future__ import annotations
@@ -19,13 +22,19 @@ from jobledger.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to `labels` rejects. Without labels it rejects none."""
+    """Drop the documents that a classifier fitted to `labels` rejects. Without labels it rejects none.
+
+    A null text is scored as an empty one, and a score exactly at the threshold passes.
+    """
     docs = one_row_per_id(docs)
     return docs.where(learned_quality(docs, read_table(spark, sf_dir, "labels")) >= MIN_QUALITY_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document has, and count `n_chars` anew. A document may end up empty."""
+    """Drop the lines that an earlier document has, and count `n_chars` anew. A document may end up empty.
+
+    A null or empty text stays as it is. Of documents that share a line, the least `doc_id` keeps it.
+    """
     # The other columns travel in a struct, where the operator's counts cannot replace any of them.
     deduped = dedupe_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc")))
     changed = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
@@ -33,17 +42,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each class of exact and near duplicates."""
+    """Keep the least `doc_id` of each class of exact and near duplicates.
+
+    Texts are compared as the stage before left them, so a near copy that has lost its shared lines is now
+    a different text. All empty and blank texts are one class, and every null text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources reach their weights."""
+    """Take each document not at all, once or twice, so that the sources reach their weights.
+
+    Null is a source of its own, and a null or empty text is taken once. Equal rates are settled by a hash.
+    """
     return repeat_documents(docs, weighted_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy of a document, with its `text` and its `bin` and `offset`."""
+    """One row per piece of each copy of a document, with its `text` and its `bin` and `offset`.
+
+    Repeated rows are copies, and go to different bins. A text longer than a bin is cut into pieces, a null
+    or empty one is one empty piece, and other columns are not returned.
+    """
     return with_piece_texts(materialize(packed_words(docs)), docs)
 
 
