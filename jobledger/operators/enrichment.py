@@ -11,7 +11,7 @@ from jobledger.functions.columns import once
 from jobledger.functions.envelopes import model_reply
 from jobledger.functions.items import list_items, one_line
 from jobledger.functions.text import digest, is_filled, null_to_blank
-from jobledger.operators import inference, rules
+from jobledger.operators import inference, rules, spelling
 from jobledger.operators.records import distinct_records
 from jobledger.operators.skew import splittable_join
 from jobledger.sources.schemas import LISTING_KEY, RECORD_KEY, RECORD_ORDER
@@ -81,11 +81,15 @@ def requirements_by_rules(
     return per_description(table, text, lines).withColumn(output, null_to_blank("_line")).drop("_line")
 
 
-def by_rules(headings: DataFrame, lexicon: DataFrame) -> Extractor:
-    """Use the written rules, which need no model and never fail."""
+def by_rules(headings: DataFrame, lexicon: DataFrame, tolerance: spelling.Tolerance | None = None) -> Extractor:
+    """Use the written rules, which need no model and never fail. With a `tolerance`, other spellings count too."""
 
     def extract(jobs: DataFrame) -> DataFrame:
-        answered = requirements_by_rules(jobs, headings, lexicon, output="answer")
+        if tolerance is None:
+            answered = requirements_by_rules(jobs, headings, lexicon, output="answer")
+        else:
+            given = materialize(jobs), headings, lexicon
+            answered = spelling.requirements_despite_spelling(*given, output="answer", tolerance=tolerance).rows
         return answered.withColumn("model_error", F.lit(None).cast("string"))
 
     return extract

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.page_survey import NO_TEXT, page_survey, text_fingerprint
 from jobledger.operators.details import detail_selectors, selectors_in_turn
-from jobledger.operators.skew import splittable_join
+from jobledger.operators.skew import lookup_join, splittable_join
 from jobledger.settings import SITE, LearnedSelector, SiteProfile
 from jobledger.sources.schemas import DETAIL_FIELDS
 from jobledger.sources.scratch import Generations, materialize, materialize_all
@@ -91,7 +91,7 @@ def _votes(surveyed: DataFrame, known: DataFrame) -> DataFrame:
     is_open = F.get("turns", F.col("field")).isNull()
     values = known.select("field", "fingerprint", F.lit(True).alias("agrees")).distinct()
     proposed = splittable_join(elements, values, ["fingerprint"]).where(is_open).select("selector", "field").distinct()
-    tried = splittable_join(elements, proposed, ["selector"]).where(is_open)
+    tried = lookup_join(elements, materialize(proposed), ["selector"]).where(is_open)
 
     expected = known.select("job_id", "field", F.lit(True).alias("is_expected")).distinct()
     compared = splittable_join(tried, values, ["field", "fingerprint"], "left")

@@ -16,6 +16,7 @@ from jobledger.operators.crawl import Crawl, Scraped, early_stops, run_summary
 from jobledger.operators.enrichment import Extractor
 from jobledger.operators.pacing import Pace
 from jobledger.operators.pruning import Step, narrowing_to
+from jobledger.operators.spelling import Tolerance
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
@@ -28,7 +29,7 @@ from jobledger.stores.tracker import TrackerStore, is_merged_job
 
 log = logging.getLogger(__name__)
 
-REPLIES, RULES, LEARNED = BUILT_IN_EXTRACTORS = "replies", "rules", "learned"
+REPLIES, RULES, TOLERANT, LEARNED = BUILT_IN_EXTRACTORS = "replies", "rules", "tolerant", "learned"
 
 _FAILURE = f"stage string, {LISTING_KEY_SCHEMA}, run_id string, subject string, reason string"
 _SUMMARY = (
@@ -45,12 +46,13 @@ class TrackerJob:
     written last. Every step before that can be repeated, so after a stop the job is simply run again.
     Where `out_dir` holds a page table that is up to date, it is read instead of the raw captures.
 
-    `extractor` is 'replies' for the recorded model replies, 'rules', 'learned' for the extractor saved in
-    `out_dir`, a model factory named as 'module:function', or any `Extractor`. A model is called at `pace`, and
-    asked again for a description on which it failed in an earlier batch. With `reuse_answers`, a description
-    that equals or resembles an answered one in `saved_jobs` takes that answer instead. With
-    `learned_markers`, the selectors learned in `out_dir` stand in for markers that a page lacks. An upload
-    starts below a sheet's last row with a company, and below every row that this job added before.
+    `extractor` is 'replies' for the recorded model replies, 'rules', 'tolerant' for the rules despite
+    spelling, 'learned' for the extractor saved in `out_dir`, a model factory named as 'module:function', or
+    any `Extractor`. A model is called at `pace`, and asked again for a description on which it failed in an
+    earlier batch. With `reuse_answers`, a description that equals or resembles an answered one in
+    `saved_jobs` takes that answer instead. With `learned_markers`, the selectors learned in `out_dir` stand
+    in for markers that a page lacks. An upload starts below a sheet's last row with a company, and below
+    every row that this job added before.
     """
 
     def __init__(
@@ -142,8 +144,9 @@ class TrackerJob:
     def _extractor_for(self, these_runs: Step) -> Extractor:
         if self._extractor == REPLIES:
             return enrichment.from_replies(these_runs(self._read("model_replies")))
-        if self._extractor == RULES:
-            return enrichment.by_rules(self._read("headings"), self._read("lexicon"))
+        if self._extractor in (RULES, TOLERANT):
+            tolerance = Tolerance() if self._extractor == TOLERANT else None
+            return enrichment.by_rules(self._read("headings"), self._read("lexicon"), tolerance)
         if self._extractor == LEARNED:
             return saved_extractor(self._spark, self._data_dir, self._out_dir).answer
         return self._extractor

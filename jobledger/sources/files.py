@@ -8,26 +8,27 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which means the same place on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files under `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -41,25 +42,19 @@ def listed_by(scan: DataFrame) -> DataFrame:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails rather than overwrite one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder that the caller has made itself."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
-
-
 def names_descending(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """The names in a folder that start with `prefix`, greatest first; none if there is no such folder."""
     literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{prefix}")
-    file_system, pattern = _locate(spark, f"{literal}*")
+    file_system, pattern = locate(spark, f"{literal}*")
     for entry in reversed(file_system.globStatus(pattern) or ()):
         yield entry.getPath().getName()

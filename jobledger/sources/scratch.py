@@ -74,6 +74,7 @@ class Generations:
         path = scratch_path(self._spark, "step")
         stored = _store(rows, path)
         if self._newest:
-            files.remove(self._spark, self._newest)
+            file_system, own_folder = files.locate(self._spark, self._newest)
+            file_system.delete(own_folder, True)
         self._newest = path
         return stored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.operators.range_writes import range_writes
-from jobledger.sources.tables import Table
+from jobledger.sources.tables import Table, VersionName
 from jobledger.stores.tracker import TrackerStore
 
 _SPAN = (
@@ -29,7 +29,8 @@ class SheetOutbox:
 
     def merge_and_store(self, tracker: TrackerStore, rows: DataFrame) -> DataFrame:
         """Merge `rows` into the tracker. Store, and return, the writes of all such merges that have none yet."""
-        stored_up_to = int(next((label for label in self._spans.labels() if label.isdigit()), 0))
+        labels = (VersionName.of(version).label for version in self._spans.newest_first())
+        stored_up_to = int(next(filter(str.isdigit, labels), 0))
         tracker.merge(rows, _PUBLISHED_MERGE)
         for batch, merged in tracker.writes_after(stored_up_to, _PUBLISHED_MERGE):
             writes = range_writes(merged).withColumn("batch", F.lit(batch))

@@ -29,7 +29,11 @@ class EnvelopeQuarantine:
 
     def take_from(self, captures: DataFrame) -> None:
         """Set aside the bad envelopes among `captures`. Taking them again changes nothing."""
-        self._table.add(pages.with_body_digest(pages.bad_envelopes(captures)).distinct())
+        self.add(pages.with_body_digest(pages.bad_envelopes(captures)))
+
+    def add(self, bad_captures: DataFrame) -> None:
+        """Set aside captures, with their `body_digest`, that the caller has found to be bad."""
+        self._table.add(bad_captures.select(self._table.schema.names).distinct())
 
     def read(self) -> DataFrame:
         """Everything set aside so far."""

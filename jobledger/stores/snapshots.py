@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.functions.dates import snapshot_stamp
+from jobledger.operators.pruning import narrowing_to
 from jobledger.operators.skew import splittable_join
 from jobledger.sources.schemas import LISTING_KEY_SCHEMA, LISTING_ORDER, RECORD_FIELDS, text_columns
 from jobledger.sources.tables import Table
@@ -36,7 +37,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._records = f"{folder}/records"
-        self._index = Table(spark, f"{folder}/index", _INDEX, key=["run_id"])
+        self._index = Table(spark, f"{folder}/index", _INDEX, key=["run_id"], cluster_by=["run_id"])
 
     def exists(self) -> bool:
         """Whether any snapshot has been written."""
@@ -55,7 +56,7 @@ class SnapshotStore:
         if not self.exists():
             self.write(jobs, searches)
             return
-        known = self.index().join(searches.select("run_id").distinct(), "run_id", "left_semi")
+        known = self._index.read(narrowing_to(searches, "run_id"))
         earlier = self.read_entries(known).drop("stamp", "batch").join(searches, "search_id", "left_anti")
         stamps = _stamps(searches).unionByName(known.select("run_id", "stamp"))
         self._commit(jobs.select(earlier.columns).unionByName(earlier), stamps)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.concurrency import concurrently
 from jobledger.functions.dates import hour_start
-from jobledger.functions.urls import page_kind
+from jobledger.functions.envelopes import BAD_ENVELOPE
+from jobledger.functions.urls import is_job_url, job_id_of, page_kind
 from jobledger.operators import details, pages
 from jobledger.operators.pruning import narrowing_to
 from jobledger.operators.skew import splittable_join
@@ -71,23 +73,30 @@ class LatestDetails(FileStream):
     def __init__(self, spark: SparkSession, out_dir: str | None, site: SiteProfile = SITE):
         super().__init__(spark, out_dir)
         self.site = site
-        self.details = Table(spark, f"{self.out_dir}/{self.name}", self.schema, key=["job_id"])
+        self.details = Table(spark, f"{self.out_dir}/{self.name}", self.schema, key=["job_id"], cluster_by=["job_id"])
         self.quarantine = EnvelopeQuarantine(spark, f"{self.out_dir}/{self.name}_bad_envelopes")
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        return {
-            self.name: (with_source_file(arrivals), self._take_in),
-            f"{self.name}_bad_envelopes": (arrivals, self.quarantine.take_from),
-        }
+        return {self.name: (with_source_file(arrivals), self._take_in)}
 
     def result(self) -> DataFrame:
         return self.details.read().select("job_id", "run_id", "captured_at", *DETAIL_FIELDS)
 
     def _take_in(self, captures: DataFrame) -> None:
+        """Parse each body once, for both outputs."""
+        is_bad = F.col("error") == BAD_ENVELOPE
+        kept = {
+            "body": F.when(is_bad, F.col("body")),
+            "job_id": job_id_of("url", self.site),
+            "detail": details.read_fields(F.when(is_job_url("url", self.site), F.col("html")), self.site),
+        }
+        parsed = materialize(pages.with_body_digest(pages.unwrap_responses(captures)).withColumns(kept).drop("html"))
+        readable = parsed.where(~details.has_no_markers(F.col("detail"))).select("*", "detail.*")
+        concurrently(self.spark, lambda: self.quarantine.add(parsed.where(is_bad)), lambda: self._keep_newest(readable))
+
+    def _keep_newest(self, arrived: DataFrame) -> None:
         columns, order = self.details.schema.names, ["captured_at", "run_id"]
-        readable = details.readable_details(pages.with_body_digest(pages.unwrap_responses(captures)), self.site)
-        arrived = materialize(readable.select("*", "detail.*").select(columns))
-        entries = arrived.unionByName(self.details.read().transform(narrowing_to(arrived, "job_id")))
+        entries = arrived.select(columns).unionByName(self.details.read(narrowing_to(arrived, "job_id")))
         newest = entries.groupBy("job_id").agg(F.max(F.struct(*order)).alias("newest")).select("job_id", "newest.*")
         finalists = splittable_join(entries, newest, ["job_id", *order], "left_semi")
         ranked = pages.with_tiebreak(finalists.dropDuplicates(list(pages.CAPTURE_KEY)), self.reread, "body_digest")

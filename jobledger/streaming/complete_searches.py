@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobledger.concurrency import concurrently
 from jobledger.operators import completion, pages
 from jobledger.operators.enrichment import Extractor
+from jobledger.operators.pacing import Pace
 from jobledger.operators.pruning import narrowing_to
 from jobledger.plans.tracking.daily_job import REPLIES, TrackerJob
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
@@ -167,6 +168,7 @@ def stream_complete_searches(
     lateness_minutes: int = 0,
     finish: bool = False,
     extractor: str | Extractor = REPLIES,
+    pace: Pace = Pace(),
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
@@ -176,8 +178,8 @@ def stream_complete_searches(
     next call, unless `finish` says that no more will land. Returns every closed search with its `status`,
     `closed_at`, the number of `missing` pages, its `job_ids` and how many of them were `uploaded`.
     """
-    timing = {"wait_minutes": wait_minutes, "lateness_minutes": lateness_minutes}
-    stream = CompleteSearches(spark, data_dir, out_dir, **timing, extractor=extractor, site=site, defaults=defaults)
+    options = {"wait_minutes": wait_minutes, "lateness_minutes": lateness_minutes, "extractor": extractor, "pace": pace}
+    stream = CompleteSearches(spark, data_dir, out_dir, **options, site=site, defaults=defaults)
     stream.run(data_dir, landing_dir)
     if finish:
         stream.finish()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators.enrichment import Extractor
+from jobledger.operators.pacing import Pace
 from jobledger.plans.tracking.daily_job import REPLIES, TrackerJob
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.schemas import CELLS, LISTING_KEY, ROW_KEY
@@ -39,6 +40,7 @@ def incremental_runs(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     extractor: str | Extractor = REPLIES,
+    pace: Pace = Pace(),
     site: SiteProfile = SITE,
     defaults: SearchDefaults = DEFAULTS,
 ) -> DataFrame:
@@ -46,5 +48,5 @@ def incremental_runs(
 
     Returns all rows added to the tracker so far, with the listing that each came from.
     """
-    stream = IncrementalRuns(spark, data_dir, out_dir, extractor=extractor, site=site, defaults=defaults)
+    stream = IncrementalRuns(spark, data_dir, out_dir, extractor=extractor, pace=pace, site=site, defaults=defaults)
     return stream.run(data_dir, landing_dir)

@@ -6,8 +6,10 @@ from datetime import timedelta
 
 import pytest
 
+from jobledger.sql_statements import statement
 from jobledger.streaming.complete_searches import CompleteSearches, stream_complete_searches
 from tests.support import (
+    assert_same,
     at,
     capture,
     crash_before_commit,
@@ -15,8 +17,10 @@ from tests.support import (
     forget_last_batch,
     job_url,
     land,
+    read_rows,
     reply,
     results_page,
+    run_sql,
     search,
     search_url,
     sheet,
@@ -73,6 +77,13 @@ def test_refetches_ties_and_deadlines_close_each_search_at_the_right_moment(spar
     assert all(after[3] == row[3] + 1 for row, after in zip(rows, rows[1:]) if row[0] == after[0])
 
 
+def test_the_sample_gives_what_its_statement_does_when_all_of_it_lands_at_once(spark, data_dir, tmp_path):
+    for source in ("searches", "captures"):
+        land(tmp_path / source, source, read_rows(data_dir, source))
+    closed = stream_complete_searches(spark, data_dir, landing_dir=str(tmp_path), finish=True)
+    assert_same(closed, run_sql(data_dir, statement("stream_complete_searches")))
+
+
 def test_a_search_that_lands_first_waits_through_restarts_and_is_uploaded_once(spark, tmp_path):
     data = write_tables(tmp_path / "in", sheets=[sheet()], model_replies=[reply("a", "SQL")])
 

@@ -7,12 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobledger.operators import pruning
+from jobledger.plans.tracking.daily_job import TrackerJob
 from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import LISTING_KEY
 from jobledger.sources.scratch import materialize
 from jobledger.stores.pages import PageStore, current_pages
 from jobledger.stores.tracker import TrackerStore
-from tests.support import capture, crash_before_commit, frame, tracker_row, values, write_tables
+from jobledger.streaming.base import with_source_file
+from jobledger.streaming.captures import LatestDetails
+from tests.support import (
+    capture,
+    crash_before_commit,
+    detail_page,
+    frame,
+    job_url,
+    results_page,
+    search,
+    search_url,
+    sheet,
+    tracker_row,
+    values,
+    write_tables,
+)
 
 NEW_ROWS = "sheet_id bigint, run_id string, search_id bigint, page int, pos int, company string"
 
@@ -36,17 +52,38 @@ def upload(store, rows):
     store.upload(store.plan_upload(rows, LISTING_KEY, LISTING_KEY))
 
 
-def test_an_upload_reads_no_more_rows_when_other_sheets_grow_tenfold(spark, tmp_path):
-    counts, rows = [], materialize(frame(spark, NEW_ROWS, [(1500, "new", 1, 1, 0, "Acme")]))
-    for sheets in (4_000, 40_000):
-        data = str(tmp_path / str(sheets))
-        cells = f"id % {sheets} AS sheet_id", f"id DIV {sheets} + 1 AS row_no", "'old' AS run_id", "'Firm' AS company"
-        spark.range(5 * sheets).selectExpr(*cells).write.parquet(f"{data}/tracker.parquet")
-        store = TrackerStore(spark, data, data)
+def fill(table, count, **columns):
+    """Give a table so many rows, with these expressions of `id` and nulls elsewhere."""
+    expressions = (f"{columns.get(name, 'NULL')} AS {name}" for name in table.schema.names)
+    table.replace(table.spark.range(count).selectExpr(*expressions))
+
+
+def test_a_batch_of_the_main_job_reads_no_more_rows_when_history_grows_tenfold(spark, tmp_path):
+    counts, captures = [], [capture(search_url(1), results_page("a")), capture(job_url("a"), detail_page())]
+    for size in (4_000, 40_000):
+        tables = {"searches": [search(-1, sheet_id=1500)], "captures": captures, "sheets": [sheet(1500)]}
+        old_rows = [tracker_row(n // size + 1, n % size, run_id="old", company="Firm") for n in range(3 * size)]
+        data = write_tables(tmp_path / str(size), tracker=old_rows, **tables)
+        job = TrackerJob(spark, data, data)
+        assert job.added_rows().isEmpty()
+        fill(job.summary, size, search_id="id * 2 - 1000")
+        fill(job.snapshots._index, size, run_id="concat(char(97 + id % 26), id)")
+        (tmp_path / str(size) / "snapshots" / "records").mkdir()
+        with counting_rows_read(spark, counts):
+            job.process(read_input(spark, data, "searches"))
+        assert values(job.added_rows(), "sheet_id", "row_no") == [(1500, 4)]
+    assert 0 < counts[1] <= 1.5 * counts[0]
+
+
+def test_a_batch_of_latest_details_reads_no_more_rows_when_its_table_grows_tenfold(spark, tmp_path):
+    counts, data = [], write_tables(tmp_path, captures=[capture(job_url(2000), detail_page("New"))])
+    for size in (4_000, 40_000):
+        stream = LatestDetails(spark, str(tmp_path / str(size)))
+        fill(stream.details, size, job_id="id")
         with counting_rows_read(spark, counts):
-            upload(store, rows)
-        assert values(store.read().where("run_id = 'new'"), "sheet_id", "row_no") == [(1500, 6)]
-    assert 0 < counts[1] <= 1.5 * counts[0] < 5 * 4_000
+            stream._take_in(with_source_file(read_input(spark, data, "captures")))
+        assert values(stream.result().dropna(subset="title"), "job_id", "title") == [("2000", "New")]
+    assert 0 < counts[1] <= 1.5 * counts[0]
 
 
 def test_the_index_follows_an_edit_and_a_stop_before_its_own_commit(spark, tmp_path):

@@ -115,6 +115,7 @@ def test_a_crash_at_each_step_in_turn_loses_no_row_and_adds_none_twice(spark, da
     "extractor, expected",
     [
         ("rules", ["SQL", "", "SQL"]),
+        ("tolerant", ["SQL", "", "SQL"]),
         ("jobledger.operators.inference:dry_run_model", ["Good, SQL", "Rust", "Good, SQL"]),
     ],
 )
