@@ -19,7 +19,7 @@ from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.operators.spelling import Tolerance
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input, read_inputs
-from jobledger.sources.schemas import CELLS, LISTING_KEY, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
+from jobledger.sources.schemas import CELLS, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
 from jobledger.sources.scratch import materialize, output_folder
 from jobledger.sources.tables import Table
 from jobledger.stores.pages import current_pages
@@ -126,7 +126,7 @@ class TrackerJob:
         rows = tracker.new_rows(jobs, sheets, self._site)
         planned, *_ = concurrently(
             self._spark,
-            lambda: self.tracker.plan_upload(rows, LISTING_ORDER, LISTING_KEY),
+            lambda: self.tracker.plan_upload(rows, LISTING_ORDER),
             lambda: self.snapshots.extend(jobs, scraped.searches),
             lambda: self.failures.add(_failures(scraped, jobs, sheets)),
         )

@@ -49,7 +49,7 @@ def recover_lost_jobs(
         lambda: publish(failed, f"{out_dir}/failed_recoveries"),
     )
     rows = tracker.new_rows(jobs, sheets, site).withColumn("recovered", F.lit(True))
-    store.upload(store.plan_upload(rows, LISTING_ORDER, LISTING_KEY))
+    store.upload(store.plan_upload(rows, LISTING_ORDER))
 
     key = list(LISTING_KEY)
     placed = lost.select(*key, "job_id", "sheet_id").join(store.read().select(*key, "row_no"), key, "left")

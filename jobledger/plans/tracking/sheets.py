@@ -72,7 +72,7 @@ def append_tracker(
     store = TrackerStore(spark, data_dir, out_dir)
     laid_out = tracker.new_rows(saved_jobs, sheets, site, order=("saved_at", "pos"))
     rows = laid_out.dropDuplicates(["sheet_id", *RECORD_ORDER])
-    store.upload(store.plan_upload(rows, RECORD_ORDER, ["sheet_id", "run_id"], below_scraped=False))
+    store.upload(store.plan_upload(rows, RECORD_ORDER, scraped=False))
 
     runs = saved_jobs.groupBy("sheet_id", "run_id").agg(F.count_distinct("pos").alias("records"))
     publish(tracker.failed_uploads(runs, sheets), f"{out_dir}/failed_uploads")

@@ -80,20 +80,17 @@ class TrackerStore:
         """The rows that uploads have overwritten, and with action 'removed' those that owners have deleted."""
         return self._replaced.read().distinct()
 
-    def plan_upload(
-        self, rows: DataFrame, order: Sequence[str], upload_key: Sequence[str], *, below_scraped: bool = True
-    ) -> Upload:
+    def plan_upload(self, rows: DataFrame, order: Sequence[str], *, scraped: bool = True) -> Upload:
         """Place new rows (`sheet_id`, `run_id` and the cells) by the index of their sheets. No row changes yet.
 
-        They go, in `order`, below each sheet's last row that has a company or, with `below_scraped`, was
-        scraped here. Rows whose `upload_key`, a run or a listing, has been uploaded before are left out,
-        so an upload can be repeated after a stop. Only a sheet with rows in the way is read itself.
+        They go, in `order`, below each sheet's last row with a company, and `scraped` ones also below all
+        that were scraped here. A listing, or for other rows a run, that has been uploaded before is left
+        out, so an upload can be repeated after a stop. Only a sheet with rows in the way is read itself.
         """
         self._repair_index()
         these_sheets = narrowing_to(rows, "sheet_id")
-        uploaded = self._index.uploads(these_sheets).select(*upload_key).distinct()
-        pending = splittable_join(rows, uploaded, upload_key, "left_anti")
-        ends = self._index.ends(these_sheets, below_scraped=below_scraped)
+        pending = self._index.not_uploaded(rows, these_sheets, by_listing=scraped)
+        ends = self._index.ends(these_sheets, below_scraped=scraped)
         numbered, crowded_sheets = concurrently(
             self._spark,
             lambda: materialize(tracker.assign_row_numbers(pending, ends.drop("last_row"), order)),
@@ -105,6 +102,7 @@ class TrackerStore:
         """Add the planned rows all at once or not at all, after keeping aside the rows in their way."""
         if planned.rows.isEmpty():
             return
+        self._repair_index()
         rows, stamp = self._stored(planned.rows, action=tracker.APPENDED, unseen=True), uuid4().hex
 
         def write() -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.operators.pruning import Step
+from jobledger.operators.skew import splittable_join
 from jobledger.operators.tracker import has_company
 from jobledger.sources.tables import Table
 
@@ -41,9 +42,15 @@ class UploadIndex:
         """Index the rows of one more upload."""
         self._entries.add(_entries_of(rows), _STAMPED + stamp)
 
-    def uploads(self, these_sheets: Step) -> DataFrame:
-        """The `sheet_id` and `run_id` of everything uploaded, with the listing's key if it was scraped here."""
-        return self._entries.read(these_sheets).select(*_UPLOAD, F.inline_outer("listings"))
+    def not_uploaded(self, rows: DataFrame, these_sheets: Step, *, by_listing: bool) -> DataFrame:
+        """The rows whose listing, or else whose run, has never been uploaded to their sheet."""
+        entries = self._entries.read(these_sheets)
+        if not by_listing:
+            runs = ["sheet_id", "run_id"]
+            return splittable_join(rows, entries.select(runs).distinct(), runs, "left_anti")
+        searches = entries.select(F.col("search_id").alias("uploaded_by"), "listings")
+        is_listed = (F.col("search_id") == F.col("uploaded_by")) & F.array_contains("listings", F.struct("page", "pos"))
+        return rows.join(searches, is_listed, "left_anti")
 
     def ends(self, these_sheets: Step, *, below_scraped: bool) -> DataFrame:
         """Per sheet with rows: its `last_row`, and the `next_row` after the last that has a company.

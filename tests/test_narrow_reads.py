@@ -49,7 +49,7 @@ def counting_rows_read(spark, counts):
 
 
 def upload(store, rows):
-    store.upload(store.plan_upload(rows, LISTING_KEY, LISTING_KEY))
+    store.upload(store.plan_upload(rows, LISTING_KEY))
 
 
 def fill(table, count, **columns):
@@ -91,7 +91,7 @@ def test_the_index_follows_an_edit_and_a_stop_before_its_own_commit(spark, tmp_p
     store = TrackerStore(spark, data, data)
     store.update(store.read().where("row_no = 2").withColumn("company", F.lit("Typed")))
     first, second = (1, "run", 1, 1, 0, None), (1, "run", 1, 1, 1, "Second")
-    store.plan_upload(frame(spark, NEW_ROWS, []), LISTING_KEY, LISTING_KEY)
+    store.plan_upload(frame(spark, NEW_ROWS, []), LISTING_KEY)
     with crash_before_commit("tracker_uploads"):
         upload(store, frame(spark, NEW_ROWS, [first]))
     upload(store, frame(spark, NEW_ROWS, [first, second]))

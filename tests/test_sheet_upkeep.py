@@ -79,11 +79,11 @@ def test_an_uploaded_row_that_its_owner_deletes_before_any_read_stays_deleted(sp
     data = write_tables(tmp_path, tracker=[tracker_row(1, company="Old")])
     store, uploaded = TrackerStore(spark, data, data), [(1, run, 0, run) for run in ("deleted", "later", "unsaved")]
     rows = frame(spark, "sheet_id bigint, run_id string, pos int, url string", uploaded)
-    store.upload(store.plan_upload(rows, ["run_id", "pos"], ["sheet_id", "run_id"]))
+    store.upload(store.plan_upload(rows, ["run_id", "pos"], scraped=False))
     saved = frame(spark, "saved_jobs", [record("deleted", 0, "a"), record("later", 0, "b", days=4)])
     store.sync(frame(spark, "sheet_reads", [tracker_row(1, company="Old", read_at=at(days=3))]), saved)
     assert values(store.read(), "row_no", "url") == [(1, None), (2, "later"), (3, "unsaved")]
-    assert store.plan_upload(rows, ["run_id", "pos"], ["sheet_id", "run_id"]).rows.isEmpty()
+    assert store.plan_upload(rows, ["run_id", "pos"], scraped=False).rows.isEmpty()
 
 
 def test_the_main_job_returns_the_same_rows_after_a_recovery(spark, tmp_path):
