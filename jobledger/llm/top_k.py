@@ -30,19 +30,20 @@ MAX_PIVOTS = 1024
 
 # Rounding error allowed for in distances on the unit sphere.
 _MARGIN = 1e-6
+_SCORES_AT_A_TIME = 1 << 21
 _SCORES = "query_id bigint, vec_id bigint, score bigint, overflow int"
 
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """A task compares about `tile_queries` queries with about `tile_rows` rows at a time.
+    """A task holds about `tile_queries` queries and `tile_rows` rows. The larger they are, the less is copied.
 
     The routing table has at most `pivots` squared rows, and is sent to every executor.
     """
 
     pivots: int = 256
-    tile_queries: int = 512
-    tile_rows: int = 4096
+    tile_queries: int = 16_384
+    tile_rows: int = 16_384
 
     def __post_init__(self):
         if not 1 <= self.pivots <= MAX_PIVOTS:
@@ -192,9 +193,15 @@ def _route(cells: DataFrame, routes: list[tuple], side: str, other_side: str) ->
 
 
 def _solve_tile(queries: pa.Table, data: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
-    data = data.sort_by("vec_id")
-    query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    scores = _inner_products(_matrix(queries["vector"], width), _matrix(data["vector"], width))
+    data, step = data.sort_by("vec_id"), max(_SCORES_AT_A_TIME // max(len(data), 1), 1)
+    data_ids, rows = data["vec_id"].to_numpy(), _matrix(data["vector"], width)
+    parts = (queries.slice(start, step) for start in range(0, max(len(queries), 1), step))
+    return pa.concat_tables(_best_rows(part, data_ids, rows, k, skip_own_id) for part in parts)
+
+
+def _best_rows(queries: pa.Table, data_ids: np.ndarray, rows: np.ndarray, k: int, skip_own_id: bool) -> pa.Table:
+    query_ids = queries["vec_id"].to_numpy()
+    scores = _inner_products(_matrix(queries["vector"], rows.shape[1]), rows)
     wanted = k + skip_own_id
     chosen = np.ones(scores.shape, bool)
     if len(data_ids) > wanted:
