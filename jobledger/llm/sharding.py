@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from itertools import accumulate, chain, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
@@ -108,10 +108,15 @@ class _Content(NamedTuple):
 
 
 def _contents(placed: DataFrame, shards: int) -> list[_Content]:
-    found = {shard: held for shard, *held in placed.groupBy("shard").agg(F.sum("size"), F.count("*")).collect()}
+    found = {shard: held for shard, *held in _few_rows(placed.groupBy("shard").agg(F.sum("size"), F.count("*")))}
     return [_Content(*found.get(shard, ())) for shard in range(shards)]
 
 
+def _few_rows(sums: DataFrame) -> list[Row]:
+    """Collect an aggregate with a bounded number of groups, whose partial sums one task can add up."""
+    return sums.coalesce(1).collect()
+
+
 def _level_and_number(placed: DataFrame, queued: DataFrame, shards: int) -> DataFrame:
     """Raise the emptiest shards to one level with the large loose documents, then even that out with the small."""
     numbered, contents, amounts = concurrently(
@@ -200,7 +205,7 @@ def _survey(placed: DataFrame, edges: DataFrame, rooms: list[float], seed: int)
     wishes = best["target"].alias("target"), gain.alias("gain"), lot.alias("lot")
     documents = materialize(options.select("doc_id", "size", "shard", "cut", *wishes))
 
-    sums = documents.groupBy("lot", "shard", "target").sum("size", "gain", "cut").collect()
+    sums = _few_rows(documents.groupBy("lot", "shard", "target").sum("size", "gain", "cut"))
     lots = [_Lot(*row[:-1]) for row in sums if row.lot is not None]
     return _Survey(documents, lots, rooms, sum(row[-1] or 0 for row in sums) // 2)
 
