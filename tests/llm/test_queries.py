@@ -13,7 +13,7 @@ from jobledger.llm import queries
 from jobledger.llm.corpus import read_table
 from jobledger.sources.scratch import materialize
 from jobledger.sql_statements import statement
-from tests.llm.corpora import CLASHING, DOCUMENTS, ODD_TEXTS, by_id, documents, split_words
+from tests.llm.corpora import CLASHING, DOCUMENTS, ODD_TEXTS, Writer, by_id, documents, split_words
 from tests.support import assert_same
 
 
@@ -81,7 +81,6 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     # A copy that shares no line with its original, so that only the Jaccard join can find it.
     original = next(row.text[::-1] for row in sample.collect() if good.get(row.doc_id) and row.n_chars > 2000)
     added = {1000: original, 1001: original.replace(" ", "\t"), **dict(enumerate(ODD_TEXTS, 2000))}
-    added[1002] = "\n".join(row.text.replace("e", "ee") for row in sample.collect() if good.get(row.doc_id))
     docs = sample.union(documents(spark, added)).union(sample.limit(3))
     results = [materialize(docs.selectExpr("*", *(f"1 AS `{name}`" for name in (*CLASHING, "n_lines"))))]
     for _, stage in corpus_pipeline.STAGES:
@@ -91,7 +90,7 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     _, filtered, lined, distinct, mixed, packed = (result.collect() for result in results)
     kept = {row.doc_id for row in filtered}
     assert sum((doc_id in kept) == quality for doc_id, quality in good.items()) >= 0.95 * len(good)
-    assert {row.doc_id for row in lined} == kept >= {1000, 1001, 1002}
+    assert {row.doc_id for row in lined} == kept >= {1000, 1001}
     assert all(row.n_chars == len(row.text) for row in lined if row.text)
     assert sum(len(row.text or "") for row in lined) < sum(len(row.text or "") for row in filtered)
     assert {row.doc_id for row in distinct} & {1000, 1001} == {1000}
@@ -101,6 +100,14 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     assert in_bins == after
 
 
+def test_a_very_long_text_passes_through_the_pipeline_whole(spark, tmp_path):
+    text = Writer(17).prose(300_000)
+    documents(spark, {1: text}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("copy = 0").orderBy("start").collect()
+    assert " ".join(piece.text for piece in pieces).split(" ") == split_words(text)
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
