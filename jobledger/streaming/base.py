@@ -54,10 +54,11 @@ class FileStream(ABC):
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.spark = spark
         self.out_dir = output_folder(spark, out_dir)
+        self.batch_ids: dict[str, int] = {}
 
     @abstractmethod
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        """The job's streaming queries by name. Each gets a checkpoint of its own."""
+        """The job's streaming queries by name. Each gets a checkpoint, and its current batch's id in `batch_ids`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -110,6 +111,10 @@ class FileStream(ABC):
         return self.spark.read.schema(INPUTS[self.source]).parquet(*paths)
 
     def _start_sink(self, name: str, rows: DataFrame, handle: Callable, trigger: dict) -> StreamingQuery:
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.batch_ids[name] = batch_id
+            handle(batch)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(take_in)
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")
         return (writer.trigger(**trigger) if trigger else writer).start()

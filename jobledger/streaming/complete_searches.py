@@ -145,7 +145,7 @@ class CompleteSearches(FileStream):
     def _versions(self, searches: DataFrame) -> DataFrame:
         """The captures of these searches' runs. Of several at one instant, that with the greatest body counts."""
         events = self._events.read(narrowing_to(searches, "run_id")).where(F.isnotnull("url"))
-        ranked = pages.with_tiebreak(events, self.reread, "body_digest")
+        ranked = pages.with_tiebreak(events.dropDuplicates(list(pages.CAPTURE_KEY)), self.reread, "body_digest")
         winner = F.max_by(F.struct(*completion.PAGE_CONTENT), "tiebreak").alias("winner")
         return materialize(ranked.groupBy(*pages.INSTANT_KEY).agg(winner).select(*pages.INSTANT_KEY, "winner.*"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.dates import day_of, week_start
 from jobledger.functions.items import skill_list
 from jobledger.sources.schemas import RECORD_ORDER
-from jobledger.sources.tables import Table
+from jobledger.sources.tables import Table, VersionName
 from jobledger.streaming.base import FileStream, Sink
 
 
@@ -39,15 +39,16 @@ class NewJobs(FileStream):
 class SkillDemand(FileStream):
     """The exact number of jobs that ask for each skill, in windows that start at every midnight.
 
-    The state has one entry per job, skill and week, with the time of the batch that first covered each
+    The state has one entry per job, skill and week, with the stamp of the batch that first covered each
     of that week's windows. It is an aggregate, so a promoted job's rows combine before the shuffle. A
-    batch adds its newly covered windows to the stored counts, which note its time so that a replay adds
-    nothing. Batch times must increase.
+    batch adds its newly covered windows to the stored counts, which note its id so that a replay adds
+    nothing. A stamp is the batch's time after the number of commits at the stream's start, so stamps rise
+    even when a restart finds the clock behind.
     """
 
     name = "skill_demand"
     source = "saved_jobs"
-    schema = "window_start date, skill string, jobs bigint, batch timestamp"
+    schema = "window_start date, skill string, jobs bigint, batch_id bigint"
 
     def __init__(self, spark: SparkSession, out_dir: str | None, window_days: int = 7):
         super().__init__(spark, out_dir)
@@ -55,6 +56,8 @@ class SkillDemand(FileStream):
         self.counts = Table(spark, f"{self.out_dir}/{self.name}", self.schema, key=["window_start", "skill"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
+        commits = int(VersionName.of(newest).number) if (newest := self.counts.newest()) else 0
+        stamp = F.lit(commits).cast("decimal(10,0)") * 10**18 + F.unix_micros(F.current_timestamp())
         last = day_of("saved_at")
         first = last - (self.window_days - 1)
         weeks = F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
@@ -62,23 +65,23 @@ class SkillDemand(FileStream):
         coverage = (
             arrivals.withColumn("skill", F.explode(skill_list("core_requirements")))
             .withColumn("week", F.explode(weeks))
-            .withColumn("batch", F.current_timestamp())
+            .withColumn("batch", stamp)
             .groupBy("job_id", "skill", "week")
             .agg(F.array(*covered_in).alias("covered_in"), F.max("batch").alias("batch"))
         )
         return {self.name: (coverage, self._count)}
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("batch")
+        return self.counts.read().drop("batch_id")
 
     def _count(self, coverage: DataFrame) -> None:
         windows = coverage.select("skill", "week", "batch", F.posexplode("covered_in").alias("day", "first_batch"))
         new = windows.where(F.col("first_batch") == F.col("batch"))
-        gains = new.groupBy((F.col("week") + F.col("day")).alias("window_start"), "skill", "batch").count()
-        stored = self.counts.read().withColumnRenamed("batch", "counted_batch")
-        is_replayed = F.col("batch").eqNullSafe(F.col("counted_batch"))
-        due = gains.join(stored, list(self.counts.key), "left").where(~is_replayed)
-        self.counts.add(due.withColumn("jobs", F.coalesce("jobs", F.lit(0)) + F.col("count")))
+        gains = new.groupBy((F.col("week") + F.col("day")).alias("window_start"), "skill").count()
+        batch_id = F.lit(self.batch_ids[self.name])
+        is_replayed = F.col("batch_id").eqNullSafe(batch_id)
+        due = gains.join(self.counts.read(), list(self.counts.key), "left").where(~is_replayed)
+        self.counts.add(due.withColumns({"jobs": F.coalesce("jobs", F.lit(0)) + F.col("count"), "batch_id": batch_id}))
 
 
 def stream_new_jobs(

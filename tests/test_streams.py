@@ -4,14 +4,26 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobledger.jobs import all_jobs
 from jobledger.sql_statements import statement
 from jobledger.streaming.captures import FetchHealth, LatestDetails
-from jobledger.streaming.saved_jobs import NewJobs
+from jobledger.streaming.saved_jobs import NewJobs, stream_skill_demand
 from jobledger.streaming.searches import IncrementalRuns
 from jobledger.streaming.timelines import stream_failure_streaks
-from tests.support import assert_same, at, capture, forget_last_batch, land, read_rows, run_sql, stated_rows, values
+from tests.support import (
+    assert_same,
+    at,
+    capture,
+    forget_last_batch,
+    land,
+    read_rows,
+    record,
+    run_sql,
+    stated_rows,
+    values,
+)
 
 SOURCES = {
     "stream_new_jobs": "saved_jobs",
@@ -65,6 +77,17 @@ def test_a_running_stream_updates_its_table_after_each_batch(spark, tmp_path):
         query.stop()
 
 
+def test_a_restart_with_the_clock_behind_counts_each_job_once(spark, tmp_path, monkeypatch):
+    def deliver(*job_ids):
+        records = [record("run", 0, job_id, core_requirements="SQL") for job_id in job_ids]
+        landing_dir = land(tmp_path / "landing", "saved_jobs", records)
+        return values(stream_skill_demand(spark, "unused", out_dir=str(tmp_path), landing_dir=landing_dir), "jobs")
+
+    assert deliver("a") == [(1,)] * 7
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.expr("current_timestamp() - INTERVAL 1 DAY"))
+    assert deliver("a", "b", "c") == [(3,)] * 7
+
+
 def test_bad_envelopes_are_set_aside_once(spark, tmp_path):
     stream = LatestDetails(spark, str(tmp_path))
     # The second body is cut off on purpose.
