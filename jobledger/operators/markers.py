@@ -25,7 +25,7 @@ from jobledger.sources.scratch import Generations, materialize, materialize_all
 
 # A selector must be right for this share of the jobs on which it can be judged,
 MIN_PRECISION = 0.6
-# and explain this share of the open pages, so that the number of votes is logarithmic in the pages.
+# and for this share of the jobs that are still open, so that selectors of single ads are never gone through.
 MIN_SHARE = 0.05
 # One that does not use the site's marker attribute could be chance, and needs this many different jobs.
 MIN_JOBS = 3
@@ -43,7 +43,7 @@ def learn_selectors(pages: DataFrame, listings: DataFrame, site: SiteProfile = S
     A field's selectors are tried by `turn`: its marker, those that `site` has learned before, then new ones.
     `pages` and `jobs` count what supports each: for a new one where it gave a known value, for the others
     where they found the field. `conflicts` counts the jobs that voted against a new one. Votes are
-    counted by job, so one promoted ad decides nothing.
+    counted by job, so a promoted ad weighs no more than any other.
     """
     in_turn = selectors_in_turn(site)
     survey = page_survey("html", list(in_turn.values())).alias("survey")
@@ -109,20 +109,20 @@ def _winners(votes: DataFrame, site: SiteProfile) -> list[Row]:
     tallies = by_job.groupBy("field", "selector").agg(
         F.sum(pages).alias("pages"), F.count_if(pages > 0).alias("jobs"), F.count_if(conflicts).alias("conflicts")
     )
-    open_pages = votes.where("agrees").groupBy("field").agg(F.count_distinct("run_id", "job_id").alias("open_pages"))
+    open_jobs = votes.where("agrees").groupBy("field").agg(F.count_distinct("job_id").alias("open_jobs"))
 
     is_marker = F.col("selector.attribute").eqNullSafe(site.marker_attribute.lower())
     old_tags = F.array(*(F.lit(selector.tag) for selector in detail_selectors(site).values()))
     has_old_tag = F.col("selector.tag").eqNullSafe(F.lower(old_tags[F.col("field")]))
     is_good = (
         (jobs >= MIN_PRECISION * (jobs + conflicts))
-        & (pages >= MIN_SHARE * F.col("open_pages"))
+        & (jobs >= MIN_SHARE * F.col("open_jobs"))
         & (is_marker | (jobs >= MIN_JOBS))
     )
     has_attribute = F.isnotnull("selector.attribute")
     merit = F.struct(is_marker & has_old_tag, is_marker, jobs - conflicts, has_attribute, has_old_tag, "selector")
     best = F.max_by(F.struct("selector", pages, jobs, conflicts), merit).alias("best")
-    good = tallies.join(F.broadcast(open_pages), "field").where(is_good)
+    good = tallies.join(F.broadcast(open_jobs), "field").where(is_good)
     return good.groupBy("field").agg(best).select("field", "best.*").collect()
 
 
