@@ -6,48 +6,53 @@ hash, and every rolling block of every document probes that index. A hit on an e
 word by word against that block's document to the maximal exact repeat.
 
 A common block would pair each of its hits with many references. Such a block is called crowded, and its
-hits are extended to every window around them instead; these windows then meet by their own fingerprint.
-That is exact too, and spreads a passage that is in most documents over all tasks.
+references are filed under the windows that they anchor. A hit is then extended only against an earlier
+reference that has one of these windows in common with it. Hashes thus only choose references: every word
+that is removed has been compared with an earlier one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.llm import arrays
-from jobledger.llm.corpus import partitions_for, texts_by_id, total
-from jobledger.operators.skew import never_broadcast
+from jobledger.llm.corpus import texts_by_id, total
+from jobledger.llm.packed_shuffle import CHUNK_BYTES, Spread, meet
+from jobledger.operators.skew import never_broadcast, splittable_join
 from jobledger.sources.scratch import materialize
 
-# A task's arrays take some thirty times the bytes of a chunk or of a part's share of the text.
-_CHUNK_BYTES = 1 << 21
+# A task's arrays take some thirty times the bytes of a part's share of the text.
 _TEXT_BYTES_PER_PART = 1 << 21
-_ENTRIES_PER_PART = 1 << 20
+_WINDOWS_PER_PART = 1 << 20
 # Hits on one diagonal are extended together, up to this many words at a time.
 _MAX_STRETCH = 256
 
 # A word sequence `at` a word of a `doc`. Equal sequences have the same `key` and are in the same part.
-_ENTRY = np.dtype([("key", "u4"), ("detail", "u8"), ("doc", "i8"), ("at", "i4"), ("flagged", "?")])
+_SEQUENCE = [("key", "u4"), ("detail", "u8"), ("doc", "i8"), ("at", "i4")]
+_PROBE = np.dtype([*_SEQUENCE, ("crowded", "?")])
+_WINDOW = np.dtype([*_SEQUENCE, ("matched", "?"), ("source", "i8"), ("source_at", "i4")])
+
+# The block `at` a word of `doc_id` has the hash of an earlier reference block.
+_HITS = "doc_id bigint, at int, source_id bigint, source_at int"
 
 
 @dataclass(frozen=True)
 class Anchoring:
-    """Repeats are at least `window` words long. The other settings choose a path, never the result.
+    """Repeats are at least `window` words long. The other settings choose references, never the result.
 
-    A block is crowded if it has over `max_references` different surroundings, or over `max_hits` hits,
-    or over `max_chunk_hits` within the few megabytes that a task reads at a time.
+    A block is crowded if its references have over `max_references` different surroundings, or if it has
+    over `max_chunk_hits` hits within the few megabytes that a task reads at a time.
     """
 
     window: int = 20
     max_references: int = 4
-    max_hits: int = 1000
     max_chunk_hits: int = 4
 
     def __post_init__(self):
@@ -69,74 +74,55 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     returned, rows are identified by `one_row_per_id`, and an empty table gives an empty one.
     """
     docs = texts_by_id(docs)
-    parts = partitions_for(docs, total(docs, F.octet_length("text")), _TEXT_BYTES_PER_PART)
-    probe, look_up = partial(_probes, anchoring=anchoring), partial(_hits, anchoring=anchoring)
-    hits = materialize(_meet(docs, probe, parts, look_up, "doc_id bigint, at int, source_id bigint, source_at int"))
-    stretches = materialize(_source_stretches(docs, hits.where(F.isnotnull("source_id")), anchoring))
-    windows = materialize(_repeated_windows(docs, hits.where(F.isnull("source_id")), anchoring))
-    joined = docs.join(never_broadcast(stretches), "doc_id", "left").join(never_broadcast(windows), "doc_id", "left")
+    spread = Spread.of(docs, total(docs, F.octet_length("text")) / _TEXT_BYTES_PER_PART)
+    probes, look_up = partial(_probes, anchoring=anchoring), partial(_hits, anchoring=anchoring)
+    hits = materialize(meet(docs, probes, _PROBE, spread, look_up, _HITS))
+    is_crowded = F.isnull("source_id")
+    paired = hits.where(~is_crowded).union(_pair_crowded(docs, hits.where(is_crowded), spread, anchoring))
+    stretches = _source_stretches(docs, materialize(_diagonals(paired, anchoring)), spread)
+    joined = _with_list(docs, stretches, "stretches", F.struct("at", "words"), spread, "left")
     schema = f"doc_id bigint, n_words bigint, spans {arrays.SPANS}, text string"
     return joined.mapInArrow(partial(_extend_and_cut, window=anchoring.window), schema)
 
 
-def _source_stretches(docs: DataFrame, hits: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per `doc_id`, the `stretches` of earlier `words` that its hits point at, each lined up `at` a word."""
+def _with_list(docs: DataFrame, rows: DataFrame, name: str, item: Column, spread: Spread, how: str) -> DataFrame:
+    """Join each document to the list of the `item` of its `rows`, in as many tasks as the texts need."""
+    lists = rows.repartition(spread.tasks, "doc_id").groupBy("doc_id").agg(F.collect_list(item).alias(name))
+    return docs.repartition(spread.tasks, "doc_id").join(never_broadcast(lists), "doc_id", how)
+
+
+def _pair_crowded(docs: DataFrame, crowded: DataFrame, spread: Spread, anchoring: Anchoring) -> DataFrame:
+    """Pair the hits of crowded blocks with one earlier reference for each window that they share with any."""
+    placed = _with_list(docs, crowded, "places", F.col("at"), spread, "inner")
+    window_spread = Spread.of(docs, crowded.count() * anchoring.block / _WINDOWS_PER_PART)
+    windows, look_up = partial(_windows_around, anchoring=anchoring), partial(_window_hits, anchoring=anchoring)
+    return meet(placed, windows, _WINDOW, window_spread, look_up, _HITS)
+
+
+def _diagonals(hits: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Merge hits that line up: `doc_id` may repeat words `start` to `end` of `source_id`, `shift` words on."""
     shift = (F.col("at") - F.col("source_at")).alias("shift")
-    diagonals = hits.groupBy("doc_id", "source_id", shift, F.floor(F.col("source_at") / _MAX_STRETCH)).agg(
+    page = F.floor(F.col("source_at") / _MAX_STRETCH).alias("page")
+    merged = hits.groupBy("doc_id", "source_id", shift, page).agg(
         F.greatest(F.min("source_at") - (anchoring.block - 1), F.lit(0)).alias("start"),
         (F.max("source_at") + anchoring.window).alias("end"),
     )
-    # A block has at most `max_hits` hits, so these lists are bounded by the length of their document.
-    requests = diagonals.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("doc_id", "shift", "start", "end")).alias("requests")
-    )
-    sources = docs.join(never_broadcast(requests), "doc_id")
-    stretches = sources.mapInArrow(_cut_stretches, "doc_id bigint, at bigint, words binary")
-    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("at", "words")).alias("stretches"))
-
-
-def _repeated_windows(docs: DataFrame, crowded: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per `doc_id`, the starts of the `windows` around its crowded hits that occur earlier."""
-    places = crowded.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    parts = partitions_for(docs, crowded.count() * anchoring.block, _ENTRIES_PER_PART)
-    extend = partial(_windows_around, anchoring=anchoring)
-    repeated = _meet(docs.join(never_broadcast(places), "doc_id"), extend, parts, _later, "doc_id bigint, at int")
-    return repeated.groupBy("doc_id").agg(F.collect_list("at").alias("windows"))
-
-
-def _meet(
-    docs: DataFrame,
-    make_entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    parts: int,
-    decide: Callable[[np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Shuffle entries by their hashes into `parts`, and let `decide` see each part whole.
-
-    There is an entry for every word of the corpus. A chunk's entries for a part travel as one row, with
-    their bytes transposed so that they compress to about ten bytes each.
-    """
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-            hashes, entries = make_entries(chunk)
-            entries["key"] = hashes.astype(np.uint32)
-            part = ((hashes >> 32) * parts >> 32).astype(np.min_scalar_type(parts))
-            order = np.argsort(part, kind="stable")
-            opens = np.flatnonzero(arrays.run_openings(part[order]))
-            raw = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize)
-            packs = pa.array([raw.take(rows, 0).T.tobytes() for rows in np.split(order, opens)[1:]], pa.binary())
-            yield pa.record_batch({"part": part[order[opens]].astype(np.int64), "entries": packs})
+    return merged.drop("page")
 
-    def gather(packs: pa.Table) -> pa.Table:
-        planes = (np.frombuffer(pack.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1) for pack in packs["entries"])
-        return decide(np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), _ENTRY))
 
-    return docs.mapInArrow(scatter, "part bigint, entries binary").groupBy("part").applyInArrow(gather, schema)
+def _source_stretches(docs: DataFrame, diagonals: DataFrame, spread: Spread) -> DataFrame:
+    """For each diagonal of a `doc_id`, the earlier `words` that it points at, lined up `at` a word."""
+    # A stretch is cut once however many documents ask for it, so a list is bounded by its document's length.
+    wanted = diagonals.select(F.col("source_id").alias("doc_id"), "start", "end").distinct()
+    sources = _with_list(docs, wanted, "requests", F.struct("start", "end"), spread, "inner")
+    stretches = sources.mapInArrow(_cut_stretches, "source_id bigint, start bigint, end bigint, words binary")
+    asked = diagonals.withColumns({name: F.col(name).cast("long") for name in ("start", "end")})
+    served = splittable_join(asked, never_broadcast(stretches), ["source_id", "start", "end"])
+    return served.select("doc_id", (F.col("start") + F.col("shift")).alias("at"), "words")
 
 
-def _entries(chunk: pa.RecordBatch, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    entries = np.zeros(len(at), _ENTRY)
+def _entries(chunk: pa.RecordBatch, text: np.ndarray, at: np.ndarray, layout: np.dtype) -> np.ndarray:
+    entries = np.zeros(len(at), layout)
     entries["doc"], entries["at"] = chunk["doc_id"].to_numpy()[text], at
     return entries
 
@@ -153,33 +139,32 @@ def _scattered(entries: np.ndarray) -> np.ndarray:
 
 
 def _probes(chunk: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.ndarray, np.ndarray]:
-    """Every rolling block, `flagged` if crowded. A reference has a hash of its surroundings as its `detail`."""
+    """Every rolling block with its hash. A reference has a hash of its surroundings as its `detail`."""
     block = anchoring.block
     words = arrays.HashedWords(arrays.utf8(chunk["text"]))
     text, at = words.windows(block)
-    hashes, entries = words.rolling(block)[words.first[text] + at], _entries(chunk, text, at)
+    hashes, entries = words.rolling(block)[words.first[text] + at], _entries(chunk, text, at, _PROBE)
     aligned = np.flatnonzero(at % block == 0)
     surroundings = words.stretch(text[aligned], at[aligned] - (block - 1), anchoring.window + block - 1)
     entries["detail"][aligned] = surroundings | 1
     counts, is_later = _occurrences(hashes)
-    entries["flagged"] = is_crowded = counts > anchoring.max_chunk_hits
+    entries["crowded"] = is_crowded = counts > anchoring.max_chunk_hits
     hashes[is_crowded & is_later] = _scattered(entries[is_crowded & is_later])
     return hashes, entries
 
 
 def _hits(entries: np.ndarray, anchoring: Anchoring) -> pa.Table:
     """Pair each probe with the earlier references of its block. The hits of a crowded block get no source."""
-    entries = entries[(_occurrences(entries["key"])[0] > 1) | entries["flagged"]]
+    entries = entries[(_occurrences(entries["key"])[0] > 1) | entries["crowded"]]
     entries = entries[np.lexsort((entries["at"], entries["doc"], entries["key"]))]
     block = np.cumsum(arrays.run_openings(entries["key"])) - 1
 
     # Of references with the same surroundings, the earliest matches whatever the others do.
     aligned = np.flatnonzero(entries["detail"])
     references = aligned[~_occurrences(entries["detail"][aligned] + entries["key"][aligned])[1]]
-    hit_counts = np.bincount(block)
-    reference_counts = np.bincount(block[references], minlength=len(hit_counts))
-    is_crowded = (reference_counts > anchoring.max_references) | (hit_counts > anchoring.max_hits)
-    is_crowded[block[entries["flagged"]]] = True
+    reference_counts = np.bincount(block[references], minlength=block.max(initial=0) + 1)
+    is_crowded = reference_counts > anchoring.max_references
+    is_crowded[block[entries["crowded"]]] = True
 
     probe, number = arrays.expand(np.where(is_crowded, 0, reference_counts)[block])
     source = references[(np.cumsum(reference_counts) - reference_counts)[block[probe]] + number]
@@ -196,7 +181,7 @@ def _hits(entries: np.ndarray, anchoring: Anchoring) -> pa.Table:
 
 
 def _windows_around(chunk: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that crowded hits can anchor, with a second hash as `detail`, `flagged` if already seen."""
+    """The windows that crowded hits can anchor, with their hashes and a second hash as `detail`."""
     chunk = chunk.sort_by("doc_id")
     words = arrays.HashedWords(arrays.utf8(chunk["text"]))
     places = np.concatenate([first + at for first, at in zip(words.first, arrays.lists(chunk["places"]))])
@@ -206,30 +191,57 @@ def _windows_around(chunk: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.nda
     text, at = words.windows(anchoring.window)
     wanted = is_wanted[words.first[text] + at]
     text, at = text[wanted], at[wanted]
-    hashes, entries = words.stretch(text, at, anchoring.window), _entries(chunk, text, at)
+    hashes, entries = words.stretch(text, at, anchoring.window), _entries(chunk, text, at, _WINDOW)
     entries["detail"] = words.stretch(text, at, anchoring.window, seed=1)
-    entries["flagged"] = is_later = _occurrences(hashes)[1] & _occurrences(entries["detail"])[1]
-    hashes[is_later] = _scattered(entries[is_later])
-    return hashes, entries
+    return _combined(hashes, entries, anchoring.block)
 
 
-def _later(entries: np.ndarray) -> pa.Table:
-    entries = entries[np.lexsort((entries["at"], entries["doc"], entries["detail"], entries["key"]))]
-    later = entries[entries["flagged"] | ~arrays.run_openings(entries["key"], entries["detail"])]
-    return pa.table({"doc_id": later["doc"].copy(), "at": later["at"].copy()})
+def _combined(hashes: np.ndarray, entries: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Match a chunk's ordered windows among themselves, so that only the first of each has to meet others.
+
+    A window's source is its last occurrence before, which puts all of a periodic text on one diagonal.
+    """
+    order = np.argsort(hashes, kind="stable")
+    repeats = np.flatnonzero(~arrays.run_openings(hashes[order], entries["detail"][order]))
+    later, before = order[repeats], order[repeats - 1]
+    entries["source"][later], entries["source_at"][later] = entries["doc"][before], entries["at"][before]
+    entries["matched"][later], entries["detail"][later] = True, 0
+    hashes[later] = _scattered(entries[later])
+    is_new = ~entries["matched"] | arrays.run_openings(entries["matched"], *_anchored(entries, block).values())
+    return hashes[is_new], entries[is_new]
+
+
+def _anchored(windows: np.ndarray, block: int) -> dict[str, np.ndarray]:
+    """The `_HITS` behind matched windows: on the first reference block within each source window."""
+    offset = -windows["source_at"] % block
+    return {
+        "doc_id": windows["doc"].copy(),
+        "at": windows["at"] + offset,
+        "source_id": windows["source"].copy(),
+        "source_at": windows["source_at"] + offset,
+    }
+
+
+def _window_hits(entries: np.ndarray, anchoring: Anchoring) -> pa.Table:
+    """The hits of the windows that occur earlier. One that is not yet matched takes the earliest of all."""
+    others = entries[~entries["matched"]]
+    others = others[np.lexsort((others["at"], others["doc"], others["detail"], others["key"]))]
+    is_first = arrays.run_openings(others["key"], others["detail"])
+    earliest = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    others["source"], others["source_at"] = others["doc"][earliest], others["at"][earliest]
+    return pa.table(_anchored(np.append(entries[entries["matched"]], others[~is_first]), anchoring.block))
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
-        for text, requests in zip(arrays.utf8(chunk["text"]), chunk["requests"]):
+    for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
+        for doc_id, text, requests in zip(chunk["doc_id"].to_pylist(), arrays.utf8(chunk["text"]), chunk["requests"]):
             words = text.split()
             for request in requests.as_py():
-                start = max(request["start"], -request["shift"])
-                stretch = b" ".join(words[start : request["end"]])
-                rows.append({"doc_id": request["doc_id"], "at": start + request["shift"], "words": stretch})
+                stretch = b" ".join(words[request["start"] : request["end"]])
+                rows.append({"source_id": doc_id, **request, "words": stretch})
                 size += len(stretch)
-                if size >= _CHUNK_BYTES:
+                if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)
                     rows, size = [], 0
     if rows:
@@ -238,6 +250,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _exact_repeats(words: list[bytes], at: int, earlier: list[bytes], window: int) -> Iterator[tuple[int, int]]:
     """The maximal runs of at least `window` words in which `words`, from `at` on, equal the `earlier` ones."""
+    at, earlier = max(at, 0), earlier[max(-at, 0) :]
     own = words[at : at + len(earlier)]
     mismatches = [place for place, (word, other) in enumerate(zip(own, earlier), at) if word != other]
     runs = zip([at, *(place + 1 for place in mismatches)], [*mismatches, at + len(own)])
@@ -254,18 +267,16 @@ def _without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
 
 
 def _extend_and_cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+    for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
         counts, spans, kept = [], [], []
-        documents = zip(arrays.utf8(chunk["text"]), chunk["stretches"].to_pylist(), arrays.lists(chunk["windows"]))
-        for text, stretches, windows in documents:
+        for text, stretches in zip(arrays.utf8(chunk["text"]), chunk["stretches"].to_pylist()):
             words = text.split()
             repeats = [
                 repeat
                 for stretch in stretches or ()
                 for repeat in _exact_repeats(words, stretch["at"], stretch["words"].split(), window)
             ]
-            starts, ends = np.array(repeats, np.int64).reshape(-1, 2).T
-            removed = arrays.merge_spans(np.append(starts, windows), np.append(ends, windows + window))
+            removed = arrays.merge_spans(*np.array(repeats, np.int64).reshape(-1, 2).T)
             counts.append(len(words))
             spans.append(removed)
             kept.append(_without_words(text, *removed))

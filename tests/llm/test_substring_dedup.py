@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from jobledger.llm import substring_dedup
+from jobledger.llm.packed_shuffle import Spread, pack, unpack
 from jobledger.llm.substring_dedup import Anchoring, remove_repeated_passages
 from tests.llm.corpora import Writer, by_id, documents, runs_of, split_words, untidy_documents, with_ids
 
-NEVER_CROWDED = {"max_references": 10**6, "max_hits": 10**6, "max_chunk_hits": 10**6}
+NEVER_CROWDED = {"max_references": 10**6, "max_chunk_hits": 10**6}
 
 
 def brute_force(texts, window):
@@ -47,6 +50,38 @@ def test_an_odd_window_over_a_tiny_vocabulary(spark):
     assert deduplicated(documents(spark, texts), Anchoring(window=7)) == brute_force(texts, 7)
 
 
+def test_no_word_goes_without_being_compared(spark, monkeypatch):
+    passage = Writer(7).prose(60)
+    docs = documents(spark, {**dict.fromkeys(range(10), passage), 10: Writer(8).prose(60)})
+    # A made-up hit, as a hash collision would give, beside a true one.
+    hits = spark.createDataFrame([(10, 10, 0, 10), (1, 10, 0, 10)], substring_dedup._HITS)
+    monkeypatch.setattr(substring_dedup, "_pair_crowded", lambda *_: hits)
+    spans = {doc_id: spans for doc_id, (_, spans, _) in deduplicated(docs.coalesce(1), Anchoring()).items() if spans}
+    assert spans == {1: [(1, 30)]}
+
+
+def test_a_hot_passage_and_a_periodic_text_over_many_partitions(spark, many_partitions):
+    writer = Writer(9)
+    passage = writer.prose(50)
+    texts = [writer.prose(number % 23) + passage + writer.prose(number % 7) for number in range(600)]
+    texts = with_ids([*texts, "la " * 50_000, "tick tock " * 5_000])
+    assert deduplicated(documents(spark, texts).repartition(13), Anchoring()) == brute_force(texts, 20)
+
+
+@pytest.mark.parametrize("counts", [[], [1], [3, 1, 1, 40], [1] * 5000])
+def test_packed_entries_come_back(counts):
+    layout = np.dtype([("key", "u4"), ("doc", "i8"), ("mark", "u1")])
+    entries = np.frombuffer(random.Random(1).randbytes(sum(counts) * layout.itemsize), layout)
+    packs = pack(entries, np.array(counts, np.int64))
+    assert np.array_equal(unpack(packs, layout), entries)
+    assert np.array_equal(unpack(packs[1:], layout), entries[sum(counts[:1]) :])
+
+
+def test_tasks_grow_with_the_parts(spark):
+    small, large = (Spread.of(spark.range(0), parts) for parts in (10**5, 10**6))
+    assert large.tasks == 10 * small.tasks and large.parts >= 10**6
+
+
 def test_the_kept_text_keeps_its_layout(spark):
     docs = documents(spark, {1: "a b c", 2: " x\ty\na  b\nc z\n", 3: None})
     found = by_id(remove_repeated_passages(docs, Anchoring(window=3)), "text")
