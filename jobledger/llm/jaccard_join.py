@@ -7,6 +7,8 @@ verified on their whole shingle sets, without ever listing pairs:
 - Each text is compared with its hub, the least text that it shares a node with. Jaccard distance is a
   metric, so the texts within half the allowed distance of a hub are all linked to each other. They form
   a tight group whose links are counted by multiplication, however many near copies there are.
+- A shingle that no other candidate has counts against every pair of its text. That rules out most pages
+  that only share a template, which would otherwise all be compared with each other.
 - Groups are cut into blocks of bounded size. A text visits the blocks of the groups that it shares a
   node with, and each pair of blocks is verified as one matrix product.
 """
@@ -135,15 +137,35 @@ def _verify(docs: DataFrame, texts: DataFrame, nodes: DataFrame, depth: int, sim
     return verified.union(within_tight_groups)
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Per `doc_id` that has any, the number of its `own` shingles, which are in no other of the `sets`."""
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"))
+    return holders.where(F.col("texts") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def _in_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's `group`, a hub and whether the text is tight around it, with the group's sizes."""
+    """The `group` of each text that can have a link, with the group's sizes.
+
+    A group is a hub, whether its texts are tight around it, and whether they are `sharing`. At a threshold
+    t, both ends of a link have at least t of their shingles in the other, and the smaller end has
+    2t / (1 + t) of them there. A text is sharing if that many of its shingles are not its own.
+    """
+    threshold = similarity.threshold
     centres = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("centre"))
-    compared = splittable_join(sets, never_broadcast(centres), ["hub"]).withColumn(
-        "common", F.size(F.array_intersect("shingles", "centre"))
+    compared = splittable_join(sets, never_broadcast(centres), ["hub"]).select(
+        "doc_id",
+        "copies",
+        "hub",
+        F.size(F.array_intersect("shingles", "centre")).alias("common"),
+        *(F.size(name).alias(name) for name in ("shingles", "centre")),
     )
-    jaccard = F.col("common") / (F.size("shingles") + F.size("centre") - F.col("common"))
-    group = F.struct("hub", (jaccard >= (1 + similarity.threshold) / 2).alias("tight")).alias("group")
-    members = materialize(compared.select("doc_id", "copies", F.size("shingles").alias("shingles"), group))
+    jaccard = F.col("common") / (F.col("shingles") + F.col("centre") - F.col("common"))
+    shared = 1 - F.coalesce("own", F.lit(0)) / F.col("shingles") + _ROUNDING
+    tight, sharing = jaccard >= (1 + threshold) / 2, shared >= 2 * threshold / (1 + threshold)
+    group = F.struct("hub", tight.alias("tight"), sharing.alias("sharing")).alias("group")
+    linkable = compared.join(never_broadcast(_own_shingles(sets)), "doc_id", "left").where(shared >= threshold)
+    members = materialize(linkable.select("doc_id", "copies", "shingles", group))
     load = F.greatest(F.count("*") / similarity.block_texts, F.sum("shingles") / similarity.block_shingles)
     groups = members.groupBy("group").agg(
         F.count("*").alias("group_texts"), F.sum("copies").alias("group_copies"), F.ceil(load).alias("blocks")
@@ -163,6 +185,7 @@ def _visits(nodes: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("partners"))
         .select("doc_id", "group", "blocks", F.explode("partners").alias("partner"))
         .where(~F.col("group.tight") | (F.col("group") != F.col("partner.group")))
+        .where(F.col("group.sharing") | F.col("partner.group.sharing"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
     )
     own = F.struct("group.*", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))

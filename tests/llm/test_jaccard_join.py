@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from jobledger.llm import jaccard_join
 from jobledger.llm.jaccard_join import Similarity, similarity_classes
 from jobledger.llm.lsh_forest import Forest
 from tests.llm.corpora import Writer, by_id, documents, split_words, untidy_documents, with_ids
@@ -41,6 +42,38 @@ def test_classes_and_links_with_a_large_group_a_chain_and_ties(spark):
     assert by_id(found, "class_id", "n_links") == brute_force(texts)
 
 
+def templated_pages(writer, count, own_words):
+    template = writer.prose(150)
+    return [template + writer.prose(own_words) for _ in range(count)]
+
+
+def test_pages_that_only_share_a_template_visit_no_tile(spark, monkeypatch):
+    writer, visits = Writer(18), []
+    # Pages of the first template are about 60% alike, and those of the second about 75%.
+    texts = with_ids(templated_pages(writer, 600, 50) + templated_pages(writer, 600, 24))
+    planned = jaccard_join._visits
+
+    def recorded(nodes, members):
+        visits.append(planned(nodes, members))
+        return visits[-1]
+
+    monkeypatch.setattr(jaccard_join, "_visits", recorded)
+    assert similarity_classes(documents(spark, texts)).where("n_links > 0").count() == 0
+    assert [rows.count() for rows in visits] == [0]
+
+
+def test_no_link_among_templated_pages_is_lost(spark):
+    writer = Writer(19)
+    template = writer.prose(150)
+    pages = [template + writer.prose(own_words) for own_words in (*range(0, 60, 2), 36, 37, 18, 19)]
+    # The last two have 80 of their 90 shingles in common: exactly the threshold, and exactly sharing.
+    numbered = " ".join(f"w{number}" for number in range(84))
+    at_the_bound = [f"{numbered} {' '.join(f'{name}{number}' for number in range(10))}" for name in "ab"]
+    texts = with_ids([*pages[::-1], *(writer.edited(page, 2) for page in pages[20:]), *at_the_bound])
+    found = similarity_classes(documents(spark, texts), Similarity(block_texts=8))
+    assert by_id(found, "class_id", "n_links") == brute_force(texts)
+
+
 def test_prefixes_are_shortened_while_the_measured_recall_is_too_low(spark, caplog):
     class OverconfidentForest(Forest):
         def recall(self, similarity, depth):
