@@ -1,7 +1,8 @@
 """The jobs and the pipeline on the sample tables."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import cycle
 
 import duckdb
@@ -13,6 +14,7 @@ from jobledger.llm import queries
 from jobledger.llm.corpus import read_table
 from jobledger.sources.scratch import materialize
 from jobledger.sql_statements import statement
+from tests.llm import test_jaccard_join, test_packing, test_quality_rules, test_suffix_dedup
 from tests.llm.corpora import CLASHING, DOCUMENTS, ODD_TEXTS, Writer, by_id, documents, split_words
 from tests.support import assert_same
 
@@ -26,6 +28,10 @@ def stored(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet")
 
 
+def stored_texts(folder):
+    return {row["doc_id"]: row["text"] for row in stored(folder, "documents").to_pylist()}
+
+
 def word_counts(rows):
     return Counter(word for row in rows for word in split_words(row.text))
 
@@ -46,6 +52,41 @@ def test_shards_describe_their_documents(spark, folder):
     assert found == {doc_id: (len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()}
 
 
+def test_the_join_job_equals_comparing_all_pairs(spark, folder):
+    expected = test_jaccard_join.brute_force(stored_texts(folder))
+    assert any(links for _, links in expected.values())
+    assert by_id(queries.jaccard_join(spark, folder), "class_id", "n_links") == expected
+
+
+def test_the_suffix_job_equals_counting_every_window(spark, folder):
+    expected = {
+        doc_id: (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in test_suffix_dedup.brute_force(stored_texts(folder), 200).items()
+    }
+    assert any(removed for _, removed, _, _ in expected.values())
+    found = queries.suffix_array_dedup(spark, folder)
+    assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_the_rules_job_has_the_plain_counts_and_keeps_no_failed_document(spark, folder):
+    found = by_id(queries.quality_rules(spark, folder), *test_quality_rules.COUNTS, "kept")
+    expected = {doc_id: test_quality_rules.brute_force(text) for doc_id, text in stored_texts(folder).items()}
+    assert {doc_id: row[:-1] for doc_id, row in found.items()} == expected
+    assert {failed for *_, failed, kept in found.values() if kept} == {False}
+
+
+def test_the_packing_job_places_every_word_once_and_parts_equal_texts(spark, folder):
+    texts, placed = stored_texts(folder), defaultdict(list)
+    for pieces in test_packing.bins_of(queries.best_fit_packing(spark, folder)):
+        assert [piece.offset for piece in pieces] == [0, *(piece.offset + piece.size for piece in pieces[:-1])]
+        assert sum(piece.size for piece in pieces) <= 2048
+        assert len({texts[piece.doc_id] for piece in pieces}) == len(pieces)
+        for piece in pieces:
+            placed[piece.doc_id] += range(piece.start, piece.start + piece.size)
+    expected = {doc_id: list(range(len(split_words(text)))) for doc_id, text in texts.items()}
+    assert {doc_id: sorted(places) for doc_id, places in placed.items()} == expected
+
+
 def test_held_out_labels_are_predicted(spark, sample_tables):
     folder = str(sample_tables / "sf0.01")
     scored = by_id(queries.quality_classifier(spark, folder), "held_out", "predicted")
