@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.llm.additive_model import AdditiveModel, Boosting, Term, fit_additive_model
+from jobledger.llm.arrays import utf8
 from jobledger.llm.corpus import bounded_sample, texts_by_id
-from jobledger.llm.text_features import FEATURES, text_features
+from jobledger.llm.counterexamples import SPOILINGS, spoiled
+from jobledger.llm.text_features import FEATURES, MIN_NGRAM_BYTES, text_features
 from jobledger.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 50_000
@@ -25,6 +27,8 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn `labels` (`doc_id`, `quality`) from the texts of at most `max_rows` of the `docs`.
 
+    About every second good text is also learned in a `spoiled` form, as a bad one.
+
     Labels other than 0 and 1, and those of unknown documents, are ignored. A document with both counts
     as 0. Without any label, as on an empty table, every score is 0.5. Rows are identified by
     `one_row_per_id`, and the model does not depend on their order or partitioning.
@@ -32,23 +36,38 @@ def fit_quality_model(
     docs = texts_by_id(docs)
     valid = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = materialize(valid.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    sampled = docs.join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
+    sampled = _with_counterexamples(docs.join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id"))
 
     @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
+    def features(texts: pa.Array, spoilings: pa.Array) -> pa.Array:
+        examples = [spoiled(text, how) if how else text for text, how in zip(utf8(texts), spoilings.to_pylist())]
+        return pa.array(list(text_features(pa.array(examples, pa.large_binary()))), pa.list_(pa.float64()))
 
-    table = sampled.select("doc_id", "quality", features("text").alias("features")).toArrow().sort_by("doc_id")
+    measured = sampled.select("doc_id", "quality", features("text", "spoiling").alias("features"))
+    table = measured.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, table["quality"].to_numpy(), boosting)
 
 
+def _with_counterexamples(labelled: DataFrame) -> DataFrame:
+    """Every row with a null `spoiling`, and some of the good ones once more with one and the `quality` 0."""
+    drawn = F.get(F.lit(list(SPOILINGS)), F.pmod(F.hash("doc_id"), F.lit(2 * len(SPOILINGS))))
+    spoiling = F.when((F.col("quality") == 1) & (F.octet_length("text") >= MIN_NGRAM_BYTES), drawn)
+    examples = labelled.withColumn("spoiling", F.explode(F.array_distinct(F.array(F.lit(None), spoiling))))
+    return examples.withColumn("quality", F.when(F.isnull("spoiling"), F.col("quality")).otherwise(0))
+
+
 def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
-    """The probability, from 0 to 1, that a text is good. A null text scores as an empty one."""
+    """The probability, from 0 to 1, that a text is good.
+
+    A null, empty or blank text scores 0, unless the model has learned nothing and scores all texts alike.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(text_features(texts)))
+        rows = text_features(texts)
+        is_scored = (rows[:, FEATURES.index("words")] > 0) | (not model.terms)
+        return pa.array(model.probabilities(rows) * is_scored)
 
     return score(text)
 

@@ -11,9 +11,12 @@ import pyarrow as pa
 from jobledger.llm.arrays import HashedWords, chunk_slices, run_openings, utf8
 
 _CHUNK_BYTES = 1 << 18
+# In a shorter text, too few character n-grams repeat to tell language from chance.
+MIN_NGRAM_BYTES = 200
 
 _BYTE_CLASSES = {
     "upper_case_share": string.ascii_uppercase.encode(),
+    "vowel_share": b"aeiou",
     "digit_share": string.digits.encode(),
     "symbol_share": b"#*$%&|<>=+~^_@\\/{}[]",
     "stop_share": b".,;:",
@@ -33,6 +36,9 @@ FEATURES = (
     "top_trigram_share",
     "words_per_line",
     "distinct_line_share",
+    "character_coincidence",
+    "character_pair_lift",
+    "character_triple_lift",
 )
 
 
@@ -42,7 +48,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     for rows in chunk_slices(texts, _CHUNK_BYTES):
         chunk = utf8(texts[rows])
         words = HashedWords(chunk)
-        found = _byte_shares(chunk) | _word_shapes(words) | _line_shapes(chunk, words)
+        found = _byte_shares(chunk) | _word_shapes(words) | _line_shapes(chunk, words) | _character_ngrams(chunk)
         found["distinct_word_share"], found["top_word_share"] = _variety(words, 1)
         found["distinct_trigram_share"], found["top_trigram_share"] = _variety(words, 3)
         features[rows] = np.column_stack([found[name] for name in FEATURES])
@@ -63,6 +69,34 @@ def _byte_shares(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
     return dict(zip(_BYTE_CLASSES, _share(counts.T, counts.sum(axis=1))))
 
 
+def _character_ngrams(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
+    """How often two characters of a text are equal, and how much more often than that explains its n-grams are.
+
+    Any language reuses its syllables, so its lifts are well above 1. Those of random letters are about 1.
+    All three are 0 for a text shorter than `MIN_NGRAM_BYTES`.
+    """
+    single, pair, triple = np.array([_coincidences(text) for text in texts]).T
+    chance = np.where(single > 0, single, 1)
+    return {
+        "character_coincidence": single,
+        "character_pair_lift": pair / chance**2,
+        "character_triple_lift": triple / chance**3,
+    }
+
+
+def _coincidences(text: bytes) -> list[float]:
+    """The chance that two places of a text start the same one, two and three bytes, by their five low bits."""
+    if len(text) < MIN_NGRAM_BYTES:
+        return [0.0, 0.0, 0.0]
+    singles = (np.frombuffer(text, np.uint8) & 31).astype(np.uint16)
+    pairs = singles[:-1] << 5 | singles[1:]
+    triples = pairs[:-1] << 5 | singles[2:]
+    return [
+        (np.bincount(codes).take(codes).sum() - len(codes)) / max(len(codes) * (len(codes) - 1), 1)
+        for codes in (singles, pairs, triples)
+    ]
+
+
 def _word_shapes(words: HashedWords) -> dict[str, np.ndarray]:
     lengths = words.ends - words.starts
 

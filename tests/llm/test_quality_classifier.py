@@ -1,10 +1,14 @@
 """The additive model and the classifier on top of it, by held-out accuracy."""
 
+import base64
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from jobledger.llm.additive_model import Boosting, fit_additive_model
+from jobledger.llm.counterexamples import SPOILINGS, spoiled
 from jobledger.llm.quality_classifier import fit_quality_model, model_from_rows, model_rows, quality_score
 from jobledger.llm.text_features import FEATURES, text_features
 from jobledger.sources.scratch import materialize
@@ -36,6 +40,35 @@ def test_features_are_of_the_whole_text_and_of_it_alone():
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_character_ngrams_equal_counting_pairs_of_places():
+    def coincidence(codes, width):
+        grams = [codes[at : at + width] for at in range(len(codes) - width + 1)]
+        return np.mean([one == other for at, one in enumerate(grams) for other in grams[:at]])
+
+    text = Writer(20).prose(80)
+    single, pair, triple = (coincidence([byte % 32 for byte in text.encode()], width) for width in (1, 2, 3))
+    assert text_features(pa.array([text]))[0, -3:] == pytest.approx([single, pair / single**2, triple / single**3])
+
+
+@pytest.mark.parametrize("spoiling", SPOILINGS)
+def test_spoiling_changes_a_text_of_any_script_and_always_in_the_same_way(spoiling):
+    for text in (Writer(21).prose(80).encode(), "слово и ещё одно ".encode() * 20):
+        assert text.decode() != spoiled(text, spoiling).decode() == spoiled(text, spoiling).decode()
+
+
+def test_non_text_is_rejected_although_no_label_shows_any(spark):
+    writer = Writer(22)
+    texts = {doc_id: (writer.prose if doc_id % 4 else writer.junk)(5 + doc_id % 200) for doc_id in range(600)}
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 4 > 0)) for doc_id in texts], LABELS)
+    model = fit_quality_model(documents(spark, texts), labels)
+    # Deliberately corrupted texts, made up for this test.
+    consonants = re.sub("[a-z]", lambda _: writer.random.choice("bcdfghjklmnpqrstvwxz"), writer.prose(150))
+    bad = [None, "", " \n", "x" * 5000, consonants, base64.encodebytes(writer.random.randbytes(900)).decode()]
+    unseen = documents(spark, dict(enumerate([*bad, *(writer.prose(count) for count in (8, 20, 60, 150, 2000))])))
+    accepted = by_id(unseen.withColumn("accepted", quality_score(model) >= 0.3), "accepted")
+    assert accepted == {doc_id: (doc_id >= len(bad),) for doc_id in accepted}
+
+
 def test_a_stored_model_tells_unseen_junk_from_prose(spark):
     writer = Writer(16)
     is_good = {doc_id: doc_id % 4 > 0 for doc_id in range(400)}
