@@ -38,6 +38,9 @@ class CompleteSearches(FileStream):
     wait. It is scraped from the captures up to that moment, so batches and restarts change nothing. A
     search may land at any time, however late; a capture behind the clock counts only for searches still open.
 
+    With `silence_minutes`, a search moves the clock too, as a capture from that long before its start would.
+    Earlier searches then time out even if the fetcher has died and nothing but searches lands.
+
     Besides the outputs of `TrackerJob`, which gets the `options`, it keeps `waiting_searches`,
     `closed_searches`, `missing_pages` for those that timed out, and `search_events`, where every capture
     is parsed once. A batch reads only the events of waiting runs. `waiting_searches` is written last, and
@@ -55,15 +58,17 @@ class CompleteSearches(FileStream):
         *,
         wait_minutes: int = WAIT_MINUTES,
         lateness_minutes: int = 0,
+        silence_minutes: int | None = None,
         site: SiteProfile = SITE,
         defaults: SearchDefaults = DEFAULTS,
         **options,
     ):
-        if min(wait_minutes, lateness_minutes) < 0:
-            raise ValueError("The wait and the lateness cannot be negative")
+        if min(wait_minutes, lateness_minutes, silence_minutes or 0) < 0:
+            raise ValueError("The wait, the lateness and the silence cannot be negative")
         super().__init__(spark, out_dir)
         self._data_dir, self._site, self._defaults = data_dir, site, defaults
         self._wait_minutes, self._lateness_minutes = wait_minutes, lateness_minutes
+        self._silence = F.make_dt_interval(mins=F.lit(silence_minutes).cast("int"))
         self.job = TrackerJob(spark, data_dir, self.out_dir, site=site, defaults=defaults, **options)
         self.waiting = Table(spark, f"{self.out_dir}/waiting_searches", INPUTS["searches"])
         self.closed = Table(spark, f"{self.out_dir}/closed_searches", _OUTCOME, cluster_by=["search_id"])
@@ -108,7 +113,8 @@ class CompleteSearches(FileStream):
     def _take_in(self, arrivals: DataFrame) -> None:
         arrived = self._events.add(completion.parse_captures(arrivals, self._site))
         landed = arrived.where(F.isnotnull("search_id")).select(self.waiting.schema.names)
-        newest = arrived.select("captured_at").union(self._clock.read()).agg(F.max("captured_at").alias("captured_at"))
+        times = arrived.select(F.coalesce("captured_at", F.col("started_at") - self._silence))
+        newest = self._clock.read().union(times).agg(F.max("captured_at").alias("captured_at"))
         searches, clock = concurrently(
             self.spark,
             lambda: self._still_open(landed.union(self.waiting.read())),
@@ -166,6 +172,7 @@ def stream_complete_searches(
     landing_dir: str | None = None,
     wait_minutes: int = WAIT_MINUTES,
     lateness_minutes: int = 0,
+    silence_minutes: int | None = None,
     finish: bool = False,
     extractor: str | Extractor = REPLIES,
     pace: Pace = Pace(),
@@ -178,8 +185,9 @@ def stream_complete_searches(
     next call, unless `finish` says that no more will land. Returns every closed search with its `status`,
     `closed_at`, the number of `missing` pages, its `job_ids` and how many of them were `uploaded`.
     """
-    options = {"wait_minutes": wait_minutes, "lateness_minutes": lateness_minutes, "extractor": extractor, "pace": pace}
-    stream = CompleteSearches(spark, data_dir, out_dir, **options, site=site, defaults=defaults)
+    waits = {"wait_minutes": wait_minutes, "lateness_minutes": lateness_minutes, "silence_minutes": silence_minutes}
+    options = {"extractor": extractor, "pace": pace, "site": site, "defaults": defaults}
+    stream = CompleteSearches(spark, data_dir, out_dir, **waits, **options)
     stream.run(data_dir, landing_dir)
     if finish:
         stream.finish()

@@ -113,6 +113,16 @@ def test_a_search_that_lands_first_waits_through_restarts_and_is_uploaded_once(s
     assert stream.waiting.read().isEmpty()
 
 
+def test_later_searches_time_out_earlier_ones_when_the_fetcher_has_died(spark, tmp_path):
+    data = write_tables(tmp_path / "in", sheets=[sheet()])
+    starts = [at(), at(minutes=1), at(1, minutes=150)]
+    land(tmp_path / "searches", "searches", [search(number, started_at=start) for number, start in enumerate(starts)])
+    folders = {"out_dir": str(tmp_path / "out"), "landing_dir": str(tmp_path)}
+    closed = stream_complete_searches(spark, data, **folders, silence_minutes=30)
+    assert values(closed) == [(0, "timed_out", at(hours=2), 1, [], 0)]
+    assert values(CompleteSearches(spark, data, folders["out_dir"]).waiting.read(), "search_id") == [(1,), (2,)]
+
+
 def test_a_negative_wait_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot be negative"):
         stream_complete_searches(spark, "unused", out_dir=str(tmp_path), wait_minutes=-1)
