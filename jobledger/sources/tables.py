@@ -169,6 +169,17 @@ class Table(VersionedFolder):
         """The rows that these versions wrote, superseded or not, with a `version` column."""
         return _without_deletions(self._scan(versions))
 
+    def keys_changed_after(self, is_known: Callable[[str], bool]) -> DataFrame | None:
+        """The keys written or deleted after the newest version that `is_known`; None unless only additions did so."""
+        later = []
+        for version in self.newest_first():
+            if is_known(version):
+                return self._scan(later).select(*self.key)
+            if VersionName.of(version).kind != _DELTA:
+                break
+            later.append(version)
+        return None
+
     def _scan(self, versions: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(VERSION, "string")
         if not versions:

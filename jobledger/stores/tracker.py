@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
 from jobledger.operators import sheet_reads, tracker
-from jobledger.operators.pruning import narrowing_to
+from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.operators.skew import splittable_join
 from jobledger.sources import files
 from jobledger.sources.inputs import read_input
@@ -48,7 +48,7 @@ class TrackerStore:
         self._spark = spark
         self._rows = Table(spark, f"{out_dir}/tracker", STORED_ROW, key=ROW_KEY, cluster_by=ROW_KEY)
         self._index = UploadIndex(spark, f"{out_dir}/tracker_uploads")
-        self._replaced = Table(spark, f"{out_dir}/replaced_rows", STORED_ROW)
+        self._replaced = Table(spark, f"{out_dir}/replaced_rows", STORED_ROW, cluster_by=ROW_KEY)
         self._imports = Table(spark, f"{out_dir}/tracker_imports", "sheet_id bigint, fingerprint bigint", ["sheet_id"])
         self._last_write: str | None = None
         given = read_input(spark, data_dir, "tracker")
@@ -145,10 +145,20 @@ class TrackerStore:
         self._write(dated, "sync", deleting=old)
 
     def _repair_index(self) -> None:
+        """Index the sheets that have changed since the index was written, or all if that cannot be told."""
         newest = self._rows.newest()
-        if not self._index.describes(newest):
-            gone = self._replaced.read().withColumn("row_no", F.lit(None))
-            self._index.rebuild(self.read().unionByName(gone), VersionName.of(newest).attempt)
+        if self._index.describes(newest):
+            return
+        stamp, changed = VersionName.of(newest).attempt, self._rows.keys_changed_after(self._index.describes)
+        if changed is None:
+            self._index.rebuild(self._ever_uploaded(lambda rows: rows), stamp)
+        else:
+            these_sheets = narrowing_to(changed, "sheet_id")
+            self._index.refresh(self._ever_uploaded(these_sheets), these_sheets, stamp)
+
+    def _ever_uploaded(self, these_sheets: Step) -> DataFrame:
+        gone = self._replaced.read(these_sheets).withColumn("row_no", F.lit(None))
+        return self._rows.read(these_sheets).unionByName(gone)
 
     def _import_changes(self, given: DataFrame) -> None:
         changed = materialize(_fingerprints(given).exceptAll(self._imports.read()))

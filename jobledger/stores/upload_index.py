@@ -13,21 +13,21 @@ from jobledger.sources.tables import Table
 _UPLOAD = ("sheet_id", "run_id", "search_id")
 _ENTRY = (
     "sheet_id bigint, run_id string, search_id bigint, listings array<struct<page:int,pos:int>>, "
-    "last_row bigint, last_with_company bigint, last_scraped bigint"
+    "last_row bigint, last_with_company bigint, last_scraped bigint, stamp string"
 )
-_STAMPED = "of"
+_STAMPED = "for"
 
 
 class UploadIndex:
     """Per sheet, run and search: the listings that were uploaded, and where their rows end.
 
     Every commit carries a stamp that is also in the name of the tracker version it describes. After
-    any other change to the tracker, or a stop between the two commits, the stamps differ and the index
-    is built anew. So it can be stale, but is never believed when it is.
+    any other change to the tracker, or a stop between the two commits, the stamps differ and the sheets
+    that have changed are indexed anew. So it can be stale, but is never believed when it is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._entries = Table(spark, path, _ENTRY, cluster_by=_UPLOAD)
+        self._entries = Table(spark, path, _ENTRY, key=("sheet_id", "stamp"), cluster_by=_UPLOAD)
 
     def describes(self, tracker_version: str) -> bool:
         """Whether the index is that of this version of the tracker."""
@@ -36,11 +36,16 @@ class UploadIndex:
 
     def rebuild(self, rows: DataFrame, stamp: str) -> None:
         """Index exactly these rows. One without a `row_no` was uploaded once, but takes no room any more."""
-        self._entries.replace(_entries_of(rows), _STAMPED + stamp)
+        self._entries.replace(_entries_of(rows, stamp), _STAMPED + stamp)
+
+    def refresh(self, rows: DataFrame, these_sheets: Step, stamp: str) -> None:
+        """`rebuild` the entries of some sheets from all their rows, and leave the others as they are."""
+        outdated = self._entries.read(these_sheets).select(*self._entries.key).distinct()
+        self._entries.add(_entries_of(rows, stamp), _STAMPED + stamp, deleting=outdated)
 
     def add(self, rows: DataFrame, stamp: str) -> None:
         """Index the rows of one more upload."""
-        self._entries.add(_entries_of(rows), _STAMPED + stamp)
+        self._entries.add(_entries_of(rows, stamp), _STAMPED + stamp)
 
     def not_uploaded(self, rows: DataFrame, these_sheets: Step, *, by_listing: bool) -> DataFrame:
         """The rows whose listing, or else whose run, has never been uploaded to their sheet."""
@@ -62,11 +67,12 @@ class UploadIndex:
         return self._entries.read(these_sheets).groupBy("sheet_id").agg(F.max("last_row").alias("last_row"), next_row)
 
 
-def _entries_of(rows: DataFrame) -> DataFrame:
+def _entries_of(rows: DataFrame, stamp: str) -> DataFrame:
     was_scraped, row_no = F.isnotnull("search_id"), F.col("row_no")
     return rows.groupBy(*_UPLOAD).agg(
         F.collect_list(F.when(was_scraped, F.struct("page", "pos"))).alias("listings"),
         F.max(row_no).alias("last_row"),
         F.max(F.when(has_company(), row_no)).alias("last_with_company"),
         F.max(F.when(was_scraped, row_no)).alias("last_scraped"),
+        F.lit(stamp).alias("stamp"),
     )

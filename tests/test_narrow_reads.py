@@ -98,6 +98,32 @@ def test_the_index_follows_an_edit_and_a_stop_before_its_own_commit(spark, tmp_p
     assert values(store.read(), "row_no", "company") == [(1, "Old"), (2, "Typed"), (3, None), (4, "Second")]
 
 
+def test_an_upload_after_an_edit_reads_no_more_rows_when_other_sheets_grow_tenfold(spark, tmp_path):
+    counts = []
+    for size in (4_000, 40_000):
+        old_rows = [tracker_row(n // size + 1, n % size, run_id="old", company="Firm") for n in range(3 * size)]
+        data = write_tables(tmp_path / str(size), tracker=old_rows)
+        store = TrackerStore(spark, data, data)
+        store.update(store.read().where("sheet_id = 1500 AND row_no = 3").withColumn("company", F.lit("")))
+        with counting_rows_read(spark, counts):
+            upload(store, frame(spark, NEW_ROWS, [(1500, "run", 1, 1, 0, "New"), (1501, "run", 2, 1, 0, "New")]))
+        assert values(store.read().where("company = 'New'"), "sheet_id", "row_no") == [(1500, 3), (1501, 4)]
+    assert 0 < counts[1] <= 1.5 * counts[0]
+
+
+def test_the_index_forgets_the_room_of_deleted_rows_and_an_upload_that_never_arrived(spark, tmp_path):
+    data = write_tables(tmp_path, tracker=[tracker_row(5, sheet_id, company="Old") for sheet_id in (1, 2)])
+    store = TrackerStore(spark, data, data)
+    store._write(store.read().limit(0), "sync", deleting=store.read().where("sheet_id = 1"))
+    rows = frame(spark, NEW_ROWS, [(1, "run", 1, 1, 0, "New"), (2, "run", 2, 1, 0, "New")])
+    planned = store.plan_upload(rows, LISTING_KEY)
+    assert values(planned.rows, "sheet_id", "row_no") == [(1, 1), (2, 6)]
+    with crash_before_commit("tracker"):
+        store.upload(planned)
+    upload(store, rows)
+    assert values(store.read(), "sheet_id", "row_no", "company") == [(1, 1, "New"), (2, 5, "Old"), (2, 6, "New")]
+
+
 @pytest.mark.parametrize("listed_runs", [pruning.MAX_LISTED_KEYS, 0])
 def test_one_run_reads_one_folder_of_the_page_table(spark, tmp_path, set_conf, monkeypatch, listed_runs):
     data = write_tables(tmp_path, captures=[capture("url", str(run), run_id=f"run{run}") for run in range(200)])
