@@ -11,6 +11,9 @@ from jobledger.operators.records import skilled_jobs
 from jobledger.operators.rules import REQUIREMENTS, heading_key, text_lines
 from jobledger.sources.inputs import read_input
 
+MIN_COMPANIES = 5
+MIN_SKILL_SHARE = 0.75
+
 # A line of any length that does not end like a sentence or clause.
 _HEADING_SHAPE = r"[^.,;]\z"
 _MIN_OUTSIDE_SHARE = 0.9
@@ -63,7 +66,7 @@ def propose_headings(jobs: DataFrame, headings: DataFrame, min_companies: int, m
 
 
 def discover_headings(
-    spark: SparkSession, data_dir: str, *, min_companies: int = 5, min_skill_share: float = 0.75
+    spark: SparkSession, data_dir: str, *, min_companies: int = MIN_COMPANIES, min_skill_share: float = MIN_SKILL_SHARE
 ) -> DataFrame:
     """Propose unlisted lines that act as requirement headings, as rows for the heading list."""
     jobs = skilled_jobs(read_input(spark, data_dir, "saved_jobs"), "company", "full_description")

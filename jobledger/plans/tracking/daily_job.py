@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
 from jobledger.models.extractor import saved_extractor
+from jobledger.models.rulebook import saved_rulebook
 from jobledger.operators import details, enrichment, inference, reuse, tracker
 from jobledger.operators.crawl import Crawl, Scraped, early_stops, run_summary
 from jobledger.operators.enrichment import Extractor
@@ -29,7 +30,8 @@ from jobledger.stores.tracker import TrackerStore, is_merged_job
 
 log = logging.getLogger(__name__)
 
-REPLIES, RULES, TOLERANT, LEARNED = BUILT_IN_EXTRACTORS = "replies", "rules", "tolerant", "learned"
+BUILT_IN_EXTRACTORS = ("replies", "rules", "tolerant", "extended", "learned")
+REPLIES, RULES, TOLERANT, EXTENDED, LEARNED = BUILT_IN_EXTRACTORS
 
 _FAILURE = f"stage string, {LISTING_KEY_SCHEMA}, run_id string, subject string, reason string"
 _SUMMARY = (
@@ -47,12 +49,12 @@ class TrackerJob:
     Where `out_dir` holds a page table that is up to date, it is read instead of the raw captures.
 
     `extractor` is 'replies' for the recorded model replies, 'rules', 'tolerant' for the rules despite
-    spelling, 'learned' for the extractor saved in `out_dir`, a model factory named as 'module:function', or
-    any `Extractor`. A model is called at `pace`, and asked again for a description on which it failed in an
-    earlier batch. With `reuse_answers`, a description that equals or resembles an answered one in
-    `saved_jobs` takes that answer instead. With `learned_markers`, the selectors learned in `out_dir` stand
-    in for markers that a page lacks. An upload starts below a sheet's last row with a company, and below
-    every row that this job added before.
+    spelling, 'extended' for the rules with what `learn_rules` has adopted in `out_dir`, 'learned' for the
+    extractor saved there, a model factory named as 'module:function', or any `Extractor`. A model is called
+    at `pace`, and asked again for a description on which it failed in an earlier batch. With `reuse_answers`,
+    a description that equals or resembles an answered one in `saved_jobs` takes that answer instead. With
+    `learned_markers`, the selectors learned in `out_dir` stand in for markers that a page lacks. An upload
+    starts below a sheet's last row with a company, and below every row that this job added before.
     """
 
     def __init__(
@@ -147,6 +149,8 @@ class TrackerJob:
         if self._extractor in (RULES, TOLERANT):
             tolerance = Tolerance() if self._extractor == TOLERANT else None
             return enrichment.by_rules(self._read("headings"), self._read("lexicon"), tolerance)
+        if self._extractor == EXTENDED:
+            return enrichment.by_rules(*saved_rulebook(self._spark, self._data_dir, self._out_dir))
         if self._extractor == LEARNED:
             return saved_extractor(self._spark, self._data_dir, self._out_dir).answer
         return self._extractor
