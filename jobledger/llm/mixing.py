@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.corpus import one_row_per_id, total
 from jobledger.operators.ordering import OrderedGroups, number_rows
-from jobledger.operators.skew import splittable_join
+from jobledger.operators.skew import estimated_bytes, splittable_join
 from jobledger.sources.scratch import materialize
 
+# A stored summary of up to this size is added up in one task, which spares each step of a loop its shuffle.
+ONE_TASK_BYTES = 4 << 20
+
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 
@@ -51,11 +54,11 @@ def mix_sources(
     source = F.struct(F.col("source").alias("name")).alias("source")
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     docs = one_row_per_id(materialize(docs.select("doc_id", source, size)), content="size")
-    histogram = materialize(docs.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
+    histogram = _stored_summary(docs.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
     sizes = histogram.groupBy("source").agg(F.sum("tokens").alias("source_size"))
     weights = weights.groupBy(source).agg(F.max("weight").alias("weight"))
     sources = sizes.join(weights, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    tilts = _solve_tilts(histogram, _with_targets(materialize(sources), budget_share, max_copies), max_copies)
+    tilts = _solve_tilts(histogram, _with_targets(_stored_summary(sources), budget_share, max_copies), max_copies)
     rated = splittable_join(docs, tilts, ["source"]).withColumn("rate", _rate(max_copies))
     mix = _round_to_copies(rated, seed).withColumn("source", F.col("source.name"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
@@ -68,6 +71,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
+def _stored_summary(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return stored.coalesce(1) if estimated_bytes(stored) <= ONE_TASK_BYTES else stored
+
+
 def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Raise the tokens per unit of weight until the budget is spent or every source is at its ceiling."""
     budget = budget_share * total(sources, "source_size")
@@ -109,7 +117,7 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
             (_sum(F.col("tokens") * rate) - F.col("target")).alias("gradient"),
             _sum(F.when(rate < max_copies, F.col("tokens") * rate * F.col("size"))).alias("hessian"),
         )
-        state = materialize(derivatives)
+        state = _stored_summary(derivatives)
         if state.where(unsettled).count() == 0:
             return state.select(*fixed, tilt)
         newton = tilt - F.try_divide(gradient, "hessian")

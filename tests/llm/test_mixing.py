@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from jobledger.llm import mixing
 from jobledger.llm.mixing import cyclic_weights, mix_sources
 
 SIZED = "doc_id bigint, source string, size bigint, rate string"
@@ -22,7 +23,7 @@ def sized(spark, totals):
     return spark.createDataFrame(rows + odd, SIZED).coalesce(2).cache()
 
 
-def test_sources_reach_their_targets_and_reruns_agree(spark):
+def test_sources_reach_their_targets_and_reruns_agree(spark, monkeypatch):
     docs = sized(spark, {"a": 20_000, "Z": 1_000, "é": 6_000, None: 13_000})
     weights = cyclic_weights(docs, (3, 1, 2))
     assert dict(weights.collect()) == {"Z": 3, "a": 1, "é": 2, None: 3}
@@ -39,6 +40,7 @@ def test_sources_reach_their_targets_and_reruns_agree(spark):
         tilts = [math.log(row.rate) / row.size for row in rows if row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
+    monkeypatch.setattr(mixing, "ONE_TASK_BYTES", 0)
     again = mix_sources(docs.repartition(5), weights, budget_share=1.0, max_copies=2).collect()
     assert sorted(again) == sorted(mix)
 
