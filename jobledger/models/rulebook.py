@@ -56,10 +56,9 @@ def _additions_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/learned_rules", _ADDITION)
 
 
-def saved_rulebook(spark: SparkSession, data_dir: str, out_dir: str) -> Rulebook:
-    """The lists of `data_dir` as they are now, with what `learn_rules` has adopted in `out_dir`, if anything."""
-    listed = Rulebook(*read_inputs(spark, data_dir, "headings", "lexicon"))
-    return listed.extended(_additions_table(spark, out_dir).read())
+def adopted_rules(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The additions that `learn_rules` has last adopted in `out_dir`; no rows if it never has."""
+    return _additions_table(spark, out_dir).read()
 
 
 def _candidate_terms(jobs: DataFrame, lexicon: DataFrame, min_jobs: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobledger.concurrency import concurrently
 from jobledger.models.extractor import saved_extractor
-from jobledger.models.rulebook import saved_rulebook
+from jobledger.models.rulebook import Rulebook, adopted_rules
 from jobledger.operators import details, enrichment, inference, reuse, tracker
 from jobledger.operators.crawl import Crawl, Scraped, early_stops, run_summary
 from jobledger.operators.enrichment import Extractor
@@ -150,7 +150,8 @@ class TrackerJob:
             tolerance = Tolerance() if self._extractor == TOLERANT else None
             return enrichment.by_rules(self._read("headings"), self._read("lexicon"), tolerance)
         if self._extractor == EXTENDED:
-            return enrichment.by_rules(*saved_rulebook(self._spark, self._data_dir, self._out_dir))
+            listed = Rulebook(self._read("headings"), self._read("lexicon"))
+            return enrichment.by_rules(*listed.extended(adopted_rules(self._spark, self._out_dir)))
         if self._extractor == LEARNED:
             return saved_extractor(self._spark, self._data_dir, self._out_dir).answer
         return self._extractor

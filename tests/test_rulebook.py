@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobledger.models.rulebook import Rulebook, learn_rules, saved_rulebook
+from jobledger.models.rulebook import Rulebook, adopted_rules, learn_rules
 from jobledger.plans.tracking.daily_job import job_tracker
 from jobledger.sources.tables import read_published
 from tests.support import (
@@ -53,7 +53,7 @@ def test_nothing_is_adopted_that_does_not_help_on_the_newest_jobs(spark, tmp_pat
     lists = LISTS | {"headings": [*LISTS["headings"], ("must haves", "requirements")]}
     data = write_tables(tmp_path, saved_jobs=saved_jobs(replies), **lists)
     assert values(learn_rules(spark, data, out_dir=data), "text", "adopted") == proposed
-    assert values(saved_rulebook(spark, data, data).lexicon) == LISTS["lexicon"]
+    assert adopted_rules(spark, data).isEmpty()
 
 
 def test_an_entry_that_a_person_lists_overrules_the_learned_one(spark):
