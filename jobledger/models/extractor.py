@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import once
 from jobledger.functions.items import one_line
 from jobledger.functions.text import is_filled
 from jobledger.models import common
@@ -33,7 +34,7 @@ _MANY_MENTIONS = 6
 
 def _mentions(jobs: DataFrame, phrases: DataFrame, *keep: str) -> DataFrame:
     """Every place where a description names a known `skill`, with its surroundings as `terms`."""
-    texts = jobs.select("job_id", *keep, tokens("full_description").alias("words"))
+    texts = jobs.select("job_id", *keep, once(tokens("full_description")).alias("words"))
 
     def word(offset: int) -> Column:
         return F.get("words", F.col("at") + offset)

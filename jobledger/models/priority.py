@@ -8,10 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.functions.columns import once
 from jobledger.functions.text import is_filled
 from jobledger.models import common
 from jobledger.operators.ordering import OrderedGroups
-from jobledger.operators.owner_reports import requirements_gap, tracked_jobs
+from jobledger.operators.owner_reports import tracked_jobs, with_owner_skills
+from jobledger.operators.records import with_skills
 from jobledger.operators.skew import splittable_join
 from jobledger.sources.inputs import read_inputs
 from jobledger.sources.scratch import materialize, output_folder
@@ -41,7 +43,7 @@ def train_priority_model(jobs: DataFrame) -> PipelineModel:
 
 
 def score_priority(model: PipelineModel | None, jobs: DataFrame) -> DataFrame:
-    """Add `score`, from 0 to 1, to tracker rows that have been through `requirements_gap`; 0 without a model."""
+    """Add `score`, from 0 to 1, to tracker rows that have their `met` and `fit`; 0 without a model."""
     if model is None:
         return jobs.withColumn("score", F.lit(0.0))
     score = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
@@ -62,14 +64,21 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
 
 def labelled_jobs(tracker: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each sheet's jobs with what the model sees, `applied`, and a `split` that holds out the newest."""
-    return common.with_split(_jobs(tracker, sheets), F.lit(True), ["row_no"], ["sheet_id"])
+    # Splitting passes over its rows twice, and comparing the requirements is the costly part.
+    jobs = materialize(_jobs(tracker, sheets))
+    return common.with_split(jobs, F.lit(True), ["row_no"], ["sheet_id"])
 
 
-def saved_model(tracker: DataFrame, sheets: DataFrame, out_dir: str) -> PipelineModel | None:
-    """The model saved in `out_dir`, learned from `tracker` first if there is none. None if that has no jobs."""
+def saved_model(
+    tracker: DataFrame, sheets: DataFrame, out_dir: str, labelled: DataFrame | None = None
+) -> PipelineModel | None:
+    """The model saved in `out_dir`, learned from `tracker` first if there is none. None if that has no jobs.
+
+    A caller that has the tracker's `labelled_jobs` already passes them as `labelled`.
+    """
     if VersionedFolder(tracker.sparkSession, f"{out_dir}/{_MODEL}").exists():
         return common.load_model(tracker.sparkSession, f"{out_dir}/{_MODEL}")
-    return _train_and_reload(labelled_jobs(tracker, sheets), out_dir)
+    return _train_and_reload(labelled_jobs(tracker, sheets) if labelled is None else labelled, out_dir)
 
 
 def rank_jobs(model: PipelineModel | None, tracker: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -86,7 +95,10 @@ def rank_jobs(model: PipelineModel | None, tracker: DataFrame, sheets: DataFrame
 
 
 def _jobs(tracker: DataFrame, sheets: DataFrame) -> DataFrame:
-    return requirements_gap(tracked_jobs(tracker, "role", "city", "salary", "core_requirements", pick=F.min), sheets)
+    """Tracked jobs with `met` and `fit` as `requirements_gap` counts them, but without spelling the gap out."""
+    jobs = with_owner_skills(tracked_jobs(tracker, "role", "city", "salary", "core_requirements", pick=F.min), sheets)
+    counted = with_skills(jobs).withColumn("met", once(F.size(F.array_intersect("skills", "owned"))))
+    return counted.withColumn("fit", F.try_divide("met", F.size("skills"))).drop("core_requirements", "skills", "owned")
 
 
 def _train_and_reload(jobs: DataFrame, out_dir: str) -> PipelineModel | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,12 +87,12 @@ def apply_learned_models(
     original, sheets, searches = read_inputs(spark, data_dir, "tracker", "sheets", "searches")
     job = TrackerJob(spark, data_dir, out_dir, extractor=LEARNED, site=site, defaults=defaults)
     earlier = job.added_rows().select(*ROW_KEY, F.lit(False).alias("appended"))
-    model, held_out, _ = concurrently(
-        spark,
-        lambda: priority.saved_model(original, sheets, out_dir),
-        lambda: common.in_split(priority.labelled_jobs(original, sheets), common.TEST),
-        lambda: job.process(searches),
-    )
+
+    def learn_priority() -> tuple[PipelineModel | None, DataFrame]:
+        labelled = priority.labelled_jobs(original, sheets)
+        return priority.saved_model(original, sheets, out_dir, labelled), common.in_split(labelled, common.TEST)
+
+    (model, held_out), _ = concurrently(spark, learn_priority, lambda: job.process(searches))
     ranks = priority.rank_jobs(model, job.tracker.read(), sheets)
     still_present = held_out.join(ranks, priority.JOB)
     scored, *_ = concurrently(

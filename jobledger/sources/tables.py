@@ -189,13 +189,14 @@ class Table(VersionedFolder):
 
     def _current(self, versions: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = _everything) -> DataFrame:
         """The rows and deletions of these versions that none of them supersedes."""
-        rows = narrow(self._scan(versions))
         if not self.key or len(versions) < 2:
-            return rows
+            return narrow(self._scan(versions))
+        # Nothing supersedes the newest version, so its rows stay out of the join.
+        rows, newest = narrow(self._scan(versions[:-1])), narrow(self._scan(versions[-1:]))
         newer = narrow(self._scan(versions[1:])).select(*self.key, VERSION).distinct()
         same_key = [F.col(f"stored.{name}") == F.col(f"newer.{name}") for name in self.key]
         superseded = [*same_key, F.col(f"stored.{VERSION}") < F.col(f"newer.{VERSION}")]
-        return rows.alias("stored").join(newer.alias("newer"), superseded, "left_anti")
+        return rows.alias("stored").join(newer.alias("newer"), superseded, "left_anti").unionByName(newest)
 
     def _live_versions(self) -> list[str]:
         """The newest full version and those after it that no merge stands for, oldest first."""

@@ -7,8 +7,9 @@ from statistics import mean, median
 import pytest
 
 from jobledger.models import classification, common, extractor, headings, priority, roles, salary
+from jobledger.plans.tracking.follow_ups import apply_learned_models
 from jobledger.sources.tables import read_published
-from tests.support import frame, read_rows, record, stated_rows, tracker_row, values, write_tables
+from tests.support import frame, read_rows, record, search, stated_rows, tracker_row, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,19 @@ def test_too_few_examples(spark, tmp_path, job, column, without_labels, from_one
 def test_priority_without_any_tick_or_sheet(spark, tmp_path):
     data = write_tables(tmp_path, tracker=[tracker_row(1, url="a"), tracker_row(2, url="")])
     assert values(priority.predict_apply(spark, data)) == [(1, "a", "train", False, 0.0)]
+
+
+def test_a_description_is_split_into_words_once(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, saved_jobs=[record("run", 0, "a", full_description="We use SQL")])
+    phrases = frame(spark, "phrase array<string>, skill string", [(["sql"], "sql")])
+    mentions = extractor._mentions(spark.read.parquet(f"{data}/saved_jobs.parquet"), phrases)
+    mentions.explain("formatted")
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
+    assert values(mentions, "job_id", "skill") == [("a", "sql")]
+
+
+def test_training_and_its_report_share_the_labelled_jobs(spark, tmp_path, monkeypatch):
+    calls, label = [], priority.labelled_jobs
+    monkeypatch.setattr(priority, "labelled_jobs", lambda *tables: calls.append(tables) or label(*tables))
+    assert apply_learned_models(spark, write_tables(tmp_path, searches=[search(1)])).isEmpty()
+    assert len(calls) == 1
