@@ -3,17 +3,20 @@
 A job needs two of the owner's skills, so owners and skill sets meet on a pair of skills. Each entry
 of that index knows the best fit it can still lead to. A first look at the most promising entries per
 pair gives every sheet a fit to beat, and a second look reads all the entries that could beat it.
+Candidates are scored where they meet, so no list of skills is shuffled once per candidate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.concurrency import concurrently
+from jobledger.functions.columns import once
 from jobledger.functions.items import owner_skills
 from jobledger.operators.ordering import OrderedGroups
 from jobledger.operators.skew import never_broadcast, splittable_join, top_per_group
-from jobledger.operators.skill_sets import rarest_first, with_set_id
+from jobledger.operators.skill_sets import rarest_first, skill_ranks, with_set_id, with_set_key
 from jobledger.sources.scratch import materialize, materialize_all
 
 _PAIR = ["skill_a", "skill_b"]
@@ -25,34 +28,42 @@ def match_jobs_to_sheets(jobs: DataFrame, sheets: DataFrame, tracker: DataFrame,
 
     `met` counts the job's skills that the owner has, at least two, and `fit` is their share.
     """
-    by_set = OrderedGroups.of(with_set_id(jobs).select("set_id", "job_id", "url", "skills"), ["set_id"], ["job_id"])
+    jobs = with_set_key(jobs).select("set_key", "job_id", "url", "skills")
+    by_set = OrderedGroups.of(jobs, ["set_key"], ["job_id"])
     typed = sheets.select("sheet_id", owner_skills("skills").alias("skills"))
     tracked = tracker.select("sheet_id", "url").distinct()
-    owners, sets, taken = materialize_all(
-        rarest_first(typed, typed, "sheet_id").select("sheet_id", F.col("ranked").alias("skills")),
-        rarest_first(by_set.rows.dropDuplicates(["set_id"]), typed),
-        _taken_members(by_set.rows, tracked),
+    distinct, ranks, taken = concurrently(
+        jobs.sparkSession,
+        lambda: with_set_id(by_set.rows.select("set_key", "skills").dropDuplicates(["set_key"])),
+        lambda: skill_ranks(typed),
+        lambda: materialize(_taken_members(by_set.rows, tracked)),
     )
-    best_sets = _best_sets(sets, owners, taken.where(F.col("taken") == F.col("members")), size)
+    owners, sets = materialize_all(
+        rarest_first(typed, ranks, "sheet_id").select("sheet_id", F.col("ranked").alias("skills")),
+        rarest_first(distinct, ranks),
+    )
+    keys = distinct.select("set_id", "set_key")
+    exhausted = splittable_join(taken.where(F.col("taken") == F.col("members")), keys, ["set_key"])
+    best_sets = splittable_join(_best_sets(sets, owners, exhausted, size), keys, ["set_id"])
 
     # Among a set's first `size + taken` members there are enough that the sheet does not have.
     needed = F.sequence(F.lit(1).cast("bigint"), F.coalesce("taken", F.lit(0)) + size)
-    slots = best_sets.join(taken, _OFFER, "left").withColumn("member_no", F.explode(needed))
+    slots = best_sets.join(taken, ["sheet_id", "set_key"], "left").withColumn("member_no", F.explode(needed))
     members = by_set.scan(totals={"member_no": F.lit(1)}).rows
-    offers = splittable_join(slots, members, ["set_id", "member_no"]).join(tracked, ["sheet_id", "url"], "left_anti")
+    offers = splittable_join(slots, members, ["set_key", "member_no"]).join(tracked, ["sheet_id", "url"], "left_anti")
     best = top_per_group(offers, ["sheet_id"], [F.desc("fit"), "job_id"], size)
     return best.select("sheet_id", "job_id", "place", "met", "fit")
 
 
 def _taken_members(jobs: DataFrame, tracked: DataFrame) -> DataFrame:
     """Per sheet and skill set: how many of the set's `members` the sheet has `taken` already."""
-    per_url = jobs.groupBy("url", "set_id").count()
+    per_url = jobs.groupBy("url", "set_key").count()
     taken = (
         splittable_join(tracked.distinct(), per_url, ["url"])
-        .groupBy("sheet_id", "set_id")
+        .groupBy("sheet_id", "set_key")
         .agg(F.sum("count").alias("taken"))
     )
-    return splittable_join(taken, jobs.groupBy("set_id").agg(F.count("*").alias("members")), ["set_id"])
+    return splittable_join(taken, jobs.groupBy("set_key").agg(F.count("*").alias("members")), ["set_key"])
 
 
 def _skill_pairs(rows: DataFrame, skills: str) -> DataFrame:
@@ -76,19 +87,35 @@ def _best_sets(sets: DataFrame, owners: DataFrame, exhausted: DataFrame, size: i
         """If a pair is the first two skills that both sides have, only those after it can add to the fit."""
         return (2 + further_skills) / F.col("size")
 
-    def best_of(candidates: DataFrame) -> DataFrame:
-        available = candidates.distinct().join(exhausted, _OFFER, "left_anti")
-        compared = splittable_join(splittable_join(available, owners, ["sheet_id"]), sets, ["set_id"])
-        met = F.size(F.array_intersect("ranked", "skills"))
-        scored = compared.select(*_OFFER, met.alias("met"), (met / F.col("size")).alias("fit"))
-        return top_per_group(scored, ["sheet_id"], [F.desc("fit"), "set_id"], size)
+    def scored(asking: DataFrame, entries: DataFrame, on: list[str]) -> DataFrame:
+        """The sets that owners meet among `entries`, but for those that fall short of their `bar`."""
+        with_owned = never_broadcast(splittable_join(asking.select(*on, "sheet_id", "bar"), owners, ["sheet_id"]))
+        compared = splittable_join(with_owned, splittable_join(entries, sets.drop("size"), ["set_id"]), on)
+        counted = compared.withColumn("met", once(F.size(F.array_intersect("ranked", "skills"))))
+        fitting = counted.withColumn("fit", F.col("met") / F.col("size")).where(F.col("fit") >= F.col("bar"))
+        return fitting.select(*_OFFER, "met", "fit")
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        """One shuffle by sheet serves to drop exhausted sets, repeats and all but the best."""
+        gone = exhausted.groupBy("sheet_id").agg(F.collect_list("set_id").alias("gone"))
+        in_order = Window.partitionBy("sheet_id").orderBy(F.desc("fit"), "set_id")
+        place = F.dense_rank().over(in_order)
+        ranked = offers.withColumn("place", place).join(gone, "sheet_id", "left")
+        near = ranked.where(F.col("place") <= size + F.coalesce(F.array_size("gone"), F.lit(0)))
+        available = near.where(~F.array_contains("gone", F.col("set_id")).eqNullSafe(True)).select(offers.columns)
+        return top_per_group(available.distinct(), ["sheet_id"], [F.desc("fit"), "set_id"], size)
 
     promising = top_per_group(index, _PAIR, [best_fit(F.col("after")).desc(), "size", "set_id"], size)
-    first_look = materialize(best_of(splittable_join(probes, promising, _PAIR).select(_OFFER)))
+    asked_for = promising.join(never_broadcast(probes.select(_PAIR).distinct()), _PAIR, "left_semi")
+    promising = materialize(asked_for.select(*_PAIR, "set_id", "size"))
+    answered = splittable_join(probes, promising.select(_PAIR).distinct(), _PAIR, "left_semi")
+    first_look = materialize(best_of(scored(answered.withColumn("bar", F.lit(0.0)), promising, _PAIR)))
 
     bars = first_look.where(F.col("place") == size).select("sheet_id", F.col("fit").alias("bar"))
+    # Nothing beats a perfect fit.
+    hopeful = probes.join(bars, "sheet_id", "left").fillna({"bar": 0.0}).where(F.col("bar") < 1)
     levels = index.drop("set_id").distinct()
-    reachable = splittable_join(probes.join(bars, "sheet_id", "left"), levels, _PAIR)
-    above_bar = reachable.where(best_fit(F.least("after", "owned_after")) > F.coalesce("bar", F.lit(0.0)))
-    contenders = splittable_join(above_bar, index, levels.columns)
-    return best_of(contenders.select(_OFFER).union(first_look.select(_OFFER))).drop("place")
+    reachable = splittable_join(hopeful, levels, _PAIR)
+    above_bar = materialize(reachable.where(best_fit(F.least("after", "owned_after")) > F.col("bar")))
+    contenders = splittable_join(index, above_bar.select(levels.columns).distinct(), levels.columns, "left_semi")
+    return best_of(scored(above_bar, contenders, levels.columns).union(first_look.drop("place"))).drop("place")

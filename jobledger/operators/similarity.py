@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.columns import once
 from jobledger.operators.skew import never_broadcast, salted_join, shuffle_partitions, splittable_join, top_per_group
-from jobledger.operators.skill_sets import rarest_first, with_set_id
+from jobledger.operators.skill_sets import rarest_first, skill_ranks, with_set_id, with_set_key
 from jobledger.sources.scratch import materialize
 
 MAX_ENUMERATED_SKILLS = 12
@@ -29,10 +29,10 @@ def similar_jobs(
         raise ValueError("min_similarity must be above 0 and at most 1")
     # A job is among its own neighbours until the last step, hence one more.
     wanted = size + 1
-    jobs = materialize(with_set_id(jobs).select("job_id", "set_id", "skills"))
-    sets = materialize(
-        top_per_group(jobs, ["set_id"], ["job_id"], wanted)
-        .groupBy("set_id")
+    jobs = materialize(with_set_key(jobs).select("job_id", "set_key", "skills"))
+    sets = with_set_id(
+        top_per_group(jobs, ["set_key"], ["job_id"], wanted)
+        .groupBy("set_key")
         .agg(F.first("skills").alias("skills"), F.collect_list("job_id").alias("members"))
     )
     among_short = _pairs_by_subset(sets, wanted, min_similarity, max_enumerated)
@@ -44,10 +44,11 @@ def similar_jobs(
         splittable_join(nearest_sets, members, ["other_set"])
         .groupBy("set_id")
         .agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, wanted).alias("neighbours"))
+        .join(sets.select("set_id", "set_key"), "set_id")
     )
     others = F.slice(F.filter("neighbours", lambda other: other["other_job_id"] != F.col("job_id")), 1, size)
     return (
-        salted_join(jobs, neighbours, ["set_id"], spread_by=["job_id"])
+        salted_join(jobs, neighbours, ["set_key"], spread_by=["job_id"])
         .select("job_id", F.posexplode(others).alias("at", "other"))
         .select("job_id", "other.other_job_id", (F.col("at") + 1).alias("place"), "other.similarity")
     )
@@ -106,7 +107,7 @@ def _with_long_sets(
     """
     size, left, other_size, other_left = map(F.col, ("size", "left", "other_size", "other_left"))
     in_reach = sets.where(F.size("skills") / (max_short + 1) >= min_similarity)
-    ranked = materialize(rarest_first(in_reach, in_reach))
+    ranked = materialize(rarest_first(in_reach, skill_ranks(in_reach)))
     probes = (
         ranked.select("*", F.posexplode("ranked").alias("at", "skill"))
         .select("skill", "set_id", "size", (size - F.col("at")).alias("left"))

@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.items import one_line
 from jobledger.functions.text import digest
-from jobledger.operators.skew import splittable_join
+from jobledger.operators.skew import lookup_join
+from jobledger.sources.scratch import materialize
 
 
-def with_set_id(jobs: DataFrame) -> DataFrame:
-    """Add `set_id`, equal for jobs with the same `skills` in any order."""
-    return jobs.withColumn("set_id", digest(one_line(F.sort_array("skills"))))
+def with_set_key(jobs: DataFrame) -> DataFrame:
+    """Add `set_key`, equal for jobs with the same `skills` in any order."""
+    return jobs.withColumn("set_key", digest(one_line(F.sort_array("skills"))))
 
 
-def rarest_first(sets: DataFrame, holders: DataFrame, key: str = "set_id") -> DataFrame:
-    """Per `key`: the set's `size` and `ranked`, its skills that any of `holders` has, rarest there first.
+def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add numbers that ascend, with gaps, in `order`. They depend on the partitions, so they are stored."""
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
-    Both tables have an array `skills`. Two sets that overlap much share a skill early in this
-    order, which keeps the few very common skills out of the joins.
-    """
+
+def with_set_id(sets: DataFrame) -> DataFrame:
+    """Give each of the distinct `set_key`s a `set_id`, a number that sorts alike and is far cheaper to shuffle."""
+    return _numbered(sets, ["set_key"], "set_id")
+
+
+def skill_ranks(holders: DataFrame) -> DataFrame:
+    """Each `skill` in the `skills` of `holders`, with a `rank` of its own. Rarer skills have lower ranks."""
     counts = holders.select(F.explode("skills").alias("skill")).groupBy("skill").count()
+    return _numbered(counts, ["count", "skill"], "rank").drop("count")
+
+
+def rarest_first(sets: DataFrame, ranks: DataFrame, key: str = "set_id") -> DataFrame:
+    """Per `key`: the `size` of its `skills`, and `ranked`, the sorted `skill_ranks` of those that have one.
+
+    Two sets that overlap much share a skill early in this order, which keeps the few very common
+    skills out of the joins.
+    """
     mentions = sets.select(key, F.size("skills").alias("size"), F.explode("skills").alias("skill"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"]
-    return splittable_join(mentions, counts, ["skill"]).groupBy(key, "size").agg(ranked.alias("ranked"))
+    ranked = F.sort_array(F.collect_list("rank"))
+    return lookup_join(mentions, ranks, ["skill"]).groupBy(key, "size").agg(ranked.alias("ranked"))

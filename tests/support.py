@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. Every page, reply and record here is made up for the tests."""
 
 import json
+import random
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -110,6 +111,27 @@ def crash_before_commit(output):
         yield
 
 
+@contextmanager
+def recording_stages(spark):
+    """Gives a list that afterwards holds the figures of every stage that the enclosed jobs ran."""
+    context, stages = spark.sparkContext, []
+    scheduler = context._jsc.sc().dagScheduler()
+    first = scheduler.nextStageId()
+    yield stages
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    numbers = filter(context.statusTracker().getStageInfo, range(first, scheduler.nextStageId()))
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+
+
+def shuffled_bytes(stages):
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def noise(seed, length):
+    """Made-up text that hardly compresses."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def land(folder, source, rows):
     folder.mkdir(exist_ok=True)
     # A stream must never see a half-written file, so it gets its visible name last.

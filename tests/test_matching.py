@@ -8,7 +8,20 @@ import pytest
 from jobledger.operators import similarity
 from jobledger.plans.market.skills import similar_jobs
 from jobledger.plans.tracking.advice import learning_plan, match_jobs_to_sheets
-from tests.support import frame, job_url, read_rows, record, sheet, stated_rows, tracker_row, values, write_tables
+from tests.support import (
+    frame,
+    job_url,
+    noise,
+    read_rows,
+    record,
+    recording_stages,
+    sheet,
+    shuffled_bytes,
+    stated_rows,
+    tracker_row,
+    values,
+    write_tables,
+)
 
 SKILLS = [f"skill {number}" for number in range(16)]
 
@@ -114,3 +127,15 @@ def test_learning_plan_equals_a_plain_greedy_choice(spark, data_dir):
                 expected.append((sheet_id, step_no, skill, -unlocked, -wanted_by))
                 left = [gap - {skill} for gap in left]
     assert values(learning_plan(spark, data_dir)) == sorted(expected)
+
+
+def test_skill_lists_are_not_shuffled_once_per_candidate(spark, tmp_path, many_partitions):
+    generator, pool = random.Random(5), [noise(number, 200) for number in range(40)]
+    jobs = [record("run", at, str(at), core_requirements=", ".join(generator.sample(pool, 4))) for at in range(1000)]
+    owners = [sheet(at, skills=generator.sample(pool, 20)) for at in range(200)]
+    data = write_tables(tmp_path, saved_jobs=jobs, sheets=owners)
+    with recording_stages(spark) as stages:
+        assert len(match_jobs_to_sheets(spark, data).collect()) == 2000
+    of_candidates = [stage for stage in stages if stage.shuffleWriteRecords() > 100_000]
+    assert len(of_candidates) == 1
+    assert shuffled_bytes(of_candidates) < 20 * of_candidates[0].shuffleWriteRecords()
