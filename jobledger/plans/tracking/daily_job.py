@@ -108,8 +108,10 @@ class TrackerJob:
     def process_scraped(self, scraped: Scraped) -> None:
         """`process` for searches whose pages the caller has chosen and parsed."""
         pending = self._not_done(scraped.searches)
-        if not pending.isEmpty():
-            stages = (stage.join(pending, "search_id", "left_semi") for stage in scraped[1:])
+        if count := pending.count():
+            stages = scraped[1:]
+            if count < scraped.searches.count():
+                stages = [stage.join(pending, "search_id", "left_semi") for stage in stages]
             self._save(Scraped(pending, *stages), self._extractor_for(narrowing_to(pending, "run_id")))
 
     def added_rows(self) -> DataFrame:

@@ -24,6 +24,7 @@ Sink = tuple[DataFrame, Callable[[DataFrame], object]]
 SOURCE_FILE = "source_file"
 MAX_FILES_PER_BATCH = 10_000
 REPLAY_DELIVERIES = 3
+LANDED_ROW_GROUP_BYTES = 4 << 20
 
 _EVENT_TIMES = {"searches": "started_at", "captures": "captured_at", "saved_jobs": "saved_at"}
 
@@ -45,6 +46,14 @@ def deliveries_of(tables: Mapping[str, DataFrame], count: int = REPLAY_DELIVERIE
     return [{name: part(name, number) for name in tables} for number in range(len(cuts) + 1)]
 
 
+def land(rows: DataFrame, folder: str) -> None:
+    """Add a delivery to a landing folder, in row groups small enough for many tasks to share one file.
+
+    The rows of one stretch of time come from few input files, and would else be parsed by as few tasks.
+    """
+    rows.write.mode("append").option("parquet.block.size", LANDED_ROW_GROUP_BYTES).parquet(folder)
+
+
 class FileStream(ABC):
     """A job that follows a folder of Parquet files with the rows of the input table `source`."""
 
@@ -94,7 +103,7 @@ class FileStream(ABC):
         """Backfill: land stored rows in about equal deliveries, oldest first, resuming after each."""
         landing_dir = f"{self.out_dir}/landing/{self.name}"
         for delivery in deliveries_of({self.source: rows}, deliveries):
-            delivery[self.source].write.mode("append").parquet(landing_dir)
+            land(delivery[self.source], landing_dir)
             self.catch_up(landing_dir)
 
     def run(self, data_dir: str, landing_dir: str | None) -> DataFrame:

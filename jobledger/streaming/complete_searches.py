@@ -11,7 +11,7 @@ from jobledger.concurrency import concurrently
 from jobledger.operators import completion, pages
 from jobledger.operators.enrichment import Extractor
 from jobledger.operators.pacing import Pace
-from jobledger.operators.pruning import narrowing_to
+from jobledger.operators.pruning import narrowing_to, split_off_repeats
 from jobledger.plans.tracking.daily_job import REPLIES, TrackerJob
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources import files
@@ -19,7 +19,7 @@ from jobledger.sources.inputs import read_input
 from jobledger.sources.schemas import INPUTS
 from jobledger.sources.scratch import materialize
 from jobledger.sources.tables import Table
-from jobledger.streaming.base import SOURCE_FILE, FileStream, Sink, deliveries_of, with_source_file
+from jobledger.streaming.base import SOURCE_FILE, FileStream, Sink, deliveries_of, land, with_source_file
 
 WAIT_MINUTES = 120
 
@@ -97,7 +97,7 @@ class CompleteSearches(FileStream):
         landing_dir = f"{self.out_dir}/landing/{self.name}"
         for delivery in deliveries_of({source: read_input(self.spark, data_dir, source) for source in _SOURCES}):
             for source, rows in delivery.items():
-                rows.write.mode("append").parquet(f"{landing_dir}/{source}")
+                land(rows, f"{landing_dir}/{source}")
             # The files of one delivery are not in order of time, so they must not be split over batches.
             self.catch_up(landing_dir, _ALL_FILES)
         self.finish()
@@ -151,9 +151,13 @@ class CompleteSearches(FileStream):
     def _versions(self, searches: DataFrame) -> DataFrame:
         """The captures of these searches' runs. Of several at one instant, that with the greatest body counts."""
         events = self._events.read(narrowing_to(searches, "run_id")).where(F.isnotnull("url"))
-        ranked = pages.with_tiebreak(events.dropDuplicates(list(pages.CAPTURE_KEY)), self.reread, "body_digest")
+        single, repeated = split_off_repeats(events, pages.INSTANT_KEY)
+        ranked = pages.with_tiebreak(
+            materialize(repeated.dropDuplicates(list(pages.CAPTURE_KEY))), self.reread, "body_digest"
+        )
         winner = F.max_by(F.struct(*completion.PAGE_CONTENT), "tiebreak").alias("winner")
-        return materialize(ranked.groupBy(*pages.INSTANT_KEY).agg(winner).select(*pages.INSTANT_KEY, "winner.*"))
+        winners = ranked.groupBy(*pages.INSTANT_KEY).agg(winner).select(*pages.INSTANT_KEY, "winner.*")
+        return materialize(single.select(winners.columns).union(winners))
 
 
 def _merged(searches: DataFrame, captures: DataFrame) -> DataFrame:
