@@ -18,6 +18,7 @@ from jobledger.operators.enrichment import Extractor
 from jobledger.operators.pacing import Pace
 from jobledger.operators.pruning import Step, narrowing_to
 from jobledger.operators.spelling import Tolerance
+from jobledger.session import fine_splits
 from jobledger.settings import DEFAULTS, SITE, SearchDefaults, SiteProfile
 from jobledger.sources.inputs import read_input, read_inputs
 from jobledger.sources.schemas import CELLS, LISTING_KEY_SCHEMA, LISTING_ORDER, ROW_KEY
@@ -96,13 +97,15 @@ class TrackerJob:
             return
         these_runs = narrowing_to(pending, "run_id")
         crawl = self._crawl(pending, these_runs)
-        *_, extractor = concurrently(
-            self._spark,
-            lambda: crawl.details,
-            lambda: crawl.search_pages,
-            lambda: self.tracker,
-            lambda: self._extractor_for(these_runs),
-        )
+        # A batch's pages lie in few of the files, and they are parsed where they lie.
+        with fine_splits(self._spark), fine_splits(pending.sparkSession):
+            *_, extractor = concurrently(
+                self._spark,
+                lambda: crawl.details,
+                lambda: crawl.search_pages,
+                lambda: self.tracker,
+                lambda: self._extractor_for(these_runs),
+            )
         self._save(Scraped(pending, crawl.search_pages, crawl.looked_up), extractor)
 
     def process_scraped(self, scraped: Scraped) -> None:

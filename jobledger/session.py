@@ -34,6 +34,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SPLITS_PER_CORE = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, with the recommended value for each setting that nobody has set.
@@ -62,6 +64,12 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Several tasks per core for the scans inside, so that all cores stay busy when few files hold the work."""
+    tasks = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """State store settings for the streams started inside, unless the session has its own.
 

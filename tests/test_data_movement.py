@@ -2,11 +2,13 @@
 
 import pyarrow.parquet as pq
 
-from jobledger.operators import completion
+from jobledger.operators import completion, pages
+from jobledger.plans.tracking.daily_job import TrackerJob
 from jobledger.sources.inputs import read_input
 from jobledger.streaming import base
 from jobledger.streaming.complete_searches import CompleteSearches
 from tests.support import (
+    arrow_table,
     capture,
     detail_page,
     frame,
@@ -39,3 +41,19 @@ def test_waiting_searches_shuffle_only_the_captures_that_share_an_instant(spark,
         versions = stream._versions(frame(spark, "searches", [search(1)]))
     assert values(versions, "detail.full_description") == sorted((text,) for text in ["z", *TEXTS[1:]])
     assert shuffled_bytes(stages) < TEXT_BYTES / 4
+
+
+def test_a_batch_whose_pages_lie_together_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(pages, "SMALL_TABLE_BYTES", 0)
+    set_conf("spark.sql.files.openCostInBytes", "1")
+    runs = ["run", *map(str, range(spark.sparkContext.defaultParallelism))]
+    ads = [(job_url(number), detail_page(description=text)) for number, text in enumerate(TEXTS)]
+    data = write_tables(tmp_path / "in")
+    captures = arrow_table("captures", [capture(*ad, run_id=run) for run in runs for ad in ads])
+    pq.write_table(captures, f"{data}/captures.parquet", row_group_size=5)
+    with recording_stages(spark) as stages:
+        TrackerJob(spark, data, str(tmp_path / "out")).process(frame(spark, "searches", [search(1)]))
+    (parsing,) = (stage for stage in stages if stage.outputRecords() == len(ads))
+    tasks = spark.sparkContext._jsc.sc().statusStore().taskList(parsing.stageId(), 0, parsing.numTasks())
+    parsed = [tasks.apply(at).taskMetrics().get().outputMetrics().recordsWritten() for at in range(tasks.size())]
+    assert max(parsed) <= len(ads) / 4
