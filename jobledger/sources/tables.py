@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobledger.operators.skew import lookup_join
 from jobledger.sources import files
 
 log = logging.getLogger(__name__)
@@ -161,6 +162,17 @@ class Table(VersionedFolder):
         """
         return _without_deletions(self._current(self._live_versions(), narrow)).drop(VERSION)
 
+    def read_in_place(self) -> DataFrame:
+        """`read` for wide rows that are seldom superseded. Keys are compared first, so that rows need not move."""
+        versions = self._live_versions()
+        rows = self._scan(versions)
+        if self.key and len(versions) > 1:
+            held = rows.select(*self.key, VERSION).distinct()
+            newest = F.max(VERSION).over(Window.partitionBy(*self.key))
+            superseded = held.withColumn("_newest", newest).where(F.col(VERSION) < F.col("_newest")).drop("_newest")
+            rows = lookup_join(rows, superseded, held.columns, "left_anti").select(rows.columns)
+        return _without_deletions(rows).drop(VERSION)
+
     def read_with_version(self) -> DataFrame:
         """`read`, with the `version` that holds each row."""
         return _without_deletions(self._current(self._live_versions()))

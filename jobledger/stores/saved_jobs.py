@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.text import blank_to_null, is_filled
 from jobledger.functions.urls import job_url
-from jobledger.operators.ordering import number_rows
+from jobledger.operators.ordering import OrderedGroups
 from jobledger.operators.skew import splittable_join
 from jobledger.settings import SITE, SiteProfile
 from jobledger.sources.inputs import MAINTAINED
@@ -46,7 +46,7 @@ class SavedJobs:
 
     def read(self) -> DataFrame:
         """All records."""
-        return self._table.read().drop(*_ORIGIN)
+        return self._table.read_in_place().drop(*_ORIGIN)
 
     def add_snapshots(self, snapshots: SnapshotStore) -> None:
         """Take in the runs whose snapshot is new or has grown.
@@ -59,16 +59,25 @@ class SavedJobs:
         entries = snapshots.index().join(known, known.columns, "left_anti")
         batches = entries.select("run_id", "batch")
         earlier = splittable_join(stored.where(F.isnotnull("listing")).drop("batch"), batches, ["run_id"])
-        records = snapshots.read_entries(entries).withColumn("listing", F.struct(*LISTING_KEY))
-        new = number_rows(records.join(earlier, "listing", "left_anti"), ["run_id"], LISTING_ORDER, "number")
-
+        records = snapshots.read_files_of(entries).withColumn("listing", F.struct(*LISTING_KEY))
+        page_order = [name for name in LISTING_ORDER if name != "pos"]
+        page = F.struct(*batches.columns, *page_order).alias("_page")
+
+        # Places are worked out per result page, so the records themselves are shuffled just once.
+        current = splittable_join(records, batches, batches.columns, "left_semi")
+        new = current.join(earlier, "listing", "left_anti").groupBy(*batches.columns, *page_order)
+        pages = OrderedGroups.of(new.agg(F.collect_list("pos").alias("new")), ["run_id"], page_order)
         so_far = earlier.groupBy("run_id").agg(F.max("pos").alias("last_pos"), F.min("saved_at").alias("saved_at"))
-        runs = new.groupBy("run_id").agg(F.min("started_at").alias("first_start")).join(so_far, "run_id", "left")
-        placed = {
-            "pos": F.coalesce("last_pos", F.lit(-1)) + F.col("number"),
-            "saved_at": F.coalesce("saved_at", "first_start"),
-        }
-        appended = splittable_join(new, runs, ["run_id"]).withColumns(placed)
+        runs = pages.rows.groupBy("run_id").agg(F.min("started_at").alias("first_start")).join(so_far, "run_id", "left")
+        places = splittable_join(pages.scan(totals={"counted": F.size("new")}).rows, runs, ["run_id"]).select(
+            page,
+            "new",
+            (F.coalesce("last_pos", F.lit(-1)) + F.col("counted") - F.size("new")).alias("pos_before"),
+            F.coalesce("saved_at", "first_start").alias("saved_at"),
+        )
+        placed = records.select("*", page).join(places, "_page").where(F.array_contains("new", F.col("pos")))
+        on_page = F.row_number().over(Window.partitionBy("_page").orderBy("pos"))
+        appended = placed.withColumn("pos", F.col("pos_before") + on_page)
         self._table.add(earlier.unionByName(appended.select(earlier.columns)))
 
     def add_imported(
@@ -91,4 +100,4 @@ class SavedJobs:
         known = self._table.read().select("run_id").distinct()
         placeable = _without_origin(records.where(F.isnull("reason")))
         self._table.add(splittable_join(placeable, known, ["run_id"], "left_anti"))
-        return records.join(self.read(), ["run_id", "pos"], "left_anti").drop("run_id", "status")
+        return records.join(self._table.read(), ["run_id", "pos"], "left_anti").drop("run_id", "status")

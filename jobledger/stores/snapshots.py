@@ -68,10 +68,16 @@ class SnapshotStore:
         return splittable_join(records, index, ["run_id", "batch"], "left_semi").drop("batch")
 
     def read_entries(self, entries: DataFrame) -> DataFrame:
-        """The records of some rows of the index. Only file names are collected, as any scan lists them."""
+        """The records of some rows of the index."""
+        return splittable_join(self.read_files_of(entries), entries, ["run_id", "batch"], "left_semi")
+
+    def read_files_of(self, entries: DataFrame) -> DataFrame:
+        """All that the files of some rows of the index hold. A record counts only with their `run_id` and `batch`.
+
+        Only file names are collected, as any scan lists them.
+        """
         named = entries.select("batch", F.explode("files")).distinct().collect()
-        records = self._files([f"batch={batch}/{name}" for batch, name in named])
-        return splittable_join(records, entries, ["run_id", "batch"], "left_semi")
+        return self._files([f"batch={batch}/{name}" for batch, name in named])
 
     def read_run(self, run_id: str, stamp: str | None = None) -> DataFrame:
         """One run's records in listing order. Raises LookupError if it has no complete snapshot."""
@@ -84,9 +90,10 @@ class SnapshotStore:
     def _commit(self, jobs: DataFrame, stamps: DataFrame) -> None:
         batch = uuid4().hex
         runs = stamps.groupBy("run_id").agg(F.min("stamp").alias("stamp"))
-        stamped = splittable_join(jobs, runs, ["run_id"])
+        # The shuffle of this join also brings each run's records together, into few files.
+        stamped = splittable_join(jobs, runs.hint("shuffle_hash"), ["run_id"])
         records = stamped.select("run_id", "stamp", "sheet_id", *LISTING_ORDER, *RECORD_FIELDS)
-        together = records.hint("rebalance", "run_id").sortWithinPartitions("run_id", *LISTING_ORDER)
+        together = records.sortWithinPartitions("run_id", *LISTING_ORDER)
         write_json(together, f"{self._records}/batch={batch}")
 
         written = self._files([f"batch={batch}"]).select("run_id", "_metadata.file_name").groupBy("run_id")

@@ -5,6 +5,9 @@ import pyarrow.parquet as pq
 from jobledger.operators import completion, pages
 from jobledger.plans.tracking.daily_job import TrackerJob
 from jobledger.sources.inputs import read_input
+from jobledger.sources.schemas import LISTING_KEY_SCHEMA, RECORD_FIELDS, text_columns
+from jobledger.stores.saved_jobs import SavedJobs
+from jobledger.stores.snapshots import SnapshotStore
 from jobledger.streaming import base
 from jobledger.streaming.complete_searches import CompleteSearches
 from tests.support import (
@@ -57,3 +60,20 @@ def test_a_batch_whose_pages_lie_together_is_parsed_by_several_tasks(spark, tmp_
     tasks = spark.sparkContext._jsc.sc().statusStore().taskList(parsing.stageId(), 0, parsing.numTasks())
     parsed = [tasks.apply(at).taskMetrics().get().outputMetrics().recordsWritten() for at in range(tasks.size())]
     assert max(parsed) <= len(ads) / 4
+
+
+def test_a_record_is_shuffled_once_for_its_snapshot_and_once_to_be_saved(spark, tmp_path, many_partitions):
+    origin = f"run_id string, sheet_id bigint, started_at timestamp_ntz, {LISTING_KEY_SCHEMA}"
+    snapshots, saved = SnapshotStore(spark, str(tmp_path)), SavedJobs(str(tmp_path), frame(spark, "saved_jobs", []))
+
+    def save(found_by, texts):
+        jobs = [{**found_by, "page": at // 7, "pos": at % 7, "full_description": text} for at, text in enumerate(texts)]
+        scraped = frame(spark, f"{origin}, {text_columns(RECORD_FIELDS)}", jobs)
+        snapshots.extend(scraped, frame(spark, "searches", [found_by]))
+        saved.add_snapshots(snapshots)
+        return values(saved.read(), "pos", "full_description")
+
+    with recording_stages(spark) as stages:
+        assert save(search(2), TEXTS) == list(enumerate(TEXTS))
+    assert shuffled_bytes(stages) < 2.5 * TEXT_BYTES
+    assert save(search(1), ["late"]) == list(enumerate([*TEXTS, "late"]))
