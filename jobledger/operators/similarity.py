@@ -7,11 +7,11 @@ pairs. The rare sets that have too many subsets go through a prefix-filtered sim
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import once
-from jobledger.operators.skew import never_broadcast, salted_join, shuffle_partitions, splittable_join, top_per_group
+from jobledger.operators.skew import salted_join, shuffle_partitions, splittable_join, top_per_group
 from jobledger.operators.skill_sets import rarest_first, skill_ranks, with_set_id, with_set_key
 from jobledger.sources.scratch import materialize
 
@@ -88,10 +88,15 @@ def _pairs_by_subset(sets: DataFrame, wanted: int, min_similarity: float, max_sk
         .where(F.col("shared") / size >= min_similarity)
         .select(*(subset_hash(half).alias(half) for half in halves), "set_id", "size", "shared")
     )
-    shortest = top_per_group(subsets, halves, ["size", "set_id"], wanted)
-    shortest = shortest.select(*halves, F.col("set_id").alias("other_set"), size.alias("other_size"))
+    # Subsets far outnumber everything else, so one shuffle and one sort both rank their holders and pair them.
+    holders = Window.partitionBy(*halves).orderBy("size", "set_id")
+    holder = F.struct(F.col("set_id").alias("other_set"), size.alias("other_size"))
+    all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shortest = F.collect_list(F.when(F.col("place") <= wanted, holder)).over(all_holders)
+    listed = subsets.withColumn("place", F.row_number().over(holders)).withColumn("shortest", shortest)
     similarity = _jaccard(F.col("shared"), size, F.col("other_size"))
-    pairs = splittable_join(subsets, never_broadcast(shortest), halves).where(similarity >= min_similarity)
+    tells_more = (F.col("set_id") != F.col("other_set")) | (F.col("shared") == size)
+    pairs = listed.select("*", F.inline("shortest")).where((similarity >= min_similarity) & tells_more)
     return pairs.select(*_PAIR, similarity.alias("similarity"))
 
 

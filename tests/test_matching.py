@@ -139,3 +139,14 @@ def test_skill_lists_are_not_shuffled_once_per_candidate(spark, tmp_path, many_p
     of_candidates = [stage for stage in stages if stage.shuffleWriteRecords() > 100_000]
     assert len(of_candidates) == 1
     assert shuffled_bytes(of_candidates) < 20 * of_candidates[0].shuffleWriteRecords()
+
+
+def test_subsets_of_skills_are_shuffled_once(spark, many_partitions):
+    generator = random.Random(7)
+    skills = {f"{at:03d}": set(generator.sample(SKILLS, 8)) for at in range(200)}
+    jobs = frame(spark, "job_id string, skills array<string>", [(job, list(own)) for job, own in skills.items()])
+    with recording_stages(spark) as stages:
+        found = values(similarity.similar_jobs(jobs), "job_id", "place", "other_job_id", "similarity")
+    assert_best_partners(found, all_similarities(skills, 0.5), 5)
+    # Eight skills have 163 subsets of four or more.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 163 * len(skills)
