@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import let, once
+from jobledger.operators.pruning import possibly_among
 from jobledger.operators.rules import tokens
 from jobledger.operators.skew import never_broadcast, splittable_join
 from jobledger.sources.scratch import materialize, materialize_all
@@ -57,24 +58,40 @@ def nearly_equal_texts(texts: DataFrame, sources: DataFrame, min_similarity: flo
     """
     shape, least = signature_shape(min_similarity), F.lit(Decimal(str(min_similarity)))
     texts, sources = materialize_all(_signed(texts, *shape), _signed(sources, *shape))
-    sources = sources.withColumnsRenamed({"text_id": "source_id", "triples": "source_triples"})
-    offered = sources.select("source_id", F.explode("blocks").alias("block"))
-    heads = offered.groupBy("block").agg(
-        F.min_by("source_id", F.xxhash64("source_id", "block")).alias("source_id"), F.count("*").alias("sources")
-    )
+    sources = sources.withColumnsRenamed({"text_id": "source_id", "given_id": "given_source_id"})
+    offered = sources.select("source_id", "given_source_id", F.explode("blocks").alias("block"))
+    # Most blocks have one source, so grouping them ahead of the shuffle would gain nothing.
+    drawn = offered.select("block", "source_id", F.xxhash64("given_source_id", "block").alias("lot"))
+    head = F.min_by("source_id", "lot").alias("source_id"), F.count("*").alias("sources")
+    heads = drawn.repartition("block").groupBy("block").agg(*head)
     asking = texts.select("text_id", F.explode("blocks").alias("block"))
-    met = materialize(splittable_join(never_broadcast(asking), heads, ["block"]))
-    found = materialize(_best_of(met, texts, sources, least))
-
-    crowded = met.where(F.col("sources") > 1).join(found, "text_id", "left_anti")
-    others = splittable_join(never_broadcast(offered), crowded.select("block").distinct(), ["block"], "left_semi")
-    left, pool = texts.join(crowded, "text_id", "left_semi"), sources.join(others, "source_id", "left_semi")
-    left, pool = materialize_all(left.drop("blocks"), pool.drop("blocks"))
-    return found.union(_best_of(_sharing_a_rare_triple(left, pool, least), left, pool, least))
+    met = materialize(never_broadcast(asking).join(heads, "block"))
+
+    def with_triples(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+        """Triples take several times the room of their text, so only the texts that are compared get them."""
+        chosen = possibly_among(rows, wanted, [key]).join(wanted.select(key).distinct(), key, "left_semi")
+        return chosen.withColumn(name, once(word_triples("text"))).drop("text", "blocks")
+
+    compared = with_triples(texts, met, "text_id", "triples"), with_triples(sources, met, "source_id", "source_triples")
+    found = materialize(_best_of(met, *compared, least))
+
+    crowded = materialize(met.where(F.col("sources") > 1).join(found, "text_id", "left_anti"))
+    nearby = never_broadcast(possibly_among(offered, crowded, ["block"]))
+    others = splittable_join(nearby, crowded.select("block").distinct(), ["block"], "left_semi")
+    left, pool = materialize_all(
+        with_triples(texts, crowded, "text_id", "triples"),
+        with_triples(sources, materialize(others.select("source_id").distinct()), "source_id", "source_triples"),
+    )
+    matches = found.union(_best_of(_sharing_a_rare_triple(left, pool, least), left, pool, least))
+    return matches.select("given_id", "similarity", "given_source_id").toDF("text_id", "similarity", "source_id")
 
 
 def _signed(texts: DataFrame, blocks: int, width: int) -> DataFrame:
-    """The texts that have `triples`, with one key for each of their signature's `blocks`."""
+    """The texts that have triples, with one key for each of their signature's `blocks`.
+
+    An id travels with every block, so `text_id` becomes a short number, and the caller's is kept as
+    `given_id`. The numbers hold only once the rows are stored.
+    """
     orders = np.random.default_rng(0).integers(2**64, size=(blocks, width, 2), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
@@ -86,17 +103,19 @@ def _signed(texts: DataFrame, blocks: int, width: int) -> DataFrame:
                 keys[:, block] += np.minimum.reduceat(hashes * order, starts) * weight
         return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, blocks), keys.ravel().view(np.int64))
 
-    listed = texts.select("text_id", once(word_triples("text")).alias("triples")).where(F.size("triples") > 0)
-    return listed.withColumn("blocks", block_keys("triples"))
+    listed = texts.select("text_id", "text", once(word_triples("text")).alias("triples")).where(F.size("triples") > 0)
+    signed = listed.select(F.col("text_id").alias("given_id"), "text", block_keys("triples").alias("blocks"))
+    return signed.withColumn("text_id", F.monotonically_increasing_id())
 
 
 def _best_of(pairs: DataFrame, texts: DataFrame, sources: DataFrame, least: Column) -> DataFrame:
-    with_own = splittable_join(pairs.select("text_id", "source_id").distinct(), texts, ["text_id"])
+    with_own = splittable_join(pairs.select("text_id", "source_id").distinct(), never_broadcast(texts), ["text_id"])
     shared = once(F.size(F.array_intersect("triples", "source_triples")))
-    compared = splittable_join(with_own.drop("blocks"), sources, ["source_id"]).withColumn("shared", shared)
+    compared = splittable_join(with_own, never_broadcast(sources), ["source_id"]).withColumn("shared", shared)
     either = F.size("triples") + F.size("source_triples") - F.col("shared")
-    best = F.max(F.struct((F.col("shared") / either).alias("similarity"), "source_id")).alias("best")
-    return compared.where(F.col("shared") >= either * least).groupBy("text_id").agg(best).select("text_id", "best.*")
+    best = F.max(F.struct((F.col("shared") / either).alias("similarity"), "given_source_id")).alias("best")
+    similar = compared.where(F.col("shared") >= either * least)
+    return similar.groupBy("text_id", "given_id").agg(best).select("text_id", "given_id", "best.*")
 
 
 def _sharing_a_rare_triple(texts: DataFrame, sources: DataFrame, least: Column) -> DataFrame:

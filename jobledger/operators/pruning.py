@@ -38,6 +38,21 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     that happens to meet a set bit goes with the others, so more repeats cost more work but lose nothing.
     Each part scans `rows`, which should therefore come straight from storage.
     """
+    repeated = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(F.col("count") > 1)
+    bitmap, is_set = _bitmap(repeated, key)
+    return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose `key` is in `wanted`, and by chance some others, without a shuffle of `rows`.
+
+    It thins wide rows out ahead of an exact join, by a bitmap like that of `split_off_repeats`.
+    """
+    return rows.join(*_bitmap(wanted.select(F.xxhash64(*key).alias("hash")), key), "left_semi")
+
+
+def _bitmap(hashes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A broadcast table with a bit for each `hash`, and the condition on which a row's `key` meets a set bit."""
 
     def word(hashed: Column) -> Column:
         return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
@@ -45,11 +60,9 @@ def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     def bit(hashed: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
 
-    own, counted = F.xxhash64(*key), F.col("hash")
-    repeated = rows.groupBy(own.alias("hash")).count().where(F.col("count") > 1)
-    bitmap = F.broadcast(repeated.groupBy(word(counted).alias("_word")).agg(F.bit_or(bit(counted)).alias("_bits")))
-    is_set = (word(own) == bitmap["_word"]) & (bit(own).bitwiseAND(bitmap["_bits"]) != 0)
-    return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
+    own, given = F.xxhash64(*key), F.col("hash")
+    bitmap = F.broadcast(hashes.groupBy(word(given).alias("_word")).agg(F.bit_or(bit(given)).alias("_bits")))
+    return bitmap, (word(own) == bitmap["_word"]) & (bit(own).bitwiseAND(bitmap["_bits"]) != 0)
 
 
 def _is_one_of(name: str, values: Sequence[str | int]) -> Column:

@@ -14,7 +14,7 @@ from jobledger.operators.reuse import reusing
 from jobledger.plans.requirements.by_model import reuse_similar_answers
 from jobledger.sources.tables import read_published
 from tests.plain_rules import words_of
-from tests.support import frame, read_rows, record, stated_rows, values
+from tests.support import frame, read_rows, record, recording_stages, shuffled_bytes, stated_rows, values
 
 TEXTS = "text_id int, text string"
 
@@ -98,3 +98,12 @@ def test_an_extractor_gets_only_the_jobs_without_a_reusable_answer(spark):
 
     enriched = enrich_or_blank(jobs, reusing(frame(spark, "saved_jobs", saved), model))
     assert values(enriched, "at", "core_requirements") == [(0, "SQL"), (1, "SQL"), (2, "asked"), (3, "")]
+
+
+def test_texts_without_a_likely_partner_are_not_shuffled(spark, many_partitions):
+    draw = random.Random(4)
+    texts, sources = ([invented(draw, 2000) for _ in range(100)] for _ in range(2))
+    sides = (frame(spark, TEXTS, enumerate(side)) for side in (texts, [*sources, f"{texts[7]} urgent"]))
+    with recording_stages(spark) as stages:
+        assert values(nearly_equal_texts(*sides, 0.8), "text_id", "source_id") == [(7, 100)]
+    assert shuffled_bytes(stages) < sum(map(len, texts)) / 3
