@@ -6,6 +6,7 @@ documents that are partitioned by their key pass through all the steps without a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,9 @@ EDUCATION_WORDS = ("degree", "bachelor", "master", "diploma", "phd")
 PREFERENCE_WORD = "preferably"
 PREFERENCE_HEADING = "preferred"
 
+# Up to so many headings are written into the plan. A longer list is joined.
+MAX_LISTED_HEADINGS = 1_000
+
 _HEADING_DECORATION = ":'\"‘’“”"
 _TOKEN = r"[\p{L}\p{N}+#&]+"
 _SENTENCE_END = r"[.!?] "
@@ -56,29 +60,50 @@ def requirement_sections(
     responsibility section, numbered 0. Inline tags break sentences over lines, so a body is its
     lines joined by spaces. If `headings` has a column `written`, lines are looked up by that spelling.
     """
-    spelling = F.col("written" if "written" in headings.columns else "heading")
-    lines = documents.select(*key, F.posexplode_outer(text_lines(text)).alias("line_no", "line"))
-    lines = lines.where(F.col("line").isNotNull()).join(headings, heading_key("line") == spelling, "left")
+    texts = _with_openings(documents.select(*key, once(text_lines(text)).alias("lines")), headings, key)
+    lines, openings, chosen = F.col("lines"), F.col("openings"), F.col("chosen")
+    kinds = (F.when(F.array_contains(openings["kind"], kind), kind) for kind in (REQUIREMENTS, RESPONSIBILITIES))
 
-    in_order = Window.partitionBy(*key).orderBy("line_no")
-    whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chosen = F.coalesce(
-        *(F.when(F.bool_or(F.col("kind") == kind).over(whole_text), kind) for kind in (REQUIREMENTS, RESPONSIBILITIES))
-    )
-    lines = lines.withColumns({"chosen": chosen, "headings_so_far": F.count("heading").over(in_order)})
-
-    sectioned = F.col("chosen").isNotNull()
-    opens_section = sectioned & F.col("heading").isNotNull()
-    section_no = F.when(sectioned, F.col("headings_so_far")).otherwise(0).cast("int")
-    body_lines = F.sort_array(F.collect_list(F.when(~opens_section, F.struct("line_no", "line"))))["line"]
-    sections = lines.groupBy(*key, "chosen", section_no.alias("section_no")).agg(
-        F.max(F.when(opens_section, F.col("heading"))).alias("heading"),
-        F.max(F.when(opens_section, F.col("kind"))).alias("kind"),
-        F.array_join(body_lines, " ").alias("body"),
-    )
-    return sections.where(F.col("kind").eqNullSafe(F.col("chosen"))).select(
-        *key, "section_no", "heading", F.coalesce("kind", F.lit(RESPONSIBILITIES)).alias("kind"), "body"
-    )
+    def section(number: Column, heading: Column, kind: Column, body: Column) -> Column:
+        fields = {"section_no": number, "heading": heading, "kind": kind, "body": F.array_join(body, " ")}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def if_chosen(opening: Column, earlier: Column) -> Column:
+        length = F.coalesce(F.get(openings, earlier + 1)["line_no"], F.size(lines)) - opening["line_no"] - 1
+        opened = section(earlier + 1, opening["heading"], chosen, F.slice(lines, opening["line_no"] + 2, length))
+        return F.when((opening["kind"] == chosen) & (length >= 0), opened)
+
+    whole_text = F.array(section(F.lit(0), F.lit(None).cast("string"), F.lit(RESPONSIBILITIES), lines))
+    sections = F.when(chosen.isNotNull(), F.transform(openings, if_chosen)).when(F.size(lines) > 0, whole_text)
+    cut = texts.withColumn("chosen", F.coalesce(*kinds)).select(*key, F.inline_outer(sections))
+    return cut.where(F.isnotnull("section_no"))
+
+
+def _with_openings(texts: DataFrame, headings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `openings`: the `line_no`, `kind` and `heading` of the `lines` that are headings, in their order."""
+    spelling = F.col("written" if "written" in headings.columns else "heading")
+    headings = headings.select(spelling.alias("written"), "kind", "heading").dropna(subset=["written", "heading"])
+    listed = headings.orderBy("kind", "heading").take(MAX_LISTED_HEADINGS + 1)
+    if len(listed) > MAX_LISTED_HEADINGS:
+        texts = texts.withColumn("_text", F.struct(*key))
+        lines = texts.select("_text", F.posexplode("lines").alias("line_no", "line"))
+        found = lookup_join(lines.withColumn("written", heading_key("line")), headings, ["written"])
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "kind", "heading")))
+        return texts.join(found.groupBy("_text").agg(in_order.alias("openings")), "_text", "left").drop("_text")
+
+    meanings: dict[str, list[dict]] = {}
+    for written, kind, heading in listed:
+        meanings.setdefault(written, []).append({"kind": kind, "heading": heading})
+    by_spelling = F.from_json(F.lit(json.dumps(meanings)), "map<string, array<struct<kind:string, heading:string>>>")
+
+    def opened_by(written: Column, line_no: Column) -> Column:
+        def opening(meaning: Column) -> Column:
+            return F.struct(line_no.alias("line_no"), *(meaning[name].alias(name) for name in ("kind", "heading")))
+
+        return F.when(written.isin(list(meanings)), F.transform(F.try_element_at(by_spelling, written), opening))
+
+    per_line = F.transform(F.transform("lines", lambda line: heading_key(line)), opened_by)
+    return texts.withColumn("openings", once(F.flatten(F.array_compact(per_line))))
 
 
 def _sentences(sections: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -106,3 +106,8 @@ def test_jobs_give_the_same_rows_with_the_plan_for_large_tables(spark, data_dir,
     monkeypatch.setattr(pages, "SMALL_TABLE_BYTES", 0)
     assert expected.num_rows > 0
     assert_same(all_jobs()[job](spark, data_dir), expected)
+
+
+def test_sections_are_cut_without_sorting_or_grouping_lines(spark, data_dir, plan_of):
+    plan = plan_of(all_jobs()["requirement_sections"](spark, data_dir))
+    assert "Window" not in plan and "collect_list" not in plan

@@ -78,3 +78,15 @@ def test_backfill_stores_every_record_and_changes_only_blanks(spark, tmp_path):
         ("d", "Use R", "R", "rules"),
         ("e", None, None, None),
     ]
+
+
+@pytest.mark.parametrize("most_listed", [len(HEADINGS), 0], ids=["few headings", "too many headings to list"])
+def test_sections_are_the_same_however_headings_are_looked_up(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(rules, "MAX_LISTED_HEADINGS", most_listed)
+    texts = [DUTIES + "Qualifications:\nBenefits\nTea\nQualifications\nSQL\n\n and R", "Hello\nBenefits", " ", None]
+    documents = frame(spark, "id int, full_description string", zip([None, 1, 2, 3], texts))
+    assert values(rules.requirement_sections(documents, frame(spark, "headings", HEADINGS), ["id"])) == [
+        (None, 2, "qualifications", "requirements", ""),
+        (None, 4, "qualifications", "requirements", "SQL and R"),
+        (1, 0, None, "responsibilities", "Hello Benefits"),
+    ]
