@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.functions.columns import once
+from jobledger.functions.columns import let, once
 from jobledger.functions.items import one_line
 from jobledger.functions.text import trim
 from jobledger.operators.skew import fits_broadcast, lookup_join, splittable_join
@@ -108,18 +108,26 @@ def _with_openings(texts: DataFrame, headings: DataFrame, key: Sequence[str]) ->
 
 def _sentences(sections: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per sentence: its `words`, where they start in the section, and its `context`."""
-    split = F.transform(F.split("body", _SENTENCE_END), lambda sentence: tokens(sentence))
-    sentences = sections.select("*", F.posexplode_outer(split).alias("sentence_no", "words"))
-    earlier = Window.partitionBy(*key, "section_no").orderBy("sentence_no")
-    words_before = F.sum(F.size("words")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # A sentence end stands among the tokens as '', so its position tells how many words came before it.
+    pieces = F.regexp_extract_all(F.concat("body", F.lit(". ")), F.lit(f"({_TOKEN})|{_SENTENCE_END}"), 1)
+
+    def cut(pieces: Column) -> Column:
+        def sentence(ends: Column, number: Column) -> Column:
+            first = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+            words = F.transform(F.slice(pieces, first + 1, ends[number] - first), lambda token: F.lower(token))
+            return F.struct((first - number).alias("start"), words.alias("words"))
+
+        all_ends = F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece == "", at)))
+        return let(all_ends, lambda ends: F.transform(ends, lambda _, number: sentence(ends, number)))
+
+    sentences = sections.select("*", F.inline_outer(let(pieces, cut)))
     preference_at = F.nullif(F.array_position("words", PREFERENCE_WORD), F.lit(0)) + F.col("start")
     context = F.struct(
         F.col("kind").alias("section_kind"),
         F.arrays_overlap("words", F.lit(list(EDUCATION_WORDS))).alias("about_education"),
         F.when(F.col("heading").startswith(PREFERENCE_HEADING), 0).otherwise(preference_at).alias("preferred_from"),
     )
-    started = sentences.withColumn("start", F.coalesce(words_before, F.lit(0)).cast("int"))
-    return started.select(*key, "section_no", "start", "words", once(context).alias("context"))
+    return sentences.select(*key, "section_no", "start", "words", once(context).alias("context"))
 
 
 def _respelled(sentences: DataFrame, spellings: DataFrame) -> DataFrame:

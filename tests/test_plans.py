@@ -108,6 +108,10 @@ def test_jobs_give_the_same_rows_with_the_plan_for_large_tables(spark, data_dir,
     assert_same(all_jobs()[job](spark, data_dir), expected)
 
 
+def test_sentences_are_placed_without_sorting_their_words(spark, data_dir, plan_of):
+    assert "sum(size(words" not in plan_of(all_jobs()["exclude_terms"](spark, data_dir))
+
+
 def test_sections_are_cut_without_sorting_or_grouping_lines(spark, data_dir, plan_of):
     plan = plan_of(all_jobs()["requirement_sections"](spark, data_dir))
     assert "Window" not in plan and "collect_list" not in plan
