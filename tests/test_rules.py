@@ -90,3 +90,12 @@ def test_sections_are_the_same_however_headings_are_looked_up(spark, monkeypatch
         (None, 4, "qualifications", "requirements", "SQL and R"),
         (1, 0, None, "responsibilities", "Hello Benefits"),
     ]
+
+
+def test_only_mentions_are_sorted_and_their_numbers_run_on_over_empty_sentences(spark, capsys):
+    documents = frame(spark, "id int, full_description string", [(1, ". Use SQL. ? - ! Power BI.R. Then C.")])
+    sections = rules.requirement_sections(documents, frame(spark, "headings", []), ["id"])
+    matches = rules.match_terms(sections, frame(spark, "lexicon", LEXICON), ["id"])
+    matches.explain("formatted")
+    assert capsys.readouterr().out.count(") Sort\n") == 1
+    assert values(matches, "token_no", "term") == [(1, "SQL"), (2, "Power BI"), (4, "R"), (6, "C")]
