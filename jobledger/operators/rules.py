@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.columns import let, once
@@ -27,8 +27,9 @@ EDUCATION_WORDS = ("degree", "bachelor", "master", "diploma", "phd")
 PREFERENCE_WORD = "preferably"
 PREFERENCE_HEADING = "preferred"
 
-# Up to so many headings are written into the plan. A longer list is joined.
+# Up to so many headings and terms are written into the plan. A longer list is joined.
 MAX_LISTED_HEADINGS = 1_000
+MAX_LISTED_TERMS = 10_000
 
 _HEADING_DECORATION = ":'\"‘’“”"
 _TOKEN = r"[\p{L}\p{N}+#&]+"
@@ -162,6 +163,77 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, *surroundings: Column) ->
     return splittable_join(ngrams, phrases, ["phrase"])
 
 
+def _ahead(items: Column | str, at: Column, length: Column) -> Column:
+    """So many `items` from `at` on, null past the end. Inside a lambda, `slice` would first copy all of them."""
+    return F.transform(F.sequence(at, at + length - 1), lambda place: F.get(items, place))
+
+
+def _longest_matches(phrases: Sequence[Row]) -> Column:
+    """For each of a sentence's `words` at which `phrases` start, the longest of them; on a tie, the first listed.
+
+    Spark searches a map from end to end, so phrases are kept in an array of buckets, by the hash of their first word.
+    Terms are held in hex, so that in a printed plan one such as 'Python' cannot be taken for a step.
+    """
+    buckets: list[list[dict]] = [[] for _ in range(4 * len(phrases) + 1)]
+    for term, kind, phrase, first_word_hash in sorted(phrases, key=lambda row: -len(row.phrase)):
+        buckets[first_word_hash % len(buckets)].append({"term": term.encode().hex(), "kind": kind, "phrase": phrase})
+    entry_type = "struct<term:string, kind:string, phrase:array<string>>"
+    by_hash = F.from_json(F.lit(json.dumps(buckets)), f"array<array<{entry_type}>>")
+
+    def longest_at(word: Column, at: Column) -> Column:
+        def starts_here(entry: Column) -> Column:
+            phrase = entry["phrase"]
+            return (phrase[0] == word) & (_ahead("words", at, F.size(phrase)) == phrase)
+
+        def placed(entry: Column) -> Column:
+            token_no = F.col("start") + at
+            place = token_no.alias("token_no"), (token_no + F.size(entry["phrase"])).alias("end")
+            return F.struct(*place, F.unhex(entry["term"]).cast("string").alias("term"), entry["kind"].alias("kind"))
+
+        bucket = F.get(by_hash, F.pmod(F.hash(word), F.lit(len(buckets))))
+        return F.when(F.size(bucket) > 0, F.get(F.transform(F.filter(bucket, starts_here), placed), 0))
+
+    return F.array_compact(F.transform("words", longest_at))
+
+
+def _walk(candidates: Column) -> Column:
+    """Of a few candidates in order, those that do not start inside the last one taken."""
+
+    def take(taken: Column, candidate: Column) -> Column:
+        clear = candidate["token_no"] >= F.element_at(taken, -1)["end"]
+        return F.when(clear, F.array_append(taken, candidate)).otherwise(taken)
+
+    return F.aggregate(candidates, F.slice(candidates, 1, 1), take)
+
+
+def _walk_in_stretches(candidates: Column) -> Column:
+    """`_walk` for any number of candidates.
+
+    Each step of a walk copies all that it has taken, so a first pass finds only the token from which each short
+    stretch is clear, and the stretches are then walked apart.
+    """
+    size, length = F.size(candidates), F.lit(_TOKENS_PER_STRETCH)
+    firsts = F.sequence(F.lit(0), size - 1, length)
+
+    def stretch(first: Column) -> Column:
+        return _ahead(candidates, first, F.least(size - first, length))
+
+    def reach(end: Column, candidate: Column) -> Column:
+        return F.when(candidate["token_no"] >= end, candidate["end"]).otherwise(end)
+
+    def pass_over(clear_from: Column, first: Column) -> Column:
+        return F.array_append(clear_from, F.aggregate(stretch(first), F.element_at(clear_from, -1), reach))
+
+    def walk_all(clear_from: Column) -> Column:
+        def walk_one(first: Column, number: Column) -> Column:
+            return let(F.filter(stretch(first), lambda candidate: candidate["token_no"] >= clear_from[number]), _walk)
+
+        return F.flatten(F.transform(firsts, walk_one))
+
+    in_stretches = let(F.aggregate(firsts, F.array(F.lit(0)), pass_over), walk_all)
+    return F.when(size > length, in_stretches).when(size > 1, _walk(candidates)).otherwise(candidates)
+
+
 def _without_overlaps(candidates: DataFrame, section: Sequence[str]) -> DataFrame:
     """Take candidates from left to right, longest first, skipping those that start inside the last one taken.
 
@@ -179,13 +251,22 @@ def _without_overlaps(candidates: DataFrame, section: Sequence[str]) -> DataFram
         .groupBy(*section, "context", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct(*priority, "kind", "end"))).alias("candidates"))
     )
+    return stretches.select(*section, "context", F.inline_outer(_walk(F.col("candidates"))))
 
-    def take(taken: Column, candidate: Column) -> Column:
-        clear = candidate["token_no"] >= F.element_at(taken, -1)["end"]
-        return F.when(clear, F.array_append(taken, candidate)).otherwise(taken)
 
-    kept = F.aggregate("candidates", F.slice("candidates", 1, 1), take)
-    return stretches.select(*section, "context", F.inline_outer(kept))
+def _mentions(sentences: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per mention. A lexicon that can be listed is matched within each sentence's row, so nothing piles up."""
+    phrases = lexicon.select("term", "kind", tokens("term").alias("phrase")).where(F.size("phrase") > 0)
+    if fits_broadcast(phrases):
+        hashed = phrases.withColumn("first_word_hash", F.hash(F.get("phrase", 0)))
+        listed = hashed.orderBy("term", "kind").take(MAX_LISTED_TERMS + 1)
+        if len(listed) <= MAX_LISTED_TERMS:
+            taken = let(_longest_matches(listed), _walk_in_stretches)
+            return sentences.select("*", F.inline_outer(taken)).where(F.isnotnull("token_no"))
+
+    token_no = F.col("start") + F.col("at")
+    found = find_phrases(sentences, phrases).withColumns({"token_no": token_no, "end": token_no + F.size("phrase")})
+    return _without_overlaps(found, [*key, "section_no"])
 
 
 def match_terms(
@@ -199,11 +280,8 @@ def match_terms(
     sentences = _sentences(sections, key)
     if spellings is not None:
         sentences = _respelled(sentences, spellings)
-    found = find_phrases(sentences, lexicon.select("term", "kind", tokens("term").alias("phrase")))
-    token_no = F.col("start") + F.col("at")
-    candidates = found.withColumns({"token_no": token_no, "end": token_no + F.size("phrase")})
     counts = (F.col("context.section_kind") != RESPONSIBILITIES) | F.col("kind").isin(*TECHNICAL_KINDS)
-    matches = _without_overlaps(candidates, [*key, "section_no"]).where(counts)
+    matches = _mentions(sentences, lexicon, key).where(counts)
     return matches.select(*key, "section_no", "token_no", "term", "kind", "context")
 
 

@@ -1,12 +1,15 @@
 """Requirement extraction by rules, on descriptions made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from jobledger.operators import rules, skew
 from jobledger.operators.enrichment import requirements_by_rules
 from jobledger.plans.requirements.by_rules import backfill_requirements
 from jobledger.sources.tables import read_published
-from tests.support import frame, record, values, write_tables
+from tests.support import frame, record, recording_stages, values, write_tables
 
 HEADINGS = [
     ("qualifications", "requirements"),
@@ -97,5 +100,35 @@ def test_only_mentions_are_sorted_and_their_numbers_run_on_over_empty_sentences(
     sections = rules.requirement_sections(documents, frame(spark, "headings", []), ["id"])
     matches = rules.match_terms(sections, frame(spark, "lexicon", LEXICON), ["id"])
     matches.explain("formatted")
-    assert capsys.readouterr().out.count(") Sort\n") == 1
+    assert capsys.readouterr().out.count(") Sort\n") == 0
     assert values(matches, "token_no", "term") == [(1, "SQL"), (2, "Power BI"), (4, "R"), (6, "C")]
+
+
+def test_a_task_needs_no_more_memory_for_tenfold_mentions(spark):
+    def peak_memory(count):
+        documents = spark.range(count, numPartitions=1).selectExpr("id", "repeat('Power BI and R. ', 10) AS text")
+        sections = rules.requirement_sections(documents, frame(spark, "headings", HEADINGS), ["id"], "text")
+        matches = rules.match_terms(sections, frame(spark, "lexicon", LEXICON), ["id"])
+        with recording_stages(spark) as stages:
+            assert matches.count() == 20 * count
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert peak_memory(10_000) <= peak_memory(1_000)
+
+
+def test_mentions_are_the_same_however_terms_are_looked_up(spark, monkeypatch):
+    terms = [(term, "tool") for term in ("a a", "a b", "A-B", "b c a", "c", "c", "...")] + [("c c b", "domain")]
+    pick = random.Random(0).choices
+    texts = ["".join(pick(["a ", "B ", "c ", "d ", ". "], [40, 30, 30, 5, 1], k=length)) for length in range(0, 600, 7)]
+    texts = ["a " * 301, *texts, *(f"Qualifications\n{text}" for text in texts)]
+    documents = frame(spark, "id int, full_description string", zip([None, *range(len(texts))], texts))
+    sections = rules.requirement_sections(documents, frame(spark, "headings", HEADINGS), ["id"])
+
+    def mentions(lexicon):
+        return rules.match_terms(sections, frame(spark, "lexicon", lexicon), ["id"])
+
+    listed = mentions(terms)
+    assert values(listed.where("id IS NULL"), "token_no", "term") == [(at, "a a") for at in range(0, 300, 2)]
+    assert mentions([]).count() == 0
+    monkeypatch.setattr(rules, "MAX_LISTED_TERMS", 0)
+    assert Counter(listed.collect()) == Counter(mentions(terms).collect())
